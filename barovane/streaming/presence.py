@@ -1,0 +1,105 @@
+"""Live tables of when sensors were online, and of those that have fallen silent.
+
+A late reading can unite two sessions of any age. So each day's sessions are kept as *fragments*,
+which a batch renews only for the days that it touches, and whole sessions are joined up from those.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barovane import scratch
+from barovane.functions.clock import date_text, from_us, to_us
+from barovane.operators.messages import routed_readings
+from barovane.operators.presence import DEFAULT_GAP_S, merge_sessions, sessions, silence_alerts
+from barovane.operators.series import timed
+from barovane.schemas import SERIES, SUBSET
+from barovane.sources.table import Table
+from barovane.sources.topic import Topic
+from barovane.streaming.live_table import BY_DAY, LiveTable, record_facts
+from barovane.streaming.runner import for_each_batch
+
+
+def live_sessions(
+    topic: Topic, folder: str, every_s: int | None = None, gap_s: int = DEFAULT_GAP_S
+) -> LiveTable:
+    """Each series' periods without a gap above ``gap_s`` between its distinct readings."""
+    events = timed(routed_readings(topic.stream())).select("day", *SERIES, "time_us", "tick")
+    tracker = _SessionTracker(folder, events, SERIES, gap_s)
+
+    def report(found: DataFrame) -> DataFrame:
+        return found.select(
+            *SERIES,
+            from_us(F.col("start_us")).alias("session_start"),
+            from_us(F.col("end_us")).alias("session_end"),
+            F.col("event_count").alias("reading_count"),
+        )
+
+    key = [*SERIES, "session_start"]
+    table = Table.like(report(tracker.sessions()), f"{folder}/table", key, ["type_key"])
+
+    def update(batch: DataFrame, _: int) -> None:
+        types = [type_key for (type_key,) in table.partitions_of(tracker.add(batch))]
+        table.replace(report(tracker.sessions().where(F.col("type_key").isin(types))))
+
+    return LiveTable(for_each_batch(events, update, f"{folder}/checkpoint", every_s), table)
+
+
+def live_silence_alerts(
+    topic: Topic,
+    subsets: DataFrame,
+    folder: str,
+    every_s: int | None = None,
+    silence_s: int = DEFAULT_GAP_S,
+) -> LiveTable:
+    """An alert for each subset of a sensor that has sent no usable message for ``silence_s``.
+
+    Time is that of the topic, the newest ``sent_at`` so far, so a replay raises the same alerts
+    as a live run and a sensor's own clock does not matter. An alert is cleared when the sensor is
+    heard again, and withdrawn if delayed messages show that it was never silent.
+    """
+    sent_at = F.col("sent_at")
+    events = routed_readings(topic.stream()).select(
+        date_text(sent_at).alias("day"), "sensor_id", to_us(sent_at).alias("time_us")
+    )
+    tracker = _SessionTracker(folder, events, ["sensor_id"], silence_s)
+    no_alerts = silence_alerts(tracker.sessions(), subsets, 0, silence_s)
+    key = [*SUBSET, "sensor_id", "last_heard_at"]
+    table = Table.like(no_alerts, f"{folder}/table", key, ["tenant_id"])
+
+    def update(batch: DataFrame, _: int) -> None:
+        tracker.add(batch)
+        heard, clock = scratch.materialize_measured(tracker.sessions(), now_us=F.max("end_us"))
+        alerts = scratch.materialize(silence_alerts(heard, subsets, clock["now_us"], silence_s))
+        without_alerts = set(table.partitions_of(table.read())) - set(table.partitions_of(alerts))
+        table.replace(alerts)
+        for tenant in without_alerts:
+            table.clear(*tenant)
+
+    return LiveTable(for_each_batch(events, update, f"{folder}/checkpoint", every_s), table)
+
+
+class _SessionTracker:
+    """The sessions of each key, from a stream of events with a ``day`` and a ``time_us``."""
+
+    def __init__(self, folder: str, events: DataFrame, keys: Sequence[str], gap_s: int):
+        self._keys = keys
+        self._gap_s = gap_s
+        self._ledger = Table.like(events, f"{folder}/ledger", events.columns, BY_DAY)
+        self._fragments = Table.like(
+            self._fragments_of([]), f"{folder}/fragments", [*keys, "start_us"], BY_DAY
+        )
+
+    def add(self, batch: DataFrame) -> DataFrame:
+        """Take in a batch, and return its distinct events."""
+        events, days = record_facts(batch, self._ledger)
+        self._fragments.replace(self._fragments_of(days))
+        return events
+
+    def sessions(self) -> DataFrame:
+        """All sessions so far."""
+        return merge_sessions(self._fragments.read(), self._keys, self._gap_s)
+
+    def _fragments_of(self, days: Sequence[tuple]) -> DataFrame:
+        return sessions(self._ledger.read(days), ["day", *self._keys], self._gap_s)
