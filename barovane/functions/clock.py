@@ -15,6 +15,7 @@ _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _HOUR_FIELD = r"\A[^T]*+T([+-]?[0-9]++)(?![^:T])"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_SESSION_IS_UTC = "current_timezone() IN ('UTC', 'Etc/UTC', 'GMT')"
 _WHOLE_SECONDS_LENGTH = len("2025-06-01T00:00:00")
 _TICK_BITS = 3
 
@@ -42,7 +43,9 @@ def is_timed(timestamp: Column) -> Column:
 
 def parse_us(timestamp: Column) -> Column:
     """The time of a timestamp that passes :func:`is_timed`, in microseconds."""
-    return F.unix_micros(F.concat(timestamp, F.lit("Z")).try_cast("timestamp"))
+    # Naming the zone triples the cost of the cast, so it is left out where UTC is the default.
+    in_utc = F.when(F.expr(_SESSION_IS_UTC), timestamp).otherwise(F.concat(timestamp, F.lit("Z")))
+    return F.unix_micros(in_utc.try_cast("timestamp"))
 
 
 def to_us(moment: Column) -> Column:

@@ -3,12 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The number syntax of archive fields. Spark's casts alone accept more, such as "1.5f" and "NaN".
-# Possessive quantifiers keep matching linear on very long fields.
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-
-_VISIBLE_ASCII = r"\A[!-~]*+\z"
+# Spark's casts check a number's form, but also take padding, "NaN", "1.5f" and hexadecimal.
+_NUMBER_CHARACTERS = r"\A[-+.0-9eE]++\z"
+_ASCII_SPACES = " \t\r\v\f"
+# Possessive quantifiers keep this linear on fields of any length.
 _FIELD_PADDING = r"(?U)(?<![^;])\s++|(?<!\s)\s++(?![^;])"
 
 
@@ -32,15 +30,17 @@ def field_count(line: Column) -> Column:
 
 def trimmed_fields(line: Column) -> Column:
     """A line's fields, each without the Unicode white space around it."""
-    unpadded = F.when(line.rlike(_VISIBLE_ASCII), line).otherwise(
-        F.regexp_replace(line, _FIELD_PADDING, "")
-    )
+    # Most lines are plain ASCII without any space, and are spared the regular expression.
+    may_be_padded = F.length(line) != F.octet_length(line)
+    for space in _ASCII_SPACES:
+        may_be_padded |= line.contains(space)
+    unpadded = F.when(may_be_padded, F.regexp_replace(line, _FIELD_PADDING, "")).otherwise(line)
     return F.split(unpadded, ";")
 
 
 def to_integer(text: Column) -> Column:
     """Signed ASCII digits as a 64-bit integer; null for anything else."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("bigint"))
 
 
 def to_sensor_id(text: Column) -> Column:
@@ -49,8 +49,11 @@ def to_sensor_id(text: Column) -> Column:
 
 
 def to_float(text: Column) -> Column:
-    """An ASCII decimal number as the nearest 32-bit float, which may be infinite; else null."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("float"))
+    """An ASCII decimal number as the nearest 32-bit float; null for anything else.
+
+    Sign, point and exponent are optional. A number beyond the range of 32 bits becomes infinite.
+    """
+    return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("float"))
 
 
 def finite_or_null(name: str) -> Column:

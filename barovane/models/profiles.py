@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barovane import scratch
@@ -32,13 +32,10 @@ def cluster_profiles(
     The centres and their sizes are written to ``centres_path``, which must be new. They are
     numbered from the flattest curve to the most pronounced.
     """
-    profiles, profile_count = scratch.materialize_counted(daily_profiles(readings))
-    centres = _learn_centres(profiles, clusters, seed) if profile_count else [(0.0,) * len(BLOCKS)]
+    profiles = scratch.materialize(daily_profiles(readings))
+    centres = _learn_centres(profiles, clusters, seed)
     options = [
-        F.struct(
-            F.sqrt(sum((F.col(block) - at) ** 2 for block, at in zip(BLOCKS, centre))).alias("distance"),
-            F.lit(number).alias("cluster_no"),
-        )
+        F.struct(_distance_to(centre).alias("distance"), F.lit(number).alias("cluster_no"))
         for number, centre in enumerate(centres)
     ]
     nearest = F.array_min(F.array(*options))
@@ -53,7 +50,15 @@ def cluster_profiles(
     return assigned
 
 
+def _distance_to(centre: tuple[float, ...]) -> Column:
+    return F.sqrt(sum((F.col(block) - value) ** 2 for block, value in zip(BLOCKS, centre)))
+
+
 def _learn_centres(profiles: DataFrame, clusters: int, seed: int) -> list[tuple[float, ...]]:
+    different = profiles.select(*BLOCKS).distinct().take(2)
+    if len(different) < 2:
+        # There is nothing to cluster, and k-means fails on a single point.
+        return [tuple(different[0]) if different else (0.0,) * len(BLOCKS)]
     points = profiles.select(array_to_vector(F.array(*BLOCKS)).alias("features"))
     # A hundredth of a degree is the finest that the sensors report.
     model = KMeans(k=clusters, seed=seed, tol=0.01).fit(points)

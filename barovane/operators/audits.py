@@ -17,7 +17,7 @@ from barovane.operators.parsing import (
     route,
     split_lines,
 )
-from barovane.schemas import DATASET, FLOAT_FIELDS, ROW_KEY
+from barovane.schemas import DATASET, DATASET_HOUR, FLOAT_FIELDS, ROW_KEY
 
 
 def float_field_report(lines: DataFrame) -> DataFrame:
@@ -95,19 +95,25 @@ def duplicate_keys(lines: DataFrame) -> DataFrame:
         .where(is_routed())
         .select(*ROW_KEY, "file_id", "line_no", *FLOAT_FIELDS)
     )
-    # Most keys occur once. Finding the others from the keys alone spares the rest the costly part.
-    repeated = readings.groupBy(*ROW_KEY).count().where(F.col("count") > 1).drop("count")
-    winner = F.max(F.struct("file_id", "line_no"))
-    return (
-        readings.join(scratch.lookup_table(repeated), list(ROW_KEY), "left_semi")
+    repeated = (
+        readings.groupBy(*ROW_KEY, "file_id")
+        .agg(F.count("*").alias("lines"), F.max("line_no").alias("line_no"))
         .groupBy(*ROW_KEY)
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("file_id").alias("file_count"),
-            F.count_distinct(F.struct(*FLOAT_FIELDS)).alias("version_count"),
-            winner["file_id"].alias("winning_file_id"),
-            winner["line_no"].alias("winning_line_no"),
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("file_count"),
+            F.max("file_id").alias("winning_file_id"),
+            F.max_by("line_no", "file_id").alias("winning_line_no"),
         )
+        .where(F.col("line_count") > 1)
+    )
+    winner = ["winning_file_id", "winning_line_no"]
+    # Most keys occur once, so the float fields are compared only after those were left out.
+    return (
+        readings.join(scratch.lookup_table(repeated), list(ROW_KEY))
+        .groupBy(repeated.columns)
+        .agg(F.count_distinct(F.struct(*FLOAT_FIELDS)).alias("version_count"))
+        .select(*ROW_KEY, "line_count", "file_count", "version_count", *winner)
     )
 
 
@@ -182,8 +188,10 @@ def upsert_changes(writes: DataFrame, stored: DataFrame) -> DataFrame:
     """What each row key's latest write would do to the store: insert, update or nothing."""
     floats = sorted(FLOAT_FIELDS)
     routed = route(writes).where(is_routed()).select(*ROW_KEY, "write_id", *floats)
+    hours = scratch.lookup_table(routed.select(*DATASET_HOUR).distinct())
+    nearby = stored.join(hours, list(DATASET_HOUR), "left_semi")
     pairs = latest_per_key(routed, ROW_KEY, ["write_id"]).join(
-        stored.select(*ROW_KEY, F.struct(*floats).alias("old")), list(ROW_KEY), "left"
+        nearby.select(*ROW_KEY, F.struct(*floats).alias("old")), list(ROW_KEY), "left"
     )
     changed = ", ".join(f"if(old.{name} <=> {name}, null, '{name}')" for name in floats)
     erased = " + ".join(f"int(old.{name} IS NOT NULL AND {name} IS NULL)" for name in floats)

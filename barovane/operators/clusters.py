@@ -53,10 +53,12 @@ def _links(sensors: DataFrame, side: float, reach: float, witnesses: int) -> Dat
     """
     sites = sensors.select(*POINT, "node").distinct()
     cubes = _describe_cubes(sites, side, witnesses)
-    steps = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    nearby = ", ".join(f"struct(a.cube.x + {x} x, a.cube.y + {y} y, a.cube.z + {z} z)" for x, y, z in steps)
-    pairs = _as(cubes, "a").withColumn("key", F.explode(F.expr(f"array({nearby})")))
-    pairs = pairs.join(_as(cubes, "b"), F.col("key") == F.col("b.cube"))
+    target = F.struct(*[F.expr(f"a.cube.{axis} + step.{axis} AS {axis}") for axis in POINT])
+    pairs = (
+        _as(cubes, "a")
+        .withColumn("step", F.explode(_steps()))
+        .join(_as(cubes, "b"), target == F.col("b.cube"))
+    )
     links = []
     while True:
         compared, measured = scratch.materialize_measured(
@@ -102,6 +104,13 @@ def _compare(pairs: DataFrame, reach: float) -> DataFrame:
     )
 
 
+def _steps() -> Column:
+    """The steps to all cubes that a link can reach, in only one of their two directions."""
+    forward = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    structs = ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in forward)
+    return F.expr(f"array({structs})")
+
+
 def _cube(side: float) -> Column:
     return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in POINT])
 

@@ -20,6 +20,7 @@ def hourly_counts(dataset: DataFrame, hour: int | None = None) -> DataFrame:
     """The rows in each of a dataset's 24 hours, or in one ``hour``, in order and with zeros."""
     first, last = (0, HOURS_IN_DAY - 1) if hour is None else (_clock_hour(hour), hour)
     zeros = dataset.sparkSession.range(first, last + 1, numPartitions=1).selectExpr("int(id)", "0L")
+    # The limit drops nothing. It tells Spark that the sort needs no shuffle of its own.
     return (
         dataset.where(F.col("hour").between(first, last))
         .selectExpr("hour", "1L AS record_count")
@@ -27,6 +28,7 @@ def hourly_counts(dataset: DataFrame, hour: int | None = None) -> DataFrame:
         .groupBy("hour")
         .agg(F.sum("record_count").alias("record_count"))
         .orderBy("hour")
+        .limit(HOURS_IN_DAY)
     )
 
 
@@ -47,22 +49,13 @@ def hourly_counts_by(readings: DataFrame, keys: Sequence[str], **more_counts: Co
     )
 
 
-def count_datasets(readings: DataFrame) -> DataFrame:
-    """The rows of each dataset."""
-    return readings.groupBy(*DATASET).agg(F.count("*").alias("record_count"))
-
-
-def count_hour(readings: DataFrame, hour: int) -> DataFrame:
-    """The rows of one clock hour in each dataset, with 0 where it is empty."""
-    in_hour = F.col("hour") == _clock_hour(hour)
-    return readings.groupBy(*DATASET).agg(
-        F.lit(hour).alias("hour"), F.count_if(in_hour).alias("record_count")
-    )
-
-
-def count_hour_sensor(readings: DataFrame, hour: int, sensor_id: int) -> DataFrame:
-    """One sensor's rows of one hour in each dataset, with 0 where it has none."""
-    wanted = (F.col("hour") == hour) & (F.col("sensor_id") == sensor_id)
+def count_rows(
+    readings: DataFrame, hour: int | None = None, sensor_id: int | None = None
+) -> DataFrame:
+    """The rows of each dataset, or only those of a clock hour or sensor, with 0 if there are none."""
+    if hour is not None:
+        _clock_hour(hour)
+    wanted = _matches(hour, sensor_id)
     return readings.groupBy(*DATASET).agg(F.count_if(wanted).alias("record_count"))
 
 
@@ -91,13 +84,19 @@ def first_rows(
     """
     if limit is not None and limit < 1:
         raise ValueError(f"the limit must be 1 or more, not {limit}")
+    rows = readings.where(_matches(hour, sensor_id))
+    if limit is not None:
+        rows = top_per_key(rows, DATASET, ["hour", "sensor_id", "timestamp"], limit, "place")
+    return rows.select(*READING_COLUMNS)
+
+
+def _matches(hour: int | None, sensor_id: int | None) -> Column:
+    condition = F.lit(True)
     if hour is not None:
-        readings = readings.where(F.col("hour") == hour)
+        condition &= F.col("hour") == hour
     if sensor_id is not None:
-        readings = readings.where(F.col("sensor_id") == sensor_id)
-    if limit is not None:
-        readings = top_per_key(readings, DATASET, ["hour", "sensor_id", "timestamp"], limit, "place")
-    return readings.select(*READING_COLUMNS)
+        condition &= F.col("sensor_id") == sensor_id
+    return condition
 
 
 def _clock_hour(hour: int) -> int:

@@ -12,6 +12,7 @@ from barovane.functions.clock import floor_div
 
 # Positions in a file or topic partition are handled in blocks of at most this many.
 BLOCK_ROWS = 65_536
+BLOCKS_PER_TASK = 200_000
 
 
 def top_per_key(
@@ -89,21 +90,32 @@ def with_running(
     return rows.join(carried, block_key).withColumns(results).drop("_block")
 
 
-def with_starts(blocks: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Lay blocks of a given ``size`` end to end: add each one's ``start`` from 0, give the total.
+def with_starts(blocks: DataFrame, order: Sequence[str], max_blocks: int) -> DataFrame:
+    """Lay blocks of a given ``size`` end to end, and add each one's ``start``, counted from 0.
 
-    The blocks are cut into sorted ranges, and only one sum for each range is collected.
+    Where ``max_blocks`` is too many for one task, the blocks are cut into sorted ranges, and only
+    one sum for each range is collected.
     """
-    ranged = scratch.materialize(
-        blocks.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
-    sizes = dict(ranged.groupBy("_range").agg(F.sum("size")).collect())
-    ranges = range(max(sizes, default=0) + 1)
-    *starts, total = accumulate((sizes.get(number, 0) for number in ranges), initial=0)
-    range_start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_range")]
+    range_count = max_blocks // BLOCKS_PER_TASK + 1
+    ranged = blocks.repartitionByRange(range_count, *order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    sizes = {}
+    if range_count > 1:
+        ranged = scratch.materialize(ranged)
+        sizes = dict(ranged.groupBy("_range").agg(F.sum("size")).collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(range_count - 1)), initial=0)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    start = range_start + F.sum("size").over(so_far) - F.col("size")
-    return ranged.withColumn("start", start).drop("_range"), total
+    start = F.lit(list(starts))[F.col("_range")] + F.sum("size").over(so_far) - F.col("size")
+    return ranged.withColumn("start", start).drop("_range")
+
+
+def place_blocks(blocks: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The result of :func:`with_starts`, ready to be joined to the rows, and the total size."""
+    blocks, found = scratch.materialize_measured(
+        blocks, blocks=F.count("*"), total=F.zeroifnull(F.sum("size"))
+    )
+    placed = with_starts(blocks, order, found["blocks"])
+    return scratch.broadcast_if_small(placed, found["blocks"]), found["total"]
 
 
 def with_ordinal(rows: DataFrame, source: str, position: str) -> DataFrame:
@@ -117,9 +129,9 @@ def with_ordinal(rows: DataFrame, source: str, position: str) -> DataFrame:
     blocks = rows.groupBy(block_key).agg(
         F.min(position).alias("_first"), (F.max(position) - F.min(position) + 1).alias("size")
     )
-    placed, _ = with_starts(blocks, block_key)
+    placed, _ = place_blocks(blocks, block_key)
     return (
-        rows.join(scratch.lookup_table(placed.drop("size")), block_key)
+        rows.join(placed.drop("size"), block_key)
         .withColumn("ordinal", F.col(position) - F.col("_first") + F.col("start"))
         .drop("_block", "_first", "start")
     )

@@ -63,21 +63,23 @@ def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap_s: int = DEFAULT_
     )
 
 
-def silence_alerts(
-    sensor_sessions: DataFrame, subsets: DataFrame, now_us: int, gap_s: int = DEFAULT_GAP_S
-) -> DataFrame:
-    """One alert for each subset of a sensor whenever ``gap_s`` passed after one of its sessions.
+def with_silences(stretches: DataFrame, now_us: int, gap_s: int = DEFAULT_GAP_S) -> DataFrame:
+    """Add to each sensor's stretches of being heard whether it fell ``silent`` after them.
 
-    ``cleared_at`` is the start of the sensor's next session, and null while it is still silent.
+    ``next_us`` is when the sensor was heard again, and null after its last stretch.
     """
-    next_start = F.lead("start_us").over(Window.partitionBy("sensor_id").orderBy("start_us"))
-    raised_us = F.col("end_us") + gap_s * SECOND_US
-    silences = sensor_sessions.withColumn("cleared_us", next_start).where(raised_us < now_us)
+    next_us = F.lead("start_us").over(Window.partitionBy("sensor_id").orderBy("start_us"))
+    pause_us = F.coalesce("next_us", F.lit(now_us)) - F.col("end_us")
+    return stretches.withColumn("next_us", next_us).withColumn("silent", pause_us > gap_s * SECOND_US)
+
+
+def silence_alerts(silences: DataFrame, subsets: DataFrame, gap_s: int = DEFAULT_GAP_S) -> DataFrame:
+    """An alert about each silence, from ``end_us`` to ``next_us``, for every subset of its sensor."""
     return silences.join(subset_members(subsets), "sensor_id").select(
         *SUBSET,
         "sensor_id",
         from_us(F.col("end_us")).alias("last_heard_at"),
-        from_us(raised_us).alias("raised_at"),
-        from_us(F.col("cleared_us")).alias("cleared_at"),
-        F.when(F.col("cleared_us").isNull(), "open").otherwise("cleared").alias("status"),
+        from_us(F.col("end_us") + gap_s * SECOND_US).alias("raised_at"),
+        from_us(F.col("next_us")).alias("cleared_at"),
+        F.when(F.col("next_us").isNull(), "open").otherwise("cleared").alias("status"),
     )

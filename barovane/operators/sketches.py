@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barovane import scratch
 from barovane.functions.clock import is_date
 from barovane.operators.ordering import top_per_key
 from barovane.schemas import DATASET, MEASURES, READING_COLUMNS, ROW_KEY
@@ -75,12 +76,22 @@ def chatty_sensors(readings: DataFrame, min_share: float = 0.015) -> DataFrame:
 def sample_datasets(readings: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """Up to ``size`` equally likely rows of each dataset, with the ``weight`` that each stands for.
 
-    The draw is a hash of the row key, so it repeats for any row order, partitioning or task retry.
+    The rows with the lowest lots are drawn. A lot is a hash of the row key, so the draw repeats for
+    any row order, partitioning or task retry. Counting the lots by their number of bits shows how
+    long a winning lot can be, so only about twice ``size`` rows of a dataset need sorting.
     """
-    lots = readings.withColumn("lot", F.xxhash64(F.lit(seed), *ROW_KEY))
-    drawn = top_per_key(lots, DATASET, ["lot", "sensor_id", "timestamp"], size, "draw_no")
-    totals = readings.groupBy(*DATASET).agg(F.count("*").alias("dataset_rows"))
-    weight = F.col("dataset_rows") / F.least("dataset_rows", F.lit(size))
-    return drawn.join(totals, list(DATASET)).select(
-        "draw_no", "dataset_rows", weight.alias("weight"), *READING_COLUMNS
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ROW_KEY), 1)
+    lots = readings.withColumn("lot", lot).withColumn("bits", F.expr("int(log2(lot + 1d))"))
+    dataset = Window.partitionBy(*DATASET)
+    shorter = F.sum("count").over(dataset.orderBy("bits")) - F.col("count")
+    limits = (
+        lots.groupBy(*DATASET, "bits")
+        .count()
+        .withColumn("needed_bits", F.when(shorter < size, F.col("bits")))
+        .groupBy(*DATASET)
+        .agg(F.sum("count").alias("dataset_rows"), F.max("needed_bits").alias("max_bits"))
     )
+    candidates = lots.join(scratch.lookup_table(limits), list(DATASET)).where("bits <= max_bits")
+    drawn = top_per_key(candidates, DATASET, ["lot", "sensor_id", "timestamp"], size, "draw_no")
+    weight = F.col("dataset_rows") / F.least("dataset_rows", F.lit(size))
+    return drawn.select("draw_no", "dataset_rows", weight.alias("weight"), *READING_COLUMNS)

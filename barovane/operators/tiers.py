@@ -17,6 +17,12 @@ def dataset_states(marks: DataFrame) -> DataFrame:
     return marks.groupBy(_DATASET).agg(F.max_by("state", "mark_id").alias("state"))
 
 
+def cold_datasets(marks: DataFrame) -> DataFrame:
+    """The datasets whose latest mark says that they are cold."""
+    is_cold = F.max_by(F.col("state") == COLD, "mark_id")
+    return marks.groupBy(_DATASET).agg(is_cold.alias("is_cold")).where("is_cold").drop("is_cold")
+
+
 def side_by_side(hot: DataFrame, cold: DataFrame) -> DataFrame:
     """The rows of both stores, each with its ``tier``."""
     return hot.select(F.lit(HOT).alias("tier"), *READING_COLUMNS).union(
@@ -30,7 +36,7 @@ def tiered_read(hot: DataFrame, cold: DataFrame, marks: DataFrame) -> DataFrame:
     A move marks a dataset cold after its copy is complete and before its hot rows go, so a reader
     never sees a half-moved dataset.
     """
-    moved = dataset_states(marks).where(F.col("state") == COLD)
+    moved = cold_datasets(marks)
     return side_by_side(
         hot.join(moved, _DATASET, "left_anti"), cold.join(moved, _DATASET, "left_semi")
     )

@@ -40,7 +40,7 @@ def ingest_throughput(log: DataFrame, interval: object = DEFAULT_INTERVAL_S) ->
     """Each worker's records, rate and running total in every interval in which it wrote any."""
     seconds = interval_seconds(interval)
     worker = ["run_id", "worker"]
-    intervals = (
+    intervals = scratch.materialize(
         log_entries(log)
         .groupBy(*worker, interval_start(F.col("logged_at"), seconds).alias("window_start"))
         .agg(F.sum("records_written").alias("record_count"))

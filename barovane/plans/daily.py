@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ class DailyReport:
     chunks: int
     messages_published: int
     rows_stored: int
-    hourly_counts: DataFrame
+    hourly_counts: DataFrame = field(repr=False)
 
 
 def run_daily_ingest(
@@ -63,9 +63,10 @@ def run_daily_ingest(
     progress.finish()
 
     stored = store.read().where(F.col("day") == day)
-    rows = stored.count()
-    _log.info("%s: read %d lines, published %d messages, stored %d rows", day, lines, published, rows)
-    return DailyReport(lines, chunks, published, rows, hourly_counts_by(stored, ["type_key"]))
+    hours = hourly_counts_by(stored, ["type_key"])
+    report = DailyReport(lines, chunks, published, stored.count(), hours)
+    _log.info("%s: %s", day, report)
+    return report
 
 
 class _Progress:

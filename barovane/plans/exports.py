@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barovane import filesystem, scratch
 from barovane.functions.clock import day_of, floor_div, is_date
 from barovane.functions.routing import day_argument
-from barovane.operators.ordering import BLOCK_ROWS, with_ordinal, with_starts
+from barovane.operators.ordering import BLOCK_ROWS, place_blocks, with_ordinal
 from barovane.operators.parsing import data_lines
 from barovane.sources.archive import Paths, number_lines, read_lines, scan_lines
 from barovane.sources.text_output import PART_LINES, require_export_folder, write_with_header
@@ -126,8 +126,7 @@ def _line_day() -> Column:
 def _in_blocks(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The lines with their block, each block's ``start`` row and ``size``, and the row count."""
     lines = lines.withColumn("block", floor_div(F.col("line_no"), BLOCK_ROWS))
-    blocks, total = with_starts(lines.groupBy(_BLOCK).agg(F.count("*").alias("size")), _BLOCK)
-    return lines, scratch.lookup_table(blocks), total
+    return lines, *place_blocks(lines.groupBy(_BLOCK).agg(F.count("*").alias("size")), _BLOCK)
 
 
 def _check_output(spark: SparkSession, paths: Paths, output: str) -> None:

@@ -91,18 +91,23 @@ def reload_dataset(paths: Paths, store: Store, sensor_type: str, day: str) -> in
     return store.dataset(sensor_type, day).count()
 
 
-def load_mixed_layouts(paths: Paths, store: Store) -> None:
+def load_mixed_layouts(paths: Paths, store: Store) -> IngestReport:
     """Upsert files of any sensor type into the ``measures`` table, each read by its own header.
 
-    Files without a usable header go to ``rejected_files``, and bad lines to ``rejected_lines``.
+    Files without a usable header go to ``rejected_files``. The report counts the data lines of the
+    others, whose bad lines go to ``rejected_lines``.
     """
+    started = time.monotonic()
     with scratch.cleanup(store.spark):
         lines = read_lines(store.spark, paths)
         headers = scratch.materialize(layouts.file_headers(lines))
         unusable = headers.where(~F.col("usable")).withColumn("reject_reason", F.lit("bad_header"))
         quarantine(unusable, store.table("rejected_files"))
-        classified = scratch.materialize(layouts.classify_by_header(lines, headers))
+        classified, counts = scratch.materialize_measured(
+            layouts.classify_by_header(lines, headers), **outcome_counts(F.lit(True), is_routed())
+        )
         quarantine(classified.where(~is_routed()), store.table("rejected_lines"))
         routed = classified.where(is_routed())
         measures = store.table("measures")
         measures.upsert(layouts.latest_measures(routed), measures.partitions_of(routed))
+    return IngestReport("mixed load", **counts, duration_s=time.monotonic() - started).logged()

@@ -1,9 +1,18 @@
-"""The figures that an ingest job reports when it ends."""
+"""The figures that ingest jobs report, and the log in which they are kept."""
 
 import logging
+import secrets
+import time
 from dataclasses import dataclass
 
-_log = logging.getLogger("barovane")
+from pyspark.sql import functions as F
+
+from barovane.functions.clock import date_text, utc_now
+from barovane.sources.store import Store
+
+_COUNTERS = ("records_read", "records_written", "records_rejected")
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,3 +45,38 @@ class IngestReport:
             f"rejected {self.records_rejected} in {self.duration_s:.2f} s "
             f"({self.records_per_s:.0f} records/s)"
         )
+
+
+class RunLog:
+    """One worker's rows in a namespace's ``ingest_log``: zeros at its start, then one per batch."""
+
+    def __init__(self, store: Store, worker_kind: str, run_id: int | None = None):
+        self._table = store.table("ingest_log")
+        self._started = time.monotonic()
+        self._totals = dict.fromkeys(_COUNTERS, 0)
+        self._worker_kind = worker_kind
+        self._run_id = time.time_ns() // 1_000_000 if run_id is None else run_id
+        self._append(self._totals)
+
+    def record(self, report: IngestReport) -> IngestReport:
+        """Add a batch's report to the log, and return it."""
+        counts = {name: getattr(report, name) for name in _COUNTERS}
+        self._totals = {name: self._totals[name] + counts[name] for name in _COUNTERS}
+        self._append(counts)
+        return report
+
+    def total(self) -> IngestReport:
+        """The worker's figures since its start."""
+        duration_s = time.monotonic() - self._started
+        return IngestReport(self._worker_kind, **self._totals, duration_s=duration_s)
+
+    def _append(self, counts: dict[str, int]) -> None:
+        spark = self._table.spark
+        numbers = {"log_id": secrets.randbits(63), "run_id": self._run_id, **counts}
+        columns = {name: F.lit(number).cast("bigint") for name, number in numbers.items()} | {
+            "worker": F.lit(f"{self._worker_kind}-{spark.sparkContext.applicationId}"),
+            "worker_kind": F.lit(self._worker_kind),
+            "logged_at": utc_now(),
+            "day": date_text(utc_now()),
+        }
+        self._table.append(spark.range(1, numPartitions=1).withColumns(columns))

@@ -11,7 +11,7 @@ from barovane.functions.clock import is_date, utc_now
 from barovane.operators import tiers
 from barovane.schemas import DATASET
 from barovane.sources.store import Store
-from barovane.sources.table import Partitions, Table
+from barovane.sources.table import Partitions
 
 HOT_DAYS = 30
 
@@ -33,14 +33,17 @@ class TieredStore:
         if self.hot.readings.location == self.cold.readings.location:
             raise ValueError("the hot and the cold store must be in different places")
 
-    @property
-    def marks(self) -> Table:
+    def marks(self) -> DataFrame:
         """The log of moves, which only grows. It is kept with the cold store."""
-        return self.cold.table("tier_marks")
+        return self.cold.table("tier_marks").read().drop("year")
+
+    def append_marks(self, marks: DataFrame) -> None:
+        """Add marks with new ids to the log."""
+        self.cold.table("tier_marks").append(marks.withColumn("year", F.year("marked_at")))
 
     def read(self) -> DataFrame:
         """All readings, each dataset from the one tier in which it is whole."""
-        return tiers.tiered_read(self.hot.read(), self.cold.read(), self.marks.read())
+        return tiers.tiered_read(self.hot.read(), self.cold.read(), self.marks())
 
     def migrate(self, as_of: datetime.date, hot_days: int = HOT_DAYS) -> Partitions:
         """Move the datasets that are more than ``hot_days`` old, and return them.
@@ -73,7 +76,7 @@ class TieredStore:
             raise IncompleteCopyError(f"the cold copy is incomplete: {faulty}")
 
     def _mark(self, datasets: Partitions, state: str) -> None:
-        log = self.marks.read()
+        log = self.marks()
         first_id = log.agg(F.zeroifnull(F.max("mark_id"))).first()[0] + 1
         numbered = [(mark_id, *dataset) for mark_id, dataset in enumerate(datasets, first_id)]
         marks = scratch.literal_table(
@@ -81,6 +84,5 @@ class TieredStore:
         )
         if state == tiers.IN_TRANSIT:
             # A dataset that is cold already may have lost hot rows, so readers must not go back.
-            moved = tiers.dataset_states(log).where(F.col("state") == tiers.COLD)
-            marks = marks.join(moved, list(DATASET), "left_anti")
-        self.marks.append(marks.withColumns({"state": F.lit(state), "marked_at": utc_now()}))
+            marks = marks.join(tiers.cold_datasets(log), list(DATASET), "left_anti")
+        self.append_marks(marks.withColumns({"state": F.lit(state), "marked_at": utc_now()}))

@@ -6,7 +6,7 @@ from barovane import scratch
 from barovane.operators.topic_metrics import key_summary
 from barovane.queries import sql_terms as terms
 from barovane.sources.snapshot import Snapshot, scratch_store
-from barovane.streaming import alerts, dashboards, ingest, monitors, presence
+from barovane.streaming import alerts, dashboards, ingest, monitors
 
 _TIMED_MESSAGES = terms.timed(terms.ROUTED_MESSAGES)
 
@@ -85,7 +85,7 @@ FROM {terms.latest(_PLAUSIBLE, "timestamp, msg_offset, partition_no", "type_key,
 
 def stream_sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The live table of the periods in which each sensor was online."""
-    return presence.live_sessions(Snapshot(spark, folder).topic(), _output(spark)).final()
+    return dashboards.live_sessions(Snapshot(spark, folder).topic(), _output(spark)).final()
 
 
 STREAM_SENSOR_SESSIONS_SQL = f"""
@@ -152,7 +152,7 @@ def live_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The open and cleared alerts for subset sensors that were silent for more than an hour."""
     snapshot = Snapshot(spark, folder)
     subsets = snapshot.table("sensor_subsets")
-    return presence.live_silence_alerts(snapshot.topic(), subsets, _output(spark)).final()
+    return alerts.live_silence_alerts(snapshot.topic(), subsets, _output(spark)).final().drop("day")
 
 
 LIVE_SILENCE_ALERTS_SQL = f"""

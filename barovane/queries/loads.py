@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barovane import scratch
-from barovane.operators.counts import count_datasets
+from barovane.operators.counts import count_rows
 from barovane.operators.statistics import overview
 from barovane.plans import loading
 from barovane.plans.daily import run_daily_ingest
@@ -41,7 +41,7 @@ def store_truncate(spark: SparkSession, folder: str) -> DataFrame:
     """The size of every dataset once the BME280 dataset of 2025-06-01 was emptied."""
     store = Snapshot(spark, folder).restore_store()
     store.truncate("BME280", "2025_06_01")
-    return count_datasets(store.read())
+    return count_rows(store.read())
 
 
 STORE_TRUNCATE_SQL = f"""

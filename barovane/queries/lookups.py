@@ -26,7 +26,7 @@ GROUP BY ALL ORDER BY hour
 
 def count_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of every dataset."""
-    return counts.count_datasets(Snapshot(spark, folder).readings())
+    return counts.count_rows(Snapshot(spark, folder).readings())
 
 
 COUNT_DATASET_SQL = f"SELECT type_key, day, count(*) AS record_count FROM {HOT} GROUP BY ALL"
@@ -34,7 +34,8 @@ COUNT_DATASET_SQL = f"SELECT type_key, day, count(*) AS record_count FROM {HOT}
 
 def count_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of hour 10 in every dataset."""
-    return counts.count_hour(Snapshot(spark, folder).readings(), hour=10)
+    counted = counts.count_rows(Snapshot(spark, folder).readings(), hour=10)
+    return counted.selectExpr("type_key", "day", "10 AS hour", "record_count")
 
 
 COUNT_HOUR_SQL = f"""
@@ -45,7 +46,7 @@ FROM {HOT} GROUP BY type_key, day
 
 def count_hour_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of sensor 113 in hour 0 of every dataset."""
-    return counts.count_hour_sensor(Snapshot(spark, folder).readings(), hour=0, sensor_id=113)
+    return counts.count_rows(Snapshot(spark, folder).readings(), hour=0, sensor_id=113)
 
 
 COUNT_HOUR_SENSOR_SQL = f"""

@@ -87,11 +87,11 @@ def tier_migrate_resume(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of both tiers after a move that had stopped midway was run again."""
     snapshot = Snapshot(spark, folder)
     store = TieredStore(snapshot.restore_store(), snapshot.restore_store("cold_measurements"))
-    store.marks.append(snapshot.table("tier_marks"))
+    store.append_marks(snapshot.table("tier_marks"))
     store.migrate(_AS_OF)
     return (
         tiers.side_by_side(store.hot.read(), store.cold.read())
-        .join(tiers.dataset_states(store.marks.read()), list(DATASET), "left")
+        .join(tiers.dataset_states(store.marks()), list(DATASET), "left")
         .select("tier", "state", *READING_COLUMNS)
     )
 

@@ -19,7 +19,8 @@ _LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
     # Local files open cheaply, so even small ones are worth splitting over the cores.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Loading the ICU case tables takes seconds, and sensor types are ASCII.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Lets streams share generated code with the session that started them.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barovane import scratch
-from barovane.functions.text import to_integer, without_line_ending
+from barovane.functions.text import without_line_ending
 from barovane.operators.ordering import with_starts
 
 Paths = str | Sequence[str]
@@ -77,7 +77,7 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
         next_id=F.greatest(F.try_add(F.max("file_id"), F.lit(1)), F.lit(first_file_id)),
     )
     if found["numbered"] < found["ranges"]:
-        ranges = scratch.materialize(_number_other_files(ranges, found["next_id"]))
+        ranges = scratch.materialize(_number_other_files(ranges, found["ranges"], found["next_id"]))
     return (
         lines.join(scratch.broadcast_if_small(ranges, found["ranges"]), _RANGE)
         .withColumn("line_no", F.col("read_order") + F.col("line_shift"))
@@ -94,16 +94,17 @@ def _with_range(text: DataFrame) -> DataFrame:
 
 
 def _number_in_name(group: int) -> Column:
-    return to_integer(F.regexp_extract("file", _NUMBERED_NAME, group))
+    return F.nullif(F.regexp_extract("file", _NUMBERED_NAME, group), F.lit("")).try_cast("bigint")
 
 
-def _number_other_files(ranges: DataFrame, first_id: int) -> DataFrame:
+def _number_other_files(ranges: DataFrame, range_count: int, first_id: int) -> DataFrame:
     zero_led = F.regexp_replace("file", "[0-9]+", "0" * 20 + "$0")
     natural_order = F.regexp_replace(zero_led, "0*([0-9]{20,})", "$1")
     files = ranges.where(F.col("file_id").isNull()).select("file").distinct()
-    ranked, _ = with_starts(
+    ranked = with_starts(
         files.withColumns({"size": F.lit(1), "natural_order": natural_order}),
         ["natural_order", "file"],
+        range_count,
     )
     return (
         ranges.join(ranked.select("file", "start"), "file", "left")

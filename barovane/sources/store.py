@@ -19,6 +19,7 @@ from barovane.operators.ordering import latest_per_key
 from barovane.schemas import (
     CSV_FIELDS,
     ENVELOPE_SCHEMA,
+    INGEST_LOG_SCHEMA,
     MESSAGE_POSITION,
     READING_COLUMNS,
     ROW_KEY,
@@ -60,7 +61,8 @@ _TABLES = {
         ("run_id", "lineage_id"),
         ("run_day",),
     ),
-    "tier_marks": (TIER_MARK_SCHEMA, ("mark_id",), ("state",)),
+    "ingest_log": (f"{INGEST_LOG_SCHEMA}, day string", ("log_id",), ("day",)),
+    "tier_marks": (f"{TIER_MARK_SCHEMA}, year int", ("mark_id",), ("year",)),
     "rejected_files": ("file string, file_id bigint, reject_reason string", ("file",), _BY_REASON),
     "rejected_lines": (
         "file string, file_id bigint, line_no bigint, field_count int, line string, "

@@ -62,7 +62,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(rows.selectExpr(*self._columns).hint("rebalance", *self.partition_by), "append")
+        self._write(self._in_key_ranges(rows.selectExpr(*self._columns)), "append")
 
     def append_missing(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add those of ``rows`` whose key is not stored yet, looking only in ``partitions``."""
@@ -78,13 +78,19 @@ class Table:
         self.recover()
         self._write(self._in_key_ranges(rows.selectExpr(*self._columns)), "overwrite")
 
-    def upsert(self, rows: DataFrame, partitions: Partitions, rank: Sequence[Column] = ()) -> None:
-        """Merge rows with distinct keys, all of them in ``partitions``, into the table.
+    def upsert(
+        self, rows: DataFrame, partitions: Partitions | None = None, rank: Sequence[Column] = ()
+    ) -> None:
+        """Merge rows with distinct keys into the table. Naming their ``partitions`` saves a pass.
 
         An incoming row replaces the stored row with its key, unless the stored row comes first in
         the sort order ``rank``.
         """
         self.recover()
+        if partitions is None:
+            partitions = self.partitions_of(rows)
+        if not partitions:
+            return
         stored = self.read(partitions)
         if stored is self._no_rows or stored.isEmpty():
             self.replace(rows)

@@ -1,8 +1,13 @@
 """Writing lines to text files, byte for byte."""
 
+import itertools
 import re
+import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,18 +61,19 @@ def restore_files(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -
     """
     uri = re.sub("^s3[an]:", "s3:", filesystem.qualified(lines.sparkSession, folder))
 
-    def write_files(batches: Iterator) -> Iterator:
-        import itertools
-        import uuid
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pieces() -> Iterator[tuple[str, pa.Buffer]]:
+            for batch in batches:
+                names = pc.run_end_encode(batch["name"])
+                runs = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["text"])
+                texts = pc.binary_join(runs, pa.scalar("", batch["text"].type))
+                yield from zip(names.values.to_pylist(), (text.as_buffer() for text in texts))
 
-        from pyarrow import fs
-
-        system, root = fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, named_rows in itertools.groupby(rows, key=lambda row: row[0]):
+        system, root = pa_fs.FileSystem.from_uri(uri)
+        for name, named_pieces in itertools.groupby(pieces(), key=lambda piece: piece[0]):
             unfinished = f"{root}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
-                stream.writelines(text for _, text in named_rows)
+            with system.open_output_stream(unfinished) as stream:
+                stream.writelines(text for _, text in named_pieces)
             system.move(unfinished, f"{root}/{name}")
         return iter(())
 
@@ -77,7 +83,7 @@ def restore_files(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -
         lines.withColumn("name", F.concat_ws("", F.lit("file-"), "file_id", part, F.lit(".csv")))
         .repartition("name")
         .sortWithinPartitions("file_id", "line_no")
-        .select("name", F.concat("line", F.lit("\n")).cast("binary").alias("text"))
+        .select("name", F.concat("line", F.lit("\n")).alias("text"))
         .mapInArrow(write_files, "name string")
         .write.format("noop")
         .mode("append")

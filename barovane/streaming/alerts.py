@@ -1,16 +1,26 @@
-"""Live temperature alerts."""
+"""Live alerts. Each job keeps its table, state and checkpoint under one ``folder``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barovane.functions.clock import date_text, from_us
+from barovane import scratch
+from barovane.functions.clock import date_text, from_us, to_us
 from barovane.operators.messages import routed_readings
+from barovane.operators.presence import DEFAULT_GAP_S, sessions, silence_alerts, with_silences
 from barovane.operators.series import timed_temperatures
-from barovane.schemas import SERIES
+from barovane.schemas import SERIES, SUBSET
+from barovane.sources.table import Table
 from barovane.sources.topic import Topic
-from barovane.streaming.live_table import GroupedView, LiveTable
+from barovane.streaming.live_table import BY_DAY, GroupedView, LiveTable
 from barovane.streaming.runner import for_each_batch
 
+_SILENCE_ALERT_SCHEMA = (
+    "tenant_id bigint, subset_name string, sensor_id bigint, last_heard_at timestamp_ntz, "
+    "raised_at timestamp_ntz, cleared_at timestamp_ntz, status string, day string"
+)
+_LAST_HEARD_SCHEMA = "sensor_id bigint, end_us bigint, alerted boolean, bucket int"
+_LAST_HEARD_BUCKETS = 8
+
 
 def live_jump_alerts(
     topic: Topic,
@@ -49,3 +59,48 @@ def live_jump_alerts(
         view.update(ranges(batch))
 
     return LiveTable(for_each_batch(readings, update, view.checkpoint, every_s), view.table)
+
+
+def live_silence_alerts(
+    topic: Topic,
+    subsets: DataFrame,
+    folder: str,
+    every_s: int | None = None,
+    silence_s: int = DEFAULT_GAP_S,
+) -> LiveTable:
+    """Alert each subset of a sensor that sends nothing usable for ``silence_s``, until it returns.
+
+    Time is that of the topic, the newest ``sent_at`` so far, so a replay raises the same alerts as
+    a live run and a sensor's own clock does not matter. The state is one row for each sensor: when
+    it was last heard. A message that was sent before then says nothing new and is passed over.
+    """
+    spark = topic.spark
+    alert_key = (*SUBSET, "sensor_id", "last_heard_at")
+    table = Table(spark, f"{folder}/table", _SILENCE_ALERT_SCHEMA, alert_key, BY_DAY)
+    state = Table(spark, f"{folder}/last_heard", _LAST_HEARD_SCHEMA, ("sensor_id",), ("bucket",))
+
+    def update(batch: DataFrame, _: int) -> None:
+        state.recover()
+        stretches, topic_clock = scratch.materialize_measured(
+            _stretches_since(state.read(), batch, silence_s), now_us=F.max("end_us")
+        )
+        judged = with_silences(stretches, topic_clock["now_us"], silence_s)
+        changed = judged.where("if(alerted, next_us IS NOT NULL, silent)")
+        alerts = silence_alerts(changed, subsets, silence_s)
+        # The alerts go first: if the job stops in between, the batch is replayed on the old state.
+        table.upsert(alerts.withColumn("day", date_text(F.col("last_heard_at"))))
+        bucket = F.pmod(F.hash("sensor_id"), F.lit(_LAST_HEARD_BUCKETS))
+        last = judged.where(F.col("next_us").isNull())
+        state.upsert(last.withColumns({"alerted": F.col("silent"), "bucket": bucket}))
+
+    heard = routed_readings(topic.stream()).select("sensor_id", to_us(F.col("sent_at")).alias("time_us"))
+    return LiveTable(for_each_batch(heard, update, f"{folder}/checkpoint", every_s), table)
+
+
+def _stretches_since(last_heard: DataFrame, events: DataFrame, gap_s: int) -> DataFrame:
+    """The moment at which each sensor was last heard, and its sessions after that moment."""
+    newer = events.join(last_heard, "sensor_id", "left").where("end_us IS NULL OR time_us > end_us")
+    found = sessions(newer, ["sensor_id"], gap_s)
+    return last_heard.selectExpr("sensor_id", "end_us AS start_us", "end_us", "alerted").union(
+        found.selectExpr("sensor_id", "start_us", "end_us", "false")
+    )

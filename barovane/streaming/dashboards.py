@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barovane import scratch
-from barovane.functions.clock import SECOND_US, to_us
+from barovane.functions.clock import SECOND_US, from_us, to_us
 from barovane.operators.counts import is_clock_hour
 from barovane.operators.messages import routed_readings
 from barovane.operators.ordering import latest_per_key
+from barovane.operators.presence import DEFAULT_GAP_S, merge_sessions, sessions
 from barovane.operators.series import timed
 from barovane.operators.statistics import subset_hourly_stats, summarize
 from barovane.schemas import DATASET_HOUR, MEASURES, MESSAGE_POSITION, ROW_KEY, SERIES, SUBSET
-from barovane.sources.table import Table
+from barovane.sources.table import Partitions, Table
 from barovane.sources.topic import Topic
-from barovane.streaming.live_table import GroupedView, LiveTable
+from barovane.streaming.live_table import BY_DAY, GroupedView, LiveTable, record_facts
 from barovane.streaming.runner import for_each_batch
 
 
@@ -62,8 +63,42 @@ def live_latest_readings(
     table = Table.like(newest, f"{folder}/table", SERIES, ["type_key"])
 
     def write_changes(batch: DataFrame, _: int) -> None:
-        changed = scratch.materialize(batch)
-        table.upsert(changed, table.partitions_of(changed))
+        table.upsert(scratch.materialize(batch))
 
     query = for_each_batch(newest, write_changes, f"{folder}/checkpoint", every_s, "update")
     return LiveTable(query, table)
+
+
+def live_sessions(
+    topic: Topic, folder: str, every_s: int | None = None, gap_s: int = DEFAULT_GAP_S
+) -> LiveTable:
+    """Each series' periods without a gap above ``gap_s`` between its distinct readings.
+
+    A late reading can unite two sessions of any age. So each day's sessions are kept as fragments,
+    which a batch renews only for the days that it touches, and sessions are joined up from those.
+    """
+    events = timed(routed_readings(topic.stream())).select("day", *SERIES, "time_us", "tick")
+    ledger = Table.like(events, f"{folder}/ledger", [*SERIES, "tick"], BY_DAY)
+
+    def fragments_of(days: Partitions) -> DataFrame:
+        return sessions(ledger.read(days), ["day", *SERIES], gap_s)
+
+    def joined_up(pieces: DataFrame) -> DataFrame:
+        return merge_sessions(pieces, SERIES, gap_s).select(
+            *SERIES,
+            from_us(F.col("start_us")).alias("session_start"),
+            from_us(F.col("end_us")).alias("session_end"),
+            F.col("event_count").alias("reading_count"),
+        )
+
+    fragments = Table.like(fragments_of([]), f"{folder}/fragments", [*SERIES, "start_us"], BY_DAY)
+    key = [*SERIES, "session_start"]
+    table = Table.like(joined_up(fragments.read([])), f"{folder}/table", key, ["type_key"])
+
+    def update(batch: DataFrame, _: int) -> None:
+        facts, days = record_facts(batch, ledger)
+        fragments.replace(fragments_of(days))
+        types = [type_key for (type_key,) in table.partitions_of(facts)]
+        table.replace(joined_up(fragments.read().where(F.col("type_key").isin(types))))
+
+    return LiveTable(for_each_batch(events, update, f"{folder}/checkpoint", every_s), table)

@@ -32,7 +32,7 @@ def ingest_topic(
     store: Store,
     checkpoint: str,
     every_s: int | None = None,
-    on_batch: Listener = IngestReport.logged,
+    on_batch: Listener | None = None,
 ) -> StreamingQuery:
     """Decode, route and upsert a topic's messages. For each row key, the highest offset wins.
 
@@ -49,7 +49,7 @@ def ingest_topic(
         if counts["records_rejected"]:
             quarantine(messages.where(~is_routed()), store.table("rejected_messages"))
         store.upsert(messages.where(is_routed()), MESSAGE_POSITION, feed)
-        on_batch(IngestReport(f"consume {batch_id}", **counts, duration_s=time.monotonic() - started))
+        _report(batch_id, counts, started, on_batch)
 
     return for_each_batch(classify_messages(topic.stream()), store_batch, checkpoint, every_s)
 
@@ -60,7 +60,7 @@ def ingest_folder(
     checkpoint: str,
     every_s: int | None = None,
     files_per_batch: int | None = None,
-    on_batch: Listener = IngestReport.logged,
+    on_batch: Listener | None = None,
 ) -> StreamingQuery:
     """Upsert each archive file that appears in ``folder``, once. Files must appear complete.
 
@@ -73,7 +73,14 @@ def ingest_folder(
         started = time.monotonic()
         lines = number_lines(tag_lines(batch), first_file_id=batch_id * _FILE_IDS_PER_BATCH + 1)
         counts = store_lines(lines, store, feed)
-        on_batch(IngestReport(f"watch {batch_id}", **counts, duration_s=time.monotonic() - started))
+        _report(batch_id, counts, started, on_batch)
 
     lines = classify_lines(watch_lines(store.spark, folder, files_per_batch))
     return for_each_batch(lines, store_batch, checkpoint, every_s)
+
+
+def _report(batch_id: int, counts: dict, started: float, listener: Listener | None) -> None:
+    duration_s = time.monotonic() - started
+    report = IngestReport(f"batch {batch_id}", **counts, duration_s=duration_s).logged()
+    if listener:
+        listener(report)

@@ -23,7 +23,7 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same columns, types and rows in any order. Only 64-bit floats may differ, slightly."""
     actual = result.toArrow()
-    expected = connect(folder).execute(sql).to_arrow_table()
+    expected = connect(folder).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if field.type == pa.float64()]
