@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barovane import queries, session
@@ -45,6 +46,7 @@ _OPTIONS = {
     "--registry": dict(required=True, help="Parquet table of tenant_id and keyspace"),
     "--subsets": dict(required=True, help="Parquet table of tenant_id, subset_name and sensor_id"),
     "--snapshot": dict(required=True, help="the folder with the snapshot's tables"),
+    "statement": dict(help="such as: SELECT * FROM sensor_measurements_bme280_2025_06_01 LIMIT 5"),
     "folder": dict(help="the folder in which archive files appear"),
     "name": dict(help="one of the names that the list-queries command lists"),
 }
@@ -123,7 +125,7 @@ def watch(spark: SparkSession, args: Arguments):
     """Upsert each new file of a folder into the store."""
     store = _store(spark, args)
     log = RunLog(store, "consumer")
-    query = ingest.ingest_folder(args.folder, store, args.checkpoint, args.every, on_batch=log.record)
+    query = ingest.ingest_folder(args.folder, store, args.checkpoint, args.every, log.record)
     query.awaitTermination()
     return log.total()
 
@@ -158,6 +160,12 @@ def reset(spark: SparkSession, args: Arguments):
     _store(spark, args).reset()
 
 
+@_command(_STORE)
+def compact(spark: SparkSession, args: Arguments):
+    """Merge the small files of the namespace's quarantines and logs."""
+    _store(spark, args).compact()
+
+
 @_command(f"{_STORE} --cold-store --as-of --hot-days")
 def migrate(spark: SparkSession, args: Arguments):
     """Move old datasets to the cold store, or finish a move that stopped."""
@@ -187,6 +195,12 @@ def rows(spark: SparkSession, args: Arguments):
     return found.orderBy("type_key", "day", "hour", "sensor_id", "timestamp")
 
 
+@_command(f"statement {_STORE}")
+def sql(spark: SparkSession, args: Arguments):
+    """Run Spark SQL on the store, in which each dataset is a table."""
+    return _store(spark, args).sql(args.statement)
+
+
 @_command(f"{_STORE} --sensor-type? --day? --sensors")
 def stats(spark: SparkSession, args: Arguments):
     """Report hourly statistics, over all sensors or some."""
@@ -278,7 +292,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("barovane").setLevel(logging.INFO)
     try:
         result = args.run(spark or _session(), args)
-    except (ValueError, FileExistsError, exports.NoLinesError) as error:
+    except (ValueError, FileExistsError, exports.NoLinesError, AnalysisException) as error:
         parser.exit(1, f"barovane: {error}\n")
     if isinstance(result, DataFrame) and args.save:
         result.write.parquet(args.save)
@@ -298,13 +312,16 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=function)
         for option in options.split():
             name = option.removesuffix("?")
-            command.add_argument(name, **_OPTIONS[name] | ({} if name == option else {"required": False}))
+            optional = {} if name == option else {"required": False}
+            command.add_argument(name, **_OPTIONS[name] | optional)
     return parser
 
 
 def _session() -> SparkSession:
     under_spark_submit = "PYSPARK_GATEWAY_PORT" in os.environ
-    return session.cluster_session() if under_spark_submit else session.local_session(os.cpu_count())
+    if under_spark_submit:
+        return session.cluster_session()
+    return session.local_session(os.cpu_count())
 
 
 def _store(spark: SparkSession, args: Arguments) -> Store:

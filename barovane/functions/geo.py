@@ -1,7 +1,7 @@
 """Positions on the globe.
 
-Searches use points in space, in metres from the earth's centre. The straight line between two points
-grows with their great-circle distance, and knows neither poles nor a date line.
+Searches use points in space, in metres from the earth's centre. The straight line between two
+points grows with their great-circle distance, and knows neither poles nor a date line.
 """
 
 import math

@@ -34,6 +34,12 @@ def dataset_name(type_key: Column, day: Column) -> Column:
     return F.concat_ws("_", F.lit(DATASET_PREFIX), type_key, safe_day)
 
 
+def datasets_named_in(text: str) -> set[tuple[str, str, str]]:
+    """The dataset names in a text, each with its sensor type and day."""
+    name = rf"\b({DATASET_PREFIX}_({_TYPE_PATTERN})_([0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}))\b"
+    return set(re.findall(name, text.lower()))
+
+
 def type_key_argument(sensor_type: str) -> str:
     """The type key of a sensor type that a user gave in any case."""
     if not re.fullmatch(_TYPE_PATTERN, sensor_type):

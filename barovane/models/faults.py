@@ -27,7 +27,9 @@ _FEATURES = {
 _UNKNOWN = -1000.0
 
 
-def score_faults(readings: DataFrame, reviews: DataFrame, test_from: str, seed: int = 0) -> Evaluated:
+def score_faults(
+    readings: DataFrame, reviews: DataFrame, test_from: str, seed: int = 0
+) -> Evaluated:
     """Give each sensor and day a ``fault_score`` from 0 to 1, with a random forest.
 
     A day's label is its latest decided verdict. Labels before the day ``test_from`` train the
@@ -66,7 +68,8 @@ def score_faults(readings: DataFrame, reviews: DataFrame, test_from: str, seed:
 
 
 def _day_features(readings: DataFrame) -> DataFrame:
-    hours = readings.groupBy(*_SENSOR_DAY, F.when(is_clock_hour(), F.col("hour")).alias("hour")).agg(
+    hour = F.when(is_clock_hour(), F.col("hour")).alias("hour")
+    hours = readings.groupBy(*_SENSOR_DAY, hour).agg(
         F.count("*").alias("rows"),
         F.avg("temperature").alias("temperature"),
         F.stddev_samp("temperature").alias("jitter"),

@@ -16,7 +16,7 @@ SLOPE_RIDGE = 1.0
 
 
 def impute_humidity(readings: DataFrame) -> Evaluated:
-    """Predict humidity where it is missing, and on every tenth minute, which is held back as a test.
+    """Predict humidity where it is missing, and in every tenth minute, which is held back.
 
     Relative humidity falls as the air warms. Each series learns that slope, and a reading's
     prediction moves along it from the closest known level: that of its hour, else of its day, else

@@ -1,4 +1,4 @@
-"""Typical shapes of the daily temperature curve, which tell shaded, sunlit and stuck sensors apart."""
+"""Typical shapes of the daily temperature curve, to tell shaded, sunlit and stuck sensors apart."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector

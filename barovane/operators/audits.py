@@ -17,7 +17,10 @@ from barovane.operators.parsing import (
     route,
     split_lines,
 )
-from barovane.schemas import DATASET, DATASET_HOUR, FLOAT_FIELDS, ROW_KEY
+from barovane.schemas import DATASET, DATASET_HOUR, FLOAT_FIELDS, ROW_KEY, SERIES
+
+# Air pressure anywhere on the ground, in hectopascals. No real reading in pascals is this low.
+SURFACE_PRESSURE_HPA = (300, 1100)
 
 
 def float_field_report(lines: DataFrame) -> DataFrame:
@@ -208,3 +211,39 @@ def upsert_changes(writes: DataFrame, stored: DataFrame) -> DataFrame:
         changed_fields.alias("changed_fields"),
         F.expr(erased).alias("values_erased"),
     )
+
+
+def pressure_units(readings: DataFrame) -> DataFrame:
+    """The series that report pressure in hectopascals instead of pascals, and on which days."""
+    in_hpa = F.col("pressure").between(*SURFACE_PRESSURE_HPA)
+    date_in_hpa = F.when(in_hpa, F.col("day").try_cast("date"))
+    return (
+        readings.groupBy(*SERIES)
+        .agg(
+            F.count("pressure").alias("pressure_count"),
+            F.count_if(in_hpa).alias("hpa_count"),
+            F.min(date_in_hpa).alias("first_hpa_day"),
+            F.max(date_in_hpa).alias("last_hpa_day"),
+        )
+        .where(F.col("hpa_count") > 0)
+    )
+
+
+def tenant_usage(lines: DataFrame, files: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Each registered tenant's files, repeated downloads, data lines and bytes in those lines."""
+    sizes = (
+        data_lines(lines)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line")).alias("bytes"))
+    )
+    usage = (
+        files.join(sizes, "file_id", "left")
+        .groupBy("tenant_id")
+        .agg(
+            F.count("*").alias("file_count"),
+            (F.count("*") - F.count_distinct("file_name")).alias("repeated_downloads"),
+            F.sum("lines").alias("data_lines"),
+            F.sum("bytes").alias("data_bytes"),
+        )
+    )
+    return tenants.select("tenant_id", "keyspace").join(usage, "tenant_id", "left").fillna(0)

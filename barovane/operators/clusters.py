@@ -80,7 +80,9 @@ def _links(sensors: DataFrame, side: float, reach: float, witnesses: int) -> Dat
 def _describe_cubes(sites: DataFrame, side: float, witnesses: int) -> DataFrame:
     """Each occupied cube with the cubes that it lies in, its bounding box and its witnesses."""
     placed = sites.withColumns({"cube": _cube(side), "parent": _cube(2 * side)})
-    boxes = placed.groupBy("node", "parent", "cube").agg(F.count("*").alias("sites"), *bounding_box())
+    boxes = placed.groupBy("node", "parent", "cube").agg(
+        F.count("*").alias("sites"), *bounding_box()
+    )
     chosen = top_per_key(placed, ["cube"], [F.xxhash64(*POINT), *POINT], witnesses, "place")
     samples = chosen.groupBy("cube").agg(F.collect_list(F.struct(*POINT)).alias("witnesses"))
     return scratch.materialize(

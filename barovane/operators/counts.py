@@ -52,7 +52,7 @@ def hourly_counts_by(readings: DataFrame, keys: Sequence[str], **more_counts: Co
 def count_rows(
     readings: DataFrame, hour: int | None = None, sensor_id: int | None = None
 ) -> DataFrame:
-    """The rows of each dataset, or only those of a clock hour or sensor, with 0 if there are none."""
+    """The rows of each dataset, or only those of a clock hour or sensor; 0 if there are none."""
     if hour is not None:
         _clock_hour(hour)
     wanted = _matches(hour, sensor_id)
@@ -75,6 +75,28 @@ def volume_dips(readings: DataFrame, dip_share: float = 0.5) -> DataFrame:
     return hours.withColumn("median_count", median).withColumn("is_dip", is_dip)
 
 
+def partition_key_sizes(readings: DataFrame) -> DataFrame:
+    """Into how many parts, and how large ones, hour, sensor or both would cut each dataset."""
+    partition_key = (
+        F.when(F.col("sensor_id").isNull(), "hour")
+        .when(F.col("hour").isNull(), "sensor")
+        .otherwise("hour_sensor")
+    )
+    finest = [*DATASET, "hour", "sensor_id"]
+    return (
+        readings.groupBy(finest)
+        .count()
+        .groupingSets([[*DATASET, "hour"], [*DATASET, "sensor_id"], finest], *finest)
+        .agg(F.sum("count").alias("rows"))
+        .groupBy(*DATASET, partition_key.alias("partition_key"))
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.avg("rows").alias("mean_rows"),
+            F.max("rows").alias("max_rows"),
+        )
+    )
+
+
 def first_rows(
     readings: DataFrame, limit: int | None, hour: int | None = None, sensor_id: int | None = None
 ) -> DataFrame:

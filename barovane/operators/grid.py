@@ -73,7 +73,7 @@ def fill_daily_map(readings: DataFrame, rings: int = 4) -> DataFrame:
 
 
 def neighbour_outliers(readings: DataFrame, min_series: int = 3, limit: float = 5.0) -> DataFrame:
-    """The series whose hourly mean is more than ``limit`` from the median of their cell's series."""
+    """The series whose hourly mean is more than ``limit`` from the median in their cell."""
     means = scratch.materialize(series_means(readings, "hour_no").drop("reading_count"))
     cells = with_exact_median(
         means,

@@ -34,7 +34,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def classify_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Route the data lines of the usable files. A line with fewer fields than its header is short."""
+    """Route the usable files' data lines. A line with fewer fields than its header is short."""
     usable = headers.where("usable").select("file_id", "measure_names")
     measure_count = F.size("measure_names")
     is_short = F.col("field_count") < measure_count + len(COMMON_FIELDS)

@@ -21,7 +21,7 @@ def with_exact_median(
     *aggregates: Column,
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
-    """Group ``rows`` by ``keys``: the ``median`` of the non-null column ``value``, and ``aggregates``.
+    """For each group: the ``median`` of ``value``, which has no nulls, and the ``aggregates``.
 
     Spark's own median holds all distinct values of a group in one task. So for groups beyond
     ``group_limit``, histograms first find a narrow range around the middle. Moving every value
@@ -82,7 +82,7 @@ def _narrow(values: DataFrame, keys: list[str], group_limit: int) -> DataFrame:
         .where("2 * _below <= _size AND 2 * (_below + _inside) >= _size")
         .groupBy(*keys, "_size")
     )
-    # If the two middle values are in two buckets, they are the top of one and the bottom of the next.
+    # Two middle values in two buckets are the top of the one and the bottom of the next.
     ends = F.max("_low"), F.min("_high")
     return middle.agg(
         F.min("_below").alias("_below"),

@@ -60,7 +60,7 @@ def nearest_sensors(positions: DataFrame, count: int = 3, within_m: int = 25_000
     distance = geo.whole_metres(geo.length("{0} - other.{0}"))
     found = (
         probes.join(others, _CUBE)
-        .select(*POINT, F.col("other.sensor_id").alias("neighbour_id"), distance.alias("distance_m"))
+        .select(*POINT, F.expr("other.sensor_id AS neighbour_id"), distance.alias("distance_m"))
         .where(F.col("distance_m") <= within_m)
     )
     by_distance = ["distance_m", "neighbour_id"]

@@ -54,7 +54,9 @@ def temperature_anomalies(
     )
 
 
-def clipped_hourly_mean(readings: DataFrame, sigmas: float = 3.0, max_rounds: int = 10) -> DataFrame:
+def clipped_hourly_mean(
+    readings: DataFrame, sigmas: float = 3.0, max_rounds: int = 10
+) -> DataFrame:
     """Each type's hourly mean temperature after repeated sigma clipping.
 
     What remains of a group is always a range of values. So the passes work on one table of distinct

@@ -36,7 +36,7 @@ def outages(readings: DataFrame, gap_s: int = DEFAULT_GAP_S) -> DataFrame:
 def sessions(events: DataFrame, keys: Sequence[str], gap_s: int = DEFAULT_GAP_S) -> DataFrame:
     """Each key's stretches of ``time_us`` without a gap above ``gap_s``.
 
-    Gives ``start_us``, ``end_us`` and ``event_count``. Events first shrink to one row per time slot.
+    Gives ``start_us``, ``end_us`` and ``event_count``. Events first shrink to a row per time slot.
     """
     slots = events.groupBy(*keys, floor_div(F.col("time_us"), gap_s * SECOND_US)).agg(
         F.min("time_us").alias("start_us"),
@@ -70,11 +70,14 @@ def with_silences(stretches: DataFrame, now_us: int, gap_s: int = DEFAULT_GAP_S)
     """
     next_us = F.lead("start_us").over(Window.partitionBy("sensor_id").orderBy("start_us"))
     pause_us = F.coalesce("next_us", F.lit(now_us)) - F.col("end_us")
-    return stretches.withColumn("next_us", next_us).withColumn("silent", pause_us > gap_s * SECOND_US)
+    silent = pause_us > gap_s * SECOND_US
+    return stretches.withColumn("next_us", next_us).withColumn("silent", silent)
 
 
-def silence_alerts(silences: DataFrame, subsets: DataFrame, gap_s: int = DEFAULT_GAP_S) -> DataFrame:
-    """An alert about each silence, from ``end_us`` to ``next_us``, for every subset of its sensor."""
+def silence_alerts(
+    silences: DataFrame, subsets: DataFrame, gap_s: int = DEFAULT_GAP_S
+) -> DataFrame:
+    """An alert about each silence, from ``end_us`` to ``next_us``, for its sensor's subsets."""
     return silences.join(subset_members(subsets), "sensor_id").select(
         *SUBSET,
         "sensor_id",

@@ -15,7 +15,7 @@ from barovane.schemas import MEASURES, SERIES
 
 
 def timed(readings: DataFrame) -> DataFrame:
-    """The rows with a well-formed, zone-less timestamp, with ``time_us``, ``hour_no`` and ``tick``."""
+    """The rows with a well-formed, zone-less time, plus ``time_us``, ``hour_no`` and ``tick``."""
     timestamp, time_us = F.col("timestamp"), F.col("time_us")
     derived = {
         "hour_no": clock.floor_div(time_us, clock.HOUR_US),
@@ -53,7 +53,7 @@ def by_series(order: Column | str) -> WindowSpec:
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each series' last known values, and how long before the newest reading of all it was heard."""
+    """Each series' last known values, and its silence up to the newest reading of any series."""
     last_known = [
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("tick"))).alias(name)
         for name in MEASURES

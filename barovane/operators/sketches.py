@@ -61,7 +61,7 @@ def reading_percentiles(readings: DataFrame) -> DataFrame:
 
 
 def chatty_sensors(readings: DataFrame, min_share: float = 0.015) -> DataFrame:
-    """The sensors with about ``min_share`` of a day's rows or more, from a frequent-items sketch."""
+    """The sensors with about ``min_share`` of a day's rows or more, by a frequent-items sketch."""
     # Twice as many places as there can be sensors with that share.
     places = math.ceil(2 / min_share)
     frequent = F.expr(f"approx_top_k(sensor_id, {places}, {max(TRACKED_SENSORS, 10 * places)})")

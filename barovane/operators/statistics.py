@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barovane.schemas import DATASET, DATASET_HOUR, MEASURES, SERIES, SUBSET
+from barovane.schemas import DATASET_HOUR, MEASURES, SERIES, SUBSET
 
 
 def summarize(readings: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """For each group: its rows, and the count, minimum, maximum and mean of each measure."""
-    figures = _per_measure(measures, count="count({})", min="min({})", max="max({})", mean="avg({})")
+    figures = _per_measure(
+        measures, count="count({})", min="min({})", max="max({})", mean="avg({})"
+    )
     return readings.groupBy(*keys).agg(F.count("*").alias("record_count"), *figures)
 
 
@@ -57,16 +59,17 @@ def subset_hourly_stats(
 
 def stats_rollup(readings: DataFrame) -> DataFrame:
     """Volumes and temperatures at each ``grain``: hour, day, type and all."""
-    figures = _combined(["temperature"], F.count_distinct("sensor_id"))
-    levels = [DATASET_HOUR, DATASET, ("type_key",), ()]
     grain = F.expr("elt(bit_count(grouping_id()) + 1, 'hour', 'day', 'type', 'all') AS grain")
+    # A row that adds nothing keeps the overall row in the report of an empty store.
+    nothing = readings.sparkSession.sql("SELECT 0L AS rows")
     rolled = (
         _sensor_hours(readings, ["temperature"])
-        .groupingSets(levels, *DATASET_HOUR)
-        .agg(grain, *figures)
-        .drop("temperature_count")
+        .unionByName(nothing, allowMissingColumns=True)
+        .rollup(*DATASET_HOUR)
+        .agg(grain, *_combined(["temperature"], F.count_distinct("sensor_id")))
+        .where("record_count > 0 OR grain = 'all'")
     )
-    return rolled.select("grain", *[name for name in rolled.columns if name != "grain"])
+    return rolled.select("grain", *rolled.drop("grain", "temperature_count").columns)
 
 
 def sensor_census(readings: DataFrame) -> DataFrame:

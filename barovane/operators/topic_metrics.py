@@ -1,4 +1,4 @@
-"""The health of a topic: how evenly its partitions are filled, and how late its readings come."""
+"""The health of a topic: its balance, its keys, its gaps, and how late its readings come."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,11 @@ from barovane import scratch
 from barovane.functions.clock import SECOND_US, floor_div, to_us
 from barovane.functions.text import utf8_text
 from barovane.operators.medians import with_exact_median
-from barovane.operators.messages import routed_readings
+from barovane.operators.messages import classify_messages, decode, routed_readings
 from barovane.operators.ordering import BLOCK_ROWS, max_before, with_running
+from barovane.operators.parsing import is_routed
 from barovane.operators.series import timed
-from barovane.schemas import DATASET, MESSAGE_POSITION
+from barovane.schemas import DATASET, FLOAT_FIELDS, MESSAGE_POSITION, ROW_KEY
 
 
 def key_summary(messages: DataFrame) -> DataFrame:
@@ -57,6 +58,78 @@ def partition_balance(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def offset_gaps(deliveries: DataFrame) -> DataFrame:
+    """The stretches of offsets that are missing between the messages of each partition."""
+    offset = F.col("msg_offset")
+    messages = with_running(
+        scratch.materialize(deliveries.select(*MESSAGE_POSITION).distinct()),
+        ["partition_no"],
+        "msg_offset",
+        floor_div(offset, BLOCK_ROWS),
+        previous=max_before(offset),
+    )
+    return messages.where("previous + 1 < msg_offset").selectExpr(
+        "partition_no",
+        "previous + 1 AS first_missing",
+        "msg_offset - 1 AS last_missing",
+        "msg_offset - previous - 1 AS missing_count",
+    )
+
+
+def key_audit(deliveries: DataFrame) -> DataFrame:
+    """The sensors whose messages are not all keyed by their id, or not all in one partition.
+
+    The consumer lets the highest offset win, which is the latest message only within a partition.
+    """
+    key = F.col("msg_key")
+    messages = decode(deliveries).where("decoded").select(*MESSAGE_POSITION, "sensor_id", key)
+    return (
+        messages.distinct()
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(key.isNull()).alias("unkeyed_count"),
+            F.count_if(F.expr("string(msg_key) != string(sensor_id)")).alias("miskeyed_count"),
+            F.count_distinct("partition_no").alias("partition_count"),
+        )
+        .where("unkeyed_count > 0 OR miskeyed_count > 0 OR partition_count > 1")
+    )
+
+
+def delivery_accounting(deliveries: DataFrame) -> DataFrame:
+    """For each dataset: why a consumer stores fewer rows than it is delivered messages.
+
+    ``delivered = redelivered + rejected + resent + corrected + stored``. A reading is resent if
+    another message has its key and values, and corrected if another has its key and other values.
+    Rejected messages count under an empty type and day.
+    """
+    content = [*ROW_KEY, *FLOAT_FIELDS]
+    rows = classify_messages(deliveries).withColumns(
+        {name: F.when(is_routed(), F.col(name)).otherwise("") for name in DATASET}
+    )
+    versions = (
+        rows.groupBy(*MESSAGE_POSITION, *content)
+        .count()
+        .groupBy(content)
+        .agg(F.sum("count").alias("deliveries"), F.count("*").alias("messages"))
+    )
+    totals = versions.groupBy(*DATASET).agg(
+        F.sum("deliveries").alias("delivered"),
+        F.sum("messages").alias("messages"),
+        F.count("*").alias("versions"),
+        F.count_distinct("sensor_id", "timestamp").alias("keys"),
+    )
+    return totals.selectExpr(
+        *DATASET,
+        "delivered",
+        "delivered - messages AS redelivered",
+        "if(day = '', messages, 0) AS rejected",
+        "if(day = '', 0, messages - versions) AS resent",
+        "if(day = '', 0, versions - keys) AS corrected",
+        "if(day = '', 0, keys) AS stored",
+    )
+
+
 def lateness(deliveries: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """For each dataset: how long after their time its readings were sent, and how many overtook.
 

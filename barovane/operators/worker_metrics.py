@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barovane import scratch
-from barovane.functions.clock import SECOND_US, interval_start, to_us
+from barovane.functions.clock import SECOND_US, floor_div, from_us, interval_start, to_us
 from barovane.operators.medians import with_exact_median
-from barovane.operators.ordering import sum_before, with_running
+from barovane.operators.ordering import BLOCK_ROWS, max_before, sum_before, with_running
 
 DEFAULT_INTERVAL_S = 10
 
@@ -57,6 +57,30 @@ def ingest_throughput(log: DataFrame, interval: object = DEFAULT_INTERVAL_S) ->
     )
 
 
+def stalls(log: DataFrame, min_pause_s: int = 30) -> DataFrame:
+    """Every pause of more than ``min_pause_s`` between two consecutive log rows of a worker."""
+    worker = ["run_id", "worker_kind", "worker"]
+    pause_us = min_pause_s * SECOND_US
+    # No such pause fits into a time slot of that length, so only each slot's ends matter.
+    slots = scratch.materialize(
+        log.withColumn("time_us", to_us(F.col("logged_at")))
+        .groupBy(*worker, floor_div(F.col("time_us"), pause_us).alias("slot"))
+        .agg(F.min("time_us").alias("first_us"), F.max("time_us").alias("last_us"))
+    )
+    block = floor_div(F.col("slot"), BLOCK_ROWS)
+    gap_us = F.col("first_us") - F.col("previous_us")
+    return (
+        with_running(slots, worker, "slot", block, previous_us=max_before(F.col("last_us")))
+        .where(gap_us > pause_us)
+        .select(
+            *worker,
+            from_us(F.col("previous_us")).alias("stalled_at"),
+            from_us(F.col("first_us")).alias("resumed_at"),
+            (gap_us / SECOND_US).alias("stall_s"),
+        )
+    )
+
+
 def backlog(entries: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
     """What was published against what was inserted, in groups of entries that span ``seconds``."""
 
@@ -103,7 +127,7 @@ def scaling_report(log: DataFrame) -> DataFrame:
     )
     return medians.groupBy("consumer_count").agg(
         F.max("run_count").alias("run_count"),
-        *[F.expr(f"max(median) FILTER (WHERE figure = '{name}') median_{name}") for name in figures],
+        *[F.expr(f"max(if(figure = '{name}', median, null)) AS median_{name}") for name in figures],
         F.max("imbalance").alias("max_imbalance"),
     )
 

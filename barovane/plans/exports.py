@@ -12,7 +12,11 @@ from barovane.functions.routing import day_argument
 from barovane.operators.ordering import BLOCK_ROWS, place_blocks, with_ordinal
 from barovane.operators.parsing import data_lines
 from barovane.sources.archive import Paths, number_lines, read_lines, scan_lines
-from barovane.sources.text_output import PART_LINES, require_export_folder, write_with_header
+from barovane.sources.text_output import require_export_folder, write_with_header
+
+# The bounds of about how many lines one task writes to one file.
+MIN_PART_LINES = 50_000
+MAX_PART_LINES = 4_000_000
 
 _BLOCK = ["file_id", "block"]
 
@@ -46,8 +50,8 @@ def extract_day(spark: SparkSession, paths: Paths, day: str, output: str) -> int
         lines, blocks, total = _in_blocks(lines)
         if total == 0:
             raise NoLinesError(f"no line of {day} in {paths}")
-        parts = lines.join(blocks, _BLOCK).withColumn("part", floor_div(F.col("start"), PART_LINES))
-        write_with_header(parts, output)
+        part = floor_div(F.col("start"), _part_lines(spark, total))
+        write_with_header(lines.join(blocks, _BLOCK).withColumn("part", part), output)
     return total
 
 
@@ -65,7 +69,8 @@ def split_by_day(spark: SparkSession, paths: Paths, output: str) -> SplitReport:
             lines_written=F.zeroifnull(F.sum(F.when(F.col("day").isNotNull(), size))),
             lines_without_day=F.zeroifnull(F.sum(F.when(F.col("day").isNull(), size))),
         )
-        part = F.pmod(F.xxhash64("file_id", "line_no"), F.ceil(size / PART_LINES))
+        part_count = F.ceil(size / _part_lines(spark, counts["lines_written"]))
+        part = F.pmod(F.xxhash64("file_id", "line_no"), part_count)
         parts = lines.join(scratch.broadcast_if_small(days, counts["days"]), "day")
         write_with_header(parts.withColumn("part", part), output, "day")
     report = SplitReport(**counts)
@@ -92,11 +97,9 @@ def shard(spark: SparkSession, paths: Paths, chunks: int, output: str) -> DataFr
         in_block = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("line_no")) - 1
         placed = lines.join(blocks, _BLOCK)
         exact = placed.where(on_border).withColumn("start", start + in_block)
-        chunked = (
-            placed.where(~on_border)
-            .unionByName(exact)
-            .withColumns({"chunk_id": chunk_id, "part": floor_div(start % chunk_size, PART_LINES)})
-        )
+        part = floor_div(start % chunk_size, _part_lines(spark, total))
+        chunked = placed.where(~on_border).unionByName(exact)
+        chunked = chunked.withColumns({"chunk_id": chunk_id, "part": part})
         write_with_header(chunked, output, "chunk_id")
     last_row = F.least(F.col("id") + chunk_size, F.lit(total))
     return spark.range(0, total, chunk_size).select(
@@ -123,6 +126,11 @@ def _line_day() -> Column:
     return day_of(F.regexp_extract("line", r"\A(?:[^;]*+;){5}([^;]*+)", 1))
 
 
+def _part_lines(spark: SparkSession, total: int) -> int:
+    lines_per_core = total // spark.sparkContext.defaultParallelism
+    return min(max(lines_per_core, MIN_PART_LINES), MAX_PART_LINES)
+
+
 def _in_blocks(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The lines with their block, each block's ``start`` row and ``size``, and the row count."""
     lines = lines.withColumn("block", floor_div(F.col("line_no"), BLOCK_ROWS))

@@ -46,6 +46,11 @@ def quarantine(rejected: DataFrame, table: Table) -> None:
     table.append_missing(rejected.dropDuplicates(list(table.key)))
 
 
+def quarantine_messages(rejected: DataFrame, topic_name: str, store: Store) -> None:
+    """Keep a topic's bad messages with their position, reason and raw value."""
+    quarantine(rejected.withColumn("topic", F.lit(topic_name)), store.table("rejected_messages"))
+
+
 def store_lines(lines: DataFrame, store: Store, feed: str | None = None) -> dict[str, int]:
     """Quarantine the bad ones of some classified lines, upsert the good ones, and count both."""
     counts = count_lines(lines, is_routed())
@@ -56,7 +61,7 @@ def store_lines(lines: DataFrame, store: Store, feed: str | None = None) -> dict
 
 
 def load_archive(paths: Paths, store: Store) -> IngestReport:
-    """Upsert archive files into the store. For each row key, the last line of the last file wins."""
+    """Upsert archive files into the store. For each row key, the last file's last line wins."""
     started = time.monotonic()
     with scratch.cleanup(store.spark):
         counts = store_lines(read_classified(store.spark, paths), store)
@@ -109,5 +114,6 @@ def load_mixed_layouts(paths: Paths, store: Store) -> IngestReport:
         quarantine(classified.where(~is_routed()), store.table("rejected_lines"))
         routed = classified.where(is_routed())
         measures = store.table("measures")
-        measures.upsert(layouts.latest_measures(routed), measures.partitions_of(routed))
+        sizes = measures.sizes_of(routed.withColumn("measure", F.explode("measure_names")))
+        measures.upsert(layouts.latest_measures(routed), sizes)
     return IngestReport("mixed load", **counts, duration_s=time.monotonic() - started).logged()

@@ -7,9 +7,10 @@ from barovane import scratch
 from barovane.functions.routing import dataset_name
 from barovane.operators.messages import UNDECODABLE, decode
 from barovane.operators.parsing import SHORT_LINE, is_routed, route, validate_lines
-from barovane.plans.loading import quarantine
+from barovane.plans.loading import quarantine, quarantine_messages
 from barovane.schemas import LINE_POSITION, MESSAGE_FIELDS
 from barovane.sources.store import Store
+from barovane.sources.topic import Topic
 
 
 def screen_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -28,12 +29,12 @@ def screen_writes(writes: DataFrame, store: Store) -> DataFrame:
     return routed.select("write_id", dataset.alias("dataset"), "reject_reason").distinct()
 
 
-def screen_messages(deliveries: DataFrame, store: Store) -> DataFrame:
+def screen_messages(topic: Topic, store: Store) -> DataFrame:
     """Each message's fields, as sent. Those that do not decode go to ``rejected_messages``."""
     failed = ~F.col("decoded")
     messages = scratch.materialize(
-        decode(deliveries.distinct()).withColumn("msg_value", F.when(failed, F.col("msg_value")))
+        decode(topic.read().distinct()).withColumn("msg_value", F.when(failed, F.col("msg_value")))
     )
     undecodable = messages.where(failed).withColumn("reject_reason", F.lit(UNDECODABLE))
-    quarantine(undecodable, store.table("rejected_messages"))
+    quarantine_messages(undecodable, topic.name, store)
     return messages.select("partition_no", "msg_offset", "decoded", *MESSAGE_FIELDS)

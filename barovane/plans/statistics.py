@@ -14,8 +14,8 @@ from barovane.sources.store import Store
 
 def build_hourly_stats(store: Store) -> None:
     """Write the store's ``hourly_stats`` table from all its readings."""
-    stats = summarize(store.read(), DATASET_HOUR, ["temperature"])
-    store.table("hourly_stats").replace(stats.withColumn("refreshed", F.lit(False)))
+    with scratch.cleanup(store.spark):
+        _write(_statistics(store.read()).withColumn("refreshed", F.lit(False)), store)
 
 
 def upsert_and_refresh(writes: DataFrame, store: Store) -> IngestReport:
@@ -25,12 +25,20 @@ def upsert_and_refresh(writes: DataFrame, store: Store) -> IngestReport:
     ``refreshed`` marks the hours that the latest writes to their dataset fell in.
     """
     report = load_writes(writes, store)
-    table = store.table("hourly_stats")
     with scratch.cleanup(store.spark):
-        hours = route(writes).where(is_routed()).select(*DATASET_HOUR).distinct()
-        touched, touched_count = scratch.materialize_counted(hours)
-        stats = summarize(store.read(table.partitions_of(touched)), DATASET_HOUR, ["temperature"])
-        flags = touched.withColumn("refreshed", F.lit(True))
-        flags = scratch.broadcast_if_small(flags, touched_count)
-        table.replace(stats.join(flags, list(DATASET_HOUR), "left").fillna({"refreshed": False}))
+        hours, hour_count = scratch.materialize_counted(
+            route(writes).where(is_routed()).select(*DATASET_HOUR).distinct()
+        )
+        flags = scratch.broadcast_if_small(hours.withColumn("refreshed", F.lit(True)), hour_count)
+        stats = _statistics(store.read(store.readings.sizes_of(hours)))
+        _write(stats.join(flags, list(DATASET_HOUR), "left").fillna({"refreshed": False}), store)
     return report
+
+
+def _statistics(readings: DataFrame) -> DataFrame:
+    return summarize(readings, DATASET_HOUR, ["temperature"])
+
+
+def _write(stats: DataFrame, store: Store) -> None:
+    table, rows = store.table("hourly_stats"), scratch.materialize(stats)
+    table.replace(rows, table.sizes_of(rows))

@@ -58,16 +58,16 @@ class TieredStore:
         is_old = is_date(F.col("day")) & (F.col("day") < first_hot_day)
         self.hot.readings.recover()
         old_rows = self.hot.readings.read().where(is_old)
-        due = self.hot.readings.partitions_of(old_rows)
+        due = self.hot.readings.sizes_of(old_rows)
         if not due:
-            return due
+            return []
         self._mark(due, tiers.IN_TRANSIT)
         self.cold.readings.upsert(old_rows, due)
         self._verify(old_rows, due)
         self._mark(due, tiers.COLD)
         for day in sorted({day for day, _ in due}):
             self.hot.readings.clear(day)
-        return due
+        return list(due)
 
     def _verify(self, hot_rows: DataFrame, datasets: Partitions) -> None:
         compared = tiers.compare_copies(hot_rows, self.cold.read(datasets))

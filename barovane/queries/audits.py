@@ -122,3 +122,34 @@ SELECT {terms.KEY}, write_id,
     {_ERASED} AS values_erased
 FROM {terms.LATEST_WRITES} AS sent LEFT JOIN {terms.HOT} AS held USING ({terms.KEY})
 """
+
+
+def pressure_unit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensors whose pressures are in the wrong unit, and so distort every mean."""
+    return audits.pressure_units(Snapshot(spark, folder).readings())
+
+
+PRESSURE_UNIT_AUDIT_SQL = f"""
+SELECT type_key, sensor_id, pressure_count, count(*) AS hpa_count,
+    min(day)::DATE AS first_hpa_day, max(day)::DATE AS last_hpa_day
+FROM (
+    SELECT *, count(pressure) OVER (PARTITION BY type_key, sensor_id) AS pressure_count
+    FROM {terms.HOT})
+WHERE pressure BETWEEN 300 AND 1100 GROUP BY ALL
+"""
+
+
+def tenant_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the archive each tenant brings to the platform."""
+    snapshot = Snapshot(spark, folder)
+    files, tenants = snapshot.table("archive_files"), snapshot.table("tenants")
+    return audits.tenant_usage(snapshot.lines(), files, tenants)
+
+
+TENANT_USAGE_SQL = f"""
+SELECT tenant_id, keyspace, count(DISTINCT file_id) AS file_count,
+    count(DISTINCT file_id) - count(DISTINCT file_name) AS repeated_downloads,
+    count(line) AS data_lines, coalesce(sum(strlen(line)), 0)::BIGINT AS data_bytes
+FROM tenants LEFT JOIN archive_files USING (tenant_id) LEFT JOIN {terms.DATA_LINES} USING (file_id)
+GROUP BY ALL
+"""

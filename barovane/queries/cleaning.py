@@ -41,7 +41,8 @@ SELECT file_id, field_name, count(value) AS valid_count, count(*) FILTER (text =
     count(*) FILTER (is_number AND value IS NULL) AS overflow_count,
     min(value) AS min_value, max(value) AS max_value
 FROM (
-    SELECT *, regexp_full_match(text, {terms.DECIMAL}) AS is_number, {terms.decimal("text")} AS value
+    SELECT *, regexp_full_match(text, {terms.DECIMAL}) AS is_number,
+        {terms.decimal("text")} AS value
     FROM (
         SELECT file_id, unnest({list(CSV_FIELDS)}) AS field_name, unnest(fields) AS text
         FROM {terms.PARSED_LINES} WHERE accepted))

@@ -7,11 +7,16 @@ from barovane.operators import counts
 from barovane.queries.sql_terms import COLUMNS, HOT
 from barovane.sources.snapshot import Snapshot
 
-_FIRST_FIVE = "row_number() OVER (PARTITION BY type_key, day ORDER BY hour, sensor_id, timestamp) <= 5"
+_FIRST_FIVE = (
+    "row_number() OVER (PARTITION BY type_key, day ORDER BY hour, sensor_id, timestamp) <= 5"
+)
 
 
 def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows in each of the 24 hours of the BME280 dataset of 2025-06-01."""
+    """The rows in each of the 24 hours of the BME280 dataset of 2025-06-01.
+
+    The ``hourly-counts`` command gives this report for any type, day or single hour, with a total.
+    """
     dataset = Snapshot(spark, folder).readings().where(in_dataset("BME280", "2025_06_01"))
     return counts.hourly_counts(dataset)
 
@@ -83,6 +88,24 @@ FROM (
 """
 
 
+def partition_key_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How finely and evenly each candidate partition key would cut every dataset."""
+    return counts.partition_key_sizes(Snapshot(spark, folder).readings())
+
+
+PARTITION_KEY_SIZES_SQL = f"""
+WITH stored AS {HOT}
+SELECT type_key, day, partition_key, count(*) AS partition_count, avg(size) AS mean_rows,
+    max(size) AS max_rows
+FROM (
+    SELECT type_key, day, 'hour' AS partition_key, count(*) AS size FROM stored GROUP BY 1, 2, hour
+    UNION ALL SELECT type_key, day, 'sensor', count(*) FROM stored GROUP BY 1, 2, sensor_id
+    UNION ALL
+    SELECT type_key, day, 'hour_sensor', count(*) FROM stored GROUP BY 1, 2, hour, sensor_id)
+GROUP BY ALL
+"""
+
+
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first five rows of every dataset, as a check after loading."""
     return counts.first_rows(Snapshot(spark, folder).readings(), limit=5)

@@ -22,7 +22,8 @@ positions AS (
 ), distances AS (
     SELECT a.sensor_id, b.sensor_id AS neighbour_id,
         round(2 * 6371000 * asin(sqrt(least(1, sin((b.north - a.north) / 2) ** 2
-            + cos(a.north) * cos(b.north) * sin((b.east - a.east) / 2) ** 2))))::BIGINT AS distance_m
+            + cos(a.north) * cos(b.north) * sin((b.east - a.east) / 2) ** 2))))::BIGINT
+            AS distance_m
     FROM positions AS a JOIN positions AS b ON b.north BETWEEN a.north - 0.004 AND a.north + 0.004
 )"""
 
@@ -71,7 +72,8 @@ def neighbour_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 NEIGHBOUR_OUTLIERS_SQL = f"""
 SELECT type_key, sensor_id, cell_y, cell_x, hour_start, count(*) OVER cell AS series_count,
-    sensor_mean, median(sensor_mean) OVER cell AS cell_median, sensor_mean - cell_median AS deviation
+    sensor_mean, median(sensor_mean) OVER cell AS cell_median,
+    sensor_mean - cell_median AS deviation
 FROM {_series_means("hour_start")} WINDOW cell AS (PARTITION BY cell_y, cell_x, hour_start)
 QUALIFY series_count >= 3 AND abs(deviation) > 5
 """
@@ -104,7 +106,8 @@ links AS MATERIALIZED (SELECT sensor_id, neighbour_id FROM distances WHERE dista
 reached AS (
     SELECT sensor_id AS origin, sensor_id FROM positions
     UNION
-    SELECT origin, neighbour_id FROM reached JOIN links USING (sensor_id) WHERE origin < neighbour_id
+    SELECT origin, neighbour_id FROM reached JOIN links USING (sensor_id)
+    WHERE origin < neighbour_id
 )
 SELECT sensor_id, min(origin) AS cluster_id,
     count(*) OVER (PARTITION BY min(origin)) AS cluster_size

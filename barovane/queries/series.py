@@ -52,7 +52,7 @@ WINDOW span AS (
 
 
 def hourly_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sensor's temperature as a regular hourly series, with gaps of up to six hours bridged."""
+    """Each sensor's temperature as an hourly series, with gaps of up to six hours bridged."""
     return series.fill_hourly_gaps(Snapshot(spark, folder).readings())
 
 

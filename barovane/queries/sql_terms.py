@@ -61,7 +61,8 @@ def seconds(start: str, end: str) -> str:
 
 def latest(rows: str, order: str, key: str = KEY) -> str:
     """The row of each key that is highest in the ``order`` columns."""
-    return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY ({order}) DESC) = 1)"
+    place = f"row_number() OVER (PARTITION BY {key} ORDER BY ({order}) DESC)"
+    return f"(FROM {rows} QUALIFY {place} = 1)"
 
 
 def upserted(stored: str, incoming: str) -> str:

@@ -41,7 +41,7 @@ def message_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every captured message as typed columns, or marked as not decoded."""
-    return screen_messages(Snapshot(spark, folder).table("topic_messages"), scratch_store(spark))
+    return screen_messages(Snapshot(spark, folder).topic(), scratch_store(spark))
 
 
 MESSAGE_DECODE_SQL = f"""
@@ -72,6 +72,58 @@ GROUP BY partition_no, delivered, top_key, key_messages
 """
 
 
+def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The offsets that are missing from each partition, where messages may have been lost."""
+    return topic_metrics.offset_gaps(Snapshot(spark, folder).table("topic_messages"))
+
+
+TOPIC_OFFSET_GAPS_SQL = f"""
+SELECT partition_no,
+    lag(msg_offset) OVER (PARTITION BY partition_no ORDER BY msg_offset) + 1 AS first_missing,
+    msg_offset - 1 AS last_missing, msg_offset - first_missing AS missing_count
+FROM {terms.MESSAGES} QUALIFY missing_count > 0
+"""
+
+
+def message_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensors whose order the topic cannot keep, because of missing or wrong keys."""
+    return topic_metrics.key_audit(Snapshot(spark, folder).table("topic_messages"))
+
+
+MESSAGE_KEY_AUDIT_SQL = f"""
+SELECT sensor_id, count(*) AS message_count, count(*) - count(msg_key) AS unkeyed_count,
+    count(*) FILTER (msg_key <> encode(sensor_id::VARCHAR)) AS miskeyed_count,
+    count(DISTINCT partition_no) AS partition_count
+FROM {terms.DECODED_MESSAGES} WHERE decoded
+GROUP BY sensor_id HAVING unkeyed_count + miskeyed_count + partition_count > 1
+"""
+
+
+def delivery_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the consumer stores fewer rows than the topic delivers, dataset by dataset."""
+    return topic_metrics.delivery_accounting(Snapshot(spark, folder).table("topic_messages"))
+
+
+DELIVERY_ACCOUNTING_SQL = f"""
+WITH messages AS (
+    SELECT *, decoded AND reject_reason IS NULL AS routed,
+        row_number() OVER (PARTITION BY routed, {terms.KEY}
+            ORDER BY msg_offset, partition_no) = 1 AS new_key,
+        row_number() OVER (PARTITION BY routed, {terms.KEY}, {terms.FLOATS}
+            ORDER BY msg_offset, partition_no) = 1 AS new_values
+    FROM {terms.CLASSIFIED_MESSAGES}
+    JOIN (SELECT partition_no, msg_offset, count(*) AS deliveries FROM topic_messages GROUP BY ALL)
+    USING (partition_no, msg_offset)
+)
+SELECT if(routed, type_key, '') AS type_key, if(routed, day, '') AS day,
+    sum(deliveries)::BIGINT AS delivered, sum(deliveries - 1)::BIGINT AS redelivered,
+    count(*) FILTER (NOT routed) AS rejected, count(*) FILTER (routed AND NOT new_values) AS resent,
+    count(*) FILTER (routed AND new_values AND NOT new_key) AS corrected,
+    count(*) FILTER (routed AND new_key) AS stored
+FROM messages GROUP BY ALL
+"""
+
+
 def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late and how far out of order each dataset's readings reached the topic."""
     return topic_metrics.lateness(Snapshot(spark, folder).table("topic_messages"))

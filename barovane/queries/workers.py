@@ -24,7 +24,8 @@ FROM {LOG} GROUP BY run_id, worker_kind, worker
 
 def ingest_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Every worker's records, rate and running total in each 10-second interval."""
-    return worker_metrics.ingest_throughput(Snapshot(spark, folder).table("ingest_log"), interval=10)
+    log = Snapshot(spark, folder).table("ingest_log")
+    return worker_metrics.ingest_throughput(log, interval=10)
 
 
 INGEST_THROUGHPUT_SQL = f"""
@@ -55,3 +56,16 @@ SELECT consumer_count, count(*) AS run_count, median(duration) AS median_duratio
     max(largest / (total / consumer_count)) AS max_imbalance
 FROM runs WHERE total > 0 AND duration > 0 GROUP BY ALL
 """
+
+
+def worker_stalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time that a producer or consumer logged nothing for more than 30 seconds."""
+    return worker_metrics.stalls(Snapshot(spark, folder).table("ingest_log"), min_pause_s=30)
+
+
+WORKER_STALLS_SQL = f"""
+SELECT run_id, worker_kind, worker,
+    lag(logged_at) OVER (PARTITION BY run_id, worker_kind, worker ORDER BY logged_at) AS stalled_at,
+    logged_at AS resumed_at, {seconds("stalled_at", "resumed_at")} AS stall_s
+FROM ingest_log QUALIFY stall_s > 30
+"""

@@ -8,7 +8,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -16,11 +15,13 @@ _SETTINGS = {
 
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
     "spark.ui.showConsoleProgress": "false",
     # Local files open cheaply, so even small ones are worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # No checksum file beside every data file; Parquet has checksums of its own.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Loading the ICU case tables takes seconds, and sensor types are ASCII.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Lets streams share generated code with the session that started them.

@@ -21,7 +21,7 @@ Paths = str | Sequence[str]
 
 # A lone carriage return is text, not a line ending.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_NUMBERED_NAME = r"/file-(-?[0-9]+)(?:\.line-([0-9]+))?\.[^/]*\z"
+_NUMBERED_NAME = r"(?:/|/name=)file-(-?[0-9]+)(?:\.line-([0-9]+))?\.[^/]*(?:/part-[^/]*)?\z"
 _RANGE = ["file", "range_start"]
 
 
@@ -63,7 +63,8 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
     earlier = (
         Window.partitionBy("file").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
     )
-    first_line = F.coalesce(_number_in_name(2), F.lit(1)) + F.zeroifnull(F.sum("size").over(earlier))
+    lines_before = F.zeroifnull(F.sum("size").over(earlier))
+    first_line = F.coalesce(_number_in_name(2), F.lit(1)) + lines_before
     ranges, found = scratch.materialize_measured(
         lines.groupBy(_RANGE)
         .agg(F.count("*").alias("size"), F.min("read_order").alias("first_read"))

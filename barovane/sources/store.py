@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barovane.functions.routing import day_argument, type_key_argument
+from barovane.functions.routing import datasets_named_in, day_argument, type_key_argument
 from barovane.operators.ordering import latest_per_key
 from barovane.schemas import (
     CSV_FIELDS,
@@ -75,7 +75,11 @@ _TABLES = {
         ("write_id", "sensor_id", "sensor_type", "timestamp"),
         _BY_REASON,
     ),
-    "rejected_messages": (f"{ENVELOPE_SCHEMA}, reject_reason string", MESSAGE_POSITION, _BY_REASON),
+    "rejected_messages": (
+        f"topic string, {ENVELOPE_SCHEMA}, reject_reason string",
+        ("topic", *MESSAGE_POSITION),
+        _BY_REASON,
+    ),
 }
 
 
@@ -112,9 +116,20 @@ class Store:
         """The readings of one sensor type, in any case, on one day."""
         return self.read([self._partition(sensor_type, day)])
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which ``readings`` is the store, and each dataset goes by its name.
+
+        For example ``SELECT count(*) FROM sensor_measurements_BME280_2025_06_01 WHERE hour = 10``.
+        """
+        if re.search(r"\breadings\b", statement, re.IGNORECASE):
+            self.read().createOrReplaceTempView("readings")
+        for name, sensor_type, day in datasets_named_in(statement):
+            self.dataset(sensor_type, day).drop("type_key").createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def replace(self, readings: DataFrame) -> None:
         """Make routed readings with distinct keys the whole content of their datasets."""
-        self.readings.replace(_with_feed(readings, None, ()))
+        self.readings.replace(_with_feed(readings, None, ()), self.readings.sizes_of(readings))
 
     def upsert(
         self, readings: DataFrame, order: Sequence[str], feed: str | None = None
@@ -125,18 +140,23 @@ class Store:
         row whole, nulls included. A stream names its ``feed``, whose two ``order`` columns are then
         stored as well: a row that arrives late cannot replace a later row of the same feed.
         """
-        datasets = self.readings.partitions_of(readings)
-        if datasets:
-            winners = latest_per_key(readings, self.readings.key, order)
-            same_feed = F.col("feed") == _feed_id(feed)
-            rank = [F.when(same_feed, F.col(name)).desc() for name in ("feed_major", "feed_minor")]
-            self.readings.upsert(_with_feed(winners, feed, order), datasets, rank if feed else ())
-        return datasets
+        sizes = self.readings.sizes_of(readings)
+        winners = latest_per_key(readings, self.readings.key, order)
+        same_feed = F.col("feed") == _feed_id(feed)
+        rank = [F.when(same_feed, F.col(name)).desc() for name in ("feed_major", "feed_minor")]
+        self.readings.upsert(_with_feed(winners, feed, order), sizes, rank if feed else ())
+        return list(sizes)
 
     def truncate(self, sensor_type: str, day: str) -> None:
         """Empty one dataset. It can be loaded again afterwards."""
         self.readings.clear(*self._partition(sensor_type, day))
 
+    def compact(self) -> None:
+        """Merge the small files of the tables that grow by appending: quarantines and logs."""
+        for name, (_, _, partition_by) in _TABLES.items():
+            if partition_by != BY_DATASET:
+                self.table(name).compact()
+
     def reset(self) -> None:
         """Empty every table of the namespace. An absent namespace stays absent."""
         self._require_namespace()

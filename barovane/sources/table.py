@@ -1,8 +1,9 @@
-"""Keyed, partitioned Parquet tables, written only through Spark's own file writer."""
+"""Keyed, partitioned Parquet tables, whose rows change only through Spark's own file writer."""
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 from barovane import filesystem
 from barovane.operators.ordering import first_per_key
 
-Partitions = Sequence[tuple]
+# Partitions are named by the tuples of their values.
+Partitions = Collection[tuple]
+# About how many rows go to each partition.
+Sizes = Mapping[tuple, int]
+
+MIN_TASK_ROWS = 50_000
+MAX_TASK_ROWS = 4_000_000
+# Opening a file takes about as long as writing this many rows.
+_FILE_COST_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -22,6 +31,9 @@ class Table:
     The table comes into being with its first row and reads as empty until then. Every write leaves
     the partitions without incoming rows untouched, and all but :meth:`append` can be repeated
     without effect. Partition values must be plain words, dates or numbers.
+
+    A write that is told the ``sizes`` of its rows' partitions chooses its number of tasks by them.
+    Without them, that is left to adaptive execution.
     """
 
     spark: SparkSession
@@ -49,67 +61,79 @@ class Table:
         if not folders:
             return self._no_rows
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*folders).selectExpr(*self._columns)
+        rows = self._own_columns(reader.parquet(*folders))
         if partitions is None:
             return rows
         wanted = ",".join("/".join(map(str, values)) for values in partitions)
         own = F.concat_ws("/", *self.partition_by)
         return rows.where(F.array_contains(F.split(F.lit(wanted), ","), own))
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that ``rows`` fall in: one entry for each folder a write would touch."""
-        return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+    def sizes_of(self, rows: DataFrame) -> Sizes:
+        """How many of ``rows`` fall in each partition: one entry for each folder to be written."""
+        counted = rows.groupBy(*self.partition_by).count().collect()
+        return {row[:-1]: row[-1] for row in sorted(counted)}
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(self._in_key_ranges(rows.selectExpr(*self._columns)), "append")
+        self.recover()
+        self._write(self._in_key_ranges(self._own_columns(rows), sizes), "append")
 
-    def append_missing(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Add those of ``rows`` whose key is not stored yet, looking only in ``partitions``."""
-        if self._stored_folders(partitions):
+    def append_missing(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
+        """Add those of some rows with distinct keys whose key is not stored yet."""
+        self.recover()
+        if self._stored_folders(sizes):
             key = list(self.key)
             # Probing with the incoming keys first lets a small batch spare the table a shuffle.
-            known = self.read(partitions).select(key).join(rows.select(key), key, "left_semi")
+            known = self.read(sizes).select(key).join(rows.select(key), key, "left_semi")
             rows = rows.join(known, key, "left_anti")
-        self.append(rows)
+        self.append(rows, sizes)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
         self.recover()
-        self._write(self._in_key_ranges(rows.selectExpr(*self._columns)), "overwrite")
+        self._write(self._in_key_ranges(self._own_columns(rows), sizes), "overwrite")
 
     def upsert(
-        self, rows: DataFrame, partitions: Partitions | None = None, rank: Sequence[Column] = ()
+        self, rows: DataFrame, sizes: Sizes | None = None, rank: Sequence[Column] = ()
     ) -> None:
-        """Merge rows with distinct keys into the table. Naming their ``partitions`` saves a pass.
+        """Merge rows with distinct keys into the table. Giving their ``sizes`` saves a pass.
 
         An incoming row replaces the stored row with its key, unless the stored row comes first in
         the sort order ``rank``.
         """
         self.recover()
-        if partitions is None:
-            partitions = self.partitions_of(rows)
-        if not partitions:
+        if sizes is None:
+            sizes = self.sizes_of(rows)
+        if not sizes:
             return
-        stored = self.read(partitions)
-        if stored is self._no_rows or stored.isEmpty():
-            self.replace(rows)
+        stored = self.read(sizes)
+        stored_sizes = self.sizes_of(stored)
+        if not stored_sizes:
+            self.replace(rows, sizes)
             return
-        both = rows.selectExpr(*self._columns, "true AS incoming").unionByName(
-            stored.withColumn("incoming", F.lit(False))
-        )
+        incoming = self._own_columns(rows).withColumn("incoming", F.lit(True))
+        both = incoming.union(stored.withColumn("incoming", F.lit(False)))
         # The range shuffle that lays out the files also brings the two rows of a key together.
-        merged = first_per_key(self._in_key_ranges(both), self._order, [*rank, F.desc("incoming")])
+        ranged = self._in_key_ranges(both, Counter(sizes) + Counter(stored_sizes))
+        merged = first_per_key(ranged, self._order, [*rank, F.desc("incoming")])
         self._rewrite(merged.drop("incoming"))
 
+    def compact(self, partitions: Partitions | None = None) -> None:
+        """Merge the small files that many appends have left into few sorted ones."""
+        self.recover()
+        rows = self.read(partitions)
+        if sizes := self.sizes_of(rows):
+            self._rewrite(self._in_key_ranges(rows, sizes))
+
     def clear(self, *leading_values: object) -> None:
-        """Overwrite with no rows the partitions that start with these values, or all partitions."""
+        """Overwrite with no rows the partitions that start with these values, or else all."""
         self.recover()
         levels = [f"{name}={value}" for name, value in zip(self.partition_by, leading_values)]
         folder = "/".join([self.path, *levels])
         if filesystem.exists(self.spark, folder):
             # An empty write leaves no data file behind only if it is partitioned.
-            self._no_rows.write.mode("overwrite").partitionBy(self.partition_by[0]).parquet(folder)
+            writer = self._no_rows.write.partitionBy(self.partition_by[0])
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
     def recover(self) -> None:
         """Finish a rewrite that a stopped job had prepared but not completed."""
@@ -137,9 +161,13 @@ class Table:
         self._write(self.spark.read.schema(self.schema).parquet(f"{copy}/rows"), "overwrite")
         filesystem.write_text(self.spark, f"{copy}/applied", "")
 
-    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
-        """Spread rows evenly whatever the size of a partition, in files of disjoint key ranges."""
-        return rows.repartitionByRange(*self._order)
+    def _in_key_ranges(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+        """Spread rows evenly over the tasks, however large any one partition is."""
+        if sizes is None:
+            return rows.repartitionByRange(*self._order)
+        work = sum(sizes.values()) + len(sizes) * _FILE_COST_ROWS
+        useful_cores = min(self.spark.sparkContext.defaultParallelism, work // MIN_TASK_ROWS)
+        return rows.repartitionByRange(max(useful_cores, work // MAX_TASK_ROWS + 1), *self._order)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (
@@ -151,23 +179,20 @@ class Table:
         )
 
     def _stored_folders(self, partitions: Partitions | None) -> list[str]:
-        if not filesystem.exists(self.spark, self.path):
-            return []
         if partitions is None:
-            return [self.path]
+            return [self.path] if filesystem.exists(self.spark, self.path) else []
         wanted = {f"{self.partition_by[0]}={values[0]}" for values in partitions}
         names = filesystem.names_in(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name in wanted]
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._no_rows.columns)
+
     @cached_property
     def _no_rows(self) -> DataFrame:
         typed_nulls = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
         return self.spark.range(1).select(typed_nulls).select("row.*").limit(0)
 
-    @cached_property
-    def _columns(self) -> list[str]:
-        return self._no_rows.columns
-
     @property
     def _order(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(self.partition_by + self.key))

@@ -4,18 +4,18 @@ import itertools
 import re
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barovane import filesystem
 from barovane.schemas import CSV_HEADER, LINE_POSITION
 
-# About how many lines one task writes to one file.
-PART_LINES = 500_000
+RESTORED_PART_LINES = 200_000
 
 _EXPORT_ENTRY = re.compile(r"_SUCCESS|\._SUCCESS\.crc|_temporary|(day|chunk_id|part)=[-0-9]+")
 
@@ -51,41 +51,45 @@ def write_with_header(lines: DataFrame, folder: str, *levels: str) -> None:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> None:
-    """Turn a table of ``(file_id, line_no, line)`` back into text files in an existing folder.
+def restore_files(lines: DataFrame, folder: str, part_lines: int = RESTORED_PART_LINES) -> None:
+    """Turn a table of ``(file_id, line_no, line)`` back into text files in an empty folder.
 
     A file longer than ``part_lines`` is written in parts, by several tasks, under the names that
-    the archive reader joins up again. Spark's writer cannot name a file and would need a folder for
-    each, so the tasks write the files themselves. A file appears only once it is complete, and a
-    repeated task writes the same bytes.
+    the archive reader joins up again. Spark's writer cannot name a file, so it names a folder for
+    each. On a mounted file system that is ten times slower than plain files, which are used there.
     """
-    uri = re.sub("^s3[an]:", "s3:", filesystem.qualified(lines.sparkSession, folder))
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pieces() -> Iterator[tuple[str, pa.Buffer]]:
-            for batch in batches:
-                names = pc.run_end_encode(batch["name"])
-                runs = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["text"])
-                texts = pc.binary_join(runs, pa.scalar("", batch["text"].type))
-                yield from zip(names.values.to_pylist(), (text.as_buffer() for text in texts))
-
-        system, root = pa_fs.FileSystem.from_uri(uri)
-        for name, named_pieces in itertools.groupby(pieces(), key=lambda piece: piece[0]):
-            unfinished = f"{root}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(unfinished) as stream:
-                stream.writelines(text for _, text in named_pieces)
-            system.move(unfinished, f"{root}/{name}")
-        return iter(())
-
     first_line = F.col("line_no") - (F.col("line_no") - 1) % part_lines
     part = F.when(first_line > 1, F.concat(F.lit(".line-"), first_line))
-    (
+    files = (
         lines.withColumn("name", F.concat_ws("", F.lit("file-"), "file_id", part, F.lit(".csv")))
         .repartition("name")
-        .sortWithinPartitions("file_id", "line_no")
-        .select("name", F.concat("line", F.lit("\n")).alias("text"))
-        .mapInArrow(write_files, "name string")
-        .write.format("noop")
-        .mode("append")
-        .save()
+        .sortWithinPartitions("name", "line_no")
+        .select("name", "line")
     )
+    location = urlparse(filesystem.qualified(lines.sparkSession, folder))
+    if location.scheme == "file":
+        _write_plain_files(files, unquote(location.path))
+    else:
+        files.write.mode("append").partitionBy("name").text(folder)
+
+
+def _write_plain_files(files: DataFrame, folder: str) -> None:
+    """A file gets its name only once it is complete, and a repeated task writes the same bytes."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
+        for batch in batches:
+            names = pc.run_end_encode(batch["name"])
+            runs = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["line"])
+            texts = pc.binary_join(runs, pa.scalar("\n", batch["line"].type))
+            yield from zip(names.values.to_pylist(), texts)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, named in itertools.groupby(pieces(batches), key=lambda piece: piece[0]):
+            unfinished = Path(folder, f".{uuid.uuid4().hex}")
+            with unfinished.open("wb") as stream:
+                for _, text in named:
+                    stream.writelines([text.as_buffer(), b"\n"])
+            unfinished.replace(Path(folder, name))
+        return iter(())
+
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()

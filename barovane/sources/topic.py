@@ -97,6 +97,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            # Otherwise one task would read all of a partition, however busy its keys are.
+            "maxRecordsPerPartition": "500000",
             **self.options,
         }
         return from_kafka_records(reader.format("kafka").options(**settings).load())

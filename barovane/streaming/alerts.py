@@ -84,16 +84,17 @@ def live_silence_alerts(
         stretches, topic_clock = scratch.materialize_measured(
             _stretches_since(state.read(), batch, silence_s), now_us=F.max("end_us")
         )
-        judged = with_silences(stretches, topic_clock["now_us"], silence_s)
-        changed = judged.where("if(alerted, next_us IS NOT NULL, silent)")
+        checked = with_silences(stretches, topic_clock["now_us"], silence_s)
+        changed = checked.where("if(alerted, next_us IS NOT NULL, silent)")
         alerts = silence_alerts(changed, subsets, silence_s)
         # The alerts go first: if the job stops in between, the batch is replayed on the old state.
         table.upsert(alerts.withColumn("day", date_text(F.col("last_heard_at"))))
         bucket = F.pmod(F.hash("sensor_id"), F.lit(_LAST_HEARD_BUCKETS))
-        last = judged.where(F.col("next_us").isNull())
+        last = checked.where(F.col("next_us").isNull())
         state.upsert(last.withColumns({"alerted": F.col("silent"), "bucket": bucket}))
 
-    heard = routed_readings(topic.stream()).select("sensor_id", to_us(F.col("sent_at")).alias("time_us"))
+    sent_us = to_us(F.col("sent_at"))
+    heard = routed_readings(topic.stream()).select("sensor_id", sent_us.alias("time_us"))
     return LiveTable(for_each_batch(heard, update, f"{folder}/checkpoint", every_s), table)
 
 

@@ -98,7 +98,7 @@ def live_sessions(
     def update(batch: DataFrame, _: int) -> None:
         facts, days = record_facts(batch, ledger)
         fragments.replace(fragments_of(days))
-        types = [type_key for (type_key,) in table.partitions_of(facts)]
+        types = [type_key for (type_key,) in table.sizes_of(facts)]
         table.replace(joined_up(fragments.read().where(F.col("type_key").isin(types))))
 
     return LiveTable(for_each_batch(events, update, f"{folder}/checkpoint", every_s), table)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barovane import filesystem, scratch
 from barovane.operators.messages import classify_messages
 from barovane.operators.parsing import classify_lines, is_routed
-from barovane.plans.loading import outcome_counts, quarantine, store_lines
+from barovane.plans.loading import outcome_counts, quarantine_messages, store_lines
 from barovane.plans.reporting import IngestReport
 from barovane.schemas import MESSAGE_POSITION
 from barovane.sources.archive import number_lines, tag_lines, watch_lines
@@ -47,7 +47,7 @@ def ingest_topic(
             batch, **outcome_counts(F.lit(True), is_routed())
         )
         if counts["records_rejected"]:
-            quarantine(messages.where(~is_routed()), store.table("rejected_messages"))
+            quarantine_messages(messages.where(~is_routed()), feed, store)
         store.upsert(messages.where(is_routed()), MESSAGE_POSITION, feed)
         _report(batch_id, counts, started, on_batch)
 
@@ -59,8 +59,8 @@ def ingest_folder(
     store: Store,
     checkpoint: str,
     every_s: int | None = None,
-    files_per_batch: int | None = None,
     on_batch: Listener | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Upsert each archive file that appears in ``folder``, once. Files must appear complete.
 

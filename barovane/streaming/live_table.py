@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barovane import scratch
-from barovane.sources.table import Partitions, Table
+from barovane.sources.table import Sizes, Table
 from barovane.streaming.runner import for_each_batch
 
 BY_DAY = ("day",)
@@ -32,10 +32,10 @@ class LiveTable:
         return self.table.read()
 
 
-def record_facts(batch: DataFrame, ledger: Table) -> tuple[DataFrame, Partitions]:
+def record_facts(batch: DataFrame, ledger: Table) -> tuple[DataFrame, Sizes]:
     """Append a batch's new facts to a ledger. Returns all its distinct facts, and their days."""
     facts = scratch.materialize(batch.distinct())
-    days = ledger.partitions_of(facts)
+    days = ledger.sizes_of(facts)
     if days:
         ledger.append_missing(facts, days)
     return facts, days
@@ -65,7 +65,7 @@ class GroupedView:
         self._group = list(group)
         self._summarize = summarize
 
-    def update(self, batch: DataFrame) -> None:
+    def update(self, batch: DataFrame, _batch_id: int | None = None) -> None:
         """Record a batch of facts, and bring the rows of their groups up to date."""
         facts, days = record_facts(batch, self.ledger)
         if days:
@@ -75,5 +75,5 @@ class GroupedView:
 
     def start(self, every_s: int | None = None) -> LiveTable:
         """Follow the stream of facts."""
-        query = for_each_batch(self._facts, lambda batch, _: self.update(batch), self.checkpoint, every_s)
+        query = for_each_batch(self._facts, self.update, self.checkpoint, every_s)
         return LiveTable(query, self.table)

@@ -1,5 +1,7 @@
 """Live tables about the ingest itself. Each job keeps all that it writes under one ``folder``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from barovane.functions.clock import date_text, interval_start
 from barovane.operators.messages import UNDECODABLE, classify_messages
 from barovane.operators.parsing import is_routed
 from barovane.operators.worker_metrics import DEFAULT_INTERVAL_S, backlog, interval_seconds
-from barovane.plans.loading import quarantine
+from barovane.plans.loading import quarantine_messages
 from barovane.sources.store import Store
 from barovane.sources.table import Table
 from barovane.sources.topic import Topic
@@ -29,7 +31,9 @@ def land_messages(topic: Topic, folder: str, every_s: int | None = None) -> Live
     return LiveTable(for_each_batch(messages, land, f"{folder}/checkpoint", every_s), table)
 
 
-def monitor_rejects(topic: Topic, store: Store, folder: str, every_s: int | None = None) -> LiveTable:
+def monitor_rejects(
+    topic: Topic, store: Store, folder: str, every_s: int | None = None
+) -> LiveTable:
     """The share of bad messages in each partition and hour of sending.
 
     The bad messages themselves go to the ``rejected_messages`` of ``store``, once each.
@@ -62,7 +66,7 @@ def monitor_rejects(topic: Topic, store: Store, folder: str, every_s: int | None
 
     def update(batch: DataFrame, _: int) -> None:
         rows = scratch.materialize(batch)
-        quarantine(rows.where(~is_routed()), store.table("rejected_messages"))
+        quarantine_messages(rows.where(~is_routed()), topic.name, store)
         view.update(verdicts(rows))
 
     return LiveTable(for_each_batch(messages, update, view.checkpoint, every_s), view.table)
@@ -83,5 +87,6 @@ def monitor_backlog(
         .fillna(0, ["records_written"])
     )
     group = ["day", "run_id", "window_start"]
-    view = GroupedView(folder, entries, ["log_id"], group, lambda known: backlog(known, group, seconds))
+    summarize = partial(backlog, keys=group, seconds=seconds)
+    view = GroupedView(folder, entries, ["log_id"], group, summarize)
     return view.start(every_s)

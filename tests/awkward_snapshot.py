@@ -60,14 +60,14 @@ ODD_TIMES = {
     "T10:61:00": 10,
     "T10:00:60": 10,
     "T10:00:00.1234567": 10,
-    "T10:00:00 ": 10,
+    "T10:00:00\u2028": 10,
     "T+7T3": 7,
     "T99999999999": 0,
 }
 UNROUTABLE = [
     {"sensor_type": ""},
     {"sensor_type": "BME-280"},
-    {"sensor_type": "KELVIN"},
+    {"sensor_type": "\u212aELVIN"},
     {"sensor_type": "BME280\u0085x"},
     {"timestamp": "2025-02-29T10:00:00"},
     {"timestamp": "2025-6-1T10:00:00"},
@@ -77,9 +77,10 @@ UNROUTABLE = [
     {"sensor_id": -(2**63)},
 ]
 FIELD_TEXTS = ["", " ", "none", "NaN", "-inf", "18,4", "4e40", "1e-50", ".7", "48.", "+1.5", "1.5f"]
-FIELD_TEXTS += ["0x1p2", " 21 ", "١٢", '"3"', "+113", "00113", "9" * 25, "1e", "-", "7\x1f"]
+FIELD_TEXTS += ["0x1p2", "\u00a021\u2003", "\u0661\u0662", '"3"', "+113", "00113"]
+FIELD_TEXTS += ["9" * 25, "1e", "-", "7\x1f"]
 HEADERS = [CSV_HEADER] * 3 + [
-    "﻿" + CSV_HEADER.upper(),
+    "\ufeff" + CSV_HEADER.upper(),
     " sensor_id ;sensor_type;location;lat;lon;timestamp;P1;p1;",
     "sensor_id;sensor_type;location;lat;lon;timestamp",
     "sensor_id;sensor_type",
@@ -87,7 +88,8 @@ HEADERS = [CSV_HEADER] * 3 + [
 ]
 BAD_VALUES = [None, b"", b" ", b"null", b"7", b"[]", b"[{}]", b"{'sensor_id':1}", b'{"sensor_id"']
 BAD_VALUES += [b'{"sensor_id":"1"}', b'{"sensor_id":1.0}', b'{"sensor_id":9223372036854775808}']
-BAD_VALUES += [b'{"lat":NaN}', b'{"lat":"NaN"}', b'{"lat":""}', b'{"lat":-1e39}', b'{"lat":[1]}', b"{}"]
+BAD_VALUES += [b'{"lat":NaN}', b'{"lat":"NaN"}', b'{"lat":""}', b'{"lat":-1e39}', b'{"lat":[1]}']
+BAD_VALUES += [b"{}"]
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
@@ -106,9 +108,13 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> None:
     old = [row for row in hot if row["day"] < "2025-06"]
     tables = {
         "measurements": [row for row in hot if rng.random() < 0.95],
-        "cold_measurements": [row | {"humidity": rng.choice([50.0, row["humidity"]])} for row in old[::2]],
+        "cold_measurements": [
+            row | {"humidity": rng.choice([50.0, row["humidity"]])} for row in old[::2]
+        ],
         "tier_marks": _marks(rng, old),
-        "pending_inserts": _with_repeats(rng, [row | {"write_id": n - 9} for n, row in enumerate(incoming)]),
+        "pending_inserts": _with_repeats(
+            rng, [row | {"write_id": number} for number, row in enumerate(incoming, -9)]
+        ),
         "archive_files": _files(rng),
         "archive_lines": _lines(rng, incoming),
         "topic_messages": _with_repeats(rng, _messages(rng, incoming + hot[:300])),
@@ -159,7 +165,8 @@ def _stored(rng: random.Random) -> list[dict]:
 
 
 def _changed(rng: random.Random, row: dict) -> dict:
-    return row | rng.choice([{}, {}, {"temperature": rng.choice(TEMPERATURES)}, rng.choice(UNROUTABLE)])
+    changes = [{}, {}, {"temperature": rng.choice(TEMPERATURES)}, rng.choice(UNROUTABLE)]
+    return row | rng.choice(changes)
 
 
 def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
@@ -198,7 +205,8 @@ def _files(rng: random.Random) -> list[dict]:
 def _lines(rng: random.Random, readings: list[dict]) -> list[dict]:
     rows = []
     for file_id in range(-2, 22):
-        texts = [_line(rng, reading) for reading in rng.choices(readings, k=rng.choice([0, 30, 60]))]
+        chosen = rng.choices(readings, k=rng.choice([0, 30, 60]))
+        texts = [_line(rng, reading) for reading in chosen]
         ending = rng.choice(["", "", "\r"])
         for line_no, text in enumerate([HEADERS[file_id % len(HEADERS)], *texts], 1):
             rows.append({"file_id": file_id, "line_no": line_no, "line": text + ending})
@@ -216,10 +224,10 @@ def _line(rng: random.Random, reading: dict) -> str:
         "\r",
         CSV_HEADER,
         ";".join(fields[: rng.randint(1, 10)]),
-        "\t; 　".join(fields),
+        "\t; \u3000".join(fields),
         f'{whole};"a\rb\x00\x01\\',
         f"#{whole}",
-        f"﻿{whole}\r",
+        f"\ufeff{whole}\r",
         f"{whole};{' ' * 30_000}x",
     ]
     return rng.choice(spoiled) if rng.random() < 0.25 else whole
@@ -243,12 +251,13 @@ def _messages(rng: random.Random, readings: list[dict]) -> list[dict]:
             {
                 "partition_no": partition_no,
                 "msg_offset": offsets[partition_no],
-                "msg_key": rng.choice([str(reading["sensor_id"]).encode(), None, b"", "é".encode()]),
+                "msg_key": rng.choice([b"%d" % reading["sensor_id"], None, b"", "é".encode()]),
                 "msg_value": rng.choice(BAD_VALUES) if rng.random() < 0.12 else value,
                 "sent_at": sent_at,
             }
         )
-    return [*rows, {"partition_no": 5, "msg_offset": 2**62, "sent_at": datetime.datetime(2025, 6, 1)}]
+    lone = {"partition_no": 5, "msg_offset": 2**62, "sent_at": datetime.datetime(2025, 6, 1)}
+    return [*rows, lone]
 
 
 def _log(rng: random.Random) -> list[dict]:
@@ -260,13 +269,14 @@ def _log(rng: random.Random) -> list[dict]:
             f"records_{name}": rng.choice([None, 0, 25, 25, 7, -25])
             for name in ("read", "written", "rejected")
         }
+        elapsed_s = sum(rng.choices(STEPS_S, k=2)) - 0.5
         rows.append(
             {
                 "log_id": log_id,
                 "run_id": run_id,
                 "worker": rng.choice(["w", "W", "w "]),
                 "worker_kind": rng.choice(["producer", "consumer", "consumer", "Consumer"]),
-                "logged_at": start + datetime.timedelta(seconds=sum(rng.choices(STEPS_S, k=2)) - 0.5),
+                "logged_at": start + datetime.timedelta(seconds=elapsed_s),
                 **counters,
             }
         )

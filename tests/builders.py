@@ -45,8 +45,9 @@ def write_file(path: Path, *lines: str, header: str = CSV_HEADER) -> str:
 
 def writes(spark: SparkSession, *changes: dict) -> DataFrame:
     """One waiting write for each set of changes to the default reading, numbered in order."""
-    rows = [{"write_id": number} | DEFAULT_READING | change for number, change in enumerate(changes)]
-    return literal_table(spark, [tuple(row.values()) for row in rows], TABLE_SCHEMAS["pending_inserts"])
+    rows = [{"write_id": n} | DEFAULT_READING | change for n, change in enumerate(changes)]
+    values = [tuple(row.values()) for row in rows]
+    return literal_table(spark, values, TABLE_SCHEMAS["pending_inserts"])
 
 
 def readings(spark: SparkSession, *changes: dict) -> DataFrame:

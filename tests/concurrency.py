@@ -6,7 +6,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 
-def run_cases(request: pytest.FixtureRequest, test: Callable, check: Callable) -> dict[tuple, Future]:
+def run_cases(
+    request: pytest.FixtureRequest, test: Callable, check: Callable
+) -> dict[tuple, Future]:
     """The outcome of ``check`` for the parameters of each selected case of ``test``.
 
     On small inputs Spark spends its time planning, on one core for each query.

@@ -30,7 +30,7 @@ def exported(folder) -> list[list[str]]:
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(exports, "BLOCK_ROWS", 4)
-    monkeypatch.setattr(exports, "PART_LINES", 10)
+    monkeypatch.setattr(exports, "MAX_PART_LINES", 10)
 
 
 @pytest.mark.parametrize("range_bytes", ["700", "1m"])
@@ -84,6 +84,15 @@ def test_a_long_file_is_restored_in_parts_and_read_as_one(spark, tmp_path):
     assert rows_of(read_lines(spark, str(folder)), "file_id", "line_no", "line") == rows
 
 
+def test_files_can_be_restored_on_a_file_system_that_is_not_mounted(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    rows = [(file_id, number, "x" * (number - 1)) for file_id in (-1, 7) for number in range(1, 6)]
+    lines = literal_table(spark, rows[::-1], "file_id bigint, line_no bigint, line string")
+    folder = "viewfs://test/data/archive"
+    restore_files(lines, folder, part_lines=2)
+    assert rows_of(read_lines(spark, folder), "file_id", "line_no", "line") == rows
+
+
 @pytest.mark.parametrize(
     "rows, chunks, sizes", [(70, 3, [24, 24, 22]), (9, 4, [3, 3, 3]), (2, 5, [1, 1]), (0, 3, [])]
 )

@@ -1,4 +1,4 @@
-"""The operators that split large groups, against plain Python, with their limits turned far down."""
+"""The operators that split large groups, with tiny limits, against plain Python."""
 
 import itertools
 import random
@@ -43,7 +43,8 @@ def test_running_aggregates_carry_across_blocks(spark):
         for index, (position, value) in enumerate(zip(positions, values)):
             before, after = values[:index], values[index + 1 :]
             rows.append((key, position, value))
-            expected.append((key, position, sum(before), max(before, default=None), min(after, default=None)))
+            figures = sum(before), max(before, default=None), min(after, default=None)
+            expected.append((key, position, *figures))
     value = F.col("value")
     found = ordering.with_running(
         literal_table(spark, rows, "key int, position int, value int"),
@@ -64,7 +65,8 @@ def test_ordinals_count_through_all_sources(spark, monkeypatch, blocks_per_task)
     spans = {-1: range(-6, 9), 2: range(2**62, 2**62 + 30), 5: range(1)}
     rows = [(source, position) for source, span in spans.items() for position in span]
     table = literal_table(spark, rows[::-1], "source int, position bigint")
-    found = rows_of(ordering.with_ordinal(table, "source", "position"), "ordinal", "source", "position")
+    numbered = ordering.with_ordinal(table, "source", "position")
+    found = rows_of(numbered, "ordinal", "source", "position")
     assert found == [(ordinal, *row) for ordinal, row in enumerate(rows)]
 
 

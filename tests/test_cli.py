@@ -21,7 +21,8 @@ def test_from_a_file_through_the_topic_to_the_hourly_report(spark, run, tmp_path
     source = write_file(tmp_path / "day.csv", *lines)
     store, topic = f"--store {tmp_path}/store", f"--topic {tmp_path}/topic"
     assert "read 5, wrote 3, rejected 1" in run(f"publish {source} {topic} {store}")
-    assert "read 3, wrote 3, rejected 0" in run(f"consume {topic} {store} --checkpoint {tmp_path}/c")
+    consumed = run(f"consume {topic} {store} --checkpoint {tmp_path}/checkpoint")
+    assert "read 3, wrote 3, rejected 0" in consumed
 
     dataset = f"{store} --sensor-type Bme280 --day 2025_06_01"
     report = [row.split() for row in run(f"hourly-counts {dataset}").splitlines()]

@@ -29,7 +29,8 @@ def test_a_reload_drops_the_former_rows_and_nothing_else(spark, store, tmp_path)
     store.replace(readings(spark, {"sensor_type": "DHT22"}))
     others = data_files(store.root)
     store.replace(readings(spark, {"sensor_id": 1}, {"timestamp": "2025-06-02"}))
-    source = write_file(tmp_path / "a.csv", line(sensor_id=2), line(sensor_type="DHT22", sensor_id=3))
+    lines = [line(sensor_id=2), line(sensor_type="DHT22", sensor_id=3)]
+    source = write_file(tmp_path / "a.csv", *lines)
     assert loading.reload_dataset(source, store, "bme280", "2025-06-01") == 1
     assert loading.reload_dataset(source, store, "bme280", "2025-06-02") == 0
     assert rows_of(store.read(), "type_key", "sensor_id") == [("bme280", 2), ("dht22", 113)]
@@ -37,11 +38,13 @@ def test_a_reload_drops_the_former_rows_and_nothing_else(spark, store, tmp_path)
 
 
 def test_mixed_layouts_quarantine_files_and_lines(store, tmp_path):
-    header, start = "sensor_id;sensor_type;location;lat;lon;timestamp;P1;P2", "5;SDS011;1;2;3;2025-06-01"
-    write_file(tmp_path / "in/file-1.csv", f"{start};4.5;x", f"{start};4.5", ";;;;;;;", header=header)
+    header = "sensor_id;sensor_type;location;lat;lon;timestamp;P1;P2"
+    lines = ["5;SDS011;1;2;3;2025-06-01;4.5;x", "5;SDS011;1;2;3;2025-06-01;4.5", ";;;;;;;"]
+    write_file(tmp_path / "in/file-1.csv", *lines, header=header)
     write_file(tmp_path / "in/file-2.csv", line(), header=line())
     loading.load_mixed_layouts(str(tmp_path / "in"), store)
-    assert rows_of(store.table("measures").read(), "measure", "reading") == [("p1", 4.5), ("p2", None)]
+    measures = rows_of(store.table("measures").read(), "measure", "reading")
+    assert measures == [("p1", 4.5), ("p2", None)]
     assert rows_of(store.table("rejected_files").read().drop("file")) == [(2, "bad_header")]
     rejected = rows_of(store.table("rejected_lines").read(), "line_no", "reject_reason")
     assert rejected == [(3, "short_line"), (4, "bad_type")]
@@ -49,9 +52,11 @@ def test_mixed_layouts_quarantine_files_and_lines(store, tmp_path):
 
 def test_tenants_are_kept_apart(spark, store, tmp_path):
     for file_id in (1, 2, 3, 4):
-        write_file(tmp_path / f"in/file-{file_id}.csv", line(temperature=file_id), f"short {file_id}")
+        lines = [line(temperature=file_id), f"short {file_id}"]
+        write_file(tmp_path / f"in/file-{file_id}.csv", *lines)
     files = literal_table(spark, [(1, 10), (2, 20), (3, 99)], "file_id bigint, tenant_id bigint")
-    registry = literal_table(spark, [(10, "north"), (20, "south")], "tenant_id bigint, keyspace string")
+    keyspaces = [(10, "north"), (20, "south")]
+    registry = literal_table(spark, keyspaces, "tenant_id bigint, keyspace string")
     for _ in range(2):
         load_tenants(str(tmp_path / "in"), files, registry, store.root)
     for file_id, keyspace in enumerate(["north", "south"], 1):
@@ -64,7 +69,8 @@ def test_tenants_are_kept_apart(spark, store, tmp_path):
 
 def test_each_run_appends_its_lineage(spark, store, awkward):
     snapshot = Snapshot(spark, awkward)
-    runs = {record_lineage(snapshot.lines(), snapshot.table("archive_files"), store) for _ in range(2)}
+    lines, files = snapshot.lines(), snapshot.table("archive_files")
+    runs = {record_lineage(lines, files, store) for _ in range(2)}
     records = store.table("lineage").read().collect()
     assert {record.run.id for record in records} == runs
     assert len(records) == 2 * len({record.lineage_id for record in records})
@@ -73,14 +79,19 @@ def test_each_run_appends_its_lineage(spark, store, awkward):
 
 
 def test_refreshed_statistics_forget_replaced_values(spark, store):
-    store.replace(readings(spark, {"temperature": 99.0}, {"timestamp": "2025-06-01T3"}, {"sensor_type": "DHT22"}))
+    stored = [{"temperature": 99.0}, {"timestamp": "2025-06-01T3"}, {"sensor_type": "DHT22"}]
+    store.replace(readings(spark, *stored))
     build_hourly_stats(store)
     table = store.table("hourly_stats")
     untouched = data_files(f"{table.path}/day=2025-06-01/type_key=dht22")
     for _ in range(2):
         upsert_and_refresh(writes(spark, {"temperature": 5.0}), store)
         found = rows_of(table.read(), "type_key", "hour", "temperature_max", "refreshed")
-        assert found == [("bme280", 3, 20, False), ("bme280", 10, 5, True), ("dht22", 10, 20, False)]
+        assert found == [
+            ("bme280", 3, 20, False),
+            ("bme280", 10, 5, True),
+            ("dht22", 10, 20, False),
+        ]
     assert untouched and untouched.items() < data_files(table.path).items()
 
 
@@ -100,7 +111,7 @@ def test_the_daily_run_resumes_after_a_stop_at_every_stage(store, tmp_path, monk
         return stand_in
 
     def run():
-        return daily.run_daily_ingest(source, "2025-06-01", store, str(tmp_path / "work"), workers=5)
+        return daily.run_daily_ingest(source, "2025-06-01", store, f"{tmp_path}/work", workers=5)
 
     stages = ["extract_day", "shard", "publish_archive", "ingest_topic"]
     for name in stages:

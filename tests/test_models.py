@@ -21,10 +21,11 @@ NOON = datetime.datetime(2025, 6, 1, 12)
 
 FORECAST_EXAMPLES_SQL = f"""
 WITH hours AS (
-    SELECT type_key, sensor_id, hour_start, avg(temperature) AS mean FROM {TEMPERATURES} GROUP BY ALL)
+    SELECT type_key, sensor_id, hour_start, avg(temperature) AS mean
+    FROM {TEMPERATURES} GROUP BY ALL
+), earlier AS (SELECT * REPLACE (hour_start + INTERVAL 1 HOUR AS hour_start) FROM hours)
 SELECT type_key, sensor_id, hour_start, earlier.mean AS previous_mean, hours.mean AS actual_mean
-FROM hours JOIN (SELECT * REPLACE (hour_start + INTERVAL 1 HOUR AS hour_start) FROM hours) AS earlier
-    USING (type_key, sensor_id, hour_start)
+FROM hours JOIN earlier USING (type_key, sensor_id, hour_start)
 WHERE hour_start >= '{NOON}'
 """
 IMPUTED_ROWS_SQL = f"""
@@ -62,7 +63,11 @@ def snapshot(spark, data_dir):
         (learning.temperature_forecast, FORECAST_EXAMPLES_SQL, {"predicted_mean": (-100, 100)}),
         (learning.humidity_imputation, IMPUTED_ROWS_SQL, {"predicted_humidity": (0, 100)}),
         (learning.sensor_fault_classifier, LABELLED_DAYS_SQL, {"fault_score": (0, 1)}),
-        (learning.daily_profile_clusters, PROFILES_SQL, {"cluster_no": (0, 3), "distance": (0, 99)}),
+        (
+            learning.daily_profile_clusters,
+            PROFILES_SQL,
+            {"cluster_no": (0, 3), "distance": (0, 99)},
+        ),
     ],
     ids=["forecast", "imputation", "faults", "profiles"],
 )
@@ -105,7 +110,8 @@ def test_faulty_days_outscore_sound_ones_without_their_verdicts(snapshot):
     reviews = snapshot.table("sensor_reviews")
     result = score_faults(snapshot.readings(), reviews, "2025-06-01")
     tested = result.predictions.where("split = 'test'").toPandas()
-    lead = tested.fault_score[tested.faulty].to_numpy()[:, None] - tested.fault_score[~tested.faulty].to_numpy()
+    scores = tested.fault_score.to_numpy()
+    lead = scores[tested.faulty][:, None] - scores[~tested.faulty]
     ranking = (np.sign(lead).mean() + 1) / 2
     assert ranking > 0.85 and result.metrics["area_under_roc"] == pytest.approx(ranking)
 
@@ -128,9 +134,12 @@ def test_profiles_go_to_the_nearest_written_centre(spark, snapshot, tmp_path):
 
 
 def test_the_joint_model_is_written_and_flags_an_unusual_combination(spark, tmp_path):
-    usual = [{"timestamp": f"2025-06-01T{n}", "temperature": n, "humidity": 90 - n} for n in range(40)]
+    usual = [
+        {"timestamp": f"2025-06-01T{n}", "temperature": n, "humidity": 90 - n} for n in range(40)
+    ]
     rows = readings(spark, *usual, {"temperature": 35, "humidity": 85})
-    assert rows_of(joint_anomalies(rows, str(tmp_path / "model")), "temperature", "humidity") == [(35, 85)]
+    flagged = joint_anomalies(rows, str(tmp_path / "model"))
+    assert rows_of(flagged, "temperature", "humidity") == [(35, 85)]
     (model,) = spark.read.parquet(str(tmp_path / "model")).collect()
     assert model.training_count == 41 and model.covariance < 0
 
@@ -139,8 +148,10 @@ def test_the_joint_model_is_written_and_flags_an_unusual_combination(spark, tmp_
 def test_models_cope_with_nothing_to_learn(spark, snapshot, tmp_path, hours):
     rows = readings(spark, *({"timestamp": f"2025-06-01T{hour:02}:00:00"} for hour in hours))
     days = min(1, len(hours))
-    assert rows_of(forecast_temperature(rows, NOON).predictions, "predicted_mean") == [(20,)] * 12 * days
+    forecasts = forecast_temperature(rows, NOON).predictions
+    assert rows_of(forecasts, "predicted_mean") == [(20,)] * 12 * days
     assert impute_humidity(rows).predictions.isEmpty()
     no_reviews = snapshot.table("sensor_reviews").limit(0)
-    assert rows_of(score_faults(rows, no_reviews, "2025-06-01").predictions, "fault_score") == [(0,)] * days
+    scores = score_faults(rows, no_reviews, "2025-06-01").predictions
+    assert rows_of(scores, "fault_score") == [(0,)] * days
     assert rows_of(cluster_profiles(rows, str(tmp_path / "centres")), "distance") == [(0,)] * days

@@ -29,7 +29,7 @@ CROWDS = [
 def sensors(spark):
     """The sensors' positions, and the matrix of their distances by sensor id."""
     rng = np.random.default_rng(0)
-    degrees = np.concatenate([rng.normal((lat, lon), spread, (n, 2)) for lat, lon, spread, n in CROWDS])
+    degrees = np.concatenate([rng.normal(centre, spread, (n, 2)) for *centre, spread, n in CROWDS])
     degrees = rng.permutation(degrees).astype(np.float32).astype(float)
     north, east = np.radians(degrees).T[:, :, None]
     haversine = np.sin((north - north.T) / 2) ** 2
@@ -46,8 +46,9 @@ def test_nearest_sensors(sensors, count, within_m):
     positions, distances = sensors
     expected = []
     for sensor_id, row in enumerate(distances.tolist()):
-        others = sorted((d, other) for other, d in enumerate(row) if other != sensor_id and d <= within_m)
-        expected += [(sensor_id, place, other, d) for place, (d, other) in enumerate(others[:count], 1)]
+        near = [(d, other) for other, d in enumerate(row) if other != sensor_id and d <= within_m]
+        for place, (distance, other) in enumerate(sorted(near)[:count], 1):
+            expected.append((sensor_id, place, other, distance))
     assert rows_of(nearest_sensors(positions, count, within_m)) == expected
 
 

@@ -13,10 +13,16 @@ def test_cleanup_removes_only_what_its_block_made(spark):
     with scratch.cleanup(spark):
         table = scratch.materialize(spark.range(3))
         folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
-        assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and table.count() == 3
+        assert folder.is_relative_to(scratch.shared_root(spark)) and table.count() == 3
     assert Path(earlier).exists() and not folder.parent.exists()
 
 
+def test_the_session_names_the_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/application")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.shared_root(session) == "hdfs:///shared"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from barovane.operators.parsing import route
 from barovane.plans.loading import load_writes
 from barovane.sources.store import Store
 from barovane.sources.table import Table
@@ -23,7 +25,9 @@ def upsert(store, *changes, feed=None):
     return store.upsert(readings(store.spark, *changes), order, feed)
 
 
-@pytest.mark.parametrize("loads", [[CORRECTIONS], [[one] for one in CORRECTIONS], [CORRECTIONS] * 2])
+@pytest.mark.parametrize(
+    "loads", [[CORRECTIONS], [[one] for one in CORRECTIONS], [CORRECTIONS] * 2]
+)
 def test_the_latest_write_replaces_the_whole_row(store, loads):
     for changes in loads:
         upsert(store, *changes)
@@ -43,12 +47,17 @@ def test_datasets_without_incoming_rows_keep_their_files(store):
     assert before.items() < data_files(store.root).items() and len(data_files(store.root)) == 4
 
 
-def test_a_large_dataset_is_spread_over_sorted_disjoint_files(store, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    upsert(store, *({"sensor_id": n % 7, "timestamp": f"2025-06-01T{n % 5}:{n}"} for n in range(300)))
-    tables = [pq.ParquetFile(path).read(["hour", "sensor_id", "timestamp"]) for path in sorted(data_files(store.root))]
-    keys = [(row["hour"], row["sensor_id"], row["timestamp"]) for table in tables for row in table.to_pylist()]
-    assert len(tables) == 3 and len(keys) == 300 and keys == sorted(keys)
+def test_a_large_dataset_is_spread_over_sorted_disjoint_files(spark, store):
+    spread = {
+        "sensor_id": F.col("n").cast("bigint") % 7,
+        "timestamp": F.expr("concat('2025-06-01T', n % 5, ':', n)"),
+    }
+    copies = writes(spark, {}).withColumn("n", F.expr("explode(sequence(1, 150000))"))
+    store.upsert(route(copies.withColumns(spread)), ["write_id"])
+    order = ["hour", "sensor_id", "timestamp"]
+    tables = [pq.ParquetFile(path).read(order) for path in sorted(data_files(store.root))]
+    keys = [[row[name] for name in order] for table in tables for row in table.to_pylist()]
+    assert len(tables) == 3 and len(keys) == 150_000 and keys == sorted(keys)
 
 
 def test_a_late_row_loses_only_to_its_own_feed(store):
@@ -64,7 +73,8 @@ def test_a_stop_while_partitions_are_swapped_loses_no_row(store, monkeypatch):
     upsert(store, {"sensor_id": 1}, {"sensor_id": 2})
 
     def lose_the_partition_and_stop(table, rows, mode):
-        rows.limit(0).write.mode("overwrite").parquet(f"{table.path}/day=2025-06-01/type_key=bme280")
+        folder = f"{table.path}/day=2025-06-01/type_key=bme280"
+        rows.limit(0).write.mode("overwrite").parquet(folder)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -85,6 +95,27 @@ def test_unroutable_writes_are_quarantined_once(spark, store):
     assert rows_of(rejected, "write_id", "reject_reason") == [(1, "bad_type"), (2, "bad_id")]
 
 
+def test_compaction_merges_files_and_keeps_rows(spark, store):
+    for sensor_id in range(3):
+        load_writes(writes(spark, {"sensor_type": "", "sensor_id": sensor_id}), store)
+    assert len(data_files(store.root)) == 3
+    store.compact()
+    assert len(data_files(store.root)) == 1
+    assert rows_of(store.table("rejected_rows").read(), "sensor_id") == [(0,), (1,), (2,)]
+
+
+def test_sql_finds_a_dataset_by_its_name(store):
+    upsert(store, {}, {"sensor_id": 5}, {"sensor_type": "BME_2"}, {"timestamp": "2025-06-02"})
+    counts = {
+        "sensor_measurements_BME280_2025_06_01": 2,
+        "sensor_measurements_bme280_2025_06_01 WHERE hour = 10 AND sensor_id = 113": 1,
+        "sensor_measurements_bme_2_2025_06_01": 1,
+        "readings": 4,
+    }
+    for source, count in counts.items():
+        assert rows_of(store.sql(f"SELECT COUNT(*) FROM {source};")) == [(count,)]
+
+
 def test_empty_input_writes_nothing(spark, store):
     load_writes(writes(spark), store)
     assert store.read().isEmpty() and not Path(store.root).exists()

@@ -166,7 +166,7 @@ def test_a_watched_folder_loads_each_file_once_and_the_higher_id_wins(store, tmp
     def temperatures_after(name, *lines):
         write_file(tmp_path / "in" / name, *lines)
         checkpoint = str(tmp_path / "checkpoint")
-        query = ingest.ingest_folder(str(tmp_path / "in"), store, checkpoint, on_batch=reports.append)
+        query = ingest.ingest_folder(f"{tmp_path}/in", store, checkpoint, on_batch=reports.append)
         query.awaitTermination()
         return rows_of(store.read(), "sensor_id", "temperature")
 

@@ -41,20 +41,22 @@ def test_messages_hold_exactly_the_stored_values(spark, awkward):
         sent = json.loads(row.msg_value, parse_constant=pytest.fail)
         assert tuple(sent) == MESSAGE_FIELDS
         for name, value in sent.items():
-            assert row[name] == (float(np.float32(value)) if name in FLOAT_FIELDS and value else value)
+            is_float = name in FLOAT_FIELDS and value is not None
+            assert row[name] == (float(np.float32(value)) if is_float else value)
 
 
 def test_missing_fields_have_defaults_and_invalid_bytes_are_replaced(spark):
     values = spark.sql("""VALUES (binary('{}')), (binary('{"day":"a') || X'FF' || binary('"}'))""")
     decoded = decode(values.toDF("msg_value"))
     found = rows_of(decoded, "decoded", "sensor_id", "day", "lat")
-    assert found == [(True, 0, "", None), (True, 0, "a�", None)]
+    assert found == [(True, 0, "", None), (True, 0, "a\ufffd", None)]
 
 
 def test_every_accepted_line_is_published_in_order(spark, awkward):
     published = topics.archive_publish(spark, awkward).collect()
     assert_keyed(published, partitions=12)
-    lines = f"SELECT {terms.FIELDS} FROM {terms.PARSED_LINES} WHERE accepted ORDER BY file_id, line_no"
+    lines = f"""
+        SELECT {terms.FIELDS} FROM {terms.PARSED_LINES} WHERE accepted ORDER BY file_id, line_no"""
     expected = defaultdict(list)
     for fields in connect(awkward).sql(lines).fetchall():
         expected[str(fields[0])].append(fields)
@@ -98,11 +100,15 @@ def test_an_address_names_a_kafka_or_a_folder_topic(spark):
 
 def test_kafka_records_are_mapped_both_ways(spark):
     messages = spark.range(30).selectExpr(
-        "binary(string(id % 2)) AS msg_key", "binary(string(29 - id)) AS msg_value", "29 - id AS ordinal"
+        "binary(string(id % 2)) AS msg_key",
+        "binary(string(29 - id)) AS msg_value",
+        "29 - id AS ordinal",
     )
     records = topic_sources.to_kafka_records(messages)
     assert [int(row.value) for row in records.collect() if row.key == b"1"] == list(range(0, 30, 2))
-    received = records.selectExpr("*", "2 AS partition", "7L AS offset", "timestamp_seconds(60) AS timestamp")
+    received = records.selectExpr(
+        "*", "2 AS partition", "7L AS offset", "timestamp_seconds(60) AS timestamp"
+    )
     envelope = topic_sources.from_kafka_records(received).first()
     assert (envelope.partition_no, envelope.msg_offset) == (2, 7)
     assert envelope.sent_at == datetime.datetime(1970, 1, 1, 0, 1)

@@ -15,7 +15,8 @@ from barovane.operators import parsing
 from barovane.scratch import literal_table
 from tests.builders import line, readings, rows_of
 
-WHITE_SPACE = "\t\v\f\r \x85\xa0       　"
+WHITE_SPACE = "\t\v\f\r \x85\xa0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000"
+LINE_CHARACTERS = WHITE_SPACE + ';;;ab"\x1f\u200b\ufeff\U0001f321'
 few_large_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
 
@@ -44,14 +45,14 @@ def test_a_number_is_rounded_once_and_not_by_way_of_64_bits(spark):
 
 def test_anything_else_is_a_null_reading(spark):
     bad = ["", "NaN", "nan", "inf", "-Infinity", "1e39", "none", "1,5", "1.5f", "1.5d", "0x1p-2"]
-    bad += [".", "e5", "1e", "--1", " 1", "1\n", "1\x00", "١", "1_0", "9" * 50_000]
+    bad += [".", "e5", "1e", "--1", " 1", "1\n", "1\x00", "\u0661", "1_0", "9" * 50_000]
     assert cleaned(spark, bad) == [None] * len(bad)
 
 
 def test_unreadable_ids_become_zero(spark):
-    expected = {"113": 113, "+113": 113, "0" * 30 + "113": 113, "-5": -5, "3000000000": 3_000_000_000}
+    expected = {"113": 113, "+113": 113, "0" * 30 + "113": 113, "-5": -5, "3000000000": 3 * 10**9}
     expected |= {str(-(2**63)): -(2**63)}
-    expected |= dict.fromkeys(["", "abc", "1.0", "1.", "1e3", "+", str(2**63), "１"], 0)
+    expected |= dict.fromkeys(["", "abc", "1.0", "1.", "1e3", "+", str(2**63), "\uff11"], 0)
     assert apply(spark, text.to_sensor_id, expected) == list(expected.values())
 
 
@@ -60,13 +61,14 @@ def test_number_syntax_on_every_short_text(spark):
     for _ in range(5):
         values = ["", *(start + rest for start in "1.e+- f" for rest in values)]
     is_integer = [bool(re.fullmatch(r"[+-]?\d+", value)) for value in values]
-    is_decimal = [bool(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", value)) for value in values]
+    decimal = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?")
+    is_decimal = [bool(decimal.fullmatch(value)) for value in values]
     assert apply(spark, lambda value: text.to_integer(value).isNotNull(), values) == is_integer
     assert apply(spark, lambda value: text.to_float(value).isNotNull(), values) == is_decimal
 
 
 @few_large_examples
-@given(st.lists(st.text(WHITE_SPACE + ';;;ab"\x1f​﻿\U0001f321', max_size=12), min_size=60))
+@given(st.lists(st.text(LINE_CHARACTERS, max_size=12), min_size=60))
 def test_fields_are_split_at_semicolons_and_trimmed(spark, lines):
     expected = [[field.strip(WHITE_SPACE) for field in value.split(";")] for value in lines]
     assert apply(spark, text.trimmed_fields, lines) == expected
@@ -95,7 +97,12 @@ def test_day_and_hour_follow_from_the_text_alone(spark):
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_ticks_sort_like_timestamps_and_give_them_back(spark, configure, zone):
     configure("spark.sql.session.timeZone", zone)
-    seconds = ["0001-01-01T00:00:00", "1969-12-31T23:59:59", "2025-03-30T02:30:00", "9999-12-31T23:59:59"]
+    seconds = [
+        "0001-01-01T00:00:00",
+        "1969-12-31T23:59:59",
+        "2025-03-30T02:30:00",
+        "9999-12-31T23:59:59",
+    ]
     fractions = ["", ".0", ".000000", ".000001", ".05", ".5", ".50", ".999999"]
     timestamps = [whole + fraction for whole in seconds for fraction in fractions]
 
