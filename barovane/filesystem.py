@@ -1,5 +1,7 @@
 """Small lookups and marker files on any file system that Spark can reach."""
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +49,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def own_attempt() -> dict[str, int]:
+    """The writer option that gives a write a work folder of its own.
+
+    By default all writes to a path share one, and an append would also commit the files that a
+    killed job had left there, doubling their rows.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

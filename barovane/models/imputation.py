@@ -26,16 +26,15 @@ def impute_humidity(readings: DataFrame) -> Evaluated:
     rows = timed_temperatures(readings).withColumn(
         "training", F.col("humidity").isNotNull() & ~held_back
     )
-    levels, learned = scratch.materialize_measured(
+    levels, learned = scratch.lookup_measured(
         _learn_levels(rows),
-        hours=F.count("*"),
         mean=F.expr("try_divide(sum(hour_humidity * training_rows), sum(training_rows))"),
     )
     warmer = bounded(F.expr("temperature - level_temperature"), -MAX_DEVIATION, MAX_DEVIATION)
     predicted = bounded(F.col("level_humidity") + F.col("slope") * warmer, 0.0, 100.0)
     predictions, metrics = scratch.materialize_measured(
         rows.where(~F.col("training"))
-        .join(scratch.broadcast_if_small(levels, learned["hours"]), [*SERIES, "hour_no"])
+        .join(levels, [*SERIES, "hour_no"])
         .select(*SERIES, "timestamp", "humidity", predicted.alias("predicted_humidity")),
         model_error=F.avg(F.abs(F.col("humidity") - F.col("predicted_humidity"))),
         mean_error=F.avg(F.abs(F.col("humidity") - F.lit(learned["mean"]))),

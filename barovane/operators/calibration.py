@@ -68,7 +68,7 @@ def calibrate_bias(readings: DataFrame, passes: int = 10) -> DataFrame:
     corrected = observations.withColumn("bias", F.lit(0.0))
     for _ in range(passes):
         levels = corrected.groupBy(place).agg(F.expr("avg(sensor_mean - bias) AS level"))
-        biases, series_count = scratch.materialize_counted(
+        biases = scratch.lookup_table(
             observations.join(levels, place)
             .groupBy(series)
             .agg(
@@ -76,5 +76,5 @@ def calibrate_bias(readings: DataFrame, passes: int = 10) -> DataFrame:
                 F.expr("sum(sensor_mean - level) / (count(*) + 1) AS bias"),
             )
         )
-        corrected = observations.join(scratch.broadcast_if_small(biases, series_count), series)
+        corrected = observations.join(biases, series)
     return biases

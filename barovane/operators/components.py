@@ -23,14 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min(F.least(*drawn))["node"].alias("component")
         replaced = scratch.materialize(both_ways.groupBy(F.col("a").alias("node")).agg(lowest))
         replacements.append(replaced)
-        edges, remaining = scratch.materialize_counted(
+        edges, remaining = scratch.materialize_measured(
             edges.join(replaced.toDF("a", "new_a"), "a")
             .join(replaced.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
+            .distinct(),
+            edges=F.count("*"),
         )
-        if not remaining:
+        if not remaining["edges"]:
             break
     labels = replacements.pop()
     for replaced in reversed(replacements):

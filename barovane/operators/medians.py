@@ -32,36 +32,36 @@ def with_exact_median(
     groups = rows.groupBy(keys).agg(
         F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
-    large, large_count = scratch.materialize_counted(
-        groups.where((F.col("_size") > group_limit) & (F.col("_low") < F.col("_high")))
+    large, found = scratch.lookup_measured(
+        groups.where((F.col("_size") > group_limit) & (F.col("_low") < F.col("_high"))),
+        groups=F.count("*"),
     )
-    if large_count:
-        ranges = _middle_ranges(rows, keys, large, large_count, group_limit)
+    if found["groups"]:
         # ``least`` and ``greatest`` skip nulls, so the values of the other groups pass unchanged.
-        rows = rows.join(scratch.broadcast_if_small(ranges, large_count), keys, "left").withColumn(
+        rows = rows.join(_middle_ranges(rows, keys, large, group_limit), keys, "left").withColumn(
             "_value", F.greatest("_low", F.least("_high", "_value"))
         )
     return rows.groupBy(keys).agg(F.median("_value").alias("median"), *aggregates)
 
 
 def _middle_ranges(
-    rows: DataFrame, keys: list[str], groups: DataFrame, group_count: int, group_limit: int
+    rows: DataFrame, keys: list[str], groups: DataFrame, group_limit: int
 ) -> DataFrame:
     """For each of the groups, a range that has its middle values and few other distinct ones."""
     values = scratch.materialize(
-        rows.join(scratch.broadcast_if_small(groups, group_count), keys, "left_semi")
+        rows.join(groups, keys, "left_semi")
         .groupBy(*keys, "_value")
         .agg(F.count("*").alias("_weight"))
     )
-    wide, wide_count, narrow = groups.withColumn("_below", F.lit(0)), group_count, []
-    while wide_count:
-        inside = values.join(scratch.broadcast_if_small(wide, wide_count), keys)
-        ranges, measured = scratch.materialize_measured(
-            _narrow(inside, keys, group_limit), wide=F.count_if("_wide")
+    wide, narrow = groups.withColumn("_below", F.lit(0)), []
+    while True:
+        ranges, found = scratch.lookup_measured(
+            _narrow(values.join(wide, keys), keys, group_limit), wide=F.count_if("_wide")
         )
         narrow.append(ranges.where("NOT _wide").select(*keys, "_low", "_high"))
-        wide, wide_count = ranges.where("_wide"), measured["wide"]
-    return reduce(DataFrame.union, narrow)
+        if not found["wide"]:
+            return scratch.lookup_table(reduce(DataFrame.union, narrow))
+        wide = ranges.where("_wide")
 
 
 def _narrow(values: DataFrame, keys: list[str], group_limit: int) -> DataFrame:

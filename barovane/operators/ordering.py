@@ -111,11 +111,10 @@ def with_starts(blocks: DataFrame, order: Sequence[str], max_blocks: int) -> Dat
 
 def place_blocks(blocks: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """The result of :func:`with_starts`, ready to be joined to the rows, and the total size."""
-    blocks, found = scratch.materialize_measured(
+    blocks, found = scratch.lookup_measured(
         blocks, blocks=F.count("*"), total=F.zeroifnull(F.sum("size"))
     )
-    placed = with_starts(blocks, order, found["blocks"])
-    return scratch.broadcast_if_small(placed, found["blocks"]), found["total"]
+    return with_starts(blocks, order, found["blocks"]), found["total"]
 
 
 def with_ordinal(rows: DataFrame, source: str, position: str) -> DataFrame:

@@ -68,7 +68,7 @@ def clipped_hourly_mean(
     )
     remaining, passes = values.withColumn("reading_count", F.lit(None)), []
     for done in range(max_rounds + 1):
-        summary, measured = scratch.materialize_measured(
+        summary, measured = scratch.lookup_measured(
             _clipping_summary(remaining, group, sigmas).withColumn("rounds", F.lit(done)),
             unsettled=F.count_if("unsettled"),
         )
@@ -76,8 +76,7 @@ def clipped_hourly_mean(
         if not measured["unsettled"]:
             break
         ranges = summary.where("unsettled").select(*group, "reading_count", "low", "high")
-        remaining = values.join(scratch.broadcast_if_small(ranges, measured["unsettled"]), group)
-        remaining = remaining.where("temperature BETWEEN low AND high")
+        remaining = values.join(ranges, group).where("temperature BETWEEN low AND high")
     return latest_per_key(reduce(DataFrame.union, passes), group, ["rounds"]).select(
         *group, "reading_count", "kept_count", "rounds", "clipped_mean", "kept_min", "kept_max"
     )

@@ -79,16 +79,25 @@ def route(readings: DataFrame, earlier_reason: Column | None = None) -> DataFram
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Parse and route every line, keeping all of them.
-
-    Only the quarantine needs the text afterwards, so ``line`` becomes null where it was routed.
-    """
-    typed = clean_readings(clean_ids(split_lines(lines).drop("fields")))
-    routed = route(typed, F.when(~is_accepted(), SHORT_LINE))
-    return routed.withColumn("line", F.when(~is_routed(), F.col("line")))
+def parse_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``field_count`` and the typed columns of a reading to every line."""
+    return with_time_keys(clean_readings(clean_ids(split_lines(lines).drop("fields"))))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The accepted data lines as typed readings, whether routable or not."""
-    return classify_lines(data_lines(lines)).where(is_accepted())
+    return parse_fields(data_lines(lines)).where(is_accepted())
+
+
+def classify_lines(lines: DataFrame, routing_rules: bool = True) -> DataFrame:
+    """Parse every line and give it a ``reject_reason``, keeping all of them.
+
+    Without the ``routing_rules``, only short lines are rejected. Only the quarantine needs the text
+    afterwards, so ``line`` becomes null on all other lines.
+    """
+    parsed, too_short = parse_fields(lines), F.when(~is_accepted(), SHORT_LINE)
+    if routing_rules:
+        classified = route(parsed, too_short)
+    else:
+        classified = parsed.withColumn("reject_reason", too_short)
+    return classified.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))

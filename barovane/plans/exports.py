@@ -63,7 +63,7 @@ def split_by_day(spark: SparkSession, paths: Paths, output: str) -> SplitReport:
         usable = dated.withColumn("day", F.when(is_date(F.col("day")), F.col("day")))
         lines = data_lines(number_lines(usable))
         size = F.col("count")
-        days, counts = scratch.materialize_measured(
+        days, counts = scratch.lookup_measured(
             lines.groupBy("day").count(),
             days=F.count("day"),
             lines_written=F.zeroifnull(F.sum(F.when(F.col("day").isNotNull(), size))),
@@ -71,8 +71,7 @@ def split_by_day(spark: SparkSession, paths: Paths, output: str) -> SplitReport:
         )
         part_count = F.ceil(size / _part_lines(spark, counts["lines_written"]))
         part = F.pmod(F.xxhash64("file_id", "line_no"), part_count)
-        parts = lines.join(scratch.broadcast_if_small(days, counts["days"]), "day")
-        write_with_header(parts.withColumn("part", part), output, "day")
+        write_with_header(lines.join(days, "day").withColumn("part", part), output, "day")
     report = SplitReport(**counts)
     _log.info("%s", report)
     return report

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from barovane import scratch
 from barovane.operators.messages import encode
 from barovane.operators.ordering import with_ordinal
-from barovane.operators.parsing import data_lines, is_accepted
-from barovane.plans.loading import count_lines, quarantine, read_classified
+from barovane.operators.parsing import classify_lines, data_lines, is_accepted
+from barovane.plans.loading import count_lines, quarantine
 from barovane.plans.reporting import IngestReport
 from barovane.schemas import LINE_POSITION
-from barovane.sources.archive import Paths
+from barovane.sources.archive import Paths, number_lines, scan_lines
 from barovane.sources.table import Table
 from barovane.sources.topic import Topic
 
@@ -28,7 +28,7 @@ def publish_archive(paths: Paths, topic: Topic, rejected_lines: Table) -> Ingest
     """
     started = time.monotonic()
     with scratch.cleanup(topic.spark):
-        lines = read_classified(topic.spark, paths)
+        lines = number_lines(classify_lines(scan_lines(topic.spark, paths), routing_rules=False))
         counts = count_lines(lines, is_accepted())
         if counts["records_rejected"]:
             quarantine(data_lines(lines).where(~is_accepted()), rejected_lines)

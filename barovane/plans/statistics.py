@@ -26,10 +26,10 @@ def upsert_and_refresh(writes: DataFrame, store: Store) -> IngestReport:
     """
     report = load_writes(writes, store)
     with scratch.cleanup(store.spark):
-        hours, hour_count = scratch.materialize_counted(
+        hours = scratch.lookup_table(
             route(writes).where(is_routed()).select(*DATASET_HOUR).distinct()
         )
-        flags = scratch.broadcast_if_small(hours.withColumn("refreshed", F.lit(True)), hour_count)
+        flags = hours.withColumn("refreshed", F.lit(True))
         stats = _statistics(store.read(store.readings.sizes_of(hours)))
         _write(stats.join(flags, list(DATASET_HOUR), "left").fillna({"refreshed": False}), store)
     return report

@@ -13,7 +13,7 @@ from barovane.sources.archive import Paths
 from barovane.sources.store import Store
 
 # The namespace whose ``rejected_files`` table lists the files that no tenant owns.
-UNASSIGNED_KEYSPACE = "unassigned"
+UNASSIGNED_KEYSPACE = "_unassigned"
 
 _log = logging.getLogger(__name__)
 
@@ -30,14 +30,15 @@ def load_tenants(paths: Paths, files: DataFrame, tenants: DataFrame, root: str)
         owned = files.join(tenants, "tenant_id").select("file_id", "keyspace")
         owners = scratch.lookup_table(owned)
         lines = read_classified(spark, paths)
-        strays, stray_count = scratch.materialize_counted(
+        strays, found = scratch.materialize_measured(
             lines.where(F.col("line_no") == 1)
             .join(owners, "file_id", "left_anti")
-            .select("file", "file_id", F.lit("unknown_tenant").alias("reject_reason"))
+            .select("file", "file_id", F.lit("unknown_tenant").alias("reject_reason")),
+            files=F.count("*"),
         )
-        if stray_count:
+        if found["files"]:
             table = Store(spark, root, UNASSIGNED_KEYSPACE).table("rejected_files")
             quarantine(strays, table)
-            _log.info("%d files without a known tenant are listed in %s", stray_count, table.path)
+            _log.info("%d files without a known tenant are in %s", found["files"], table.path)
         counts = store_lines(lines.join(owners, "file_id"), Store(spark, root, keyspace=None))
     return IngestReport("tenant load", **counts, duration_s=time.monotonic() - started).logged()

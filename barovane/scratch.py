@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barovane import filesystem
 
-BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTES = 64 * 2**20
 
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
@@ -79,23 +79,23 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return materialize(frame.observe(observation, *named)), observation.get
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, with the number of rows."""
-    table, measured = materialize_measured(frame, rows=F.count("*"))
-    return table, measured["rows"]
+def lookup_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize_measured`, for the smaller side of a join, which has flat columns.
 
-
-def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a table of short rows if their number allows it; otherwise it joins by shuffle."""
-    return F.broadcast(table) if rows <= BROADCAST_ROW_LIMIT else table
+    The table is broadcast only if its rows, measured as they are written, fit within the limit.
+    Adaptive execution would learn the same only after shuffling the larger side as well.
+    """
+    texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
+    widths = [f"{8 + 16 * len(frame.columns)}L", *(f"nvl(octet_length({n}), 0)" for n in texts)]
+    size = F.zeroifnull(F.sum(F.expr(" + ".join(widths))))
+    table, measured = materialize_measured(frame, _bytes=size, **metrics)
+    is_small = measured.pop("_bytes") <= BROADCAST_BYTES
+    return F.broadcast(table) if is_small else table, measured
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join, so that its size is known when the join is planned.
-
-    Adaptive execution would find the same size only after shuffling the larger side as well.
-    """
-    return broadcast_if_small(*materialize_counted(frame))
+    """The table of :func:`lookup_measured` alone."""
+    return lookup_measured(frame)[0]
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

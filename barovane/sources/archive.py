@@ -65,7 +65,7 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
     )
     lines_before = F.zeroifnull(F.sum("size").over(earlier))
     first_line = F.coalesce(_number_in_name(2), F.lit(1)) + lines_before
-    ranges, found = scratch.materialize_measured(
+    ranges, found = scratch.lookup_measured(
         lines.groupBy(_RANGE)
         .agg(F.count("*").alias("size"), F.min("read_order").alias("first_read"))
         .select(
@@ -78,9 +78,10 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
         next_id=F.greatest(F.try_add(F.max("file_id"), F.lit(1)), F.lit(first_file_id)),
     )
     if found["numbered"] < found["ranges"]:
-        ranges = scratch.materialize(_number_other_files(ranges, found["ranges"], found["next_id"]))
+        all_numbered = _number_other_files(ranges, found["ranges"], found["next_id"])
+        ranges = scratch.lookup_table(all_numbered)
     return (
-        lines.join(scratch.broadcast_if_small(ranges, found["ranges"]), _RANGE)
+        lines.join(ranges, _RANGE)
         .withColumn("line_no", F.col("read_order") + F.col("line_shift"))
         .drop("range_start", "read_order", "line_shift")
     )
@@ -107,8 +108,5 @@ def _number_other_files(ranges: DataFrame, range_count: int, first_id: int) -> D
         ["natural_order", "file"],
         range_count,
     )
-    return (
-        ranges.join(ranked.select("file", "start"), "file", "left")
-        .withColumn("file_id", F.coalesce("file_id", F.col("start") + first_id))
-        .drop("start")
-    )
+    new_ids = ranked.select("file", (F.col("start") + first_id).alias("file_id"))
+    return ranges.dropna(subset="file_id").unionByName(ranges.drop("file_id").join(new_ids, "file"))

@@ -91,7 +91,9 @@ class Table:
     def replace(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
         self.recover()
-        self._write(self._in_key_ranges(self._own_columns(rows), sizes), "overwrite")
+        # With nothing to replace, appending saves moving every file a second time.
+        mode = "overwrite" if self._stored_folders(sizes) else "append"
+        self._write(self._in_key_ranges(self._own_columns(rows), sizes), mode)
 
     def upsert(
         self, rows: DataFrame, sizes: Sizes | None = None, rank: Sequence[Column] = ()
@@ -173,7 +175,7 @@ class Table:
         (
             rows.sortWithinPartitions(*self._order)
             .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **filesystem.own_attempt())
             .partitionBy(*self.partition_by)
             .parquet(self.path)
         )

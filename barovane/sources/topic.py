@@ -62,7 +62,8 @@ class FolderTopic:
             "msg_offset": F.col("ordinal").cast("bigint") + self._next_offset(),
             "sent_at": utc_now(),
         }
-        messages.withColumns(envelope).drop("ordinal").write.mode("append").parquet(self.path)
+        writer = messages.withColumns(envelope).drop("ordinal").write.mode("append")
+        writer.options(**filesystem.own_attempt()).parquet(self.path)
 
     def _next_offset(self) -> int:
         if not filesystem.names_in(self.spark, self.path):

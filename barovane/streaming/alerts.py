@@ -55,8 +55,8 @@ def live_jump_alerts(
 
     view = GroupedView(folder, readings, readings.columns, group, alerts)
 
-    def update(batch: DataFrame, _: int) -> None:
-        view.update(ranges(batch))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        view.update(ranges(batch), batch_id)
 
     return LiveTable(for_each_batch(readings, update, view.checkpoint, every_s), view.table)
 

@@ -95,8 +95,8 @@ def live_sessions(
     key = [*SERIES, "session_start"]
     table = Table.like(joined_up(fragments.read([])), f"{folder}/table", key, ["type_key"])
 
-    def update(batch: DataFrame, _: int) -> None:
-        facts, days = record_facts(batch, ledger)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        facts, days = record_facts(batch, batch_id, ledger)
         fragments.replace(fragments_of(days))
         types = [type_key for (type_key,) in table.sizes_of(facts)]
         table.replace(joined_up(fragments.read().where(F.col("type_key").isin(types))))

@@ -17,6 +17,8 @@ from barovane.sources.table import Sizes, Table
 from barovane.streaming.runner import for_each_batch
 
 BY_DAY = ("day",)
+# Every batch adds files to a ledger. After this many, those of the current days are merged.
+COMPACT_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -32,12 +34,14 @@ class LiveTable:
         return self.table.read()
 
 
-def record_facts(batch: DataFrame, ledger: Table) -> tuple[DataFrame, Sizes]:
+def record_facts(batch: DataFrame, batch_id: int, ledger: Table) -> tuple[DataFrame, Sizes]:
     """Append a batch's new facts to a ledger. Returns all its distinct facts, and their days."""
     facts = scratch.materialize(batch.distinct())
     days = ledger.sizes_of(facts)
     if days:
         ledger.append_missing(facts, days)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        ledger.compact(days)
     return facts, days
 
 
@@ -65,9 +69,9 @@ class GroupedView:
         self._group = list(group)
         self._summarize = summarize
 
-    def update(self, batch: DataFrame, _batch_id: int | None = None) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         """Record a batch of facts, and bring the rows of their groups up to date."""
-        facts, days = record_facts(batch, self.ledger)
+        facts, days = record_facts(batch, batch_id, self.ledger)
         if days:
             touched = scratch.lookup_table(facts.select(self._group).distinct())
             known = self.ledger.read(days).join(touched, self._group, "left_semi")

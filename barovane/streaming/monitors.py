@@ -24,10 +24,7 @@ def land_messages(topic: Topic, folder: str, every_s: int | None = None) -> Live
     """Every message once, raw and undecoded, under the ``day`` on which it was sent."""
     messages = topic.stream().withColumn("day", date_text(F.col("sent_at")))
     table = Table.like(messages, f"{folder}/table", _MESSAGE, BY_DAY)
-
-    def land(batch: DataFrame, _: int) -> None:
-        record_facts(batch, table)
-
+    land = partial(record_facts, ledger=table)
     return LiveTable(for_each_batch(messages, land, f"{folder}/checkpoint", every_s), table)
 
 
@@ -64,10 +61,10 @@ def monitor_rejects(
 
     view = GroupedView(folder, verdicts(messages), _MESSAGE, group, shares)
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         rows = scratch.materialize(batch)
         quarantine_messages(rows.where(~is_routed()), topic.name, store)
-        view.update(verdicts(rows))
+        view.update(verdicts(rows), batch_id)
 
     return LiveTable(for_each_batch(messages, update, view.checkpoint, every_s), view.table)
 

@@ -10,7 +10,7 @@ from barovane import scratch
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     checkpoint: str,
     every_s: int | None = None,
     output_mode: str = "append",

@@ -72,7 +72,8 @@ def test_rows_are_parsed_once_in_compiled_code(spark, awkward):
 
 def test_only_a_table_of_a_checked_size_is_broadcast(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", 5)
-    for rows, is_broadcast in [(5, True), (6, False)]:
-        joined = spark.range(100).join(scratch.lookup_table(spark.range(rows)), "id")
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 1000)
+    for rows, text_length, is_broadcast in [(5, 1, True), (50, 1, False), (1, 1000, False)]:
+        side = spark.range(rows).selectExpr("id", f"repeat('x', {text_length}) AS text")
+        joined = spark.range(100).join(scratch.lookup_table(side), "id")
         assert ("Broadcast" in plan_of(joined)) == is_broadcast and joined.count() == rows

@@ -95,6 +95,14 @@ def test_unroutable_writes_are_quarantined_once(spark, store):
     assert rows_of(rejected, "write_id", "reject_reason") == [(1, "bad_type"), (2, "bad_id")]
 
 
+def test_an_append_ignores_what_a_killed_job_left_uncommitted(spark, store):
+    table = store.table("rejected_rows")
+    rejected = readings(spark, {"sensor_type": ""})
+    rejected.write.partitionBy("reject_reason").parquet(f"{table.path}/_temporary/0/task_1_m_0")
+    table.append_missing(rejected)
+    assert table.read().count() == 1
+
+
 def test_compaction_merges_files_and_keeps_rows(spark, store):
     for sensor_id in range(3):
         load_writes(writes(spark, {"sensor_type": "", "sensor_id": sensor_id}), store)

@@ -119,6 +119,7 @@ def replays(request, spark, awkward, tmp_path_factory):
             assert_matches_sql(rejected.groupBy("partition_no").count(), BAD_MESSAGES_SQL, awkward)
 
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(live_table, "COMPACT_EVERY", 2)
         for module in (alerts, dashboards, ingest, live_table, monitors):
             patch.setattr(module, "for_each_batch", crash_once_before_committing_batch_one(set()))
         return run_cases(request, test_batches_repeats_and_a_crash_change_nothing, replay)

@@ -134,7 +134,7 @@ def test_the_first_broken_routing_rule_is_the_reason(spark):
 def test_padding_and_extra_fields_do_not_change_a_reading(spark):
     variants = [line(), line().replace(";", "\t; "), line() + ";more"]
     lines = literal_table(spark, enumerate(variants, 2), "line_no bigint, line string")
-    parsed = parsing.parse_lines(lines).drop("line_no", "field_count")
+    parsed = parsing.parse_lines(lines).drop("line_no", "line", "field_count")
     assert parsed.count() == 3 and parsed.distinct().count() == 1
 
 
