@@ -55,10 +55,12 @@ def _distance_to(centre: tuple[float, ...]) -> Column:
 
 
 def _learn_centres(profiles: DataFrame, clusters: int, seed: int) -> list[tuple[float, ...]]:
-    different = profiles.select(*BLOCKS).distinct().take(2)
-    if len(different) < 2:
+    lowest, highest = profiles.agg(
+        *[F.array(*[F.zeroifnull(end(block)) for block in BLOCKS]) for end in (F.min, F.max)]
+    ).first()
+    if lowest == highest:
         # There is nothing to cluster, and k-means fails on a single point.
-        return [tuple(different[0]) if different else (0.0,) * len(BLOCKS)]
+        return [tuple(lowest)]
     points = profiles.select(array_to_vector(F.array(*BLOCKS)).alias("features"))
     # A hundredth of a degree is the finest that the sensors report.
     model = KMeans(k=clusters, seed=seed, tol=0.01).fit(points)

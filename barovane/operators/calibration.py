@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barovane import scratch
 from barovane.functions.clock import SECOND_US, floor_div, tick_us
 from barovane.operators.grid import CELL_HOUR, series_means
+from barovane.operators.groups import GROUP_LIMIT, Groups
 from barovane.operators.series import timed_temperatures
 from barovane.schemas import SERIES
 
@@ -54,27 +55,33 @@ def compare_colocated(
     )
 
 
-def calibrate_bias(readings: DataFrame, passes: int = 10) -> DataFrame:
+def calibrate_bias(
+    readings: DataFrame, passes: int = 10, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """Each series' constant offset from the cells that it shares with other series.
 
     A series' mean in a cell and hour is taken as that hour's local level plus the series' bias.
     Levels and biases are refined in turn. Each bias is drawn a little towards 0, which decides the
     otherwise open question of who is right.
+
+    The means stay cached, grouped by cell and hour, and only the biases move between passes.
     """
-    place, series = list(CELL_HOUR), list(SERIES)
     means = scratch.materialize(series_means(readings, "hour_no").drop("reading_count"))
-    shared = means.groupBy(place).count().where(F.col("count") > 1)
-    observations = scratch.materialize(means.join(shared, place, "left_semi"))
+    places = Groups(means, CELL_HOUR, group_limit)
+    counted = places.with_aggregates(means, series_count=F.count("*"))
+    observations = counted.where(F.col("series_count") > 1).drop("series_count").persist()
     corrected = observations.withColumn("bias", F.lit(0.0))
-    for _ in range(passes):
-        levels = corrected.groupBy(place).agg(F.expr("avg(sensor_mean - bias) AS level"))
-        biases = scratch.lookup_table(
-            observations.join(levels, place)
-            .groupBy(series)
-            .agg(
-                F.count("*").alias("observation_count"),
-                F.expr("sum(sensor_mean - level) / (count(*) + 1) AS bias"),
+    try:
+        for _ in range(passes):
+            biases = scratch.lookup_table(
+                places.with_aggregates(corrected, level=F.avg(F.expr("sensor_mean - bias")))
+                .groupBy(*SERIES)
+                .agg(
+                    F.count("*").alias("observation_count"),
+                    F.expr("sum(sensor_mean - level) / (count(*) + 1) AS bias"),
+                )
             )
-        )
-        corrected = observations.join(biases, series)
+            corrected = observations.join(biases.drop("observation_count"), list(SERIES))
+    finally:
+        observations.unpersist()
     return biases

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barovane import scratch
-
-# The most values of one group that a task is asked to hold.
-GROUP_LIMIT = 100_000
+from barovane.operators.groups import GROUP_LIMIT
 
 _BUCKETS = 1024
 

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from barovane.functions.clock import floor_div
 from barovane.operators import ordering
+from barovane.operators.calibration import calibrate_bias
 from barovane.operators.components import connected_components
 from barovane.operators.medians import with_exact_median
 from barovane.operators.runs import equal_runs
+from barovane.queries.places import SENSOR_BIAS_CALIBRATION_SQL
 from barovane.scratch import literal_table
+from barovane.sources.snapshot import Snapshot
 from tests.builders import rows_of
+from tests.comparison import assert_matches_sql
 
 
 @pytest.mark.parametrize("group_limit", [2, 10_000])
@@ -92,3 +96,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     labels = connected_components(literal_table(spark, edges, "a int, b int"))
     members = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert rows_of(members.drop("component")) == [(-2, -1, 2), (0, 199, 200), (1000, 1099, 100)]
+
+
+def test_calibration_is_the_same_when_a_cell_does_not_fit_in_a_task(spark, awkward):
+    biases = calibrate_bias(Snapshot(spark, awkward).readings(), group_limit=1)
+    assert_matches_sql(biases, SENSOR_BIAS_CALIBRATION_SQL, awkward)

@@ -36,6 +36,19 @@ def test_from_a_file_through_the_topic_to_the_hourly_report(spark, run, tmp_path
     assert summary == [("consumer", 3), ("producer", 5)]
 
 
+def test_from_an_archive_by_way_of_chunks_to_the_cold_store(run, store, tmp_path):
+    source = write_file(tmp_path / "a.csv", line(), line(sensor_id=5), line(timestamp="2025-06-02"))
+    hot, cold = f"--store {store.root}", f"{tmp_path}/cold"
+    assert "2 lines" in run(f"extract-day {source} --day 2025-06-01 --output {tmp_path}/day")
+    assert "record_count" in run(f"shard {tmp_path}/day --chunks 2 --output {tmp_path}/chunks")
+    assert "read 4, wrote 2" in run(f"load {tmp_path}/chunks {hot}")
+    assert "1 rows" in run(f"reload {source} {hot} --sensor-type BME280 --day 2025-06-02")
+    assert "moved 1" in run(f"migrate {hot} --cold-store {cold} --as-of 2025-07-02")
+    assert "2025-06-01|2" in run(f"count --store {cold}")
+    run(f"truncate {hot} --sensor-type BME280 --day 2025-06-02")
+    assert store.read().isEmpty()
+
+
 def test_statistics_over_listed_sensors(spark, run, store, tmp_path):
     store.replace(readings(spark, *({"sensor_id": n, "temperature": n} for n in (1, 2, 9))))
     run(f"--save {tmp_path}/stats stats --store {store.root} --sensors 1 2")
