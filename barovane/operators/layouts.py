@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barovane.functions import text
-from barovane.operators.ordering import latest_per_key
 from barovane.operators.parsing import (
     SHORT_LINE,
     clean_ids,
@@ -51,17 +50,15 @@ def classify_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def latest_measures(routed: DataFrame) -> DataFrame:
-    """One ``reading`` for each row key and ``measure``: the last in file, line and field order."""
+def named_measures(routed: DataFrame) -> DataFrame:
+    """A row for each ``measure`` of each routed line, with its ``reading`` and ``position``."""
     measures = routed.select(
         *ROW_KEY,
         *LINE_POSITION,
         "measure_names",
         F.posexplode("measure_texts").alias("position", "reading"),
     ).withColumn("measure", F.get("measure_names", F.col("position")))
-    key = [*ROW_KEY, "measure"]
-    typed = clean_readings(measures.drop("measure_names"), ["reading"])
-    return latest_per_key(typed, key, [*LINE_POSITION, "position"]).select(*key, "reading")
+    return clean_readings(measures.drop("measure_names"), ["reading"])
 
 
 def _after_common(fields: Column, count: Column) -> Column:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from barovane import scratch
 from barovane.functions.routing import in_dataset
 from barovane.operators import layouts
-from barovane.operators.ordering import latest_per_key
 from barovane.operators.parsing import classify_lines, data_lines, is_data_line, is_routed, route
 from barovane.plans.reporting import IngestReport
-from barovane.schemas import LINE_POSITION, ROW_KEY
+from barovane.schemas import LINE_POSITION
 from barovane.sources.archive import Paths, number_lines, read_lines, scan_lines
 from barovane.sources.store import Store
 from barovane.sources.table import Table
@@ -92,15 +91,16 @@ def reload_dataset(paths: Paths, store: Store, sensor_type: str, day: str) -> in
         if lines.isEmpty():
             store.truncate(sensor_type, day)
         else:
-            store.replace(latest_per_key(lines, ROW_KEY, LINE_POSITION))
+            store.replace(lines, LINE_POSITION)
     return store.dataset(sensor_type, day).count()
 
 
 def load_mixed_layouts(paths: Paths, store: Store) -> IngestReport:
     """Upsert files of any sensor type into the ``measures`` table, each read by its own header.
 
-    Files without a usable header go to ``rejected_files``. The report counts the data lines of the
-    others, whose bad lines go to ``rejected_lines``.
+    For each row key and measure, the last value in file, line and field order wins. Files without
+    a usable header go to ``rejected_files``. The report counts the data lines of the others, whose
+    bad lines go to ``rejected_lines``.
     """
     started = time.monotonic()
     with scratch.cleanup(store.spark):
@@ -112,8 +112,6 @@ def load_mixed_layouts(paths: Paths, store: Store) -> IngestReport:
             layouts.classify_by_header(lines, headers), **outcome_counts(F.lit(True), is_routed())
         )
         quarantine(classified.where(~is_routed()), store.table("rejected_lines"))
-        routed = classified.where(is_routed())
-        measures = store.table("measures")
-        sizes = measures.sizes_of(routed.withColumn("measure", F.explode("measure_names")))
-        measures.upsert(layouts.latest_measures(routed), sizes)
+        measures = layouts.named_measures(classified.where(is_routed()))
+        store.table("measures").upsert(measures, order=[*LINE_POSITION, "position"])
     return IngestReport("mixed load", **counts, duration_s=time.monotonic() - started).logged()

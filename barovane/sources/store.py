@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barovane.functions.routing import datasets_named_in, day_argument, type_key_argument
-from barovane.operators.ordering import latest_per_key
 from barovane.schemas import (
     CSV_FIELDS,
     ENVELOPE_SCHEMA,
@@ -127,9 +126,13 @@ class Store:
             self.dataset(sensor_type, day).drop("type_key").createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
-    def replace(self, readings: DataFrame) -> None:
-        """Make routed readings with distinct keys the whole content of their datasets."""
-        self.readings.replace(_with_feed(readings, None, ()), self.readings.sizes_of(readings))
+    def replace(self, readings: DataFrame, order: Sequence[str] = ()) -> None:
+        """Make routed readings the whole content of their datasets.
+
+        Row keys may repeat only if there is an ``order``, as in :meth:`upsert`.
+        """
+        sizes = self.readings.sizes_of(readings)
+        self.readings.replace(_with_feed(readings, None, order), sizes, order)
 
     def upsert(
         self, readings: DataFrame, order: Sequence[str], feed: str | None = None
@@ -141,10 +144,9 @@ class Store:
         stored as well: a row that arrives late cannot replace a later row of the same feed.
         """
         sizes = self.readings.sizes_of(readings)
-        winners = latest_per_key(readings, self.readings.key, order)
         same_feed = F.col("feed") == _feed_id(feed)
         rank = [F.when(same_feed, F.col(name)).desc() for name in ("feed_major", "feed_minor")]
-        self.readings.upsert(_with_feed(winners, feed, order), sizes, rank if feed else ())
+        self.readings.upsert(_with_feed(readings, feed, order), sizes, order, rank if feed else ())
         return list(sizes)
 
     def truncate(self, sensor_type: str, day: str) -> None:

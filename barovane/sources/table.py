@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barovane import filesystem
-from barovane.operators.ordering import first_per_key
+from barovane.operators.ordering import first_per_key, latest_per_key
 
 # Partitions are named by the tuples of their values.
 Partitions = Collection[tuple]
@@ -88,17 +88,29 @@ class Table:
             rows = rows.join(known, key, "left_anti")
         self.append(rows, sizes)
 
-    def replace(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in."""
+    def replace(
+        self, rows: DataFrame, sizes: Sizes | None = None, order: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall in.
+
+        Keys may repeat only if there is an ``order``: the row highest in those columns wins.
+        """
         self.recover()
+        ranged = self._in_key_ranges(self._incoming(rows, sizes, order), sizes)
+        if order:
+            ranged = latest_per_key(ranged, self._sort_key, order)
         # With nothing to replace, appending saves moving every file a second time.
         mode = "overwrite" if self._stored_folders(sizes) else "append"
-        self._write(self._in_key_ranges(self._own_columns(rows), sizes), mode)
+        self._write(self._own_columns(ranged), mode)
 
     def upsert(
-        self, rows: DataFrame, sizes: Sizes | None = None, rank: Sequence[Column] = ()
+        self,
+        rows: DataFrame,
+        sizes: Sizes | None = None,
+        order: Sequence[str] = (),
+        rank: Sequence[Column] = (),
     ) -> None:
-        """Merge rows with distinct keys into the table. Giving their ``sizes`` saves a pass.
+        """Like :meth:`replace`, but the stored rows with other keys stay.
 
         An incoming row replaces the stored row with its key, unless the stored row comes first in
         the sort order ``rank``.
@@ -111,14 +123,13 @@ class Table:
         stored = self.read(sizes)
         stored_sizes = self.sizes_of(stored)
         if not stored_sizes:
-            self.replace(rows, sizes)
+            self.replace(rows, sizes, order)
             return
-        incoming = self._own_columns(rows).withColumn("incoming", F.lit(True))
-        both = incoming.union(stored.withColumn("incoming", F.lit(False)))
-        # The range shuffle that lays out the files also brings the two rows of a key together.
+        incoming = self._incoming(rows, sizes, order).withColumn("incoming", F.lit(True))
+        both = incoming.unionByName(stored, allowMissingColumns=True)
         ranged = self._in_key_ranges(both, Counter(sizes) + Counter(stored_sizes))
-        merged = first_per_key(ranged, self._order, [*rank, F.desc("incoming")])
-        self._rewrite(merged.drop("incoming"))
+        merged = first_per_key(ranged, self._sort_key, [*rank, *map(F.desc, ["incoming", *order])])
+        self._rewrite(self._own_columns(merged))
 
     def compact(self, partitions: Partitions | None = None) -> None:
         """Merge the small files that many appends have left into few sorted ones."""
@@ -163,17 +174,39 @@ class Table:
         self._write(self.spark.read.schema(self.schema).parquet(f"{copy}/rows"), "overwrite")
         filesystem.write_text(self.spark, f"{copy}/applied", "")
 
+    def _incoming(self, rows: DataFrame, sizes: Sizes | None, order: Sequence[str]) -> DataFrame:
+        """The columns that a write needs, with no key repeated more often than a task can take.
+
+        The shuffle that lays out the files also brings the copies of a key together. Only if a
+        count by hash bucket leaves room for a crowded key are the copies dropped beforehand.
+        """
+        rows = rows.selectExpr(*dict.fromkeys([*self._no_rows.columns, *order]))
+        if order and (sizes is None or self._may_have_crowded_key(rows, sizes)):
+            return latest_per_key(rows, self.key, order)
+        return rows
+
+    def _may_have_crowded_key(self, rows: DataFrame, sizes: Sizes) -> bool:
+        total, tasks = sum(sizes.values()), self._task_count(sizes)
+        task_rows = max(total // tasks, MIN_TASK_ROWS)
+        if total <= task_rows:
+            return False
+        buckets = rows.groupBy(F.pmod(F.xxhash64(*self.key), F.lit(4 * tasks))).count()
+        return not buckets.where(F.col("count") > task_rows).isEmpty()
+
     def _in_key_ranges(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
         """Spread rows evenly over the tasks, however large any one partition is."""
         if sizes is None:
-            return rows.repartitionByRange(*self._order)
+            return rows.repartitionByRange(*self._sort_key)
+        return rows.repartitionByRange(self._task_count(sizes), *self._sort_key)
+
+    def _task_count(self, sizes: Sizes) -> int:
         work = sum(sizes.values()) + len(sizes) * _FILE_COST_ROWS
         useful_cores = min(self.spark.sparkContext.defaultParallelism, work // MIN_TASK_ROWS)
-        return rows.repartitionByRange(max(useful_cores, work // MAX_TASK_ROWS + 1), *self._order)
+        return max(useful_cores, work // MAX_TASK_ROWS + 1)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (
-            rows.sortWithinPartitions(*self._order)
+            rows.sortWithinPartitions(*self._sort_key)
             .write.mode(mode)
             .options(partitionOverwriteMode="dynamic", **filesystem.own_attempt())
             .partitionBy(*self.partition_by)
@@ -196,7 +229,7 @@ class Table:
         return self.spark.range(1).select(typed_nulls).select("row.*").limit(0)
 
     @property
-    def _order(self) -> tuple[str, ...]:
+    def _sort_key(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(self.partition_by + self.key))
 
     @property

@@ -60,6 +60,23 @@ def test_a_large_dataset_is_spread_over_sorted_disjoint_files(spark, store):
     assert len(tables) == 3 and len(keys) == 150_000 and keys == sorted(keys)
 
 
+@pytest.mark.parametrize("sensor_id, shuffles", [("n", 1), ("if(n % 2 = 0, 0, n)", 2)])
+def test_only_a_crowded_key_costs_a_second_shuffle(spark, store, monkeypatch, sensor_id, shuffles):
+    plans, write = [], Table._write
+
+    def note_the_plan(table, rows, mode):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, mode)
+
+    monkeypatch.setattr(Table, "_write", note_the_plan)
+    copies = writes(spark, {}).withColumn("n", F.expr("explode(sequence(1L, 150000L))"))
+    varied = {"sensor_id": F.expr(sensor_id), "temperature": F.col("n").cast("float")}
+    store.upsert(route(copies.withColumns(varied)), ["n"])
+    assert plans[0].count("Exchange") == shuffles
+    expected = copies.groupBy(F.expr(sensor_id)).agg(F.max("n"))
+    assert rows_of(store.read(), "sensor_id", "temperature") == rows_of(expected)
+
+
 def test_a_late_row_loses_only_to_its_own_feed(store):
     def temperature_after(write_id, feed):
         upsert(store, {"write_id": write_id, "temperature": write_id}, feed=feed)
