@@ -22,7 +22,6 @@ Paths = str | Sequence[str]
 # A lone carriage return is text, not a line ending.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _NUMBERED_NAME = r"(?:/|/name=)file-(-?[0-9]+)(?:\.line-([0-9]+))?\.[^/]*(?:/part-[^/]*)?\z"
-_RANGE = ["file", "range_start"]
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -48,8 +47,13 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
-    """Record the order in which the lines come out of their files."""
-    return lines.withColumn("read_order", F.monotonically_increasing_id())
+    """Record the order in which the lines come out of their files, and a short key of the range."""
+    return lines.withColumns(
+        {
+            "read_order": F.monotonically_increasing_id(),
+            "range_hash": F.xxhash64("file", "range_start"),
+        }
+    )
 
 
 def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
@@ -66,13 +70,9 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
     lines_before = F.zeroifnull(F.sum("size").over(earlier))
     first_line = F.coalesce(_number_in_name(2), F.lit(1)) + lines_before
     ranges, found = scratch.lookup_measured(
-        lines.groupBy(_RANGE)
+        lines.groupBy("file", "range_start", "range_hash")
         .agg(F.count("*").alias("size"), F.min("read_order").alias("first_read"))
-        .select(
-            *_RANGE,
-            _number_in_name(1).alias("file_id"),
-            (first_line - F.col("first_read")).alias("line_shift"),
-        ),
+        .withColumns({"file_id": _number_in_name(1), "first_line": first_line}),
         ranges=F.count("*"),
         numbered=F.count("file_id"),
         next_id=F.greatest(F.try_add(F.max("file_id"), F.lit(1)), F.lit(first_file_id)),
@@ -80,10 +80,14 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
     if found["numbered"] < found["ranges"]:
         all_numbered = _number_other_files(ranges, found["ranges"], found["next_id"])
         ranges = scratch.lookup_table(all_numbered)
+    # Joining on the hash spares every later pass the paths. The filter settles any collision.
+    in_range = F.col("read_order") - F.col("first_read")
     return (
-        lines.join(ranges, _RANGE)
-        .withColumn("line_no", F.col("read_order") + F.col("line_shift"))
-        .drop("range_start", "read_order", "line_shift")
+        lines.drop("file", "range_start")
+        .join(ranges, "range_hash")
+        .where(in_range.between(0, F.col("size") - 1))
+        .withColumn("line_no", F.col("first_line") + in_range)
+        .drop("range_start", "range_hash", "read_order", "size", "first_read", "first_line")
     )
 
 
