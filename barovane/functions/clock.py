@@ -42,7 +42,7 @@ def is_timed(timestamp: Column) -> Column:
 
 def parse_us(timestamp: Column) -> Column:
     """The time of a timestamp that passes :func:`is_timed`, in microseconds."""
-    # Naming the zone triples the cost of the cast, so it is left out where UTC is the default.
+    # Naming the zone makes the cast much slower, so it is left out where UTC is the default.
     in_utc = F.when(F.expr(_SESSION_IS_UTC), timestamp).otherwise(F.concat(timestamp, F.lit("Z")))
     return F.unix_micros(in_utc.try_cast("timestamp"))
 

@@ -56,7 +56,7 @@ def restore_files(lines: DataFrame, folder: str, part_lines: int = RESTORED_PART
 
     A file longer than ``part_lines`` is written in parts, by several tasks, under the names that
     the archive reader joins up again. Spark's writer cannot name a file, so it names a folder for
-    each. On a mounted file system that is ten times slower than plain files, which are used there.
+    each. On a mounted file system that is far slower than plain files, which are used there.
     """
     first_line = F.col("line_no") - (F.col("line_no") - 1) % part_lines
     part = F.when(first_line > 1, F.concat(F.lit(".line-"), first_line))

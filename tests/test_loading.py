@@ -2,7 +2,7 @@
 
 import pytest
 
-from barovane.plans import daily, loading
+from barovane.plans import daily, loading, screening
 from barovane.plans.lineage import record_lineage
 from barovane.plans.statistics import build_hourly_stats, upsert_and_refresh
 from barovane.plans.tenants import UNASSIGNED_KEYSPACE, load_tenants
@@ -25,6 +25,24 @@ def test_loading_twice_is_loading_once(store, tmp_path):
     ]
 
 
+def test_screening_quarantines_exactly_what_it_refuses(spark, store, awkward):
+    snapshot = Snapshot(spark, awkward)
+    refused = {
+        "rejected_lines": screening.screen_lines(snapshot.lines(), store)
+        .where("NOT accepted")
+        .select("file_id", "line_no", "field_count"),
+        "rejected_rows": screening.screen_writes(snapshot.pending_writes(), store)
+        .where("dataset IS NULL")
+        .select("write_id", "reject_reason"),
+        "rejected_messages": screening.screen_messages(snapshot.topic(), store)
+        .where("NOT decoded")
+        .select("partition_no", "msg_offset"),
+    }
+    for name, rows in refused.items():
+        assert rows_of(store.table(name).read(), *rows.columns) == rows_of(rows) != []
+    assert store.read().isEmpty()
+
+
 def test_a_reload_drops_the_former_rows_and_nothing_else(spark, store, tmp_path):
     store.replace(readings(spark, {"sensor_type": "DHT22"}))
     others = data_files(store.root)

@@ -56,6 +56,14 @@ def test_a_window_over_a_series_sees_only_aggregated_rows(spark, awkward, name):
     assert "SinglePartition" not in plan and "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["latest_readings", "nearest_sensors", "colocated_comparison", "hourly_volume_dips"]
+)
+def test_no_report_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward, name):
+    plan = plan_of(catalog()[name].run(spark, awkward))
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+
+
 def test_rows_are_parsed_once_in_compiled_code(spark, awkward):
     snapshot = Snapshot(spark, awkward)
     parsers = {
