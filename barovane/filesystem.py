@@ -33,10 +33,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, located = locate(spark, path)
     stream = system.create(located)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

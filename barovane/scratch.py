@@ -16,6 +16,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from barovane import filesystem
 
@@ -39,14 +40,26 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty scratch folder that every executor can reach."""
+    made = _made_in_block.get()
+    if made is None:
+        return lasting_folder(spark, label)
+    folder = _fresh_folder(spark, label)
+    made.append(folder)
+    return folder
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Make a scratch folder that stays until the application ends, even inside a cleanup block."""
+    folder = _fresh_folder(spark, label)
+    system, located = filesystem.locate(spark, folder)
+    system.deleteOnExit(located)
+    return folder
+
+
+def _fresh_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_root(spark)}/barovane-{label}-{uuid.uuid4().hex}"
     system, located = filesystem.locate(spark, folder)
     system.mkdirs(located)
-    made = _made_in_block.get()
-    if made is None:
-        system.deleteOnExit(located)
-    else:
-        made.append(folder)
     return folder
 
 
@@ -79,23 +92,42 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return materialize(frame.observe(observation, *named)), observation.get
 
 
-def lookup_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize_measured`, for the smaller side of a join, which has flat columns.
+def lookup_measured(
+    frame: DataFrame, limit: int | None = None, **metrics: Column
+) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize_measured`, for the smaller side of a join.
 
-    The table is broadcast only if its rows, measured as they are written, fit within the limit.
-    Adaptive execution would learn the same only after shuffling the larger side as well.
+    The table is broadcast only if its rows, measured as they are written, fit within ``limit``
+    bytes, or else :data:`BROADCAST_BYTES`. Adaptive execution would learn the same only after
+    shuffling the larger side as well.
     """
-    texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
-    widths = [f"{8 + 16 * len(frame.columns)}L", *(f"nvl(octet_length({n}), 0)" for n in texts)]
-    size = F.zeroifnull(F.sum(F.expr(" + ".join(widths))))
+    size = F.zeroifnull(F.sum(_bytes_of(F.struct("*"), frame.schema)))
     table, measured = materialize_measured(frame, _bytes=size, **metrics)
-    is_small = measured.pop("_bytes") <= BROADCAST_BYTES
+    is_small = measured.pop("_bytes") <= (limit or BROADCAST_BYTES)
     return F.broadcast(table) if is_small else table, measured
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
+def lookup_table(frame: DataFrame, limit: int | None = None) -> DataFrame:
     """The table of :func:`lookup_measured` alone."""
-    return lookup_measured(frame)[0]
+    return lookup_measured(frame, limit)[0]
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A generous measure of a value's size in memory, with everything nested in it."""
+    overhead = F.lit(16).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(
+            value, overhead, lambda total, item: total + _bytes_of(item, kind.elementType)
+        )
+        return F.coalesce(items, overhead)
+    if isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, StringType | BinaryType):
+        return overhead + F.zeroifnull(F.octet_length(value))
+    return overhead
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
