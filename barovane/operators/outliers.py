@@ -28,15 +28,16 @@ def temperature_anomalies(
     """
     before = by_series("hour_no").rangeBetween(-baseline_hours, -1)
     count = F.sum("reading_count").over(before)
-    mean = F.sum("total").over(before) / count
-    deviation = _deviation(F.sum("squares").over(before) / count, mean)
+    hours = F.struct(F.col("reading_count").alias("size"), "mean", "variance")
     baselines = hourly_temperatures(readings).withColumns(
         {
             "baseline_count": count,
-            "baseline_mean": mean,
-            "scale": F.greatest(deviation, F.lit(min_deviation)),
+            "baseline_mean": F.sum("total").over(before) / count,
+            "hours": F.collect_list(hours).over(before),
         }
     )
+    deviation = _pooled_deviation("hours", "baseline_count", "baseline_mean")
+    baselines = baselines.withColumn("scale", F.greatest(deviation, F.lit(min_deviation)))
 
     def score(temperature: str) -> Column:
         return (F.col(temperature) - F.col("baseline_mean")) / F.col("scale")
@@ -83,21 +84,43 @@ def clipped_hourly_mean(
 
 
 def _clipping_summary(values: DataFrame, group: list[str], sigmas: float) -> DataFrame:
-    """Each group's figures, and the range from ``low`` to ``high`` that the next pass keeps."""
-    value, weight = F.col("temperature").cast("double"), F.col("count")
-    mean = F.sum(weight * value) / F.sum(weight)
-    reach = sigmas * _deviation(F.sum(weight * value * value) / F.sum(weight), mean) + CLIP_MARGIN
-    summary = values.groupBy(group).agg(
-        F.coalesce(F.max("reading_count"), F.sum(weight)).alias("reading_count"),
-        F.sum(weight).alias("kept_count"),
-        mean.alias("clipped_mean"),
+    """Each group's figures, and the range from ``low`` to ``high`` that the next pass keeps.
+
+    Spark's stable variance takes no weights, so values that occur equally often form one part.
+    """
+    value = F.col("temperature").cast("double")
+    parts = values.groupBy(*group, "count").agg(
+        F.sum("count").alias("size"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
         F.min("temperature").alias("kept_min"),
         F.max("temperature").alias("kept_max"),
-        F.greatest(F.min(value), mean - reach).alias("low"),
-        F.least(F.max(value), mean + reach).alias("high"),
+        F.max("reading_count").alias("reading_count"),
     )
-    return summary.withColumn("unsettled", F.expr("kept_min < low OR kept_max > high"))
+    summary = parts.groupBy(group).agg(
+        F.coalesce(F.max("reading_count"), F.sum("size")).alias("reading_count"),
+        F.sum("size").alias("kept_count"),
+        F.expr("sum(size * mean) / sum(size) AS clipped_mean"),
+        F.min("kept_min").alias("kept_min"),
+        F.max("kept_max").alias("kept_max"),
+        F.collect_list(F.struct("size", "mean", "variance")).alias("parts"),
+    )
+    reach = sigmas * _pooled_deviation("parts", "kept_count", "clipped_mean") + CLIP_MARGIN
+    kept = {
+        "low": F.greatest("kept_min", F.col("clipped_mean") - reach),
+        "high": F.least("kept_max", F.col("clipped_mean") + reach),
+    }
+    bounded = summary.withColumns(kept).drop("parts")
+    return bounded.withColumn("unsettled", F.expr("kept_min < low OR kept_max > high"))
+
+
+def _pooled_deviation(parts: str, size: str, mean: str) -> Column:
+    """The deviation of a whole with this size and mean, from each part's size, mean and variance.
+
+    Only differences are squared, so nothing cancels however large the values are.
+    """
 
+    def add(total: Column, part: Column) -> Column:
+        return total + part["size"] * (part["variance"] + (part["mean"] - F.col(mean)) ** 2)
 
-def _deviation(mean_square: Column, mean: Column) -> Column:
-    return F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)))
+    return F.sqrt(F.aggregate(parts, F.lit(0.0), add) / F.col(size))

@@ -31,7 +31,7 @@ def timed_temperatures(readings: DataFrame) -> DataFrame:
 
 
 def hourly_temperatures(readings: DataFrame) -> DataFrame:
-    """The count, sum, mean, range and sum of squares of each series' temperatures in each hour."""
+    """The count, sum, mean, range and variance of each series' temperatures in each hour."""
     temperature = F.col("temperature").cast("double")
     return (
         timed_temperatures(readings)
@@ -39,7 +39,7 @@ def hourly_temperatures(readings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("reading_count"),
             F.sum(temperature).alias("total"),
-            F.sum(temperature * temperature).alias("squares"),
+            F.var_pop(temperature).alias("variance"),
             F.min("temperature").alias("lowest"),
             F.max("temperature").alias("highest"),
         )
