@@ -61,7 +61,7 @@ def score_faults(
         scored = days.withColumn("fault_score", F.lit(faulty_share["train"] or 0.0))
     ranking = None
     if _has_both_verdicts(faulty_share["test"]):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="fault_score")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="fault_score", numBins=0)
         ranking = evaluator.evaluate(scored.where("split = 'test'"))
     predictions = scored.select(*_SENSOR_DAY, "record_count", "faulty", "split", "fault_score")
     return Evaluated("fault classifier", predictions, {"area_under_roc": ranking}).logged()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barovane import scratch
 from barovane.schemas import SERIES
 
 # Added to both variances, so that the covariance matrix of a stuck sensor can be inverted.
@@ -38,7 +39,7 @@ def score_readings(readings: DataFrame, model: DataFrame) -> DataFrame:
     determinant = F.expr("temperature_variance * humidity_variance - covariance * covariance")
     return (
         _complete(readings)
-        .join(model, list(SERIES))
+        .join(scratch.lookup_table(model), list(SERIES))
         .withColumn("score", F.try_divide(spread, determinant))
         .select(*SERIES, "timestamp", "temperature", "humidity", "training_count", "score")
     )

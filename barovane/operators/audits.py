@@ -179,7 +179,7 @@ def lineage_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
         )
     )
     stored = (
-        routed.join(owned.select("file_id", "tenant_id"), "file_id")
+        routed.join(scratch.lookup_table(owned.select("file_id", "tenant_id")), "file_id")
         .groupBy(group)
         .agg(F.count_distinct("sensor_id", "timestamp").alias("records_stored"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barovane import scratch
 from barovane.functions import text
 from barovane.operators.parsing import (
     SHORT_LINE,
@@ -34,7 +35,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def classify_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Route the usable files' data lines. A line with fewer fields than its header is short."""
-    usable = headers.where("usable").select("file_id", "measure_names")
+    usable = scratch.lookup_table(headers.where("usable").select("file_id", "measure_names"))
     measure_count = F.size("measure_names")
     is_short = F.col("field_count") < measure_count + len(COMMON_FIELDS)
     split = split_lines(data_lines(lines).join(usable, "file_id"))
