@@ -1,17 +1,19 @@
 """How far each sensor's temperature is off from that of the sensors next to it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barovane import scratch
 from barovane.functions.clock import SECOND_US, floor_div, tick_us
 from barovane.operators.grid import CELL_HOUR, series_means
 from barovane.operators.groups import GROUP_LIMIT, Groups
+from barovane.operators.ordering import split_crowds
 from barovane.operators.series import timed_temperatures
 from barovane.schemas import SERIES
 
 # An as-of join looks at time in blocks of this many tolerances.
 _BLOCK_TOLERANCES = 6
+_PART = ["location", "block", "part"]
 
 
 def compare_colocated(
@@ -21,7 +23,8 @@ def compare_colocated(
 
     This is an as-of join without pairs: both kinds of rows are sorted together within a location
     and block of time, and each row looks back to the last anchor. An anchor near the end of its
-    block is also copied into the next, so even a crowded location is spread over many tasks.
+    block is also copied into the next. A crowded block is cut into parts, each of which gets a copy
+    of the last anchor before it.
     """
     tolerance_us = tolerance_s * SECOND_US
     block_us = _BLOCK_TOLERANCES * max(tolerance_us, SECOND_US)
@@ -33,11 +36,10 @@ def compare_colocated(
     )
     # At one time anchors come first, and the one that wins a tie comes last among them.
     time_us = tick_us(F.col("tick"))
-    so_far = (
-        Window.partitionBy("location", "block")
-        .orderBy(time_us, ~is_anchor, "tick", F.desc("sensor_id"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    order = [time_us, ~is_anchor, F.col("tick"), F.bitwise_not("sensor_id")]
+    ordinary, crowded = split_crowds(rows, ["location", "block"], order)
+    rows = ordinary.unionByName(crowded).unionByName(_carried_anchors(crowded, is_anchor, order))
+    so_far = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     anchor_us = F.max(F.when(is_anchor, time_us)).over(so_far)
     anchor_value = F.last(F.when(is_anchor, F.col("temperature")), ignorenulls=True).over(so_far)
     difference = F.col("temperature").cast("double") - anchor_value
@@ -55,6 +57,17 @@ def compare_colocated(
     )
 
 
+def _carried_anchors(rows: DataFrame, is_anchor: Column, order: list[Column]) -> DataFrame:
+    """For each part, the last anchor in the earlier parts of its block."""
+    reading = F.struct(*SERIES, "tick", "temperature").alias("reading")
+    parts = rows.groupBy(_PART).agg(
+        F.max(F.when(is_anchor, F.struct(*order, reading))).alias("last")
+    )
+    in_order = Window.partitionBy("location", "block").orderBy("part")
+    carried = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return parts.withColumn("last", carried).dropna(subset="last").select(*_PART, "last.reading.*")
+
+
 def calibrate_bias(
     readings: DataFrame, passes: int = 10, group_limit: int = GROUP_LIMIT
 ) -> DataFrame:

@@ -16,6 +16,9 @@ POINT = list(geo.AXES)
 _CUBE = ["side", *[f"cube_{axis}" for axis in geo.AXES]]
 # A sensor this much farther away can still round to the same distance, and win by its lower id.
 _TIE_MARGIN_M = 1.001
+_HUDDLE = [f"huddle_{axis}" for axis in geo.AXES]
+# Such a cube's diagonal is under half a metre, and half a metre reaches two cubes further.
+_HUDDLE_SIDE_M = 0.25
 
 
 def sensor_positions(readings: DataFrame) -> DataFrame:
@@ -40,7 +43,8 @@ def nearest_sensors(positions: DataFrame, count: int = 3, within_m: int = 25_000
 
     The work stays near linear however the sensors crowd. Those at one point form a site, of which
     only the lowest ids can be anybody's neighbour. And each site searches only as far as it must,
-    in a grid whose cubes are about that size, so a cube is searched by few sites.
+    in a grid whose cubes are about that size, so a cube is searched by few sites. Sites in a
+    *huddle*, a cube in which all distances round to 0, search only for ids that beat its own.
     """
     positions = scratch.materialize(positions)
     # A site's list has one place to spare, because a sensor finds itself on it.
@@ -53,6 +57,8 @@ def nearest_sensors(positions: DataFrame, count: int = 3, within_m: int = 25_000
         )
     )
     probes = _search_ranges(gridded, wanted, sides[-1], geo.chord_limit(within_m))
+    huddled, contenders = _huddles(gridded.where(F.col("side") == sides[0]), wanted)
+    probes = probes.join(huddled, POINT, "left_anti")
     for axis in POINT:
         cubes = f"sequence(floor(({axis} - radius) / side), floor(({axis} + radius) / side))"
         probes = probes.withColumn(f"cube_{axis}", F.explode(F.expr(cubes)))
@@ -60,6 +66,7 @@ def nearest_sensors(positions: DataFrame, count: int = 3, within_m: int = 25_000
     distance = geo.whole_metres(geo.length("{0} - other.{0}"))
     found = (
         probes.join(others, _CUBE)
+        .unionByName(huddled.join(contenders, _HUDDLE), allowMissingColumns=True)
         .select(*POINT, F.expr("other.sensor_id AS neighbour_id"), distance.alias("distance_m"))
         .where(F.col("distance_m") <= within_m)
     )
@@ -71,6 +78,27 @@ def nearest_sensors(positions: DataFrame, count: int = 3, within_m: int = 25_000
     )
 
 
+def _huddles(candidates: DataFrame, wanted: int) -> tuple[DataFrame, DataFrame]:
+    """The sites of huddles that have more than ``wanted`` sites, and each huddle's contenders.
+
+    Its own lowest ids are at distance 0, so only a lower id within half a metre can displace them.
+    """
+    cubes = {name: F.floor(F.col(axis) / _HUDDLE_SIDE_M) for name, axis in zip(_HUDDLE, POINT)}
+    placed = candidates.withColumns(cubes)
+    sites = placed.where(F.col("site_rank") == 1)
+    lowest = top_per_key(sites, _HUDDLE, ["sensor_id"], wanted + 1, "place")
+    bounds = scratch.materialize(
+        lowest.where(F.col("place") > wanted).select(*_HUDDLE, F.col("sensor_id").alias("bound"))
+    )
+    around, nearby = bounds, [f"near_{name}" for name in _HUDDLE]
+    for name, near in zip(_HUDDLE, nearby):
+        around = around.withColumn(near, F.explode(F.sequence(F.col(name) - 2, F.col(name) + 2)))
+    others = placed.select(*_HUDDLE, F.struct("sensor_id", *POINT)).toDF(*nearby, "other")
+    contenders = around.join(others, nearby).where("other.sensor_id < bound")
+    huddled = sites.join(bounds, _HUDDLE, "left_semi")
+    return huddled.select(*POINT, *_HUDDLE), contenders.select(*_HUDDLE, "other")
+
+
 def _search_ranges(gridded: DataFrame, wanted: int, widest_side: int, reach: float) -> DataFrame:
     """For each site, a ``radius`` that surely has ``wanted`` sensors in it, and the grid to use.
 

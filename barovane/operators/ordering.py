@@ -1,5 +1,6 @@
 """Order-dependent building blocks that hold up when one group has a third of all rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -13,6 +14,9 @@ from barovane.functions.clock import floor_div
 # Positions in a file or topic partition are handled in blocks of at most this many.
 BLOCK_ROWS = 65_536
 BLOCKS_PER_TASK = 200_000
+# A group with fewer rows is never worth splitting.
+CROWD_ROWS = 5_000
+PARTS_PER_SHARE = 8
 
 
 def top_per_key(
@@ -90,6 +94,33 @@ def with_running(
     return rows.join(carried, block_key).withColumns(results).drop("_block")
 
 
+def split_crowds(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups, and those of groups above half a task's share, with a ``part``.
+
+    The part is 0 for the first. The second are cut into ranges of ``order``, with rising parts that
+    are a fraction of a share each. Only they pay for that with a shuffle and a scratch table.
+    """
+    spark, group = rows.sparkSession, list(group)
+    rows = rows.withColumn("part", F.lit(0))
+    large, found = scratch.materialize_measured(
+        rows.groupBy(group).count().where(F.col("count") > CROWD_ROWS), groups=F.count("*")
+    )
+    if not found["groups"]:
+        return rows, rows.limit(0)
+    share = rows.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    crowds, found = scratch.lookup_measured(
+        large.where(F.col("count") > share / 2), rows=F.sum("count")
+    )
+    if not found["rows"]:
+        return rows, rows.limit(0)
+    part_count = math.ceil(PARTS_PER_SHARE * found["rows"] / share)
+    ranged = rows.join(crowds, group, "left_semi").repartitionByRange(part_count, *group, *order)
+    crowded = scratch.materialize(ranged.withColumn("part", F.spark_partition_id()))
+    return rows.join(crowds, group, "left_anti"), crowded
+
+
 def with_starts(blocks: DataFrame, order: Sequence[str], max_blocks: int) -> DataFrame:
     """Lay blocks of a given ``size`` end to end, and add each one's ``start``, counted from 0.
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from barovane import scratch
 from barovane.functions.clock import HOUR_US, floor_div, tick_text, tick_us
 from barovane.functions.geo import is_placed
-from barovane.operators.ordering import min_after, sum_before, with_running
+from barovane.operators.ordering import min_after, split_crowds, sum_before, with_running
 from barovane.operators.series import timed
 from barovane.schemas import SERIES
 
+_MOST_PARTS = 2**24
+
 
 def equal_runs(
     rows: DataFrame,
@@ -23,17 +25,13 @@ def equal_runs(
     """Each key's longest stretches, in ``tick`` order, of rows with equal non-null ``values``.
 
     Gives the keys and values, ``first_tick``, ``last_tick`` and ``reading_count``. Runs are first
-    found within blocks of time, which spreads a busy key over many tasks. Only the first and last
-    run of a block can go on in another, so only those two meet the rest of their key.
+    found within blocks of bounded size, which spreads a busy key over many tasks. Only the first
+    and last run of a block can go on in another, so only those two meet the rest of their key.
     """
     in_block = Window.partitionBy(*keys, "block").orderBy("first_tick")
     at_edge = F.lag("block").over(in_block).isNull() | F.lead("block").over(in_block).isNull()
-    single_rows = rows.select(
-        *keys,
-        *values,
-        floor_div(tick_us(F.col("tick")), block_us).alias("block"),
-        F.col("tick").alias("first_tick"),
-    ).withColumn("at_edge", at_edge)
+    ticks = rows.select(*keys, *values, F.col("tick").alias("first_tick"))
+    single_rows = _in_blocks(ticks, keys, block_us).withColumn("at_edge", at_edge)
     pieces = _join_neighbours(single_rows, [*keys, "block"], values, F.lit(False)).agg(
         F.min("first_tick").alias("first_tick"),
         F.max("first_tick").alias("last_tick"),
@@ -80,10 +78,10 @@ def location_history(readings: DataFrame) -> DataFrame:
     located = timed(readings.where(is_placed() & F.col("location").isNotNull()))
     first_tick = F.col("first_tick")
     stays = with_running(
-        scratch.materialize(equal_runs(located, SERIES, site)),
+        _in_blocks(scratch.materialize(equal_runs(located, SERIES, site)), SERIES, HOUR_US),
         SERIES,
         "first_tick",
-        floor_div(tick_us(first_tick), HOUR_US),
+        F.col("block"),
         earlier_stays=sum_before(F.lit(1)),
         next_tick=min_after(first_tick),
     )
@@ -97,6 +95,14 @@ def location_history(readings: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(rows: DataFrame, keys: Sequence[str], block_us: int) -> DataFrame:
+    """Add a ``block`` that rises with ``first_tick``: a period, or a part of a crowded one."""
+    periods = rows.withColumn("period", floor_div(tick_us(F.col("first_tick")), block_us))
+    ordinary, crowded = split_crowds(periods, [*keys, "period"], ["first_tick"])
+    block = F.col("period") * _MOST_PARTS + F.col("part")
+    return ordinary.unionByName(crowded).withColumn("block", block).drop("period", "part")
+
+
 def _join_neighbours(pieces: DataFrame, group: list[str], values: Sequence[str], apart: Column):
     """Group each piece with the one before it, unless their values differ or they are ``apart``."""
     in_order = Window.partitionBy(group).orderBy("first_tick")

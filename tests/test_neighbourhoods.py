@@ -11,7 +11,8 @@ from barovane.scratch import literal_table
 from tests.builders import rows_of
 
 # Latitude, longitude, spread in degrees and number of sensors: one shared mast, a crowded roof, a
-# town, open country, the date line, the pole, and two crowds at the very limit of a link.
+# town, open country, the date line, the pole, two crowds at the very limit of a link, and many
+# distinct positions within a metre or two.
 CROWDS = [
     (48.5, 9.2, 0, 150),
     (48.5, 9.2, 0.00003, 80),
@@ -22,6 +23,7 @@ CROWDS = [
     (10.0, 20.0, 0.001, 60),
     (10.0305, 20.0, 0.001, 60),
     (10.0, 20.0335, 0.001, 60),
+    (0.001, 0.001, 0.000004, 400),
 ]
 
 
