@@ -13,6 +13,7 @@ from barovane import queries, session
 from barovane.operators import counts, statistics, worker_metrics
 from barovane.plans import daily, exports, loading, publishing, tenants, tiering
 from barovane.plans.reporting import RunLog
+from barovane.sources.lease import TableBusyError
 from barovane.sources.store import DEFAULT_KEYSPACE, Store
 from barovane.sources.topic import DEFAULT_PARTITIONS, open_topic
 from barovane.streaming import alerts, dashboards, ingest, monitors
@@ -37,12 +38,13 @@ _OPTIONS = {
     "--workers": dict(type=int, default=DEFAULT_PARTITIONS, help="chunks and topic partitions"),
     "--checkpoint": dict(required=True, help="where the stream notes how far it has read"),
     "--every": dict(type=int, help="seconds between batches; without it, stop when caught up"),
+    "--batch-size": dict(type=int, help="most messages of Kafka, or files of a folder, in a batch"),
     "--work-folder": dict(required=True, help="for the day file, chunks and checkpoint"),
     "--cold-store": dict(required=True, help="the cold store's root folder"),
     "--as-of": dict(type=datetime.date.fromisoformat, required=True, help="yyyy-MM-dd"),
     "--hot-days": dict(type=int, default=tiering.HOT_DAYS),
     "--interval": dict(help="seconds; anything but a positive whole number means 10"),
-    "--downloads": dict(required=True, help="Parquet table of file_id and tenant_id"),
+    "--downloads": dict(required=True, help="Parquet table of file_id, tenant_id and file_name"),
     "--registry": dict(required=True, help="Parquet table of tenant_id and keyspace"),
     "--subsets": dict(required=True, help="Parquet table of tenant_id, subset_name and sensor_id"),
     "--snapshot": dict(required=True, help="the folder with the snapshot's tables"),
@@ -51,7 +53,8 @@ _OPTIONS = {
     "name": dict(help="one of the names that the list-queries command lists"),
 }
 _STORE = "--store --keyspace"
-_LIVE = "--topic --output --every"
+_LIVE = "--topic --output --every --batch-size"
+_REFUSALS = (ValueError, FileExistsError, exports.NoLinesError, TableBusyError, AnalysisException)
 
 _commands: list[tuple[Command, str]] = []
 
@@ -92,19 +95,20 @@ def publish(spark: SparkSession, args: Arguments):
     return log.record(publishing.publish_archive(args.files, topic, store.table("rejected_lines")))
 
 
-@_command(f"--topic {_STORE} --checkpoint --every")
+@_command(f"--topic {_STORE} --checkpoint --every --batch-size")
 def consume(spark: SparkSession, args: Arguments):
     """Upsert a topic's messages into the store."""
-    store, topic = _store(spark, args), open_topic(spark, args.topic)
+    store, topic = _store(spark, args), open_topic(spark, args.topic, batch_size=args.batch_size)
     log = RunLog(store, "consumer")
     ingest.ingest_topic(topic, store, args.checkpoint, args.every, log.record).awaitTermination()
     return log.total()
 
 
-@_command(f"files {_STORE}")
+@_command(f"files {_STORE} --downloads?")
 def load(spark: SparkSession, args: Arguments):
     """Upsert archive files straight into the store."""
-    return loading.load_archive(args.files, _store(spark, args))
+    downloads = spark.read.parquet(args.downloads) if args.downloads else None
+    return loading.load_archive(args.files, _store(spark, args), downloads)
 
 
 @_command(f"files {_STORE}")
@@ -120,12 +124,14 @@ def load_tenants(spark: SparkSession, args: Arguments):
     return tenants.load_tenants(args.files, downloads, registry, args.store)
 
 
-@_command(f"folder {_STORE} --checkpoint --every")
+@_command(f"folder {_STORE} --checkpoint --every --batch-size")
 def watch(spark: SparkSession, args: Arguments):
     """Upsert each new file of a folder into the store."""
     store = _store(spark, args)
     log = RunLog(store, "consumer")
-    query = ingest.ingest_folder(args.folder, store, args.checkpoint, args.every, log.record)
+    query = ingest.ingest_folder(
+        args.folder, store, args.checkpoint, args.every, log.record, args.batch_size
+    )
     query.awaitTermination()
     return log.total()
 
@@ -160,10 +166,10 @@ def reset(spark: SparkSession, args: Arguments):
     _store(spark, args).reset()
 
 
-@_command(_STORE)
+@_command(f"{_STORE} --day?")
 def compact(spark: SparkSession, args: Arguments):
-    """Merge the small files of the namespace's quarantines and logs."""
-    _store(spark, args).compact()
+    """Merge the small files and corrections of one day, or else of the quarantines and logs."""
+    _store(spark, args).compact(args.day)
 
 
 @_command(f"{_STORE} --cold-store --as-of --hot-days")
@@ -198,7 +204,7 @@ def rows(spark: SparkSession, args: Arguments):
 @_command(f"statement {_STORE}")
 def sql(spark: SparkSession, args: Arguments):
     """Run Spark SQL on the store, in which each dataset is a table."""
-    return _store(spark, args).sql(args.statement)
+    return tiering.whole_history(_store(spark, args)).sql(args.statement)
 
 
 @_command(f"{_STORE} --sensor-type? --day? --sensors")
@@ -208,6 +214,20 @@ def stats(spark: SparkSession, args: Arguments):
     return hours.orderBy("type_key", "day", "hour")
 
 
+@_command(f"{_STORE} --sensor-type? --day? --hour")
+def report(spark: SparkSession, args: Arguments):
+    """Report the rows, sensors and means of each dataset in each of its 24 hours, or in one."""
+    hours = statistics.hourly_report(_readings(spark, args), hour=args.hour)
+    return hours.orderBy("type_key", "day", "hour")
+
+
+@_command(_STORE)
+def lineage(spark: SparkSession, args: Arguments):
+    """List which file fed which dataset in each load."""
+    records = _store(spark, args).table("load_lineage").read()
+    return records.orderBy("started_at", "file_id", "type_key", "day")
+
+
 @_command(_STORE)
 def runs(spark: SparkSession, args: Arguments):
     """Report the totals and rates of the namespace's producers and consumers."""
@@ -292,7 +312,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("barovane").setLevel(logging.INFO)
     try:
         result = args.run(spark or _session(), args)
-    except (ValueError, FileExistsError, exports.NoLinesError, AnalysisException) as error:
+    except _REFUSALS as error:
         parser.exit(1, f"barovane: {error}\n")
     if isinstance(result, DataFrame) and args.save:
         result.write.parquet(args.save)
@@ -329,11 +349,9 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
 
 
 def _readings(spark: SparkSession, args: Arguments) -> DataFrame:
-    if (args.sensor_type is None) != (args.day is None):
-        raise ValueError("give both --sensor-type and --day, or neither")
-    store = _store(spark, args)
-    return store.read() if args.day is None else store.dataset(args.sensor_type, args.day)
+    return tiering.whole_history(_store(spark, args)).select(args.sensor_type, args.day)
 
 
 def _follow(job: Callable, spark: SparkSession, args: Arguments, *inputs: object) -> None:
-    job(open_topic(spark, args.topic), *inputs, args.output, args.every).query.awaitTermination()
+    topic = open_topic(spark, args.topic, batch_size=args.batch_size)
+    job(topic, *inputs, args.output, args.every).query.awaitTermination()

@@ -4,6 +4,9 @@ import secrets
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files that are a week older than its newest, such as restored ones.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path as that system's object."""
@@ -31,6 +34,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    system, located = locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, located = locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each of a folder's entries was last written, in seconds, by its name."""
+    system, located = locate(spark, folder)
+    entries = system.listStatus(located)
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     write_bytes(spark, path, text.encode())

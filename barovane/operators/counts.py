@@ -18,7 +18,7 @@ def is_clock_hour() -> Column:
 
 def hourly_counts(dataset: DataFrame, hour: int | None = None) -> DataFrame:
     """The rows in each of a dataset's 24 hours, or in one ``hour``, in order and with zeros."""
-    first, last = (0, HOURS_IN_DAY - 1) if hour is None else (_clock_hour(hour), hour)
+    first, last = (0, HOURS_IN_DAY - 1) if hour is None else (clock_hour_argument(hour), hour)
     zeros = dataset.sparkSession.range(first, last + 1, numPartitions=1).selectExpr("int(id)", "0L")
     # The limit drops nothing. It tells Spark that the sort needs no shuffle of its own.
     return (
@@ -54,7 +54,7 @@ def count_rows(
 ) -> DataFrame:
     """The rows of each dataset, or only those of a clock hour or sensor; 0 if there are none."""
     if hour is not None:
-        _clock_hour(hour)
+        clock_hour_argument(hour)
     wanted = _matches(hour, sensor_id)
     return readings.groupBy(*DATASET).agg(F.count_if(wanted).alias("record_count"))
 
@@ -121,7 +121,8 @@ def _matches(hour: int | None, sensor_id: int | None) -> Column:
     return condition
 
 
-def _clock_hour(hour: int) -> int:
+def clock_hour_argument(hour: int) -> int:
+    """An hour that a user gave, if it is one of a day's 24."""
     if hour not in range(HOURS_IN_DAY):
         raise ValueError(f"the hour must be from 0 to {HOURS_IN_DAY - 1}, not {hour!r}")
     return hour

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barovane.functions.clock import SECOND_US, floor_div, from_us, tick_text, tick_us
@@ -33,56 +33,89 @@ def outages(readings: DataFrame, gap_s: int = DEFAULT_GAP_S) -> DataFrame:
     )
 
 
-def sessions(events: DataFrame, keys: Sequence[str], gap_s: int = DEFAULT_GAP_S) -> DataFrame:
-    """Each key's stretches of ``time_us`` without a gap above ``gap_s``.
-
-    Gives ``start_us``, ``end_us`` and ``event_count``. Events first shrink to a row per time slot.
-    """
-    slots = events.groupBy(*keys, floor_div(F.col("time_us"), gap_s * SECOND_US)).agg(
+def stretch_aggregates() -> list[Column]:
+    """The ``start_us``, ``end_us`` and ``event_count`` of a group of events with a ``time_us``."""
+    return [
         F.min("time_us").alias("start_us"),
         F.max("time_us").alias("end_us"),
         F.count("*").alias("event_count"),
-    )
-    return merge_sessions(slots, keys, gap_s)
+    ]
+
 
+def time_slots(events: DataFrame, keys: Sequence[str], gap_s: int = DEFAULT_GAP_S) -> DataFrame:
+    """Each key's events as one stretch per time slot, which is too short to hold a gap."""
+    slot = floor_div(F.col("time_us"), gap_s * SECOND_US).alias("slot")
+    return events.groupBy(*keys, slot).agg(*stretch_aggregates()).drop("slot")
 
-def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap_s: int = DEFAULT_GAP_S) -> DataFrame:
-    """Join up sessions that do not overlap and lie at most ``gap_s`` apart."""
+
+def sessions_so_far(
+    pieces: DataFrame, keys: Sequence[str], gap_s: int = DEFAULT_GAP_S
+) -> DataFrame:
+    """Extend each stretch back over all those that precede it with no gap above ``gap_s``."""
     in_order = Window.partitionBy(*keys).orderBy("start_us")
-    after_gap = F.col("start_us") - F.lag("end_us").over(in_order) > gap_s * SECOND_US
+    heard_until = F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = (F.col("start_us") - heard_until <= gap_s * SECOND_US).eqNullSafe(True)
+    total = F.sum("event_count").over(in_order)
+    opening = F.struct("start_us", (total - F.col("event_count")).alias("earlier_events"))
+    latest = F.max("opening").over(in_order)
+    extended = {"start_us": latest["start_us"], "event_count": total - latest["earlier_events"]}
     return (
-        pieces.withColumn("after_gap", after_gap)
-        .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy(*keys, "session")
-        .agg(
-            F.min("start_us").alias("start_us"),
-            F.max("end_us").alias("end_us"),
-            F.sum("event_count").alias("event_count"),
-        )
-        .drop("session")
+        pieces.withColumn("opening", F.when(~goes_on, opening))
+        .withColumns(extended)
+        .drop("opening")
     )
 
 
-def with_silences(stretches: DataFrame, now_us: int, gap_s: int = DEFAULT_GAP_S) -> DataFrame:
-    """Add to each sensor's stretches of being heard whether it fell ``silent`` after them.
+def heard_stretches(known: DataFrame, heard: DataFrame, gap_s: int = DEFAULT_GAP_S) -> DataFrame:
+    """Join newly ``heard`` stretches with each sensor's ``known`` ones, which they may overlap.
 
-    ``next_us`` is when the sensor was heard again, and null after its last stretch.
+    ``next_us`` is when the sensor was heard again, or null, and ``first_us`` when it first was.
     """
-    next_us = F.lead("start_us").over(Window.partitionBy("sensor_id").orderBy("start_us"))
-    pause_us = F.coalesce("next_us", F.lit(now_us)) - F.col("end_us")
-    silent = pause_us > gap_s * SECOND_US
-    return stretches.withColumn("next_us", next_us).withColumn("silent", silent)
+    pieces = known.unionByName(
+        heard.withColumn("first_us", F.col("start_us")), allowMissingColumns=True
+    )
+    joined = (
+        sessions_so_far(pieces, ["sensor_id"], gap_s)
+        .groupBy("sensor_id", "start_us")
+        .agg(F.max("end_us").alias("end_us"), F.min("first_us").alias("first_us"))
+    )
+    sensor = Window.partitionBy("sensor_id")
+    return joined.withColumns(
+        {
+            "next_us": F.lead("start_us").over(sensor.orderBy("start_us")),
+            "first_us": F.min("first_us").over(sensor),
+        }
+    )
+
+
+def agreed_span(stretches: DataFrame, quorum: int) -> tuple[int, int] | None:
+    """The earliest and the latest time that ``quorum`` sensors have reached; None with fewer."""
+    last = stretches.where(F.col("next_us").isNull())
+    firsts = last.select("first_us").orderBy("first_us").take(quorum)
+    ends = last.select("end_us").orderBy(F.desc("end_us")).take(quorum)
+    return (firsts[-1].first_us, ends[-1].end_us) if len(ends) == quorum else None
 
 
 def silence_alerts(
-    silences: DataFrame, subsets: DataFrame, gap_s: int = DEFAULT_GAP_S
+    stretches: DataFrame, subsets: DataFrame, since_us: int, now_us: int, gap_s: int = DEFAULT_GAP_S
 ) -> DataFrame:
-    """An alert about each silence, from ``end_us`` to ``next_us``, for its sensor's subsets."""
-    return silences.join(subset_members(subsets), "sensor_id").select(
+    """An alert for each subset about each silence of its sensors that was too long by ``now_us``.
+
+    A sensor's first silence runs from ``since_us`` until it is first heard, if ever. A return that
+    is dated well after ``now_us`` is not believed.
+    """
+    gap_us, members = gap_s * SECOND_US, subset_members(subsets)
+    firsts = stretches.where("next_us IS NULL").selectExpr("sensor_id", "first_us AS next_us")
+    silences = members.join(stretches, "sensor_id").unionByName(
+        members.join(firsts, "sensor_id", "left"), allowMissingColumns=True
+    )
+    raised_us = F.coalesce("end_us", F.lit(since_us)) + gap_us
+    cleared_us = F.when(F.col("next_us") <= now_us + gap_us, F.col("next_us"))
+    return silences.where(raised_us < F.least("next_us", F.lit(now_us))).select(
         *SUBSET,
         "sensor_id",
         from_us(F.col("end_us")).alias("last_heard_at"),
-        from_us(F.col("end_us") + gap_s * SECOND_US).alias("raised_at"),
-        from_us(F.col("next_us")).alias("cleared_at"),
-        F.when(F.col("next_us").isNull(), "open").otherwise("cleared").alias("status"),
+        from_us(raised_us).alias("raised_at"),
+        from_us(cleared_us).alias("cleared_at"),
+        F.when(cleared_us.isNull(), "open").otherwise("cleared").alias("status"),
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barovane.schemas import DATASET_HOUR, MEASURES, SERIES, SUBSET
+from barovane.operators.counts import HOURS_IN_DAY, clock_hour_argument, is_clock_hour
+from barovane.schemas import DATASET, DATASET_HOUR, MEASURES, SERIES, SUBSET
 
 
 def summarize(readings: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -40,6 +41,33 @@ def hourly_stats(
     return sensor_hours.groupBy(*DATASET_HOUR).agg(*_combined(measures, F.count("*")))
 
 
+def hourly_report(
+    readings: DataFrame, keys: Sequence[str] = DATASET, hour: int | None = None
+) -> DataFrame:
+    """Each dataset's rows, sensors and means in all 24 hours, or in one, and its total of rows."""
+    hours = list(range(HOURS_IN_DAY)) if hour is None else [clock_hour_argument(hour)]
+    figures = F.struct(
+        F.count("*").alias("record_count"),
+        F.count_distinct("sensor_id").alias("sensor_count"),
+        *_per_measure(MEASURES, mean="avg({})"),
+    )
+    # All other hours share one slot, which counts only towards the total.
+    slot = F.when(is_clock_hour(), F.col("hour")).otherwise(-1).alias("slot")
+    return (
+        readings.groupBy(*keys, slot)
+        .agg(figures.alias("figures"))
+        .groupBy(*keys)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("slot", "figures"))).alias("by_hour"),
+            F.sum("figures.record_count").alias("dataset_rows"),
+        )
+        .withColumn("hour", F.explode(F.lit(hours)))
+        .withColumn("figures", F.expr("by_hour[hour]"))
+        .select(*keys, "hour", "figures.*", "dataset_rows")
+        .fillna(0, ["record_count", "sensor_count"])
+    )
+
+
 def subset_members(subsets: DataFrame) -> DataFrame:
     """Each subset's sensors, each of them once."""
     return subsets.select(*SUBSET, "sensor_id").where(F.col("sensor_id").isNotNull()).distinct()

@@ -6,12 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barovane import filesystem
+from barovane import filesystem, scratch
 from barovane.functions.routing import day_argument
 from barovane.operators.counts import hourly_counts_by
+from barovane.operators.parsing import classify_lines, is_routed
 from barovane.plans.exports import extract_day, shard
+from barovane.plans.lineage import LoadRun, file_shares
+from barovane.plans.loading import quarantine
 from barovane.plans.publishing import publish_archive
 from barovane.sources.archive import Paths
 from barovane.sources.store import Store
@@ -45,6 +47,9 @@ def run_daily_ingest(
     ``workers`` is the number of chunks, and of partitions of the folder topic that is used when no
     ``topic`` is given. The day file, the chunks and the consumer's checkpoint are kept under
     ``work_folder``. After a stop, the same call goes on with the first unfinished stage.
+
+    Bad lines and lineage are recorded under the archive's own files and line numbers. A second run
+    publishes the day again, but adds nothing to the readings or the quarantines.
     """
     spark = store.spark
     day = day_argument(day)
@@ -52,17 +57,25 @@ def run_daily_ingest(
     day_file, chunk_folder = f"{folder}/day_file", f"{folder}/chunks"
     topic = topic or FolderTopic(spark, f"{folder}/topic", workers)
     progress = _Progress(spark, f"{folder}/progress.json", repr((paths, workers, topic.name)))
-    rejected = store.table("rejected_lines")
+    run, shares = LoadRun(), f"{folder}/file_shares"
+
+    def screen(day_lines: DataFrame) -> None:
+        classified = classify_lines(day_lines)
+        quarantine(classified.where(~is_routed()), store.table("rejected_lines"))
+        file_shares(classified).write.mode("overwrite").parquet(shares)
 
-    lines = progress.stage("extract", lambda: extract_day(spark, paths, day, day_file))
+    lines = progress.stage("extract", lambda: extract_day(spark, paths, day, day_file, screen))
     chunks = progress.stage("shard", lambda: shard(spark, day_file, workers, chunk_folder).count())
     published = progress.stage(
-        "publish", lambda: publish_archive(chunk_folder, topic, rejected).records_written
+        "publish", lambda: publish_archive(chunk_folder, topic, None).records_written
     )
-    ingest_topic(topic, store, f"{folder}/checkpoint").awaitTermination()
+    ingest_topic(topic, store, f"{folder}/checkpoint", republished=True).awaitTermination()
+    datasets = store.datasets_on(day)
+    with scratch.cleanup(spark):
+        run.record(store, spark.read.parquet(shares), datasets)
     progress.finish()
 
-    stored = store.read().where(F.col("day") == day)
+    stored = store.read(datasets)
     hours = hourly_counts_by(stored, ["type_key"])
     report = DailyReport(lines, chunks, published, stored.count(), hours)
     _log.info("%s: %s", day, report)

@@ -1,6 +1,7 @@
 """Cutting archive files into day files and chunks, with their lines untouched."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,22 +37,29 @@ class SplitReport:
     lines_without_day: int
 
 
-def extract_day(spark: SparkSession, paths: Paths, day: str, output: str) -> int:
+def extract_day(
+    spark: SparkSession,
+    paths: Paths,
+    day: str,
+    output: str,
+    inspect: Callable[[DataFrame], object] | None = None,
+) -> int:
     """Write one day's data lines, in input order, and return their number.
 
-    If there is none, the job fails and an earlier output stays as it is.
+    If there is none, the job fails and an earlier output stays as it is. ``inspect`` is shown the
+    lines with their files and numbers in the input, which the output no longer has.
     """
     day = day_argument(day)
     _check_output(spark, paths, output)
     with scratch.cleanup(spark):
-        # Lines of other days still count for the line numbers, but their text is not carried along.
-        wanted = F.when(_line_day() == day, F.col("line")).otherwise("")
-        lines = data_lines(number_lines(scan_lines(spark, paths).withColumn("line", wanted)))
+        lines = data_lines(read_lines(spark, paths, wanted=_line_day() == day))
         lines, blocks, total = _in_blocks(lines)
         if total == 0:
             raise NoLinesError(f"no line of {day} in {paths}")
         part = floor_div(F.col("start"), _part_lines(spark, total))
         write_with_header(lines.join(blocks, _BLOCK).withColumn("part", part), output)
+        if inspect:
+            inspect(lines)
     return total
 
 

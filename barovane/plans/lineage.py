@@ -1,7 +1,8 @@
-"""Keeping a record of where each tenant's datasets came from."""
+"""Keeping a record of where datasets came from: by each load itself, and per tenant on request."""
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,92 @@ from barovane import scratch
 from barovane.functions.clock import SECOND_US, date_text, from_us
 from barovane.functions.routing import dataset_name
 from barovane.operators.audits import lineage_facts
+from barovane.operators.parsing import is_data_line, is_routed
+from barovane.schemas import DATASET
+from barovane.sources.archive import id_in_name, plain_name
+from barovane.sources.folders import Partitions
 from barovane.sources.store import Store
 
+SHARE_COUNTS = ("lines_read", "records_ingested", "records_failed")
+
+_DOWNLOAD_FACTS = ("tenant_id", "file_name", "source_url", "size_bytes", "downloaded_at")
+
+
+def file_shares(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The :data:`SHARE_COUNTS` of classified lines for each file and dataset.
+
+    Lines that belong to no dataset are counted under an empty type and day.
+    """
+    is_good = is_data_line() & is_routed()
+    dataset = [F.when(is_good, F.col(name)).otherwise("").alias(name) for name in DATASET]
+    return lines.groupBy(*scope, "file_id", *dataset).agg(
+        F.min("file").alias("file"),
+        F.count("*").alias("lines_read"),
+        F.count_if(is_good).alias("records_ingested"),
+        F.count_if(is_data_line() & ~is_routed()).alias("records_failed"),
+    )
+
+
+class LoadRun:
+    """One load, from the moment that it starts. ``downloads`` describes files by ``file_id``."""
+
+    def __init__(self, downloads: DataFrame | None = None):
+        self.id = uuid.uuid4().hex
+        self._downloads = downloads
+        self._started_us = time.time_ns() // 1000
+
+    @property
+    def elapsed_s(self) -> float:
+        """The seconds since the start."""
+        return time.time() - self._started_us / SECOND_US
+
+    def record(
+        self,
+        store: Store,
+        shares: DataFrame,
+        datasets: Partitions,
+        winners: DataFrame | None = None,
+    ) -> None:
+        """End the load, and append its :func:`file_shares` to the store's ``load_lineage``.
+
+        The ``winners`` of its upsert tell which file inserted or replaced how many rows. Readings
+        that went through a topic no longer know their file, and leave those two counts null.
+        """
+        ended_us = time.time_ns() // 1000
+        dataset = [*store.scope, *DATASET]
+        sizes = store.readings.key_counts(datasets).withColumnRenamed("count", "dataset_rows")
+        records = shares.where("records_ingested + records_failed > 0").join(sizes, dataset, "left")
+        if winners is not None:
+            outcomes = winners.groupBy("file_id", *dataset).agg(
+                F.count_if(~F.col("was_stored")).alias("records_inserted"),
+                F.count_if("was_stored").alias("records_replaced"),
+            )
+            records = records.join(outcomes, ["file_id", *dataset], "left")
+        execution = {
+            "run_id": F.lit(self.id),
+            "run_day": date_text(from_us(F.lit(self._started_us))),
+            "started_at": from_us(F.lit(self._started_us)),
+            "ended_at": from_us(F.lit(ended_us)),
+            "duration_s": F.lit((ended_us - self._started_us) / SECOND_US),
+        }
+        table = store.table("load_lineage")
+        described = self._with_download_facts(records.fillna(0)).withColumns(execution)
+        complete = table.read([]).unionByName(described, allowMissingColumns=True)
+        rows, found = scratch.materialize_measured(complete, count=F.count("*"))
+        if found["count"]:
+            table.append(rows)
+
+    def _with_download_facts(self, records: DataFrame) -> DataFrame:
+        if self._downloads is None:
+            return records
+        known = [name for name in _DOWNLOAD_FACTS if name in self._downloads.columns]
+        facts = self._downloads.select(F.col("file_id").alias("listed_id"), *known)
+        # An id that the reader had to invent for a file means nothing in the list.
+        is_named = id_in_name() == F.col("listed_id")
+        if "file_name" in known:
+            is_named |= plain_name() == F.col("file_name")
+        return records.join(facts, (F.col("file_id") == F.col("listed_id")) & is_named, "left")
+
 
 def record_lineage(lines: DataFrame, files: DataFrame, store: Store) -> str:
     """Append one record for each tenant and dataset to the ``lineage`` table; return the run id.

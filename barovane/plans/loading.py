@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barovane import scratch
-from barovane.functions.routing import in_dataset
+from barovane.functions.routing import day_argument, in_dataset
 from barovane.operators import layouts
 from barovane.operators.parsing import classify_lines, data_lines, is_data_line, is_routed, route
+from barovane.plans.lineage import SHARE_COUNTS, LoadRun, file_shares
 from barovane.plans.reporting import IngestReport
 from barovane.schemas import LINE_POSITION
 from barovane.sources.archive import Paths, number_lines, read_lines, scan_lines
@@ -42,7 +43,8 @@ def count_lines(lines: DataFrame, is_good: Column) -> dict[str, int]:
 
 def quarantine(rejected: DataFrame, table: Table) -> None:
     """Keep rejected rows for repair, each of them once however often it is seen."""
-    table.append_missing(rejected.dropDuplicates(list(table.key)))
+    with scratch.cleanup(table.spark):
+        table.append_missing(scratch.materialize(rejected.dropDuplicates(list(table.key))))
 
 
 def quarantine_messages(rejected: DataFrame, topic_name: str, store: Store) -> None:
@@ -50,21 +52,32 @@ def quarantine_messages(rejected: DataFrame, topic_name: str, store: Store) -> N
     quarantine(rejected.withColumn("topic", F.lit(topic_name)), store.table("rejected_messages"))
 
 
-def store_lines(lines: DataFrame, store: Store, feed: str | None = None) -> dict[str, int]:
-    """Quarantine the bad ones of some classified lines, upsert the good ones, and count both."""
-    counts = count_lines(lines, is_routed())
+def store_lines(
+    lines: DataFrame, store: Store, run: LoadRun, feed: str | None = None
+) -> dict[str, int]:
+    """Quarantine the bad ones of some classified lines, upsert the good ones, and count both.
+
+    What each file did to each dataset is recorded as the lineage of ``run``.
+    """
+    shares = scratch.materialize(file_shares(lines, store.scope))
+    totals = shares.agg(*[F.zeroifnull(F.sum(name)) for name in SHARE_COUNTS]).first()
+    counts = dict(zip(("records_read", "records_written", "records_rejected"), totals))
     if counts["records_rejected"]:
         quarantine(data_lines(lines).where(~is_routed()), store.table("rejected_lines"))
-    store.upsert(data_lines(lines).where(is_routed()), LINE_POSITION, feed)
+    upserted = store.upsert(data_lines(lines).where(is_routed()), LINE_POSITION, feed)
+    run.record(store, shares, *upserted)
     return counts
 
 
-def load_archive(paths: Paths, store: Store) -> IngestReport:
-    """Upsert archive files into the store. For each row key, the last file's last line wins."""
-    started = time.monotonic()
+def load_archive(paths: Paths, store: Store, downloads: DataFrame | None = None) -> IngestReport:
+    """Upsert archive files into the store. For each row key, the last file's last line wins.
+
+    The load appends to ``load_lineage``, with what the list of ``downloads`` says of each file.
+    """
+    run = LoadRun(downloads)
     with scratch.cleanup(store.spark):
-        counts = store_lines(read_classified(store.spark, paths), store)
-    return IngestReport("load", **counts, duration_s=time.monotonic() - started).logged()
+        counts = store_lines(read_classified(store.spark, paths), store, run)
+    return IngestReport("load", **counts, duration_s=run.elapsed_s).logged()
 
 
 def load_writes(writes: DataFrame, store: Store) -> IngestReport:
@@ -86,8 +99,11 @@ def reload_dataset(paths: Paths, store: Store, sensor_type: str, day: str) -> in
     The former rows stay readable until the new ones are ready.
     """
     wanted = is_routed() & in_dataset(sensor_type, day)
+    # Only lines that mention the day and the type are worth parsing.
+    likely = F.col("line").contains(day_argument(day)) & F.col("line").rlike(f"(?i){sensor_type}")
     with scratch.cleanup(store.spark):
-        lines = data_lines(read_classified(store.spark, paths)).where(wanted)
+        lines = classify_lines(data_lines(read_lines(store.spark, paths, likely))).where(wanted)
+        lines = scratch.materialize(lines)
         if lines.isEmpty():
             store.truncate(sensor_type, day)
         else:

@@ -20,17 +20,18 @@ from barovane.sources.topic import Topic
 _log = logging.getLogger(__name__)
 
 
-def publish_archive(paths: Paths, topic: Topic, rejected_lines: Table) -> IngestReport:
+def publish_archive(paths: Paths, topic: Topic, rejected_lines: Table | None) -> IngestReport:
     """Publish each accepted line as a cleaned message, in file and line order.
 
-    Short lines go to ``rejected_lines`` with their file, line number and field count. Routing is
-    the consumer's business, so unroutable readings are published like any other.
+    Short lines go to ``rejected_lines`` with their file, line number and field count, unless the
+    caller has screened them already. Routing is the consumer's business, so unroutable readings are
+    published like any other.
     """
     started = time.monotonic()
     with scratch.cleanup(topic.spark):
         lines = number_lines(classify_lines(scan_lines(topic.spark, paths), routing_rules=False))
         counts = count_lines(lines, is_accepted())
-        if counts["records_rejected"]:
+        if counts["records_rejected"] and rejected_lines:
             quarantine(data_lines(lines).where(~is_accepted()), rejected_lines)
             _log.info("%d short lines are in %s", counts["records_rejected"], rejected_lines.path)
         accepted = data_lines(lines).where(is_accepted())

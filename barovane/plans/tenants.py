@@ -1,15 +1,16 @@
 """Loading the files of many tenants at once, each into the tenant's own namespace."""
 
 import logging
-import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barovane import scratch
+from barovane.operators.parsing import is_routed
+from barovane.plans.lineage import LoadRun
 from barovane.plans.loading import quarantine, read_classified, store_lines
 from barovane.plans.reporting import IngestReport
-from barovane.sources.archive import Paths
+from barovane.sources.archive import Paths, id_in_name, plain_name
 from barovane.sources.store import Store
 
 # The namespace whose ``rejected_files`` table lists the files that no tenant owns.
@@ -21,24 +22,57 @@ _log = logging.getLogger(__name__)
 def load_tenants(paths: Paths, files: DataFrame, tenants: DataFrame, root: str) -> IngestReport:
     """Upsert each file's readings, and quarantine its bad lines, in the namespace of its owner.
 
-    ``files`` gives the ``tenant_id`` of each ``file_id``, and ``tenants`` the ``keyspace`` of each
-    tenant. The keyspace leads the row key, so one job serves all tenants and keeps them apart.
+    ``files`` gives the ``tenant_id`` and perhaps the ``file_name`` of each ``file_id``, and
+    ``tenants`` the ``keyspace`` of each tenant. A file is recognised by the id in its name or else
+    by its registered name. One that is unknown, or could be more than one, is only reported.
+
+    The keyspace leads the row key, so one job serves all tenants and keeps them apart.
     """
-    started = time.monotonic()
-    spark = files.sparkSession
+    run, spark = LoadRun(files), files.sparkSession
     with scratch.cleanup(spark):
-        owned = files.join(tenants, "tenant_id").select("file_id", "keyspace")
-        owners = scratch.lookup_table(owned)
         lines = read_classified(spark, paths)
-        strays, found = scratch.materialize_measured(
-            lines.where(F.col("line_no") == 1)
-            .join(owners, "file_id", "left_anti")
-            .select("file", "file_id", F.lit("unknown_tenant").alias("reject_reason")),
-            files=F.count("*"),
+        owners, found = scratch.lookup_measured(
+            _owners(lines, files.join(tenants, "tenant_id", "left")),
+            strays=F.count("reject_reason"),
         )
-        if found["files"]:
+        if found["strays"]:
             table = Store(spark, root, UNASSIGNED_KEYSPACE).table("rejected_files")
-            quarantine(strays, table)
-            _log.info("%d files without a known tenant are in %s", found["files"], table.path)
-        counts = store_lines(lines.join(owners, "file_id"), Store(spark, root, keyspace=None))
-    return IngestReport("tenant load", **counts, duration_s=time.monotonic() - started).logged()
+            quarantine(owners.where(~is_routed()).withColumn("file_id", id_in_name()), table)
+            _log.info("%d files without a known tenant are in %s", found["strays"], table.path)
+        known = owners.where(is_routed()).select("file_id", "registered_id", "keyspace")
+        owned = lines.join(known, "file_id").withColumn("file_id", F.col("registered_id"))
+        counts = store_lines(owned, Store(spark, root, keyspace=None), run)
+    return IngestReport("tenant load", **counts, duration_s=run.elapsed_s).logged()
+
+
+def _owners(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each ``file_id`` as read: its ``registered_id`` and ``keyspace``, or a ``reject_reason``.
+
+    Files are looked up by what their names claim, so an invented id never meets the registry.
+    """
+
+    def by_id(file_id: Column) -> Column:
+        """No name has a slash, so this claim cannot be taken for one."""
+        return F.concat(F.lit("/"), file_id)
+
+    found = (
+        lines.select("file_id", "file")
+        .distinct()
+        .groupBy("file_id")
+        .agg(F.min("file").alias("file"))
+    )
+    claims = found.withColumn("claim", F.coalesce(by_id(id_in_name()), plain_name()))
+    names = [by_id(F.col("file_id")), *({"file_name"} & set(registry.columns))]
+    registered = (
+        registry.withColumn("claim", F.explode(F.array(*names)))
+        .groupBy("claim")
+        .agg(
+            F.max("file_id").alias("registered_id"),
+            F.max("keyspace").alias("keyspace"),
+            F.count_distinct(F.struct("keyspace")).alias("owners"),
+        )
+    )
+    rivals = Window.partitionBy(F.coalesce(by_id(F.col("registered_id")), "file"))
+    is_ambiguous = (F.col("owners") > 1) | (F.count("*").over(rivals) > 1)
+    reason = F.when(F.isnull("keyspace"), "unknown_tenant").when(is_ambiguous, "ambiguous_file")
+    return claims.join(registered, "claim", "left").withColumn("reject_reason", reason)

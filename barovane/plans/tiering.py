@@ -1,17 +1,21 @@
-"""Moving old datasets from the hot store to the cold one."""
+"""Moving old datasets from the hot store to the cold one, and reading across both."""
 
 import datetime
+import json
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barovane import scratch
+from barovane import filesystem, scratch
 from barovane.functions.clock import is_date, utc_now
 from barovane.operators import tiers
 from barovane.schemas import DATASET
-from barovane.sources.store import Store
-from barovane.sources.table import Partitions
+from barovane.sources.folders import Partitions
+from barovane.sources.store import Readable, Store
 
 HOT_DAYS = 30
 
@@ -20,8 +24,26 @@ class IncompleteCopyError(RuntimeError):
     """A cold copy does not hold all the hot rows, so those were left in place."""
 
 
+def whole_history(store: Store) -> Readable:
+    """A namespace together with the cold store that its old days were moved to, if any were."""
+    cold = _cold_store_of(store)
+    return TieredStore(store, cold) if cold else store
+
+
+def _note_path(hot: Store) -> str:
+    return f"{hot.root}/cold_stores/{hot.keyspace}.json"
+
+
+def _cold_store_of(hot: Store) -> Store | None:
+    if not filesystem.exists(hot.spark, _note_path(hot)):
+        return None
+    # A move that stopped while writing the note has left it empty, and has moved nothing.
+    note = filesystem.read_text(hot.spark, _note_path(hot))
+    return Store(hot.spark, **json.loads(note)) if note else None
+
+
 @dataclass(frozen=True)
-class TieredStore:
+class TieredStore(Readable):
     """One namespace in a hot and a cold store, with the log of moves between them."""
 
     hot: Store
@@ -33,6 +55,11 @@ class TieredStore:
         if self.hot.readings.location == self.cold.readings.location:
             raise ValueError("the hot and the cold store must be in different places")
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session of both stores."""
+        return self.hot.spark
+
     def marks(self) -> DataFrame:
         """The log of moves, which only grows. It is kept with the cold store."""
         return self.cold.table("tier_marks").read().drop("year")
@@ -41,9 +68,15 @@ class TieredStore:
         """Add marks with new ids to the log."""
         self.cold.table("tier_marks").append(marks.withColumn("year", F.year("marked_at")))
 
-    def read(self) -> DataFrame:
-        """All readings, each dataset from the one tier in which it is whole."""
-        return tiers.tiered_read(self.hot.read(), self.cold.read(), self.marks())
+    def read(self, datasets: Partitions | None = None) -> DataFrame:
+        """The readings as one store would return them, wherever they are."""
+        return self.read_with_tier(datasets).drop("tier")
+
+    def read_with_tier(self, datasets: Partitions | None = None) -> DataFrame:
+        """The readings, each dataset from the one ``tier`` in which it is whole."""
+        # Listed against the order in which a move changes them, so none is seen half done.
+        hot, marks, cold = self.hot.read(datasets), self.marks(), self.cold.read(datasets)
+        return tiers.tiered_read(hot, cold, marks)
 
     def migrate(self, as_of: datetime.date, hot_days: int = HOT_DAYS) -> Partitions:
         """Move the datasets that are more than ``hot_days`` old, and return them.
@@ -51,23 +84,44 @@ class TieredStore:
         The steps are: mark in transit, copy, verify row by row, mark cold, empty the hot days. What
         is due follows from the hot rows alone and the copy is an upsert, so the same call finishes
         a move that stopped anywhere, repairs stale copies and carries late rows across.
+
+        Others may write the hot store while the copy is made. They are locked out only for the last
+        two steps, and a day that they changed meanwhile stays hot until the next call.
         """
         if hot_days < 0:
             raise ValueError(f"the number of hot days cannot be negative: {hot_days}")
         first_hot_day = (as_of - datetime.timedelta(days=hot_days)).isoformat()
         is_old = is_date(F.col("day")) & (F.col("day") < first_hot_day)
-        self.hot.readings.recover()
-        old_rows = self.hot.readings.read().where(is_old)
-        due = self.hot.readings.sizes_of(old_rows)
+        with self.hot.readings.writing():
+            self._note_cold_store()
+            due = self.hot.readings.sizes_of(self.hot.read().where(is_old))
+            days = {day: list(datasets) for day, datasets in groupby(due, key=itemgetter(0))}
+            files = {day: self._hot_files(day) for day in days}
+            old_rows = self.hot.readings.read(due)
         if not due:
             return []
-        self._mark(due, tiers.IN_TRANSIT)
-        self.cold.readings.upsert(old_rows, due)
-        self._verify(old_rows, due)
-        self._mark(due, tiers.COLD)
-        for day in sorted({day for day, _ in due}):
-            self.hot.readings.clear(day)
-        return list(due)
+        with self.cold.readings.writing(), scratch.cleanup(self.spark):
+            self._mark(due, tiers.IN_TRANSIT)
+            self.cold.readings.upsert(old_rows, due)
+            self._verify(old_rows, due)
+            with self.hot.readings.writing():
+                unchanged = [day for day in days if self._hot_files(day) == files[day]]
+                moved = [dataset for day in unchanged for dataset in days[day]]
+                self._mark(moved, tiers.COLD)
+                for day in unchanged:
+                    self.hot.readings.clear(day)
+        return moved
+
+    def _hot_files(self, day: str) -> frozenset[str]:
+        return self.hot.readings.files(self.hot.datasets_on(day))
+
+    def _note_cold_store(self) -> None:
+        root, noted = filesystem.qualified(self.spark, self.cold.root), _cold_store_of(self.hot)
+        if noted is None:
+            note = json.dumps({"root": unquote(root), "keyspace": self.cold.keyspace})
+            filesystem.write_text(self.spark, _note_path(self.hot), note)
+        elif noted.readings.location != self.cold.readings.location:
+            raise ValueError(f"this namespace has its cold store at {noted.root}")
 
     def _verify(self, hot_rows: DataFrame, datasets: Partitions) -> None:
         compared = tiers.compare_copies(hot_rows, self.cold.read(datasets))

@@ -85,7 +85,8 @@ FROM {terms.latest(_PLAUSIBLE, "timestamp, msg_offset, partition_no", "type_key,
 
 def stream_sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The live table of the periods in which each sensor was online."""
-    return dashboards.live_sessions(Snapshot(spark, folder).topic(), _output(spark)).final()
+    topic = Snapshot(spark, folder).topic()
+    return dashboards.live_sessions(topic, _output(spark)).final().drop("day")
 
 
 STREAM_SENSOR_SESSIONS_SQL = f"""
@@ -156,14 +157,26 @@ def live_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LIVE_SILENCE_ALERTS_SQL = f"""
-SELECT tenant_id, subset_name, sensor_id, last_heard_at, raised_at, cleared_at,
+WITH heard AS (
+    SELECT DISTINCT sensor_id, sent_at FROM {terms.ROUTED_MESSAGES} WHERE sent_at IS NOT NULL
+), sensors AS (
+    SELECT sensor_id, min(sent_at) AS first_at, max(sent_at) AS last_at FROM heard GROUP BY ALL
+), clock AS (
+    SELECT min(first_at, 3)[3] AS since, max(last_at, 3)[3] AS present FROM sensors
+), silences AS (
+    SELECT tenant_id, subset_name, sensor_id, last_heard_at, next_at
+    FROM {terms.MEMBERS} JOIN (
+        SELECT sensor_id, sent_at AS last_heard_at,
+            lead(sent_at) OVER (PARTITION BY sensor_id ORDER BY sent_at) AS next_at
+        FROM heard) USING (sensor_id)
+    UNION ALL SELECT tenant_id, subset_name, sensor_id, NULL, first_at
+    FROM {terms.MEMBERS} LEFT JOIN sensors USING (sensor_id) WHERE sensor_id IS NOT NULL
+)
+SELECT tenant_id, subset_name, sensor_id, last_heard_at,
+    coalesce(last_heard_at, since) + INTERVAL 1 HOUR AS raised_at,
+    if(next_at <= present + INTERVAL 1 HOUR, next_at, NULL) AS cleared_at,
     if(cleared_at IS NULL, 'open', 'cleared') AS status
-FROM {terms.MEMBERS} JOIN (
-    SELECT sensor_id, sent_at AS last_heard_at, sent_at + INTERVAL 3600 SECONDS AS raised_at,
-        lead(sent_at) OVER (PARTITION BY sensor_id ORDER BY sent_at) AS cleared_at
-    FROM {terms.ROUTED_MESSAGES}
-    QUALIFY raised_at < coalesce(cleared_at, max(sent_at) OVER ())
-) USING (sensor_id)
+FROM silences, clock WHERE raised_at < present AND raised_at < coalesce(next_at, present)
 """
 
 

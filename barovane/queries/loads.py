@@ -1,6 +1,7 @@
 """Jobs that load and change the store. Each query returns the store as it reads afterwards."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barovane import scratch
 from barovane.operators.counts import count_rows
@@ -14,6 +15,7 @@ from barovane.schemas import DATASET_HOUR
 from barovane.sources.snapshot import Snapshot, scratch_store
 
 _RELOADED = "type_key = 'bme280' AND day = '2025-06-01'"
+_IS_EARLY = "downloaded_at < '2025-06-10'"
 
 
 def store_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +62,54 @@ def archive_load(spark: SparkSession, folder: str) -> DataFrame:
 ARCHIVE_LOAD_SQL = f"SELECT * FROM {terms.upserted(terms.HOT, terms.LATEST_LINES)}"
 
 
+def lineage_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The lineage that two loads record: of files downloaded before 2025-06-10, and the rest."""
+    snapshot = Snapshot(spark, folder)
+    store, downloads = snapshot.restore_store(), snapshot.table("archive_files")
+    early = scratch.lookup_table(downloads.where(_IS_EARLY).select("file_id"))
+    lines, lineage = snapshot.table("archive_lines"), store.table("load_lineage")
+    loading.load_archive(
+        snapshot.restore_archive(lines.join(early, "file_id", "left_semi")), store, downloads
+    )
+    first_run = lineage.read().agg(F.max("run_id")).first()[0]
+    loading.load_archive(
+        snapshot.restore_archive(lines.join(early, "file_id", "left_anti")), store, downloads
+    )
+    load_no = F.when(F.col("run_id") == first_run, 1).otherwise(2).alias("load_no")
+    records = lineage.read().select(load_no, "*")
+    return records.drop("run_id", "run_day", "started_at", "ended_at", "duration_s", "file")
+
+
+LINEAGE_LOAD_SQL = f"""
+WITH files AS (
+    SELECT *, if({_IS_EARLY}, 1, 2) AS load_no
+    FROM (SELECT DISTINCT file_id FROM archive_lines) LEFT JOIN archive_files USING (file_id)
+), lines AS (
+    SELECT {terms.KEY}, file_id, load_no, row_number() OVER (
+        PARTITION BY load_no, {terms.KEY} ORDER BY (file_id, line_no) DESC) = 1 AS wins
+    FROM {terms.ROUTED_LINES} JOIN files USING (file_id)
+), keys AS (
+    SELECT {terms.KEY}, min(load_no) AS since FROM (
+        SELECT {terms.KEY}, load_no FROM lines UNION ALL SELECT {terms.KEY}, 0 FROM {terms.HOT})
+    GROUP BY ALL
+), fed AS (
+    SELECT file_id, load_no, type_key, day, count(*) AS records_ingested,
+        count(*) FILTER (wins AND since = load_no) AS records_inserted,
+        count(*) FILTER (wins AND since < load_no) AS records_replaced, 0::BIGINT AS records_failed
+    FROM lines JOIN keys USING ({terms.KEY}) GROUP BY ALL
+)
+SELECT load_no, files.* EXCLUDE load_no, records.* EXCLUDE file_id
+FROM files JOIN (
+    SELECT * EXCLUDE load_no, (
+        SELECT count(*) FROM keys
+        WHERE type_key = fed.type_key AND day = fed.day AND since <= fed.load_no) AS dataset_rows
+    FROM fed
+    UNION ALL SELECT file_id, '', '', 0, 0, 0, count(*), 0 FROM {terms.PARSED_LINES}
+    WHERE NOT accepted OR reject_reason IS NOT NULL GROUP BY file_id
+) AS records USING (file_id)
+"""
+
+
 def dataset_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored hour once the BME280 dataset of 2025-06-01 was reloaded from the archive."""
     snapshot = Snapshot(spark, folder)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barovane.operators import tiers
 from barovane.operators.series import weekly_history
-from barovane.operators.statistics import overview
+from barovane.operators.statistics import hourly_report, overview
 from barovane.plans.tiering import TieredStore
 from barovane.queries import sql_terms as terms
-from barovane.schemas import DATASET, FLOAT_FIELDS, READING_COLUMNS
+from barovane.schemas import DATASET, DATASET_HOUR, FLOAT_FIELDS, MEASURES, READING_COLUMNS
 from barovane.sources.snapshot import Snapshot, scratch_store
 
 _AS_OF = datetime.date(2025, 6, 8)
@@ -30,6 +30,24 @@ WHERE tier = if(state = 'cold', 'cold', 'hot')
 """
 
 
+def tiered_hourly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 24 hours of every dataset, read from the written stores without naming a tier."""
+    report = hourly_report(_restore_tiers(spark, folder).read_with_tier(), [*DATASET, "tier"])
+    return report.select(*DATASET_HOUR, *report.drop(*DATASET_HOUR).columns)
+
+
+TIERED_HOURLY_REPORT_SQL = f"""
+WITH readings AS ({TIERED_READ_SQL}), hours AS (
+    SELECT *, unnest(range(24))::INTEGER AS hour
+    FROM (SELECT type_key, day, tier, count(*) AS dataset_rows FROM readings GROUP BY ALL)
+)
+SELECT type_key, day, hour, tier, count(sensor_id) AS record_count,
+    count(DISTINCT sensor_id) AS sensor_count, {terms.each(MEASURES, "avg({0}) AS {0}_mean")},
+    dataset_rows
+FROM hours LEFT JOIN readings USING (type_key, day, tier, hour) GROUP BY ALL
+"""
+
+
 def tiered_weekly_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every sensor's weekly temperature across both tiers, with the change from the week before."""
     return weekly_history(tiered_read(spark, folder))
@@ -85,9 +103,7 @@ FROM {terms.HOT} GROUP BY ALL
 
 def tier_migrate_resume(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of both tiers after a move that had stopped midway was run again."""
-    snapshot = Snapshot(spark, folder)
-    store = TieredStore(snapshot.restore_store(), snapshot.restore_store("cold_measurements"))
-    store.append_marks(snapshot.table("tier_marks"))
+    store = _restore_tiers(spark, folder)
     store.migrate(_AS_OF)
     return (
         tiers.side_by_side(store.hot.read(), store.cold.read())
@@ -107,6 +123,13 @@ LEFT JOIN {_STATES} USING (type_key, day)
 """
 
 
+def _restore_tiers(spark: SparkSession, folder: str) -> TieredStore:
+    snapshot = Snapshot(spark, folder)
+    store = TieredStore(snapshot.restore_store(), snapshot.restore_store("cold_measurements"))
+    store.append_marks(snapshot.table("tier_marks"))
+    return store
+
+
 def _hot_cold_and_marks(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
     snapshot = Snapshot(spark, folder)
     return snapshot.readings(), snapshot.readings("cold_measurements"), snapshot.table("tier_marks")

@@ -20,6 +20,8 @@ _LOCAL_SETTINGS = {
     # Local files open cheaply, so even small ones are worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # Listing local folders is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     # No checksum file beside every data file; Parquet has checksums of its own.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Loading the ICU case tables takes seconds, and sensor types are ASCII.

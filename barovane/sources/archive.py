@@ -5,7 +5,9 @@ line numbers then follow from a table with one row per range, so no file passes
 
 Where files disagree, the higher ``file_id`` wins. A file named ``file-<id>.csv`` has that id, and
 ``file-<id>.line-<n>.csv`` is the part of it that starts at line n. All other files are numbered
-after those, in the natural order of their paths (``chunk_2`` before ``chunk_10``).
+after those, in the natural order of their paths (``chunk_2`` before ``chunk_10``). So are files
+whose names claim the same lines of one id, so no two lines ever share a ``file_id`` and
+``line_no``.
 """
 
 from collections.abc import Sequence
@@ -13,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barovane import scratch
+from barovane import filesystem, scratch
 from barovane.functions.text import without_line_ending
 from barovane.operators.ordering import with_starts
 
@@ -24,9 +26,32 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _NUMBERED_NAME = r"(?:/|/name=)file-(-?[0-9]+)(?:\.line-([0-9]+))?\.[^/]*(?:/part-[^/]*)?\z"
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every line of some files, patterns or folders, as ``(file, file_id, line_no, line)``."""
-    return number_lines(scan_lines(spark, paths))
+def read_lines(spark: SparkSession, paths: Paths, wanted: Column | None = None) -> DataFrame:
+    """The lines of some files, patterns or folders, as ``(file, file_id, line_no, line)``.
+
+    With a condition on ``line``, only the ``wanted`` lines are returned, under their true numbers.
+    The others leave the scan as one count for each range, and are never written or shuffled.
+    """
+    tagged = scan_lines(spark, paths)
+    if wanted is None:
+        return number_lines(tagged)
+    kept = F.when(wanted, F.col("line")).alias("line")
+    alone = F.when(wanted, F.col("read_order")).alias("alone")
+    counted = tagged.groupBy("file", "range_start", "range_hash", alone, kept).agg(
+        F.min("read_order").alias("read_order"), F.count("*").alias("line_count")
+    )
+    return number_lines(counted.drop("alone")).where(F.col("line").isNotNull())
+
+
+def id_in_name() -> Column:
+    """The ``file_id`` that the name of a ``file`` claims, if any."""
+    return _number_in_name(1)
+
+
+def plain_name() -> Column:
+    """The last part of the path of a ``file``, without the escapes of a URI."""
+    last_part = F.substring_index("file", "/", -1)
+    return F.try_url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
 
 
 def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -39,8 +64,7 @@ def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of a folder's files as a stream. Pass each batch to :func:`tag_lines`."""
-    # Files count as new however old their modification time is.
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **filesystem.FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_range(reader.text(folder))
@@ -52,6 +76,7 @@ def tag_lines(lines: DataFrame) -> DataFrame:
         {
             "read_order": F.monotonically_increasing_id(),
             "range_hash": F.xxhash64("file", "range_start"),
+            "line_count": F.lit(1),
         }
     )
 
@@ -69,13 +94,16 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
     )
     lines_before = F.zeroifnull(F.sum("size").over(earlier))
     first_line = F.coalesce(_number_in_name(2), F.lit(1)) + lines_before
-    ranges, found = scratch.lookup_measured(
+    claims = (
         lines.groupBy("file", "range_start", "range_hash")
-        .agg(F.count("*").alias("size"), F.min("read_order").alias("first_read"))
-        .withColumns({"file_id": _number_in_name(1), "first_line": first_line}),
+        .agg(F.sum("line_count").alias("size"), F.min("read_order").alias("first_read"))
+        .withColumns({"file_id": id_in_name(), "first_line": first_line})
+    )
+    ranges, found = scratch.lookup_measured(
+        _without_contested_ids(claims),
         ranges=F.count("*"),
         numbered=F.count("file_id"),
-        next_id=F.greatest(F.try_add(F.max("file_id"), F.lit(1)), F.lit(first_file_id)),
+        next_id=F.greatest(F.try_add(F.max(id_in_name()), F.lit(1)), F.lit(first_file_id)),
     )
     if found["numbered"] < found["ranges"]:
         all_numbered = _number_other_files(ranges, found["ranges"], found["next_id"])
@@ -83,7 +111,7 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
     # Joining on the hash spares every later pass the paths. The filter settles any collision.
     in_range = F.col("read_order") - F.col("first_read")
     return (
-        lines.drop("file", "range_start")
+        lines.drop("file", "range_start", "line_count")
         .join(ranges, "range_hash")
         .where(in_range.between(0, F.col("size") - 1))
         .withColumn("line_no", F.col("first_line") + in_range)
@@ -103,6 +131,15 @@ def _number_in_name(group: int) -> Column:
     return F.nullif(F.regexp_extract("file", _NUMBERED_NAME, group), F.lit("")).try_cast("bigint")
 
 
+def _without_contested_ids(ranges: DataFrame) -> DataFrame:
+    """Take the ``file_id`` from all ranges that claim it, if any two of them overlap."""
+    rivals = Window.partitionBy(F.coalesce(F.col("file_id").cast("string"), "file"))
+    previous_end = F.lag(F.col("first_line") + F.col("size")).over(rivals.orderBy("first_line"))
+    checked = ranges.withColumn("overlaps", F.col("first_line") < previous_end)
+    is_sole_claim = F.count_if("overlaps").over(rivals) == 0
+    return checked.withColumn("file_id", F.when(is_sole_claim, F.col("file_id"))).drop("overlaps")
+
+
 def _number_other_files(ranges: DataFrame, range_count: int, first_id: int) -> DataFrame:
     zero_led = F.regexp_replace("file", "[0-9]+", "0" * 20 + "$0")
     natural_order = F.regexp_replace(zero_led, "0*([0-9]{20,})", "$1")

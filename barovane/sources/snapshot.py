@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barovane import scratch
+from barovane import filesystem, scratch
 from barovane.functions.text import without_line_ending
 from barovane.operators.parsing import with_finite_floats
 from barovane.schemas import (
@@ -55,8 +55,8 @@ class Snapshot:
 
     def stream(self, name: str) -> DataFrame:
         """One table as a stream of its files."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        reader = self.spark.readStream.options(**filesystem.FILES_OF_ANY_AGE)
+        return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def readings(self, name: str = "measurements") -> DataFrame:
         """The hot or cold readings, in the form in which a store returns them."""
@@ -79,10 +79,10 @@ class Snapshot:
         """The captured topic, for reading."""
         return FolderTopic(self.spark, f"{self.folder}/topic_messages.parquet")
 
-    def restore_archive(self) -> str:
-        """A scratch folder with the archive's text files."""
+    def restore_archive(self, lines: DataFrame | None = None) -> str:
+        """A scratch folder with the archive's text files, or those of some of its ``lines``."""
         folder = scratch.new_folder(self.spark, "archive")
-        restore_files(self.table("archive_lines"), folder)
+        restore_files(self.table("archive_lines") if lines is None else lines, folder)
         return folder
 
     def restore_store(self, name: str = "measurements") -> Store:

@@ -1,6 +1,7 @@
 """The store: every tenant's readings and side tables under one root folder.
 
     <root>/readings/keyspace=<namespace>/day=<day>/type_key=<type>/*.parquet
+    <root>/readings_corrections/keyspace=<namespace>/day=<day>/type_key=<type>/*.parquet
     <root>/rejected_lines/keyspace=<namespace>/reject_reason=<reason>/*.parquet
 
 A dataset is one partition, sorted by hour, sensor and timestamp, so a lookup prunes first by folder
@@ -9,14 +10,18 @@ and then by Parquet statistics. The day comes first in the path because data age
 
 import re
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barovane import filesystem
 from barovane.functions.routing import datasets_named_in, day_argument, type_key_argument
 from barovane.schemas import (
     CSV_FIELDS,
+    DATASET,
     ENVELOPE_SCHEMA,
     INGEST_LOG_SCHEMA,
     MESSAGE_POSITION,
@@ -25,12 +30,16 @@ from barovane.schemas import (
     TIER_MARK_SCHEMA,
     schema_of,
 )
-from barovane.sources.table import Partitions, Table
+from barovane.sources.folders import Partitions
+from barovane.sources.table import Table
 
 DEFAULT_KEYSPACE = "weather"
 BY_DATASET = ("day", "type_key")
 
 _BY_REASON = ("reject_reason",)
+_IS_OUTDATED = (
+    "feed = stored.feed AND (feed_major, feed_minor) < (stored.feed_major, stored.feed_minor)"
+)
 
 # Name: (schema, key, partition columns).
 _TABLES = {
@@ -60,6 +69,15 @@ _TABLES = {
         ("run_id", "lineage_id"),
         ("run_day",),
     ),
+    "load_lineage": (
+        "run_id string, run_day string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+        "duration_s double, file string, file_id bigint, tenant_id bigint, file_name string, "
+        "source_url string, size_bytes bigint, downloaded_at timestamp_ntz, type_key string, "
+        "day string, records_ingested bigint, records_inserted bigint, records_replaced bigint, "
+        "records_failed bigint, dataset_rows bigint",
+        ("run_id", "file_id", *DATASET),
+        ("run_day",),
+    ),
     "ingest_log": (f"{INGEST_LOG_SCHEMA}, day string", ("log_id",), ("day",)),
     "tier_marks": (f"{TIER_MARK_SCHEMA}, year int", ("mark_id",), ("year",)),
     "rejected_files": ("file string, file_id bigint, reject_reason string", ("file",), _BY_REASON),
@@ -76,45 +94,39 @@ _TABLES = {
     ),
     "rejected_messages": (
         f"topic string, {ENVELOPE_SCHEMA}, reject_reason string",
-        ("topic", *MESSAGE_POSITION),
+        # A topic that is made again uses its offsets again.
+        ("topic", *MESSAGE_POSITION, "sent_at"),
         _BY_REASON,
     ),
 }
 
 
-class Store:
-    """One namespace under ``root``; with ``keyspace=None``, all of them side by side.
+class Upserted(NamedTuple):
+    """The datasets that an upsert touched, and each row key's winner with ``was_stored``."""
 
-    In the second form every row has a ``keyspace`` column, which decides where it is written.
-    """
+    datasets: Partitions
+    winners: DataFrame
 
-    def __init__(self, spark: SparkSession, root: str, keyspace: str | None = DEFAULT_KEYSPACE):
-        if keyspace is not None and not re.fullmatch("[a-z0-9_]+", keyspace):
-            raise ValueError(f"not a keyspace: {keyspace!r}")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keyspace = keyspace
-        self._scope = ("keyspace",) if keyspace is None else ()
-        self.readings = self.table("readings")
 
-    def table(self, name: str) -> Table:
-        """One of the namespace's tables, such as ``rejected_lines`` or ``lineage``."""
-        schema, key, partition_by = _TABLES[name]
-        path = f"{self.root}/{name}"
-        if self.keyspace is None:
-            schema = f"keyspace string, {schema}"
-        else:
-            path = f"{path}/keyspace={self.keyspace}"
-        return Table(self.spark, path, schema, self._scope + key, self._scope + partition_by)
+class Readable(ABC):
+    """The ways to query readings, wherever they are kept."""
+
+    spark: SparkSession
 
+    @abstractmethod
     def read(self, datasets: Partitions | None = None) -> DataFrame:
         """The stored readings, or those of some ``(day, type_key)`` datasets."""
-        return self.readings.read(datasets).drop("feed", "feed_major", "feed_minor")
 
     def dataset(self, sensor_type: str, day: str) -> DataFrame:
         """The readings of one sensor type, in any case, on one day."""
         return self.read([self._partition(sensor_type, day)])
 
+    def select(self, sensor_type: str | None = None, day: str | None = None) -> DataFrame:
+        """One dataset, or all readings if none is named."""
+        if (sensor_type is None) != (day is None):
+            raise ValueError("give both a sensor type and a day, or neither")
+        return self.read() if day is None else self.dataset(sensor_type, day)
+
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which ``readings`` is the store, and each dataset goes by its name.
 
@@ -126,6 +138,38 @@ class Store:
             self.dataset(sensor_type, day).drop("type_key").createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
+    def _partition(self, sensor_type: str, day: str) -> tuple[str, str]:
+        return day_argument(day), type_key_argument(sensor_type)
+
+
+class Store(Readable):
+    """One namespace under ``root``; with ``keyspace=None``, all of them side by side.
+
+    In the second form every row has a ``keyspace`` column, which decides where it is written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keyspace: str | None = DEFAULT_KEYSPACE):
+        if keyspace is not None and not re.fullmatch("[a-z0-9_]+", keyspace):
+            raise ValueError(f"not a keyspace: {keyspace!r}")
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keyspace = keyspace
+        self.scope = ("keyspace",) if keyspace is None else ()
+        self.readings = self.table("readings")
+
+    def table(self, name: str) -> Table:
+        """One of the namespace's tables, such as ``rejected_lines`` or ``lineage``."""
+        schema, key, partition_by = _TABLES[name]
+        folder = f"{self.root}/{name}"
+        if self.keyspace is not None:
+            return Table(self.spark, folder, schema, key, partition_by, f"keyspace={self.keyspace}")
+        key, partition_by = self.scope + key, self.scope + partition_by
+        return Table(self.spark, folder, f"keyspace string, {schema}", key, partition_by)
+
+    def read(self, datasets: Partitions | None = None) -> DataFrame:
+        """The stored readings, or those of some ``(day, type_key)`` datasets."""
+        return self.readings.read(datasets).drop("feed", "feed_major", "feed_minor")
+
     def replace(self, readings: DataFrame, order: Sequence[str] = ()) -> None:
         """Make routed readings the whole content of their datasets.
 
@@ -136,29 +180,39 @@ class Store:
 
     def upsert(
         self, readings: DataFrame, order: Sequence[str], feed: str | None = None
-    ) -> Partitions:
-        """Merge routed readings into the store, and return the datasets that they fell in.
+    ) -> Upserted:
+        """Merge routed readings into the store, at a cost that follows their number.
 
         For each row key, the reading that is highest in the ``order`` columns replaces the stored
         row whole, nulls included. A stream names its ``feed``, whose two ``order`` columns are then
         stored as well: a row that arrives late cannot replace a later row of the same feed.
         """
         sizes = self.readings.sizes_of(readings)
-        same_feed = F.col("feed") == _feed_id(feed)
-        rank = [F.when(same_feed, F.col(name)).desc() for name in ("feed_major", "feed_minor")]
-        self.readings.upsert(_with_feed(readings, feed, order), sizes, order, rank if feed else ())
-        return list(sizes)
+        winners = self.readings.upsert(
+            _with_feed(readings, feed, order), sizes, order, F.expr(_IS_OUTDATED)
+        )
+        return Upserted(list(sizes), winners)
 
     def truncate(self, sensor_type: str, day: str) -> None:
         """Empty one dataset. It can be loaded again afterwards."""
         self.readings.clear(*self._partition(sensor_type, day))
 
-    def compact(self) -> None:
-        """Merge the small files of the tables that grow by appending: quarantines and logs."""
+    def compact(self, day: str | None = None) -> None:
+        """Merge the small files and corrections of one day's readings, or else of side tables."""
+        if day is not None:
+            self.readings.compact(self.datasets_on(day))
+            return
         for name, (_, _, partition_by) in _TABLES.items():
             if partition_by != BY_DATASET:
                 self.table(name).compact()
 
+    def datasets_on(self, day: str) -> Partitions:
+        """The datasets that have a folder on one day."""
+        self._require_namespace()
+        day = day_argument(day)
+        names = filesystem.names_in(self.spark, f"{self.readings.path}/day={day}")
+        return [(day, name.partition("=")[2]) for name in names if "=" in name]
+
     def reset(self) -> None:
         """Empty every table of the namespace. An absent namespace stays absent."""
         self._require_namespace()
@@ -167,7 +221,7 @@ class Store:
 
     def _partition(self, sensor_type: str, day: str) -> tuple[str, str]:
         self._require_namespace()
-        return day_argument(day), type_key_argument(sensor_type)
+        return super()._partition(sensor_type, day)
 
     def _require_namespace(self) -> None:
         if self.keyspace is None:

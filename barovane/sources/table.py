@@ -1,46 +1,55 @@
-"""Keyed, partitioned Parquet tables, whose rows change only through Spark's own file writer."""
+"""Keyed, partitioned Parquet tables, whose rows change only through Spark's own file writer.
+
+A write costs what its batch costs. Rows with new keys are appended. The few that change or remove a
+stored row are appended to a second tree of *corrections*, which a read lays over the first and
+compaction folds into it.
+"""
 
 import time
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barovane import filesystem
-from barovane.operators.ordering import first_per_key, latest_per_key
+from barovane import filesystem, scratch
+from barovane.operators.ordering import latest_per_key
+from barovane.operators.pruning import covering_filter
+from barovane.sources.folders import Folders, Partitions
+from barovane.sources.lease import sole_writer
 
-# Partitions are named by the tuples of their values.
-Partitions = Collection[tuple]
 # About how many rows go to each partition.
 Sizes = Mapping[tuple, int]
 
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 4_000_000
+# A partition is compacted once its corrections have this many bytes, and this share of its own.
+FOLD_BYTES = 8 * 2**20
+FOLD_SHARE = 0.25
 # Opening a file takes about as long as writing this many rows.
 _FILE_COST_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with one row per ``key``, and one writer at a time.
+    """The Parquet files in ``folder``, or in its subfolder ``scope``, with one row per ``key``.
 
     The table comes into being with its first row and reads as empty until then. Every write leaves
     the partitions without incoming rows untouched, and all but :meth:`append` can be repeated
-    without effect. Partition values must be plain words, dates or numbers.
+    without effect. A key determines its partition. A second writer waits, and at last fails.
 
-    A write that is told the ``sizes`` of its rows' partitions chooses its number of tasks by them.
-    Without them, that is left to adaptive execution.
+    A write that is told the ``sizes`` of its rows' partitions need not count them.
     """
 
     spark: SparkSession
-    path: str
+    folder: str
     schema: str
     key: tuple[str, ...]
     partition_by: tuple[str, ...]
+    scope: str = ""
 
     @classmethod
     def like(
@@ -50,6 +59,11 @@ class Table:
         schema = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
         return cls(frame.sparkSession, path, schema, tuple(key), tuple(partition_by))
 
+    @property
+    def path(self) -> str:
+        """The folder under which the table's partitions lie."""
+        return f"{self.folder}/{self.scope}".rstrip("/")
+
     @property
     def location(self) -> str:
         """The table's folder as an absolute URI."""
@@ -57,36 +71,53 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the rest."""
-        folders = self._stored_folders(partitions)
-        if not folders:
-            return self._no_rows
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = self._own_columns(reader.parquet(*folders))
-        if partitions is None:
-            return rows
-        wanted = ",".join("/".join(map(str, values)) for values in partitions)
-        own = F.concat_ws("/", *self.partition_by)
-        return rows.where(F.array_contains(F.split(F.lit(wanted), ","), own))
+        return self._versions(partitions).where("NOT _removed").drop("_revision", "_removed")
+
+    def read_around(self, rows: DataFrame, sizes: Sizes, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with some of ``rows`` in ``columns``, and few others."""
+        return self.read(sizes).where(self._near(rows, columns))
+
+    def files(self, partitions: Partitions | None = None) -> frozenset[str]:
+        """The data files of some partitions. Every change to their rows changes this set."""
+        trees = (self._base, self._corrections)
+        return frozenset(path for tree in trees for path in tree.scan(partitions).inputFiles())
 
     def sizes_of(self, rows: DataFrame) -> Sizes:
         """How many of ``rows`` fall in each partition: one entry for each folder to be written."""
         counted = rows.groupBy(*self.partition_by).count().collect()
         return {row[:-1]: row[-1] for row in sorted(counted)}
 
+    def key_counts(self, partitions: Partitions) -> DataFrame:
+        """The ``count`` of keys ever stored in each partition, which the files' footers give."""
+        return self._base.scan(partitions).groupBy(*self.partition_by).count()
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer, and first finish a compaction that a stopped job had prepared."""
+        with sole_writer(self.spark, f"{self.folder}/_writers", self.scope.partition("=")[2]):
+            for name in filesystem.names_in(self.spark, self._rewrites):
+                markers = filesystem.names_in(self.spark, f"{self._rewrites}/{name}")
+                if "prepared" in markers and "applied" not in markers:
+                    self._apply(f"{self._rewrites}/{name}")
+            yield
+
     def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add rows whose keys are known to be new."""
-        self.recover()
-        self._write(self._in_key_ranges(self._own_columns(rows), sizes), "append")
+        with self.writing():
+            self._write(self._in_key_ranges(rows.select(self._columns), sizes), "append")
 
     def append_missing(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Add those of some rows with distinct keys whose key is not stored yet."""
-        self.recover()
-        if self._stored_folders(sizes):
-            key = list(self.key)
-            # Probing with the incoming keys first lets a small batch spare the table a shuffle.
-            known = self.read(sizes).select(key).join(rows.select(key), key, "left_semi")
-            rows = rows.join(known, key, "left_anti")
-        self.append(rows, sizes)
+        """Add those of some rows with distinct keys whose key was never stored."""
+        sizes = self.sizes_of(rows) if sizes is None else sizes
+        if not sizes:
+            return
+        with self.writing():
+            if self._base.existing(sizes):
+                stored = self._base.scan(sizes).where(self._near(rows, self.key))
+                # As a struct, a key with a null in it equals itself.
+                key = F.struct(*self.key).alias("_key")
+                rows = rows.select("*", key).join(stored.select(key), "_key", "left_anti")
+            self.append(rows, sizes)
 
     def replace(
         self, rows: DataFrame, sizes: Sizes | None = None, order: Sequence[str] = ()
@@ -95,95 +126,147 @@ class Table:
 
         Keys may repeat only if there is an ``order``: the row highest in those columns wins.
         """
-        self.recover()
-        ranged = self._in_key_ranges(self._incoming(rows, sizes, order), sizes)
+        sizes = self.sizes_of(rows) if sizes is None else sizes
+        if not sizes:
+            return
+        rows = rows.select(*dict.fromkeys([*self._columns, *order]))
+        # The shuffle that lays out the files also brings the copies of a key together. Only if a
+        # count by hash bucket leaves room for a crowded key are the copies dropped beforehand.
+        if order and self._may_have_crowded_key(rows, sizes):
+            rows = latest_per_key(rows, self.key, order)
+        ranged = self._in_key_ranges(rows, sizes)
         if order:
             ranged = latest_per_key(ranged, self._sort_key, order)
-        # With nothing to replace, appending saves moving every file a second time.
-        mode = "overwrite" if self._stored_folders(sizes) else "append"
-        self._write(self._own_columns(ranged), mode)
+        with self.writing():
+            # With nothing to replace, appending saves moving every file a second time.
+            self._write(ranged, "overwrite" if self._base.existing(sizes) else "append")
+            self._drop_corrections(sizes)
 
     def upsert(
         self,
         rows: DataFrame,
         sizes: Sizes | None = None,
         order: Sequence[str] = (),
-        rank: Sequence[Column] = (),
-    ) -> None:
-        """Like :meth:`replace`, but the stored rows with other keys stay.
+        unless: Column | None = None,
+    ) -> DataFrame:
+        """Like :meth:`replace`, but the stored rows with other keys stay, and so do their files.
 
-        An incoming row replaces the stored row with its key, unless the stored row comes first in
-        the sort order ``rank``.
+        An incoming row replaces the row with its key, ``unless`` a condition holds in which that
+        row is the struct ``stored``. Returns each key's winning row with whether it ``was_stored``.
         """
-        self.recover()
-        if sizes is None:
-            sizes = self.sizes_of(rows)
-        if not sizes:
-            return
-        stored = self.read(sizes)
-        stored_sizes = self.sizes_of(stored)
-        if not stored_sizes:
-            self.replace(rows, sizes, order)
-            return
-        incoming = self._incoming(rows, sizes, order).withColumn("incoming", F.lit(True))
-        both = incoming.unionByName(stored, allowMissingColumns=True)
-        ranged = self._in_key_ranges(both, Counter(sizes) + Counter(stored_sizes))
-        merged = first_per_key(ranged, self._sort_key, [*rank, *map(F.desc, ["incoming", *order])])
-        self._rewrite(self._own_columns(merged))
+        sizes = self.sizes_of(rows) if sizes is None else sizes
+        winners = rows.select(*dict.fromkeys([*self._columns, *order]))
+        if order:
+            winners = latest_per_key(winners, self.key, order)
+        if sizes:
+            with self.writing():
+                if self._base.existing(sizes):
+                    return self._merge(winners, sizes, self._near(rows, self.key), unless)
+                self.replace(rows, sizes, order)
+        return winners.withColumn("was_stored", F.lit(False))
+
+    def supersede(self, old: DataFrame, new: DataFrame) -> None:
+        """Upsert the ``new`` rows, and then remove those keys of ``old`` that they lack."""
+        new = scratch.materialize(new)
+        keys = list(self._sort_key)
+        gone = scratch.materialize(old.select(keys).subtract(new.select(keys)))
+        self.upsert(new)
+        if sizes := self.sizes_of(gone):
+            with self.writing():
+                stored = self._versions(sizes).where(self._near(gone, self.key))
+                ended = {"_revision": F.col("_revision") + 1, "_removed": F.lit(True)}
+                self._correct(stored.join(gone, keys, "left_semi").withColumns(ended), sizes)
 
     def compact(self, partitions: Partitions | None = None) -> None:
-        """Merge the small files that many appends have left into few sorted ones."""
-        self.recover()
-        rows = self.read(partitions)
-        if sizes := self.sizes_of(rows):
-            self._rewrite(self._in_key_ranges(rows, sizes))
-
-    def clear(self, *leading_values: object) -> None:
-        """Overwrite with no rows the partitions that start with these values, or else all."""
-        self.recover()
-        levels = [f"{name}={value}" for name, value in zip(self.partition_by, leading_values)]
-        folder = "/".join([self.path, *levels])
-        if filesystem.exists(self.spark, folder):
-            # An empty write leaves no data file behind only if it is partitioned.
-            writer = self._no_rows.write.partitionBy(self.partition_by[0])
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-
-    def recover(self) -> None:
-        """Finish a rewrite that a stopped job had prepared but not completed."""
-        for name in filesystem.names_in(self.spark, self._rewrites):
-            copy = f"{self._rewrites}/{name}"
-            markers = filesystem.names_in(self.spark, copy)
-            if "prepared" in markers and "applied" not in markers:
-                self._apply(copy)
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Overwrite partitions with rows that were derived from them.
+        """Fold in the corrections, and merge the small files of many appends into few sorted ones.
 
         Spark swaps a partition by removing it and then moving the new one in, and a stop between
-        the two would lose it. So the new rows are first written aside, for :meth:`recover`.
+        the two would lose it. So the rows are first written aside, for the next writer to finish.
         """
-        copy = f"{self._rewrites}/{time.time_ns()}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{copy}/rows")
-        filesystem.write_text(self.spark, f"{copy}/prepared", "")
-        self._apply(copy)
-        system, own_copy = filesystem.locate(self.spark, copy)
-        system.delete(own_copy.suffix("/prepared"), False)
-        system.delete(own_copy, True)
+        if not self._base.existing(None):
+            return
+        with self.writing():
+            rows = self.read(partitions)
+            if sizes := self.sizes_of(rows):
+                copy = f"{self._rewrites}/{time.time_ns()}-{uuid.uuid4().hex}"
+                self._in_key_ranges(rows, sizes).write.parquet(f"{copy}/rows")
+                filesystem.write_text(self.spark, f"{copy}/prepared", "")
+                self._apply(copy)
+                system, own_copy = filesystem.locate(self.spark, copy)
+                system.delete(own_copy.suffix("/prepared"), False)
+                system.delete(own_copy, True)
+
+    def clear(self, *leading_values: object) -> None:
+        """Overwrite with no rows the partitions that start with these values, or else all."""
+        if self._base.existing(None):
+            with self.writing():
+                self._base.clear(leading_values)
+                self._corrections.clear(leading_values)
+
+    def _versions(self, partitions: Partitions | None) -> DataFrame:
+        """Each key's latest row, removed or not. Only partitions with corrections need a join."""
+        first = {"_revision": F.lit(0), "_removed": F.lit(False)}
+        corrected = self._corrections.filled(partitions)
+        rows = self._base.scan(partitions, but=corrected).withColumns(first)
+        if not corrected:
+            return rows
+        corrections = self._corrections.scan(corrected)
+        unchanged = self._base.scan(corrected).join(corrections, list(self._sort_key), "left_anti")
+        latest = latest_per_key(corrections, self._sort_key, ["_revision"])
+        return rows.unionByName(unchanged.withColumns(first)).unionByName(latest)
+
+    def _merge(
+        self, winners: DataFrame, sizes: Sizes, near: Column, unless: Column | None
+    ) -> DataFrame:
+        stored = self._versions(sizes).where(near)
+        content = F.struct(*self._columns)
+        known = stored.select(
+            *self.key, "_revision", F.when(~F.col("_removed"), content).alias("stored")
+        )
+        stays = content.eqNullSafe(F.col("stored"))
+        if unless is not None:
+            stays |= unless.eqNullSafe(True)
+        outcome = {
+            "was_stored": F.col("stored").isNotNull(),
+            "_revision": F.when(~stays, F.zeroifnull(F.col("_revision") + 1)),
+            "_removed": F.lit(False),
+        }
+        is_new, is_changed = F.col("_revision") == 0, F.col("_revision") > 0
+        compared, found = scratch.materialize_measured(
+            winners.join(known, list(self.key), "left").withColumns(outcome).drop("stored"),
+            new=F.count_if(is_new),
+            changed=F.count_if(is_changed),
+        )
+        total = sum(sizes.values())
+        if found["new"]:
+            self.append(compared.where(is_new), _scaled(sizes, found["new"] / total))
+        if found["changed"]:
+            self._correct(compared.where(is_changed), _scaled(sizes, found["changed"] / total))
+        return compared.drop("_revision", "_removed")
+
+    def _correct(self, revisions: DataFrame, sizes: Sizes) -> None:
+        self._corrections.write(self._in_key_ranges(revisions, sizes), "append", self._sort_key)
+        if due := list(filter(self._is_due_for_compaction, self._corrections.filled(sizes))):
+            self.compact(due)
+
+    def _is_due_for_compaction(self, values: tuple) -> bool:
+        corrected = filesystem.size_of(self.spark, self._corrections.folder(values))
+        if corrected < FOLD_BYTES:
+            return False
+        return corrected >= FOLD_SHARE * filesystem.size_of(self.spark, self._base.folder(values))
 
     def _apply(self, copy: str) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(f"{copy}/rows"), "overwrite")
+        rows = self.spark.read.schema(self.schema).parquet(f"{copy}/rows")
+        self._write(rows, "overwrite")
+        self._drop_corrections(self.sizes_of(rows))
         filesystem.write_text(self.spark, f"{copy}/applied", "")
 
-    def _incoming(self, rows: DataFrame, sizes: Sizes | None, order: Sequence[str]) -> DataFrame:
-        """The columns that a write needs, with no key repeated more often than a task can take.
+    def _drop_corrections(self, partitions: Partitions) -> None:
+        for values in self._corrections.filled(partitions):
+            self._corrections.clear(values)
 
-        The shuffle that lays out the files also brings the copies of a key together. Only if a
-        count by hash bucket leaves room for a crowded key are the copies dropped beforehand.
-        """
-        rows = rows.selectExpr(*dict.fromkeys([*self._no_rows.columns, *order]))
-        if order and (sizes is None or self._may_have_crowded_key(rows, sizes)):
-            return latest_per_key(rows, self.key, order)
-        return rows
+    def _near(self, rows: DataFrame, columns: Sequence[str]) -> Column:
+        return covering_filter(rows, [name for name in columns if name not in self.partition_by])
 
     def _may_have_crowded_key(self, rows: DataFrame, sizes: Sizes) -> bool:
         total, tasks = sum(sizes.values()), self._task_count(sizes)
@@ -205,28 +288,21 @@ class Table:
         return max(useful_cores, work // MAX_TASK_ROWS + 1)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        (
-            rows.sortWithinPartitions(*self._sort_key)
-            .write.mode(mode)
-            .options(partitionOverwriteMode="dynamic", **filesystem.own_attempt())
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
-
-    def _stored_folders(self, partitions: Partitions | None) -> list[str]:
-        if partitions is None:
-            return [self.path] if filesystem.exists(self.spark, self.path) else []
-        wanted = {f"{self.partition_by[0]}={values[0]}" for values in partitions}
-        names = filesystem.names_in(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name in wanted]
+        self._base.write(rows, mode, self._sort_key)
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._no_rows.columns)
+    @cached_property
+    def _base(self) -> Folders:
+        return Folders(self.spark, self.path, self.schema, self.partition_by)
 
     @cached_property
-    def _no_rows(self) -> DataFrame:
-        typed_nulls = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
-        return self.spark.range(1).select(typed_nulls).select("row.*").limit(0)
+    def _corrections(self) -> Folders:
+        path = f"{self.folder}_corrections/{self.scope}".rstrip("/")
+        schema = f"{self.schema}, _revision int, _removed boolean"
+        return Folders(self.spark, path, schema, self.partition_by)
+
+    @property
+    def _columns(self) -> list[str]:
+        return self._base.no_rows.columns
 
     @property
     def _sort_key(self) -> tuple[str, ...]:
@@ -235,3 +311,7 @@ class Table:
     @property
     def _rewrites(self) -> str:
         return f"{self.path}/_rewrites"
+
+
+def _scaled(sizes: Sizes, share: float) -> Sizes:
+    return {values: round(size * share) for values, size in sizes.items()}

@@ -1,14 +1,7 @@
 """Writing lines to text files, byte for byte."""
 
-import itertools
 import re
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
-from urllib.parse import unquote, urlparse
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,40 +49,25 @@ def restore_files(lines: DataFrame, folder: str, part_lines: int = RESTORED_PART
 
     A file longer than ``part_lines`` is written in parts, by several tasks, under the names that
     the archive reader joins up again. Spark's writer cannot name a file, so it names a folder for
-    each. On a mounted file system that is far slower than plain files, which are used there.
+    each.
     """
     first_line = F.col("line_no") - (F.col("line_no") - 1) % part_lines
     part = F.when(first_line > 1, F.concat(F.lit(".line-"), first_line))
-    files = (
+    # A reader drops a file's leading byte order mark. Later parts bring one of their own for that,
+    # or a line that begins with U+FEFF would lose it.
+    mark = F.when((first_line > 1) & (F.col("line_no") == first_line), "\ufeff")
+    (
         lines.withColumn("name", F.concat_ws("", F.lit("file-"), "file_id", part, F.lit(".csv")))
-        .repartition("name")
+        .withColumn("line", F.concat_ws("", mark, "line"))
+        .repartition(_restore_tasks(lines.sparkSession), "name")
         .sortWithinPartitions("name", "line_no")
         .select("name", "line")
+        .write.mode("append")
+        .partitionBy("name")
+        .text(folder)
     )
-    location = urlparse(filesystem.qualified(lines.sparkSession, folder))
-    if location.scheme == "file":
-        _write_plain_files(files, unquote(location.path))
-    else:
-        files.write.mode("append").partitionBy("name").text(folder)
-
-
-def _write_plain_files(files: DataFrame, folder: str) -> None:
-    """A file gets its name only once it is complete, and a repeated task writes the same bytes."""
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
-        for batch in batches:
-            names = pc.run_end_encode(batch["name"])
-            runs = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["line"])
-            texts = pc.binary_join(runs, pa.scalar("\n", batch["line"].type))
-            yield from zip(names.values.to_pylist(), texts)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, named in itertools.groupby(pieces(batches), key=lambda piece: piece[0]):
-            unfinished = Path(folder, f".{uuid.uuid4().hex}")
-            with unfinished.open("wb") as stream:
-                for _, text in named:
-                    stream.writelines([text.as_buffer(), b"\n"])
-            unfinished.replace(Path(folder, name))
-        return iter(())
 
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+def _restore_tasks(spark: SparkSession) -> int:
+    """Small files cost by their number, so adaptive execution must not merge tasks by bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barovane import filesystem
-from barovane.functions.clock import from_us, utc_now
+from barovane.functions.clock import floor_div, from_us, utc_now
+from barovane.operators.ordering import BLOCK_ROWS, sum_before, with_running
 from barovane.schemas import ENVELOPE_SCHEMA
 
 DEFAULT_PARTITIONS = 12
+DEFAULT_MESSAGES_PER_BATCH = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,9 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the first one."""
-        reader = self.spark.readStream.schema(ENVELOPE_SCHEMA)
+        reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).options(
+            **filesystem.FILES_OF_ANY_AGE
+        )
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream takes a single file only if its name is written as a pattern.
@@ -53,22 +57,27 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append messages after those already there; further columns travel with them.
 
-        Partition and offset are computed from each row alone, which leaves gaps between offsets.
-        In return nothing is shuffled, and a busy key is written by as many tasks as hold it.
+        Each partition's offsets have no gaps. They are counted in blocks of ordinals, so a busy key
+        is numbered and written by many tasks. Messages without a key stay together, in order, like
+        those of any key. The messages are read twice.
         """
-        spread = F.when(F.col("msg_key").isNull(), F.hash("ordinal")).otherwise(F.hash("msg_key"))
-        envelope = {
-            "partition_no": F.pmod(spread, F.lit(self.partitions)),
-            "msg_offset": F.col("ordinal").cast("bigint") + self._next_offset(),
-            "sent_at": utc_now(),
-        }
-        writer = messages.withColumns(envelope).drop("ordinal").write.mode("append")
+        numbered = with_running(
+            messages.withColumn("partition_no", F.pmod(F.hash("msg_key"), self.partitions)),
+            ["partition_no"],
+            "ordinal",
+            floor_div(F.col("ordinal"), BLOCK_ROWS),
+            msg_offset=sum_before(F.lit(1)),
+        )
+        offset = F.col("msg_offset") + F.lit(self._next_offsets())[F.col("partition_no")]
+        envelopes = numbered.withColumns({"msg_offset": offset, "sent_at": utc_now()})
+        writer = envelopes.drop("ordinal").write.mode("append")
         writer.options(**filesystem.own_attempt()).parquet(self.path)
 
-    def _next_offset(self) -> int:
-        if not filesystem.names_in(self.spark, self.path):
-            return 0
-        return self.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+    def _next_offsets(self) -> list[int]:
+        ends = {}
+        if filesystem.names_in(self.spark, self.path):
+            ends = dict(self.read().groupBy("partition_no").agg(F.max("msg_offset") + 1).collect())
+        return [ends.get(partition_no, 0) for partition_no in range(self.partitions)]
 
 
 @dataclass(frozen=True)
@@ -78,6 +87,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    messages_per_batch: int = DEFAULT_MESSAGES_PER_BATCH
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
@@ -85,8 +95,10 @@ class KafkaTopic:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest one."""
-        return self._load(self.spark.readStream)
+        """The messages as a stream, from the earliest one. A backlog becomes many batches."""
+        return self._load(
+            self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
+        )
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages and wait until all replicas have them."""
@@ -128,7 +140,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str, partitions: int = DEFAULT_PARTITIONS) -> Topic:
-    """The topic at ``kafka://host:port/name``, or else the one in the folder ``address``."""
-    kafka = re.fullmatch("kafka://([^/]+)/([^/]+)", address)
-    return KafkaTopic(spark, *kafka.groups()) if kafka else FolderTopic(spark, address, partitions)
+def open_topic(
+    spark: SparkSession,
+    address: str,
+    partitions: int = DEFAULT_PARTITIONS,
+    batch_size: int | None = None,
+) -> Topic:
+    """The topic at ``kafka://host:port/name``, or else the one in the folder ``address``.
+
+    A stream's batch has at most ``batch_size`` messages of the first, or files of the second.
+    """
+    if kafka := re.fullmatch("kafka://([^/]+)/([^/]+)", address):
+        return KafkaTopic(spark, *kafka.groups(), batch_size or DEFAULT_MESSAGES_PER_BATCH)
+    return FolderTopic(spark, address, partitions, batch_size)

@@ -1,12 +1,18 @@
 """Live alerts. Each job keeps its table, state and checkpoint under one ``folder``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barovane import scratch
 from barovane.functions.clock import date_text, from_us, to_us
 from barovane.operators.messages import routed_readings
-from barovane.operators.presence import DEFAULT_GAP_S, sessions, silence_alerts, with_silences
+from barovane.operators.presence import (
+    DEFAULT_GAP_S,
+    agreed_span,
+    heard_stretches,
+    silence_alerts,
+    time_slots,
+)
 from barovane.operators.series import timed_temperatures
 from barovane.schemas import SERIES, SUBSET
 from barovane.sources.table import Table
@@ -18,8 +24,9 @@ _SILENCE_ALERT_SCHEMA = (
     "tenant_id bigint, subset_name string, sensor_id bigint, last_heard_at timestamp_ntz, "
     "raised_at timestamp_ntz, cleared_at timestamp_ntz, status string, day string"
 )
-_LAST_HEARD_SCHEMA = "sensor_id bigint, end_us bigint, alerted boolean, bucket int"
-_LAST_HEARD_BUCKETS = 8
+_STRETCH_SCHEMA = (
+    "sensor_id bigint, start_us bigint, end_us bigint, next_us bigint, first_us bigint, day string"
+)
 
 
 def live_jump_alerts(
@@ -67,41 +74,47 @@ def live_silence_alerts(
     folder: str,
     every_s: int | None = None,
     silence_s: int = DEFAULT_GAP_S,
+    quorum: int = 3,
 ) -> LiveTable:
     """Alert each subset of a sensor that sends nothing usable for ``silence_s``, until it returns.
 
-    Time is that of the topic, the newest ``sent_at`` so far, so a replay raises the same alerts as
-    a live run and a sensor's own clock does not matter. The state is one row for each sensor: when
-    it was last heard. A message that was sent before then says nothing new and is passed over.
+    ``sent_at`` is the sender's clock. So the present is the latest time that ``quorum`` sensors
+    have reached, which fewer cannot move. Members that were never heard count as silent since the
+    topic began, and have no ``last_heard_at``.
+
+    The alerts depend only on which messages have arrived, not on their order or batches: a late one
+    shortens, splits or withdraws an alert. The state is each sensor's stretches of being heard. A
+    batch looks at the last one of every sensor, and at older ones only as far back as it reaches.
     """
     spark = topic.spark
-    alert_key = (*SUBSET, "sensor_id", "last_heard_at")
+    alert_key = (*SUBSET, "sensor_id", "raised_at")
     table = Table(spark, f"{folder}/table", _SILENCE_ALERT_SCHEMA, alert_key, BY_DAY)
-    state = Table(spark, f"{folder}/last_heard", _LAST_HEARD_SCHEMA, ("sensor_id",), ("bucket",))
+    state = Table(spark, f"{folder}/stretches", _STRETCH_SCHEMA, ("sensor_id", "start_us"), BY_DAY)
 
     def update(batch: DataFrame, _: int) -> None:
-        state.recover()
-        stretches, topic_clock = scratch.materialize_measured(
-            _stretches_since(state.read(), batch, silence_s), now_us=F.max("end_us")
+        heard, found = scratch.materialize_measured(
+            time_slots(batch, ["sensor_id"], silence_s), earliest_us=F.min("start_us")
         )
-        checked = with_silences(stretches, topic_clock["now_us"], silence_s)
-        changed = checked.where("if(alerted, next_us IS NOT NULL, silent)")
-        alerts = silence_alerts(changed, subsets, silence_s)
+        if found["earliest_us"] is None:
+            return
+        # Silences that ended before both the batch and the former present cannot change.
+        span = agreed_span(state.read(), quorum)
+        horizon_us = F.lit(min(found["earliest_us"], span[1]) if span else None).cast("bigint")
+        known = state.read().where(_not_before(F.col("next_us"), horizon_us))
+        stretches = scratch.materialize(heard_stretches(known, heard, silence_s))
         # The alerts go first: if the job stops in between, the batch is replayed on the old state.
-        table.upsert(alerts.withColumn("day", date_text(F.col("last_heard_at"))))
-        bucket = F.pmod(F.hash("sensor_id"), F.lit(_LAST_HEARD_BUCKETS))
-        last = checked.where(F.col("next_us").isNull())
-        state.upsert(last.withColumns({"alerted": F.col("silent"), "bucket": bucket}))
+        if span := agreed_span(stretches, quorum):
+            alerts = silence_alerts(stretches, subsets, *span, silence_s)
+            former = table.read().where(
+                _not_before(F.col("cleared_at"), from_us(horizon_us)) | F.isnull("last_heard_at")
+            )
+            table.supersede(former, alerts.withColumn("day", date_text(F.col("raised_at"))))
+        state.supersede(known, stretches.withColumn("day", date_text(from_us(F.col("start_us")))))
 
     sent_us = to_us(F.col("sent_at"))
-    heard = routed_readings(topic.stream()).select("sensor_id", sent_us.alias("time_us"))
-    return LiveTable(for_each_batch(heard, update, f"{folder}/checkpoint", every_s), table)
+    events = routed_readings(topic.stream()).select("sensor_id", sent_us.alias("time_us")).dropna()
+    return LiveTable(for_each_batch(events, update, f"{folder}/checkpoint", every_s), table)
 
 
-def _stretches_since(last_heard: DataFrame, events: DataFrame, gap_s: int) -> DataFrame:
-    """The moment at which each sensor was last heard, and its sessions after that moment."""
-    newer = events.join(last_heard, "sensor_id", "left").where("end_us IS NULL OR time_us > end_us")
-    found = sessions(newer, ["sensor_id"], gap_s)
-    return last_heard.selectExpr("sensor_id", "end_us AS start_us", "end_us", "alerted").union(
-        found.selectExpr("sensor_id", "start_us", "end_us", "false")
-    )
+def _not_before(time: Column, horizon: Column) -> Column:
+    return time.isNull() | horizon.isNull() | (time >= horizon)

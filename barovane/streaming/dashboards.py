@@ -1,20 +1,20 @@
 """Live tables of readings. Each job keeps its table, ledger and checkpoint under one ``folder``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barovane import scratch
-from barovane.functions.clock import SECOND_US, from_us, to_us
+from barovane.functions.clock import SECOND_US, date_text, floor_div, from_us, to_us
 from barovane.operators.counts import is_clock_hour
 from barovane.operators.messages import routed_readings
 from barovane.operators.ordering import latest_per_key
-from barovane.operators.presence import DEFAULT_GAP_S, merge_sessions, sessions
+from barovane.operators.presence import DEFAULT_GAP_S, sessions_so_far, stretch_aggregates
 from barovane.operators.series import timed
 from barovane.operators.statistics import subset_hourly_stats, summarize
 from barovane.schemas import DATASET_HOUR, MEASURES, MESSAGE_POSITION, ROW_KEY, SERIES, SUBSET
-from barovane.sources.table import Partitions, Table
+from barovane.sources.table import Table
 from barovane.sources.topic import Topic
-from barovane.streaming.live_table import BY_DAY, GroupedView, LiveTable, record_facts
+from barovane.streaming.live_table import BY_DAY, GroupedView, LiveTable
 from barovane.streaming.runner import for_each_batch
 
 
@@ -74,31 +74,59 @@ def live_sessions(
 ) -> LiveTable:
     """Each series' periods without a gap above ``gap_s`` between its distinct readings.
 
-    A late reading can unite two sessions of any age. So each day's sessions are kept as fragments,
-    which a batch renews only for the days that it touches, and sessions are joined up from those.
+    No such gap fits into a time slot of that length, so a slot belongs to one session. Each slot
+    remembers its session so far, and a batch goes on from the slot before the first that it touches
+    in each series. A late reading can still unite sessions of any age.
     """
-    events = timed(routed_readings(topic.stream())).select("day", *SERIES, "time_us", "tick")
-    ledger = Table.like(events, f"{folder}/ledger", [*SERIES, "tick"], BY_DAY)
-
-    def fragments_of(days: Partitions) -> DataFrame:
-        return sessions(ledger.read(days), ["day", *SERIES], gap_s)
-
-    def joined_up(pieces: DataFrame) -> DataFrame:
-        return merge_sessions(pieces, SERIES, gap_s).select(
-            *SERIES,
-            from_us(F.col("start_us")).alias("session_start"),
-            from_us(F.col("end_us")).alias("session_end"),
-            F.col("event_count").alias("reading_count"),
-        )
+    slot_us, slot_key = gap_s * SECOND_US, ["slot", *SERIES]
+    events = (
+        timed(routed_readings(topic.stream()))
+        .withColumn("slot", floor_div(F.col("time_us"), slot_us))
+        .select(_day_of(F.col("slot") * slot_us), *slot_key, "time_us", "tick")
+    )
 
-    fragments = Table.like(fragments_of([]), f"{folder}/fragments", [*SERIES, "start_us"], BY_DAY)
-    key = [*SERIES, "session_start"]
-    table = Table.like(joined_up(fragments.read([])), f"{folder}/table", key, ["type_key"])
+    def extents(known: DataFrame) -> DataFrame:
+        return known.groupBy("day", *slot_key).agg(*stretch_aggregates())
+
+    slots = GroupedView(f"{folder}/slots", events, [*slot_key, "tick"], ["day", *slot_key], extents)
+    progress = Table.like(slots.table.read([]), f"{folder}/progress", slot_key, BY_DAY)
+    no_sessions = _sessions_of(progress.read([]))
+    table = Table.like(no_sessions, f"{folder}/table", [*SERIES, "session_start"], BY_DAY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        facts, days = record_facts(batch, batch_id, ledger)
-        fragments.replace(fragments_of(days))
-        types = [type_key for (type_key,) in table.sizes_of(facts)]
-        table.replace(joined_up(fragments.read().where(F.col("type_key").isin(types))))
+        touched = slots.update(batch, batch_id).groupBy(*SERIES)
+        seeds, found = scratch.lookup_measured(
+            touched.agg((F.min("slot") - 1).alias("seed")), earliest=F.min("seed")
+        )
+        if found["earliest"] is None:
+            return
+
+        def from_seeds(rows: DataFrame) -> DataFrame:
+            is_recent = F.col("day") >= _day_of(F.lit(found["earliest"] * slot_us))
+            recent = rows.where(is_recent & (F.col("slot") >= found["earliest"]))
+            return recent.join(seeds, list(SERIES)).where("slot >= seed")
+
+        before = scratch.materialize(from_seeds(progress.read()))
+        later = from_seeds(slots.table.read()).where("slot > seed")
+        after = scratch.materialize(
+            sessions_so_far(before.where("slot = seed").unionByName(later), SERIES, gap_s)
+        )
+        # Seeds never change, and the sessions go first, so a stopped batch can be replayed.
+        table.supersede(_sessions_of(before), _sessions_of(after))
+        progress.upsert(after)
 
     return LiveTable(for_each_batch(events, update, f"{folder}/checkpoint", every_s), table)
+
+
+def _day_of(time_us: Column) -> Column:
+    return date_text(from_us(time_us)).alias("day")
+
+
+def _sessions_of(progress: DataFrame) -> DataFrame:
+    """Each session as far as its last slot has it, under the ``day`` on which it starts."""
+    start_us = F.col("start_us")
+    return progress.groupBy(
+        _day_of(start_us), *SERIES, from_us(start_us).alias("session_start")
+    ).agg(
+        from_us(F.max("end_us")).alias("session_end"), F.max("event_count").alias("reading_count")
+    )

@@ -1,9 +1,11 @@
 """The consumer side: streams that upsert into the store.
 
 There is no watermark, so no reading is ever dropped as late. Each stored row remembers its position
-in the stream, which makes the store the same for any batching, arrival order or replay.
+in the stream, which makes the store the same for any batching, arrival order or replay. Positions
+are compared only under one checkpoint, so a topic that is made again and read afresh takes over.
 """
 
+import json
 import time
 from collections.abc import Callable
 
@@ -14,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barovane import filesystem, scratch
 from barovane.operators.messages import classify_messages
 from barovane.operators.parsing import classify_lines, is_routed
+from barovane.plans.lineage import LoadRun
 from barovane.plans.loading import outcome_counts, quarantine_messages, store_lines
 from barovane.plans.reporting import IngestReport
 from barovane.schemas import MESSAGE_POSITION
@@ -33,13 +36,15 @@ def ingest_topic(
     checkpoint: str,
     every_s: int | None = None,
     on_batch: Listener | None = None,
+    republished: bool = False,
 ) -> StreamingQuery:
     """Decode, route and upsert a topic's messages. For each row key, the highest offset wins.
 
     A bad message goes to ``rejected_messages`` and never stops the job; a failed write does.
     ``on_batch`` receives the messages consumed, the records inserted and the rate of each batch.
+    Where the same input may be ``republished``, a bad value that is in quarantine already is not
+    added again under its new offset.
     """
-    feed = topic.name
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
@@ -47,8 +52,12 @@ def ingest_topic(
             batch, **outcome_counts(F.lit(True), is_routed())
         )
         if counts["records_rejected"]:
-            quarantine_messages(messages.where(~is_routed()), feed, store)
-        store.upsert(messages.where(is_routed()), MESSAGE_POSITION, feed)
+            bad = messages.where(~is_routed())
+            if republished:
+                known = store.table("rejected_messages").read().where(F.col("topic") == topic.name)
+                bad = bad.join(known, "msg_value", "left_anti")
+            quarantine_messages(bad, topic.name, store)
+        store.upsert(messages.where(is_routed()), MESSAGE_POSITION, _feed(store, checkpoint))
         _report(batch_id, counts, started, on_batch)
 
     return for_each_batch(classify_messages(topic.stream()), store_batch, checkpoint, every_s)
@@ -67,18 +76,22 @@ def ingest_folder(
     The higher ``file_id`` wins even if it came first. Files whose names give no id are numbered
     by their batch, so among those the later arrival wins.
     """
-    feed = filesystem.qualified(store.spark, folder)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
+        started, run = time.monotonic(), LoadRun()
         lines = number_lines(tag_lines(batch), first_file_id=batch_id * _FILE_IDS_PER_BATCH + 1)
-        counts = store_lines(lines, store, feed)
+        counts = store_lines(lines, store, run, _feed(store, checkpoint))
         _report(batch_id, counts, started, on_batch)
 
     lines = classify_lines(watch_lines(store.spark, folder, files_per_batch))
     return for_each_batch(lines, store_batch, checkpoint, every_s)
 
 
+def _feed(store: Store, checkpoint: str) -> str:
+    """The stream's id, which Spark keeps in the checkpoint across restarts."""
+    return json.loads(filesystem.read_text(store.spark, f"{checkpoint}/metadata"))["id"]
+
+
 def _report(batch_id: int, counts: dict, started: float, listener: Listener | None) -> None:
     duration_s = time.monotonic() - started
     report = IngestReport(f"batch {batch_id}", **counts, duration_s=duration_s).logged()

@@ -3,7 +3,8 @@
 A watermark would drop late rows, and without one a state store would grow with every reading ever
 seen. So the facts behind a live table go to a *ledger*: a Parquet table, partitioned by day, to
 which each fact is appended once. After a batch, only the groups that it touched are computed again,
-from the ledger's touched days. Both steps are idempotent, so a replayed batch changes nothing.
+from the part of the ledger around them. Both steps are idempotent, so a replayed batch changes
+nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +19,7 @@ from barovane.streaming.runner import for_each_batch
 
 BY_DAY = ("day",)
 # Every batch adds files to a ledger. After this many, those of the current days are merged.
-COMPACT_EVERY = 100
+COMPACT_EVERY = 1000
 
 
 @dataclass(frozen=True)
@@ -69,13 +70,16 @@ class GroupedView:
         self._group = list(group)
         self._summarize = summarize
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Record a batch of facts, and bring the rows of their groups up to date."""
+    def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch of facts, bring the rows of their groups up to date, and return those."""
         facts, days = record_facts(batch, batch_id, self.ledger)
-        if days:
-            touched = scratch.lookup_table(facts.select(self._group).distinct())
-            known = self.ledger.read(days).join(touched, self._group, "left_semi")
-            self.table.upsert(self._summarize(known), days)
+        touched = scratch.lookup_table(facts.select(self._group).distinct())
+        nearby = self.ledger.read_around(facts, days, self._group)
+        summary = scratch.materialize(
+            self._summarize(nearby.join(touched, self._group, "left_semi"))
+        )
+        self.table.upsert(summary)
+        return summary
 
     def start(self, every_s: int | None = None) -> LiveTable:
         """Follow the stream of facts."""

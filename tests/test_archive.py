@@ -2,8 +2,10 @@
 
 import gzip
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from barovane.plans import exports
 from barovane.schemas import CSV_HEADER
@@ -63,6 +65,22 @@ def test_unnumbered_files_follow_numbered_ones_in_natural_order(spark, tmp_path)
     assert found == [(40, "file-40"), (41, "chunk_2"), (42, "chunk_10")]
 
 
+def test_files_that_claim_the_same_id_get_ids_of_their_own(spark, tmp_path):
+    for name in ("a/file-1", "b/file-1", "a/file-2"):
+        write_file(tmp_path / f"{name}.csv", header=name)
+    found = rows_of(read_lines(spark, str(tmp_path)), "file_id", "line")
+    assert found == [(2, "a/file-2"), (3, "a/file-1"), (4, "b/file-1")]
+
+
+def test_unwanted_lines_are_counted_but_never_written(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    write_file(tmp_path / "a.csv", *map(str, range(2, 1000)))
+    found = read_lines(spark, str(tmp_path), wanted=F.col("line").endswith("00"))
+    assert rows_of(found, "line_no", "line") == [(n, str(n)) for n in range(100, 1000, 100)]
+    written = (pq.read_metadata(path.removeprefix("file://")) for path in found.inputFiles())
+    assert sum(metadata.num_rows for metadata in written) < 50
+
+
 def test_a_file_that_is_named_twice_is_read_once(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", "x")
     assert rows_of(read_lines(spark, [path, path, str(tmp_path)]), "line_no") == [(1,), (2,)]
@@ -74,13 +92,15 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
 
 
 def test_a_long_file_is_restored_in_parts_and_read_as_one(spark, tmp_path):
-    rows = [(-1, 1, "only")] + [(7, number, f"ü{number}") for number in range(1, 26)]
+    rows = [(-1, 1, "only")] + [
+        (7, number, f"\ufeffü{number}"[number == 1 :]) for number in range(1, 26)
+    ]
     lines = literal_table(spark, rows[::-1], "file_id bigint, line_no bigint, line string")
     folder = tmp_path / "with space"
     folder.mkdir()
     restore_files(lines, str(folder), part_lines=10)
     names = {"file--1.csv", "file-7.csv", "file-7.line-11.csv", "file-7.line-21.csv"}
-    assert {path.name for path in folder.iterdir()} == names
+    assert {path.name.removeprefix("name=") for path in folder.glob("name=*")} == names
     assert rows_of(read_lines(spark, str(folder)), "file_id", "line_no", "line") == rows
 
 

@@ -49,6 +49,19 @@ def test_from_an_archive_by_way_of_chunks_to_the_cold_store(run, store, tmp_path
     assert store.read().isEmpty()
 
 
+def test_reports_are_the_same_before_and_after_a_move(spark, run, store, tmp_path):
+    store.replace(readings(spark, {}, {"sensor_id": 5}, {"timestamp": "2025-06-30T01"}))
+    hot = f"--store {store.root}"
+    commands = [
+        f"hourly-counts {hot} --sensor-type BME280 --day 2025-06-01",
+        *(f"{name} {hot}" for name in ("count", "rows", "stats", "report --hour 10")),
+        f"sql SELECT(sum(sensor_id))FROM`sensor_measurements_bme280_2025_06_01` {hot}",
+    ]
+    before = list(map(run, commands))
+    assert "moved 1" in run(f"migrate {hot} --cold-store {tmp_path}/cold --as-of 2025-07-02")
+    assert list(map(run, commands)) == before and "118" in before[-1]
+
+
 def test_statistics_over_listed_sensors(spark, run, store, tmp_path):
     store.replace(readings(spark, *({"sensor_id": n, "temperature": n} for n in (1, 2, 9))))
     run(f"--save {tmp_path}/stats stats --store {store.root} --sensors 1 2")

@@ -85,6 +85,43 @@ def test_tenants_are_kept_apart(spark, store, tmp_path):
     assert rows_of(strays.read(), "file_id") == [(3,), (4,)]
 
 
+def test_a_file_reaches_only_the_tenant_that_registered_it(spark, store, tmp_path):
+    registered = [(1, 10, "x.csv"), (2, 20, "y.csv"), (3, 20, "2025-06-01 bme+280.csv")]
+    registered += [(4, 10, "both.csv"), (5, 20, "both.csv"), (6, 10, "twice.csv"), (7, 10, "z.csv")]
+    names = ["file-1.csv", "2025-06-01 bme+280.csv", "0-unknown.csv", "both.csv"]
+    names += ["a/twice.csv", "b/twice.csv", "a/file-7.csv", "b/file-7.csv"]
+    for number, name in enumerate(names):
+        write_file(tmp_path / "in" / name, line(sensor_id=number))
+    files = literal_table(spark, registered, "file_id bigint, tenant_id bigint, file_name string")
+    registry = literal_table(
+        spark, [(10, "north"), (20, "south")], "tenant_id bigint, keyspace string"
+    )
+    load_tenants(str(tmp_path / "in"), files, registry, store.root)
+    everyone = Store(spark, store.root, keyspace=None)
+    assert rows_of(everyone.read(), "keyspace", "sensor_id") == [("north", 0), ("south", 1)]
+    reasons = everyone.table("rejected_files").read().groupBy("reject_reason").count()
+    assert rows_of(reasons) == [("ambiguous_file", 5), ("unknown_tenant", 1)]
+    lineage = everyone.table("load_lineage").read()
+    assert (
+        rows_of(lineage, "keyspace", "file_id", "tenant_id") == [("north", 1, 10), ("south", 3, 20)]
+    )
+
+
+def test_a_load_records_what_each_file_did(store, tmp_path):
+    loading.load_archive(write_file(tmp_path / "file-1.csv", line(), line(sensor_id=1)), store)
+    lines = [line(), line(), line(sensor_id=2), "short"]
+    report = loading.load_archive(write_file(tmp_path / "file-2.csv", *lines), store)
+    records = store.table("load_lineage").read()
+    counts = [name for name in records.columns if name.startswith("records_")]
+    assert rows_of(records, "file_id", "type_key", *counts, "dataset_rows") == [
+        (1, "bme280", 2, 2, 0, 0, 2),
+        (2, "", 0, 0, 0, 1, 0),
+        (2, "bme280", 3, 1, 1, 0, 3),
+    ]
+    first, second = rows_of(records.select("started_at", "ended_at", "duration_s").distinct())
+    assert first[0] < first[1] < second[0] < second[1] and 0 < second[2] < report.duration_s
+
+
 def test_each_run_appends_its_lineage(spark, store, awkward):
     snapshot = Snapshot(spark, awkward)
     lines, files = snapshot.lines(), snapshot.table("archive_files")
@@ -120,11 +157,11 @@ def test_the_daily_run_resumes_after_a_stop_at_every_stage(store, tmp_path, monk
     calls = []
 
     def fail_the_first_call(stage):
-        def stand_in(*arguments):
+        def stand_in(*arguments, **options):
             calls.append(stage.__name__)
             if calls.count(stage.__name__) == 1:
                 raise InterruptedError
-            return stage(*arguments)
+            return stage(*arguments, **options)
 
         return stand_in
 
@@ -143,3 +180,12 @@ def test_the_daily_run_resumes_after_a_stop_at_every_stage(store, tmp_path, monk
         assert (report.lines_read, report.messages_published, report.rows_stored) == (14, 13, 4)
         assert rows_of(store.read(), "temperature") == [(8,), (9,), (10,), (11,)]
         assert rows_of(report.hourly_counts.where("record_count > 0")) == [("bme280", 10, 4)]
+        rejected = rows_of(store.table("rejected_lines").read(), "file", "line_no", "reject_reason")
+        assert (
+            rejected == [(f"file:{source}", 14, "bad_type"), (f"file:{source}", 15, "short_line")]
+        )
+        assert store.table("rejected_messages").read().count() == 1
+        lineage = store.table("load_lineage").read().where("day != ''")
+        assert (
+            rows_of(lineage, "file", "records_ingested") == [(f"file:{source}", 12)] * finished_runs
+        )

@@ -78,6 +78,14 @@ def test_rows_are_parsed_once_in_compiled_code(spark, awkward):
         assert 0 < max(sizes) < COMPILED_METHOD_BYTES
 
 
+def test_nested_columns_count_towards_the_size_of_a_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for length, is_broadcast in [(2, True), (200, False)]:
+        side = spark.range(1).selectExpr("id", f"map(1, array_repeat('x', {length})) AS names")
+        joined = spark.range(100).join(scratch.lookup_table(side, limit=1000), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 def test_only_a_table_of_a_checked_size_is_broadcast(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 1000)

@@ -1,5 +1,7 @@
 """Writing, upserting and emptying the store."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,9 @@ from pyspark.sql import functions as F
 
 from barovane.operators.parsing import route
 from barovane.plans.loading import load_writes
+from barovane.scratch import literal_table
+from barovane.sources import lease
+from barovane.sources import table as table_module
 from barovane.sources.store import Store
 from barovane.sources.table import Table
 from tests.builders import data_files, readings, rows_of, writes
@@ -22,7 +27,7 @@ CORRECTIONS = [
 
 def upsert(store, *changes, feed=None):
     order = ["write_id", "sensor_id"]
-    return store.upsert(readings(store.spark, *changes), order, feed)
+    return store.upsert(readings(store.spark, *changes), order, feed).datasets
 
 
 @pytest.mark.parametrize(
@@ -87,7 +92,8 @@ def test_a_late_row_loses_only_to_its_own_feed(store):
 
 
 def test_a_stop_while_partitions_are_swapped_loses_no_row(store, monkeypatch):
-    upsert(store, {"sensor_id": 1}, {"sensor_id": 2})
+    upsert(store, {"sensor_id": 1}, {"sensor_id": 2, "temperature": 0.0})
+    upsert(store, {"sensor_id": 2}, {"sensor_id": 3})
 
     def lose_the_partition_and_stop(table, rows, mode):
         folder = f"{table.path}/day=2025-06-01/type_key=bme280"
@@ -96,13 +102,99 @@ def test_a_stop_while_partitions_are_swapped_loses_no_row(store, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_write", lose_the_partition_and_stop)
-        upsert(store, {"sensor_id": 3})
-    assert store.read().isEmpty()
+        store.compact("2025-06-01")
+    assert store.read().where("sensor_id != 2").isEmpty()
     upsert(store, {"sensor_id": 3, "temperature": 1.0})
     upsert(store, {"sensor_id": 4})
     assert rows_of(store.read(), "sensor_id", "temperature") == [(1, 20), (2, 20), (3, 1), (4, 20)]
 
 
+def test_an_upsert_writes_only_its_new_and_changed_rows(store):
+    def rows_written_by(*changes):
+        before = data_files(store.root)
+        upsert(store, *changes)
+        after = data_files(store.root)
+        assert before.items() <= after.items()
+        return sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys())
+
+    assert rows_written_by(*({"sensor_id": n} for n in range(50))) == 50
+    assert rows_written_by({"sensor_id": 50}) == 1
+    assert rows_written_by({"sensor_id": 7, "temperature": None}, {"sensor_id": 8}) == 1
+    assert rows_written_by({"sensor_id": 7, "temperature": None}) == 0
+    assert rows_written_by({"sensor_id": 7, "temperature": 3.0}) == 1
+    for _ in range(2):
+        assert rows_of(store.read().groupBy("temperature").count()) == [(3, 1), (20, 50)]
+        store.compact("2025_06_01")
+    assert len(data_files(store.root)) == 1
+
+
+def test_corrections_are_folded_in_once_they_grow(store, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLD_BYTES", 1)
+    for temperature in (1.0, 2.0):
+        upsert(store, {"temperature": temperature})
+    assert len(data_files(store.root)) == 1 and rows_of(store.read(), "temperature") == [(2,)]
+
+
+def test_corrections_go_with_the_rows_that_they_correct(spark, store):
+    everyone = Store(spark, store.root, keyspace=None)
+    for temperature in (1.0, 2.0):
+        upsert(store, {"temperature": temperature})
+    assert rows_of(everyone.read(), "keyspace", "temperature") == [("weather", 2)]
+    store.replace(readings(spark, {"temperature": 3.0}))
+    assert rows_of(store.read(), "temperature") == [(3,)]
+    upsert(store, {"temperature": 4.0})
+    store.truncate("BME280", "2025-06-01")
+    assert store.read().isEmpty()
+
+
+def test_a_removed_key_can_come_back(spark, tmp_path):
+    def rows(*keys):
+        return literal_table(spark, [(key, 0) for key in keys], "id int, part int")
+
+    table = Table.like(rows(), str(tmp_path / "table"), ["id"], ["part"])
+    for keys in [(1, 2), (2, 3), (1,), ()]:
+        table.supersede(table.read(), rows(*keys))
+        assert rows_of(table.read(), "id") == [(key,) for key in keys]
+
+
+def test_a_probe_reads_only_the_hours_and_sensors_of_its_batch(spark, store, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    at = [{"timestamp": f"2025-06-01T{hour:02}:00:00"} for hour in range(24)]
+    upsert(store, *at, at[3] | {"sensor_id": 1})
+    batch = readings(spark, at[3], at[20])
+    nearby = store.readings.read_around(batch, store.readings.sizes_of(batch), store.readings.key)
+    assert rows_of(nearby, "hour", "sensor_id") == [(3, 113), (20, 113)]
+    assert "In(hour, [20,3])" in nearby._jdf.queryExecution().executedPlan().toString()
+
+
+def test_types_too_long_for_a_folder_name_are_stored_whole(store):
+    long_types = ["X" * 300, "X" * 299 + "Y"]
+    for temperature in (1.0, 2.0):
+        upsert(
+            store, {}, *({"sensor_type": name, "temperature": temperature} for name in long_types)
+        )
+    for _ in range(2):
+        expected = [("bme280", 20), *((name.lower(), 2) for name in long_types)]
+        assert rows_of(store.read(), "type_key", "temperature") == expected
+        store.compact("2025-06-01")
+    store.truncate(long_types[0], "2025-06-01")
+    found = [rows_of(store.dataset(name, "2025-06-01"), "type_key") for name in long_types]
+    assert found == [[], [(long_types[1].lower(),)]]
+
+
+def test_a_second_writer_fails_but_a_dead_one_blocks_nobody(spark, store, monkeypatch):
+    monkeypatch.setattr(lease, "PATIENCE_S", 0)
+    with ThreadPoolExecutor() as other_job, store.readings.writing():
+        other_job.submit(upsert, Store(spark, store.root, "other"), {}).result()
+        with pytest.raises(lease.TableBusyError):
+            other_job.submit(upsert, store, {}).result()
+    left_behind = Path(store.readings.folder, "_writers", "killed.weather")
+    left_behind.touch()
+    os.utime(left_behind, (0, 0))
+    upsert(store, {})
+    assert store.read().count() == 1
+
+
 def test_unroutable_writes_are_quarantined_once(spark, store):
     incoming = writes(spark, {}, {"sensor_type": "a b"}, {"sensor_id": 2**40})
     for _ in range(2):

@@ -1,7 +1,9 @@
 """Streams give the same tables for any batching and arrival order, and after a crash."""
 
 import datetime
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +19,7 @@ from barovane.sources.table import Table
 from barovane.sources.topic import FolderTopic
 from barovane.streaming import alerts, dashboards, ingest, live_table, monitors, runner
 from tests.awkward_snapshot import write_table
-from tests.builders import line, message, rows_of, write_file
+from tests.builders import data_files, line, message, rows_of, write_file
 from tests.comparison import assert_matches_sql
 from tests.concurrency import run_cases
 
@@ -59,7 +61,7 @@ class Scenario:
         return dashboards.live_latest_readings(self.topic, self.output).final()
 
     def stream_sensor_sessions(self):
-        return dashboards.live_sessions(self.topic, self.output).final()
+        return dashboards.live_sessions(self.topic, self.output).final().drop("day")
 
     def stream_jump_alerts(self):
         return alerts.live_jump_alerts(self.topic, self.output).final().drop("day")
@@ -103,8 +105,6 @@ def replays(request, spark, awkward, tmp_path_factory):
         table = "ingest_log" if name == "stream_ingest_throughput" else "topic_messages"
         rows = pq.read_table(f"{awkward}/{table}.parquet").to_pylist()
         random.Random(0).shuffle(rows)
-        if name == "live_silence_alerts":
-            rows.sort(key=lambda row: row["sent_at"])
         third = len(rows) // 3
         scenario.feed(table, rows[:third])
         run()
@@ -130,26 +130,97 @@ def test_batches_repeats_and_a_crash_change_nothing(replays, name):
     replays[name,].result()
 
 
-def sent(minute: int, sensor_id: int) -> dict:
-    sent_at = datetime.datetime(2025, 6, 1) + datetime.timedelta(minutes=minute)
-    value = message(sensor_id=sensor_id)
+START = datetime.datetime(2025, 6, 1)
+MINUTE = datetime.timedelta(minutes=1)
+
+
+def sent(minute: int, sensor_id: int, **changes) -> dict:
+    sent_at = START + minute * MINUTE
+    value = message(sensor_id=sensor_id, **{"timestamp": sent_at.isoformat()} | changes)
     return {"partition_no": sensor_id, "msg_offset": minute, "msg_value": value, "sent_at": sent_at}
 
 
-def test_a_silence_alert_is_raised_by_the_topic_clock_and_cleared_on_return(spark, tmp_path):
+@pytest.fixture
+def alerts_after(spark, tmp_path):
+    """A function that feeds messages and gives the alerts about sensors 1 and 2, in minutes."""
     scenario = Scenario(spark, tmp_path)
     scenario.subsets = literal_table(
-        spark, [(7, "roof", 1)], "tenant_id bigint, subset_name string, sensor_id bigint"
+        spark,
+        [(7, "roof", 1), (7, "roof", 2)],
+        "tenant_id bigint, subset_name string, sensor_id bigint",
     )
 
-    def statuses_after(*messages):
+    def feed(*messages):
         scenario.feed("topic_messages", list(messages))
-        return [row.status for row in scenario.live_silence_alerts().orderBy("raised_at").collect()]
+        found = rows_of(
+            scenario.live_silence_alerts(), "sensor_id", "last_heard_at", "raised_at", "cleared_at"
+        )
+        return [(row[0], *(at and (at - START) // MINUTE for at in row[1:])) for row in found]
+
+    return feed
+
+
+def others_at(minute: int) -> list[dict]:
+    return [sent(minute, sensor_id) for sensor_id in (7, 8, 9)]
+
+
+def test_silence_alerts_are_raised_cleared_and_withdrawn(alerts_after):
+    never_heard = (2, None, 60, None)
+    assert alerts_after(sent(0, 1), *others_at(0), *others_at(60)) == []
+    assert alerts_after(*others_at(61)) == [(1, 0, 60, None), never_heard]
+    assert alerts_after(sent(100, 1)) == [(1, 0, 60, 100), never_heard]
+    assert alerts_after(sent(50, 1), sent(30, 2)) == []
+
+
+def test_one_wrong_clock_alerts_no_other_sensor(alerts_after):
+    a_year_ahead = sent(365 * 24 * 60, 9)
+    assert alerts_after(sent(0, 1), sent(0, 2), *others_at(0), a_year_ahead) == []
+    assert alerts_after(sent(5, 1), sent(5, 2)) == []
+
 
-    assert statuses_after(sent(0, 1), sent(60, 2)) == []
-    assert statuses_after(sent(61, 2)) == ["open"]
-    assert statuses_after(sent(-5, 1)) == ["open"]
-    assert statuses_after(sent(59, 1)) == ["cleared"]
+def test_a_topic_file_with_an_old_date_is_consumed_after_a_restart(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
+    scenario.feed("topic_messages", [sent(0, 1)])
+    scenario.stream_ingest()
+    scenario.feed("topic_messages", [sent(1, 2), sent(2, 3, sensor_type="L" * 300)])
+    a_month_ago = time.time() - 30 * 24 * 3600
+    os.utime(scenario.input / "1.parquet", (a_month_ago, a_month_ago))
+    stored = rows_of(scenario.stream_ingest(), "sensor_id", "type_key")
+    assert stored == [(1, "bme280"), (2, "bme280"), (3, "l" * 300)]
+
+
+def test_a_correction_on_a_topic_that_was_made_again_wins(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
+    for offset, temperature in [(500, 1.0), (0, 2.0)]:
+        only_message = sent(0, 1, temperature=temperature) | {"msg_offset": offset}
+        write_table(scenario.input / "0.parquet", "topic_messages", [only_message])
+        scenario.output = str(tmp_path / f"checkpoint-{offset}")
+        assert rows_of(scenario.stream_ingest(), "temperature") == [(temperature,)]
+
+
+@pytest.mark.parametrize("job", ["stream_hourly_counts", "stream_sensor_sessions"])
+def test_one_message_reads_only_its_own_hour_and_rewrites_nothing(
+    spark, tmp_path, monkeypatch, job
+):
+    scenario = Scenario(spark, tmp_path)
+    minutes = range(0, 3 * 24 * 60, 20)
+    scenario.feed(
+        "topic_messages", [sent(minute, sensor_id) for minute in minutes for sensor_id in (1, 2)]
+    )
+    getattr(scenario, job)()
+    before, rows_read, read_around = data_files(scenario.output), [], Table.read_around
+
+    def count_rows(*arguments):
+        rows_read.append(read_around(*arguments).count())
+        return read_around(*arguments)
+
+    monkeypatch.setattr(Table, "read_around", count_rows)
+    scenario.feed("topic_messages", [sent(minutes[-1] + 1, 1)])
+    assert sum(row[-1] for row in getattr(scenario, job)().collect()) == 2 * len(minutes) + 1
+    after = data_files(scenario.output)
+    assert rows_read == [7 if job == "stream_hourly_counts" else 4]
+    assert before.items() < after.items()
+    assert {pq.read_metadata(path).num_rows for path in after.keys() - before.keys()} == {1}
 
 
 def test_a_failed_write_stops_the_consumer_and_loses_nothing(spark, tmp_path, monkeypatch):

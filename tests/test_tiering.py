@@ -30,7 +30,9 @@ def test_readers_see_every_row_once_wherever_a_move_stops(tiers, monkeypatch):
             tiers.migrate(AS_OF)
         assert rows_of(tiers.read(), "day") == [(day,) for day in DAYS]
     tiers.migrate(AS_OF)
-    assert rows_of(tiers.read(), "day", "tier") == list(zip(DAYS, ["cold", "cold", "hot"]))
+    assert (
+        rows_of(tiers.read_with_tier(), "day", "tier") == list(zip(DAYS, ["cold", "cold", "hot"]))
+    )
     assert rows_of(tiers.hot.read(), "day") == [(DAYS[2],)]
 
 
@@ -58,7 +60,30 @@ def test_hot_rows_stay_if_the_copy_is_wrong(spark, tiers, monkeypatch):
     monkeypatch.setattr(Table, "upsert", lambda *_: None)
     with pytest.raises(IncompleteCopyError):
         tiers.migrate(AS_OF)
-    assert rows_of(tiers.read(), "tier") == [("hot",)] * 3
+    assert rows_of(tiers.read_with_tier(), "tier") == [("hot",)] * 3
+
+
+@pytest.mark.parametrize("late", [{"sensor_id": 1}, {"sensor_type": "DHT22"}, {"humidity": None}])
+def test_a_row_written_during_a_move_is_kept(spark, tiers, monkeypatch, late):
+    verify = TieredStore._verify
+
+    def verify_and_then_load(*arguments):
+        verify(*arguments)
+        tiers.hot.upsert(readings(spark, {"timestamp": DAYS[0]} | late), ["write_id"])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TieredStore, "_verify", verify_and_then_load)
+        assert tiers.migrate(AS_OF) == [(DAYS[1], "bme280")]
+    whole = rows_of(tiers.read())
+    assert len(whole) == (3 if "humidity" in late else 4)
+    tiers.migrate(AS_OF)
+    assert rows_of(tiers.read()) == whole and rows_of(tiers.hot.read(), "day") == [(DAYS[2],)]
+
+
+def test_a_namespace_has_only_one_cold_store(spark, tiers, tmp_path):
+    tiers.migrate(AS_OF, hot_days=365)
+    with pytest.raises(ValueError, match="has its cold store at"):
+        TieredStore(tiers.hot, Store(spark, str(tmp_path / "another"))).migrate(AS_OF)
 
 
 def test_one_store_cannot_be_both_tiers(spark, store):

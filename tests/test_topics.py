@@ -27,7 +27,9 @@ def by_key(rows):
 
 
 def assert_keyed(rows, partitions):
-    assert len({(row.partition_no, row.msg_offset) for row in rows}) == len(rows)
+    for partition_no in range(partitions):
+        offsets = sorted(row.msg_offset for row in rows if row.partition_no == partition_no)
+        assert offsets == list(range(len(offsets)))
     assert {row.partition_no for row in rows} <= set(range(partitions))
     for key, messages in by_key(rows).items():
         assert key is None or len({row.partition_no for row in messages}) == 1
