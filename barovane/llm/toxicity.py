@@ -152,28 +152,35 @@ def _uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     A text uses a term once for each of its distinct words that the term stands for.
     """
     tokens = _tokens(texts)
-    pairs = np.sort(tokens.owners << 32 | tokens.ids)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    owners, words = _distinct_pairs(tokens.owners, tokens.ids)
     for form in _forms(tokens.vocabulary):
         terms = form.dictionary_encode()
-        numbers = terms.indices.fill_null(-1).to_numpy()[pairs & 0xFFFFFFFF]
-        yield terms.dictionary, pairs[numbers >= 0] >> 32, numbers[numbers >= 0]
+        numbers = terms.indices.fill_null(-1).to_numpy()[words]
+        yield terms.dictionary, owners[numbers >= 0], numbers[numbers >= 0]
+
+
+def _distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(owners << 32 | numbers)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _count_uses(batch: pa.RecordBatch) -> Iterator[dict]:
     for part in slices(batch["text"]):
         is_toxic = batch["label"][part].to_numpy() == 1
         for terms, owners, numbers in _uses(batch["text"][part]):
+            toxic = owners[is_toxic[owners]], numbers[is_toxic[owners]]
             yield {
                 "term": terms,
                 "uses": np.bincount(numbers, minlength=len(terms)),
-                "toxic": np.bincount(numbers[is_toxic[owners]], minlength=len(terms)),
+                "toxic": np.bincount(toxic[1], minlength=len(terms)),
+                "support": np.bincount(_distinct_pairs(*toxic)[1], minlength=len(terms)),
             }
 
 
 def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, Symbol]:
-    sums = {"uses": F.sum("uses"), "toxic": F.sum("toxic")}
-    counted = map_batches(examples, _count_uses, "term string, uses long, toxic long")
+    sums = {name: F.sum(name) for name in ("uses", "toxic", "support")}
+    counted = map_batches(examples, _count_uses, "term string, uses long, toxic long, support long")
     counts, found = written_with(
         counted.groupBy("term").agg(*(total.alias(name) for name, total in sums.items())),
         rate=F.try_divide(sums["toxic"], sums["uses"]),
@@ -186,12 +193,12 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, Symbol]:
     against = F.expr("uses - toxic") * F.log(F.try_divide(1 - precision, 1 - rate))
     is_proven = for_toxic + F.zeroifnull(against) > np.log1p(found["terms"])
     likely = counts.where((precision >= SLIGHT_PRECISION) & is_proven)
-    candidates = likely.orderBy(F.desc("toxic"), "term").limit(max_terms).collect()
-    blame = _blame(examples.where("label = 1"), {row.term: row.toxic for row in candidates})
+    candidates = likely.orderBy(F.desc("support"), "term").limit(max_terms).collect()
+    blame = _blame(examples.where("label = 1"), {row.term: row.support for row in candidates})
     learned = {
         row.term: Symbol.INSULT if row.toxic >= INSULT_PRECISION * row.uses else Symbol.SLIGHT
         for row in candidates
-        if blame[row.term] >= LEAST_BLAME * row.toxic
+        if blame[row.term] >= LEAST_BLAME * row.support
         and _SEEDS.get(row.term, Symbol.SLIGHT) == Symbol.SLIGHT
     }
     return _SEEDS | learned
@@ -200,13 +207,15 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, Symbol]:
 def _blame(toxic_examples: DataFrame, support: dict[str, int]) -> dict[str, float]:
     """Share each toxic document among its candidates of each form by their support; sum per term.
 
-    The rare words of a much-copied toxic document occur in toxic documents only, but get little.
+    Support is the number of toxic documents with a term. The rare words of a much-copied toxic
+    document occur in toxic documents only, but get little.
     """
     known, strengths = list(support), np.array([*support.values(), 0], float)
 
     def share(batch: pa.RecordBatch) -> Iterator[dict]:
         for part in slices(batch["text"]):
-            for terms, owners, numbers in _uses(batch["text"][part]):
+            for terms, *uses in _uses(batch["text"][part]):
+                owners, numbers = _distinct_pairs(*uses)
                 strength = strengths[_places(terms, known)][numbers]
                 used, totals = strength > 0, np.bincount(owners, strength)
                 blame = strength[used] / totals[owners[used]]
