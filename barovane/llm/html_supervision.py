@@ -178,6 +178,9 @@ class Redrawing:
 
     def _article(self, path: frozenset[str]) -> list[Block]:
         texts = self.random.choice(self.articles)[:_MOST_REDRAWN_BLOCKS]
+        # Interviews, verse and lists are long runs of short blocks, which the sample may lack.
+        if self._chance(0.2):
+            texts = [self._words(8) for _ in range(self.random.randint(1, _MOST_REDRAWN_BLOCKS))]
         blocks = []
         if self._chance(0.8):
             own_header = {"header"} if "article" in path and self._chance(0.3) else set()
