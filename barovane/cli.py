@@ -179,6 +179,12 @@ def migrate(spark: SparkSession, args: Arguments):
     return f"moved {len(tiers.migrate(args.as_of, args.hot_days))} datasets"
 
 
+@_command(f"{_STORE} --output")
+def export(spark: SparkSession, args: Arguments):
+    """Write the whole history as archive files, and list the readings that they cannot hold."""
+    return exports.export_readings(tiering.whole_history(_store(spark, args)), args.output)
+
+
 @_command(f"{_STORE} --sensor-type --day --hour")
 def hourly_counts(spark: SparkSession, args: Arguments):
     """Count a dataset's rows in each of its 24 hours, or in one, and in total."""

@@ -1,4 +1,4 @@
-"""Cutting archive files into day files and chunks, with their lines untouched."""
+"""Writing archive files: day files and chunks of untouched lines, and exports of the store."""
 
 import logging
 from collections.abc import Callable
@@ -11,8 +11,11 @@ from barovane import filesystem, scratch
 from barovane.functions.clock import day_of, floor_div, is_date
 from barovane.functions.routing import day_argument
 from barovane.operators.ordering import BLOCK_ROWS, place_blocks, with_ordinal
-from barovane.operators.parsing import data_lines
+from barovane.operators.parsing import data_lines, with_finite_floats
+from barovane.schemas import CSV_FIELDS, DATASET, ROW_KEY
 from barovane.sources.archive import Paths, number_lines, read_lines, scan_lines
+from barovane.sources.folders import type_in_names
+from barovane.sources.store import Readable
 from barovane.sources.text_output import require_export_folder, write_with_header
 
 # The bounds of about how many lines one task writes to one file.
@@ -20,6 +23,8 @@ MIN_PART_LINES = 50_000
 MAX_PART_LINES = 4_000_000
 
 _BLOCK = ["file_id", "block"]
+# Separators, and white space at either end, which a reader would trim.
+_UNFIT_TEXT = r"(?U)[;\r\n]|\A\s|\s\z"
 
 _log = logging.getLogger(__name__)
 
@@ -117,6 +122,39 @@ def shard(spark: SparkSession, paths: Paths, chunks: int, output: str) -> DataFr
     )
 
 
+def export_readings(source: Readable, output: str) -> DataFrame:
+    """Write each dataset as archive files that load back unchanged, in place of an earlier export.
+
+    A dataset's files lie under ``<output>/export=<day>_<type>.csv``. Returns the readings that were
+    left out because the format cannot hold their text.
+    """
+    spark, readings = source.spark, source.read()
+    is_unfit = F.col("sensor_type").rlike(_UNFIT_TEXT) | F.col("timestamp").rlike(_UNFIT_TEXT)
+    with scratch.cleanup(spark):
+        sizes, found = scratch.lookup_measured(
+            readings.groupBy(*DATASET).agg(
+                F.count("*").alias("size"), F.count_if(is_unfit).alias("unfit")
+            ),
+            rows=F.zeroifnull(F.sum("size")),
+            unfit=F.zeroifnull(F.sum("unfit")),
+        )
+        fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in CSV_FIELDS]
+        part_count = F.ceil(F.col("size") / _part_lines(spark, found["rows"]))
+        placed = {
+            "line": F.concat_ws(";", *fields),
+            "export": F.format_string("%s_%s.csv", "day", type_in_names()),
+            "part": F.pmod(F.xxhash64(*ROW_KEY), part_count),
+        }
+        fit = with_finite_floats(readings.where(~is_unfit)).join(sizes, list(DATASET))
+        write_with_header(
+            fit.withColumns(placed), output, "export", order=["timestamp", "sensor_id"]
+        )
+    _log.info(
+        "exported %d readings and left out %d", found["rows"] - found["unfit"], found["unfit"]
+    )
+    return readings.where(is_unfit)
+
+
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of an export, with a ``row_no`` that counts from 1 through all its files."""
     lines = with_ordinal(data_lines(read_lines(spark, folder)), "file_id", "line_no")
@@ -124,7 +162,7 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def folder_value(level: str) -> Column:
-    """The ``day`` or ``chunk_id`` that the path of an exported line's ``file`` names."""
+    """The ``day``, ``chunk_id`` or ``export`` in the path of an exported line's ``file``."""
     return F.regexp_extract("file", rf"/{level}=([^/]+)/part=[0-9]+/[^/]+\z", 1)
 
 

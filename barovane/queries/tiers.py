@@ -3,13 +3,25 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barovane import scratch
 from barovane.operators import tiers
+from barovane.operators.parsing import parse_lines
 from barovane.operators.series import weekly_history
 from barovane.operators.statistics import hourly_report, overview
+from barovane.plans import exports
 from barovane.plans.tiering import TieredStore
 from barovane.queries import sql_terms as terms
-from barovane.schemas import DATASET, DATASET_HOUR, FLOAT_FIELDS, MEASURES, READING_COLUMNS
+from barovane.schemas import (
+    CSV_FIELDS,
+    DATASET,
+    DATASET_HOUR,
+    FLOAT_FIELDS,
+    MEASURES,
+    READING_COLUMNS,
+)
+from barovane.sources.archive import read_lines
 from barovane.sources.snapshot import Snapshot, scratch_store
 
 _AS_OF = datetime.date(2025, 6, 8)
@@ -48,6 +60,17 @@ FROM hours LEFT JOIN readings USING (type_key, day, tier, hour) GROUP BY ALL
 """
 
 
+def archive_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history of both tiers as one archive output for each dataset, read back."""
+    output = f"{scratch.new_folder(spark, 'export')}/history"
+    exports.export_readings(_restore_tiers(spark, folder), output)
+    lines = parse_lines(read_lines(spark, output))
+    # A folder's name abbreviates a very long type, which its lines give in full.
+    day = F.substring_index(exports.folder_value("export"), "_", 1)
+    name = F.format_string("%s_%s.csv", day, F.lower("sensor_type"))
+    return lines.select(name.alias("export_name"), "line", *CSV_FIELDS)
+
+
 def tiered_weekly_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every sensor's weekly temperature across both tiers, with the change from the week before."""
     return weekly_history(tiered_read(spark, folder))

@@ -82,9 +82,7 @@ class Folders:
         """Append to, or overwrite, the partitions that ``rows`` fall in."""
         rows = rows.selectExpr(*self.no_rows.columns)
         if "type_key" in self.levels:
-            whole = F.when(F.octet_length("type_key") > _LONGEST_NAME, F.col("type_key"))
-            short = F.concat(F.left(whole, F.lit(_KEPT_OF_NAME)), F.lit("-"), F.sha2(whole, 256))
-            rows = rows.withColumns({_WHOLE_TYPE: whole, "type_key": F.coalesce(short, "type_key")})
+            rows = rows.withColumns({_WHOLE_TYPE: _overlong_type(), "type_key": type_in_names()})
         (
             rows.sortWithinPartitions(*sort_key)
             .write.mode(mode)
@@ -128,6 +126,16 @@ class Folders:
         return any("-" in self.names(values)[depth] for values in partitions)
 
 
+def type_in_names() -> Column:
+    """The ``type_key`` as it stands in the names of folders, where its length is bounded."""
+    head, digest = F.left(_overlong_type(), F.lit(_KEPT_OF_NAME)), F.sha2(_overlong_type(), 256)
+    return F.coalesce(F.concat(head, F.lit("-"), digest), "type_key")
+
+
+def _overlong_type() -> Column:
+    return F.when(F.octet_length("type_key") > _LONGEST_NAME, F.col("type_key"))
+
+
 def _shortened(value: str) -> str:
     if len(value) <= _LONGEST_NAME:
         return value

@@ -1,6 +1,7 @@
 """Writing lines to text files, byte for byte."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from barovane.schemas import CSV_HEADER, LINE_POSITION
 
 RESTORED_PART_LINES = 200_000
 
-_EXPORT_ENTRY = re.compile(r"_SUCCESS|\._SUCCESS\.crc|_temporary|(day|chunk_id|part)=[-0-9]+")
+_EXPORT_ENTRY = re.compile(
+    r"_SUCCESS|\._SUCCESS\.crc|_temporary|(day|chunk_id|part)=[-0-9]+|export=[-\w]+\.csv"
+)
 
 
 def require_export_folder(spark: SparkSession, folder: str) -> None:
@@ -21,21 +24,23 @@ def require_export_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export")
 
 
-def write_with_header(lines: DataFrame, folder: str, *levels: str) -> None:
-    """Write numbered lines in order under the standard header, in place of an earlier export.
+def write_with_header(
+    lines: DataFrame, folder: str, *levels: str, order: Sequence[str] = LINE_POSITION
+) -> None:
+    """Write lines in ``order`` under the standard header, in place of an earlier export.
 
     Each combination of the ``levels`` columns and of ``part`` gets a folder with one file. The text
     writer is used because the CSV writer quotes some lines whatever its options are.
     """
     require_export_folder(lines.sparkSession, folder)
     file_key = [*levels, "part"]
-    is_first = F.row_number().over(Window.partitionBy(file_key).orderBy(*LINE_POSITION)) == 1
+    is_first = F.row_number().over(Window.partitionBy(file_key).orderBy(*order)) == 1
     header = F.when(is_first, CSV_HEADER + "\n")
     # A reader takes one final carriage return for the line ending, so such a line gets a second.
     ending = F.when(F.col("line").endswith("\r"), "\r")
     (
         lines.withColumn("text", F.concat_ws("", header, "line", ending))
-        .sortWithinPartitions(*file_key, *LINE_POSITION)
+        .sortWithinPartitions(*file_key, *order)
         .select(*file_key, "text")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

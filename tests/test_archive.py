@@ -8,11 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from barovane.plans import exports
-from barovane.schemas import CSV_HEADER
+from barovane.plans.loading import load_archive
+from barovane.queries import tiers
+from barovane.schemas import CSV_FIELDS, CSV_HEADER
 from barovane.scratch import literal_table
 from barovane.sources.archive import read_lines
+from barovane.sources.store import Store
 from barovane.sources.text_output import restore_files
-from tests.builders import line, rows_of, write_file
+from tests.builders import line, readings, rows_of, write_file
+from tests.comparison import assert_matches_sql
 
 
 def exported(folder) -> list[list[str]]:
@@ -162,6 +166,30 @@ def test_splitting_counts_the_lines_without_a_day(spark, tmp_path, small_blocks)
     assert len(files) == 3 and sorted(sum(files, [])) == sorted(busy)
 
 
+def test_exported_readings_load_back_unchanged(spark, store, tmp_path, small_blocks):
+    values = [0.1, -3.4028235e38, 1e-45, 16777216.0, None]
+    fit = [{"sensor_id": n, "temperature": values[n % 5]} for n in range(25)] + [
+        {"sensor_type": "L" * 300}
+    ]
+    unfit = [{"timestamp": f"2025-06-01T10{ending}"} for ending in ("\n0", ";", "\u2003")]
+    output, copy = tmp_path / "out", Store(spark, str(tmp_path / "copy"))
+    write_file(output / "export=2020-01-01_old.csv/part=0/part-0.txt", line(sensor_type="old"))
+    store.replace(readings(spark, *fit, *unfit))
+    left_out = exports.export_readings(store, str(output))
+    assert rows_of(left_out, "timestamp") == [(change["timestamp"],) for change in unfit]
+    assert len(exported(output / "export=2025-06-01_bme280.csv")) == 3
+    load_archive(str(output), copy)
+    assert rows_of(copy.read().union(left_out)) == rows_of(store.read())
+
+
+def test_the_history_of_both_tiers_is_exported(spark, awkward):
+    expected = f"""
+        SELECT day || '_' || type_key || '.csv' AS export_name, {", ".join(CSV_FIELDS)}
+        FROM ({tiers.TIERED_READ_SQL})
+        WHERE NOT regexp_matches(timestamp, '[;\\r\\n]|[\\s\\pZ]$')"""
+    assert_matches_sql(tiers.archive_export(spark, awkward).drop("line"), expected, awkward)
+
+
 def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path):
     source = write_file(tmp_path / "in/part=0/a.csv", line())
     for occupied in (str(tmp_path), source):
