@@ -1,6 +1,7 @@
 """Running numpy code over texts in Spark's Python workers, a bounded slice at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -19,16 +20,16 @@ from barovane import filesystem, scratch
 SLICE_BYTES = 2 * 2**20
 
 _supplied_contexts: WeakSet = WeakSet()
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on all executors, including those that join later."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    package = Path(scratch.__file__).parent
-    # A library that was itself loaded from an archive came through --py-files already.
-    if package.is_dir():
+    context, package = spark.sparkContext, Path(scratch.__file__).parent
+    with _shipping:
+        # A library that was itself loaded from an archive came through --py-files already.
+        if context in _supplied_contexts or not package.is_dir():
+            return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(package.rglob("*.py")):
@@ -36,7 +37,7 @@ def ship_library(spark: SparkSession) -> None:
         path = f"{scratch.lasting_folder(spark, 'code')}/{package.name}-workers.zip"
         filesystem.write_bytes(spark, path, content.getvalue())
         context.addPyFile(filesystem.qualified(spark, path))
-    _supplied_contexts.add(context)
+        _supplied_contexts.add(context)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def ids_of():
 
 
 @settings(deadline=None)
+@example(["a<|endoftext|>b <|startoftext|> \u2003 c"])
 @given(st.lists(st.text() | st.text("aΣİé's1.\x1c\x85   \n"), max_size=4))
 def test_encoding_word_by_word_gives_the_same_ids(encoder, ids_of, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
