@@ -186,7 +186,7 @@ def _spelling(words: Words) -> dict[str, np.ndarray]:
     small, capitals, digits, symbols = (
         arrays.run_sums(classes == kind, offsets) for kind in (_LETTER, _CAPITAL, _DIGIT, _SYMBOL)
     )
-    letters, lengths = small + capitals, np.diff(offsets)
+    letters, lengths = small + capitals, np.maximum(np.diff(offsets), 1)
     # Means over words, so that a single long key or address weighs no more than any other word.
     per_word = {
         "word_length": lengths,

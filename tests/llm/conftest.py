@@ -1,9 +1,16 @@
 """Fixtures for the corpus operators."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
+# The same examples in every run, however busy the machine is.
+settings.register_profile(
+    "steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
