@@ -57,14 +57,19 @@ def run_daily_ingest(
     day_file, chunk_folder = f"{folder}/day_file", f"{folder}/chunks"
     topic = topic or FolderTopic(spark, f"{folder}/topic", workers)
     progress = _Progress(spark, f"{folder}/progress.json", repr((paths, workers, topic.name)))
-    run, shares = LoadRun(), f"{folder}/file_shares"
+    run = LoadRun()
 
-    def screen(day_lines: DataFrame) -> None:
-        classified = classify_lines(day_lines)
-        quarantine(classified.where(~is_routed()), store.table("rejected_lines"))
-        file_shares(classified).write.mode("overwrite").parquet(shares)
+    def extract() -> tuple[int, str]:
+        shares = f"{folder}/file_shares/{run.id}"
 
-    lines = progress.stage("extract", lambda: extract_day(spark, paths, day, day_file, screen))
+        def screen(day_lines: DataFrame) -> None:
+            classified = classify_lines(day_lines)
+            quarantine(classified.where(~is_routed()), store.table("rejected_lines"))
+            file_shares(classified).write.parquet(shares)
+
+        return extract_day(spark, paths, day, day_file, screen), shares
+
+    lines, shares = progress.stage("extract", extract)
     chunks = progress.stage("shard", lambda: shard(spark, day_file, workers, chunk_folder).count())
     published = progress.stage(
         "publish", lambda: publish_archive(chunk_folder, topic, None).records_written
@@ -89,9 +94,9 @@ class _Progress:
         self._spark = spark
         self._path = path
         self._arguments = arguments
-        self._results: dict[str, int] = self._load().get(arguments, {})
+        self._results: dict = self._load().get(arguments, {})
 
-    def stage(self, name: str, work: Callable[[], int]) -> int:
+    def stage[Result](self, name: str, work: Callable[[], Result]) -> Result:
         if name not in self._results:
             # Saving first withdraws what another run had noted about the files to be replaced.
             self._save()
