@@ -16,6 +16,7 @@ Texts are shuffled once. Windows never are: they meet an index that is broadcast
 
 import math
 import operator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barovane import scratch
-from barovane.llm.tables import row_key, salted_join, whole_text, written, written_with
+from barovane.llm.tables import (
+    row_key,
+    salted_join,
+    session_setting,
+    whole_text,
+    written,
+    written_with,
+)
 
 # The sizes that windows can have, in strides. An item longer than the last is tiled with windows.
 WINDOW_STRIDES = (1, 2, 3, 4, 6, 8, 12, 16, 24)
@@ -75,41 +83,35 @@ def window_fingerprints(
 ) -> DataFrame:
     """The ``fingerprint`` of each window of ``size`` strides from word ``start`` of the ``words``.
 
-    Bits are counted once per stride, and windows add up those counts.
+    Bits are counted once per stride, and a window is the difference of two running totals. Those
+    overflow, but their difference is exact, as no count within a window exceeds its byte.
     """
-    last_start = F.size("words") - 1 - stride
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(stride)))
-    strides = texts.select(*keys, "words", F.explode(starts).alias("start"))
-    words = [F.get("words", F.col("start") + place) for place in range(stride + 1)]
-    pairs = {f"pair_{place}": F.xxhash64(*words[place : place + 2]) for place in range(stride)}
-    hashed = strides.withColumns({"room": F.size("words") - 1 - F.col("start"), **pairs})
-    lanes = [
-        reduce(operator.add, (_low_bits(F.shiftright(pair, shift)) for pair in pairs)).alias(lane)
-        for shift, lane in enumerate(_LANES)
-    ]
-    counted = hashed.select(*keys, "start", "room", *lanes)
-    ahead = Window.partitionBy(*keys).orderBy("start")
-    sums = {
-        f"{lane}_{size}": F.sum(lane).over(ahead.rowsBetween(0, size - 1))
-        for size in sizes
-        for lane in _LANES
-    }
-    cells = [
-        cell for size in sizes for cell in [F.lit(size), *(f"{lane}_{size}" for lane in _LANES)]
-    ]
-    windows = counted.withColumns(sums).select(
-        *keys, "start", "room", F.stack(F.lit(len(sizes)), *cells).alias("size", *_LANES)
-    )
-    # This bias carries a byte's count into its bit 6 exactly when the count is over half.
-    bias = (63 - F.shiftright(F.col("size") * stride, 1)) * F.lit(_ONE_PER_BYTE)
-    bits = (
-        F.shiftleft(_low_bits(F.shiftright(F.col(lane) + bias, 6)), shift)
-        for shift, lane in enumerate(_LANES)
-    )
-    fingerprint = reduce(lambda left, right: left.bitwiseOR(right), bits).alias("fingerprint")
-    return windows.where(F.col("room") >= F.col("size") * stride).select(
-        *keys, "start", "size", fingerprint
-    )
+    with _wrapping_arithmetic(texts):
+        in_order = Window.partitionBy(*keys).orderBy("start")
+        totals = {
+            f"{lane}_{size}": F.sum(lane).over(
+                in_order.rowsBetween(Window.unboundedPreceding, size - 1)
+            )
+            for size in [0, *sizes]
+            for lane in _LANES
+        }
+        cells = [
+            cell for size in sizes for cell in [F.lit(size), *(f"{lane}_{size}" for lane in _LANES)]
+        ]
+        windows = _stride_counts(texts, keys, stride).withColumns(totals).select(
+            *keys,
+            "start",
+            "room",
+            *(f"{lane}_0" for lane in _LANES),
+            F.stack(F.lit(len(sizes)), *cells).alias("size", *_LANES),
+        )
+        # This bias carries a byte's count into its bit 6 exactly when the count is over half.
+        bias = (63 - F.shiftright(F.col("size") * stride, 1)) * F.lit(_ONE_PER_BYTE)
+        counts = (F.col(lane) - F.zeroifnull(f"{lane}_0") + bias for lane in _LANES)
+        bits = (F.shiftleft(_low_bits(F.shiftright(count, 6)), n) for n, count in enumerate(counts))
+        fingerprint = reduce(lambda left, right: left.bitwiseOR(right), bits).alias("fingerprint")
+        whole = windows.where(F.col("room") >= F.col("size") * stride)
+        return whole.select(*keys, "start", "size", fingerprint)
 
 
 def with_blocks(windows: DataFrame, radius: int) -> DataFrame:
@@ -118,9 +120,9 @@ def with_blocks(windows: DataFrame, radius: int) -> DataFrame:
     numbered = windows.withColumn("number", F.explode(F.lit(list(range(radius + 1)))))
     bits = F.expr(f"shiftright(fingerprint, number * {width}) & {2**width - 1}")
     label = (F.col("size") * (radius + 1) + F.col("number")).cast("long")
-    return numbered.withColumn("block", F.shiftleft(label, width).bitwiseOR(bits)).drop(
-        "number", "size"
-    )
+    with _wrapping_arithmetic(windows):
+        blocks = numbered.withColumn("block", F.shiftleft(label, width).bitwiseOR(bits))
+    return blocks.drop("number", "size")
 
 
 def within_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
@@ -157,6 +159,26 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     return _verified(reduce(DataFrame.union, passages), items, matching)
 
 
+def _wrapping_arithmetic(rows: DataFrame) -> AbstractContextManager:
+    """Expressions built in this block wrap around, and so pay for no overflow checks."""
+    return session_setting(rows.sparkSession, "spark.sql.ansi.enabled", "false")
+
+
+def _stride_counts(texts: DataFrame, keys: list[str], stride: int) -> DataFrame:
+    """The lanes of each stride's word pairs, and for how many pairs there is ``room`` left."""
+    last_start = F.size("words") - 1 - stride
+    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(stride)))
+    strides = texts.select(*keys, "words", F.explode(starts).alias("start"))
+    words = [F.get("words", F.col("start") + place) for place in range(stride + 1)]
+    pairs = {f"pair_{place}": F.xxhash64(*words[place : place + 2]) for place in range(stride)}
+    hashed = strides.withColumns({"room": F.size("words") - 1 - F.col("start"), **pairs})
+    lanes = [
+        reduce(operator.add, (_low_bits(F.shiftright(pair, shift)) for pair in pairs)).alias(lane)
+        for shift, lane in enumerate(_LANES)
+    ]
+    return hashed.select(*keys, "start", "room", *lanes)
+
+
 def _low_bits(value: Column) -> Column:
     return value.bitwiseAND(_ONE_PER_BYTE)
 

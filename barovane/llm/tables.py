@@ -23,24 +23,25 @@ def whole_text(name: str = "text") -> Column:
 
 def written(frame: DataFrame) -> DataFrame:
     """``frame`` as a table in the shared checkpoint folder. Its shuffle files are released."""
-    with _releasing_shuffles(frame.sparkSession):
+    with session_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return scratch.materialize(frame)
 
 
 def written_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like :func:`written`, with aggregates over all rows taken during the same write."""
-    with _releasing_shuffles(frame.sparkSession):
+    with session_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return scratch.materialize_measured(frame, **metrics)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def salted_join(
