@@ -41,6 +41,7 @@ LONGEST_STRIDE = 4
 _LANES = [f"lane_{number}" for number in range(8)]
 _ONE_PER_BYTE = 0x0101010101010101
 _INDEX_ROW_BYTES = 100
+_DOCUMENT = ["id", "has_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,10 @@ def within_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFram
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items, found = written_with(_items(benchmark, matching), shortest=F.min("length"))
+    items, found = written_with(
+        _items(benchmark, matching), shortest=F.min("length"), count=F.count("*")
+    )
+    shares = _shingle_shares(items, found["count"], matching)
     stride = min(LONGEST_STRIDE, (found["shortest"] or 2 * LONGEST_STRIDE) // 2)
     item_windows, found = written_with(
         _item_windows(items, stride), rows=F.count("*"), sizes=F.collect_set("size")
@@ -143,11 +147,15 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     index_bytes = found["rows"] * (matching.radius + 1) * _INDEX_ROW_BYTES
     slice_count = max(math.ceil(index_bytes / matching.index_bytes), 1)
 
-    keys = ["doc_id", "text_hash"]
-    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    texts = keyed.select("key.*", "text").dropDuplicates(keys)
+    # Keys without nulls let deduplication, windows and the join back all share one shuffle.
+    keys = dict(zip(_DOCUMENT, [F.zeroifnull("doc_id"), F.isnotnull("doc_id"), F.xxhash64("text")]))
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumns(keys)
+    texts = texts.drop("doc_id").dropDuplicates(_DOCUMENT)
     windows = window_fingerprints(
-        texts.select(*keys, _words().alias("words")), keys, stride, sorted(found["sizes"]) or [1]
+        texts.select(*_DOCUMENT, _words().alias("words")),
+        _DOCUMENT,
+        stride,
+        sorted(found["sizes"]) or [1],
     )
     passages = []
     for number in range(slice_count):
@@ -156,7 +164,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
             windows, scratch.lookup_table(part, matching.index_bytes), matching.radius
         )
         passages.append(written(_passages(texts, hits, matching)))
-    return _verified(reduce(DataFrame.union, passages), items, matching)
+    return _verified(reduce(DataFrame.union, passages), shares, matching)
 
 
 def _wrapping_arithmetic(rows: DataFrame) -> AbstractContextManager:
@@ -235,41 +243,42 @@ def _passages(texts: DataFrame, hits: DataFrame, matching: Matching) -> DataFram
     once, however many hits it has.
     """
     place = F.struct("item", "length", (F.col("start") - F.col("offset")).alias("begin"))
-    places = hits.groupBy("doc_id", "text_hash").agg(F.collect_set(place).alias("places"))
-    key = F.struct("doc_id", "text_hash").alias("key")
-    found = texts.select(key, "text").join(places.select(key, "places"), "key")
+    places = hits.groupBy(_DOCUMENT).agg(F.collect_set(place).alias("places"))
+    key = F.struct(F.when(F.col("has_id"), F.col("id")).alias("doc_id"), "text_hash")
+    found = texts.join(places, _DOCUMENT).withColumn("key", key)
     each = found.select("key", "places", _words().alias("words")).select(
         "key", "words", F.inline("places")
     )
     slack = F.ceil(F.col("length") * (1 - matching.similarity)).cast("int")
     first = F.greatest(F.col("begin") - slack, F.lit(0))
     cut = each.withColumn("passage", F.slice("words", first + 1, F.col("length") + 2 * slack))
-    return cut.select(
-        "key", "item", "begin", _shingles("passage", matching.shingle_words).alias("shingles")
-    )
+    return cut.select("key", "item", _shingles("passage", matching.shingle_words).alias("shingles"))
 
 
-def _verified(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    held = passages.select(
-        "key", "item", "begin", F.explode("shingles").alias("shingle")
-    ).distinct()
-    weighed = salted_join(
-        written(held), _shingle_shares(items, matching), ["item", "shingle"], ["key"]
-    )
-    per_passage = weighed.groupBy("key", "item", "item_id", "begin").agg(
-        F.sum("share").alias("share")
+def _verified(passages: DataFrame, shares: DataFrame, matching: Matching) -> DataFrame:
+    held = F.filter("shares", lambda own: F.array_contains("shingles", own["shingle"]))
+    similarity = F.round(
+        F.aggregate(held["share"], F.lit(0.0), lambda total, share: total + share), 9
     )
-    best = per_passage.groupBy("key", "item_id").agg(F.round(F.max("share"), 9).alias("similarity"))
+    scored = salted_join(passages, shares, ["item"], ["key"]).withColumn("similarity", similarity)
+    best = scored.groupBy("key", "item_id").agg(F.max("similarity").alias("similarity"))
     return best.where(F.col("similarity") >= matching.similarity)
 
 
-def _shingle_shares(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each shingle's ``share`` of its item's weight."""
-    shingles = items.select(
-        "item", "item_id", F.explode(_shingles("words", matching.shingle_words)).alias("shingle")
+def _shingle_shares(items: DataFrame, item_count: int, matching: Matching) -> DataFrame:
+    """For each item, the ``shares`` of its weight that its shingles have."""
+    shingle = F.explode(_shingles("words", matching.shingle_words)).alias("shingle")
+    shingles = items.select("item", "item_id", shingle)
+    weight = F.log1p(item_count / F.col("count")).alias("weight")
+    weighed = (
+        shingles.join(shingles.groupBy("shingle").count(), "shingle")
+        .groupBy("item", "item_id")
+        .agg(
+            F.collect_list(F.struct("shingle", weight)).alias("weights"),
+            F.sum(weight).alias("total"),
+        )
+    )
+    shares = F.transform(
+        "weights", lambda own: own.withField("share", own["weight"] / F.col("total"))
     )
-    frequencies = shingles.groupBy("shingle").agg(F.count("*").alias("size"))
-    counted = salted_join(shingles, frequencies, ["shingle"], ["item"], sizes=frequencies)
-    weight = F.log1p(items.count() / F.col("size"))
-    share = weight / F.sum(weight).over(Window.partitionBy("item"))
-    return written(counted.select("item", "item_id", "shingle", share.alias("share")))
+    return weighed.select("item", "item_id", shares.alias("shares"))
