@@ -27,7 +27,7 @@ class Encoder:
     The file is read where the encoder is made and travels with it, so executors need no copy.
 
     Set ``by_word`` for a tokenizer that drops white space and never merges across it. It then sees
-    each distinct word once per worker, which gives the same ids many times faster.
+    most distinct words once per worker, which gives the same ids many times faster.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool = False):
@@ -50,11 +50,10 @@ class Encoder:
         words = vocabulary.to_numpy(zero_copy_only=False)
         found = list(map(self._cache.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > CACHED_WORDS:
-            self._cache.clear()
         for place, ids in zip(missing, self._tokenize(words[missing].tolist())):
             found[place] = ids
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
+            # Frequent words turn up early, so a full cache is best left as it is.
+            if len(self._cache) < CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
                 self._cache[words[place]] = ids
         return found
 
