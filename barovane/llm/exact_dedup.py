@@ -37,9 +37,8 @@ def group_equal_texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that :func:`group_equal_texts` keeps, with all their columns unchanged."""
     settled = _partition(docs, [name for name in docs.columns if name != "doc_id"])
-    return settled.where("kept").select(
-        [F.col("carried")[name].alias(name) for name in docs.columns]
-    )
+    own = [F.col("carried")[name].alias(name) for name in docs.columns]
+    return settled.where("kept").select(own)
 
 
 def _partition(docs: DataFrame, carry: list[str]) -> DataFrame:
@@ -57,15 +56,14 @@ def _partition(docs: DataFrame, carry: list[str]) -> DataFrame:
         has_ended = (F.length(content) <= offset + width) & F.col("row").isNotNull()
         is_alone = F.col("child").isNull()
         is_open = ~(is_alone | has_ended)
+        keep_id = F.when(is_alone, F.col("carried.doc_id")).otherwise(F.col("best.doc_id"))
         level, found = written_with(
             _with_children(digits).select(
                 "carried",
                 F.when(is_open, F.col("text")).alias("text"),
                 F.coalesce("row", F.monotonically_increasing_id()).alias("row"),
                 F.when(is_open, F.col("child")).alias("group"),
-                F.when(is_alone, F.col("carried.doc_id")).otherwise(F.col("best.doc_id")).alias(
-                    "keep_id"
-                ),
+                keep_id.alias("keep_id"),
                 F.coalesce("size", F.lit(1)).alias("group_size"),
                 (is_alone | (F.col("row") == F.col("best.row"))).alias("kept"),
             ),

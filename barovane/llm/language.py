@@ -95,9 +95,8 @@ def fit_languages(
     languages, labels = np.unique(sample["lang"].to_numpy()[usable], return_inverse=True)
     held_back = np.zeros(len(labels), bool)
     for label in range(len(languages)):
-        held_back[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = (
-            True
-        )
+        own = np.flatnonzero(labels == label)
+        held_back[own[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
     bags = [ids[offsets[row] : offsets[row + 1]] for row in usable[~held_back]]
     model = LanguageModel(tuple(languages), *_descend(bags, labels[~held_back], epochs))
     if not held_back.any():
@@ -150,9 +149,8 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes = arrays.gram_hashes(points, length)
         count = len(hashes)
         buckets[:count, column] = hashes & np.uint64(BUCKETS - 1)
-        wanted[:count, column] = (
-            (room[:count] >= length) & (letters_before[length:] > letters_before[:count])
-        )
+        has_letter = letters_before[length:] > letters_before[:count]
+        wanted[:count, column] = has_letter & (room[:count] >= length)
     return buckets[wanted].astype(np.intp), arrays.offsets_of(wanted.sum(axis=1))[offsets]
 
 
@@ -199,11 +197,9 @@ def _calibrated(
     probabilities = model.calibrate(logits, counts)
     order = np.argsort(-probabilities.max(axis=1))
     right = np.cumsum(probabilities.argmax(axis=1)[order] == labels[order])
-    precise = order[right >= precision * np.arange(1, len(order) + 1)]
-    lowest = probabilities[precise[-1]].max() if len(precise) else 1.0
-    # If nothing had to be rejected, the lowest score seen says nothing about where errors begin.
-    return (
-        model
-        if right[-1] >= precision * len(order)
-        else replace(model, reject_below=max(lowest, 0.5))
-    )
+    is_precise = right >= precision * np.arange(1, len(order) + 1)
+    # If nothing has to be rejected, the lowest score seen says nothing about where errors begin.
+    if is_precise[-1]:
+        return model
+    lowest = probabilities[order[is_precise][-1]].max() if is_precise.any() else 1.0
+    return replace(model, reject_below=max(lowest, model.reject_below))

@@ -65,9 +65,8 @@ class _Sweep:
             )
             gates[:, :3], gates[:, 3] = sigmoid(gates[:, :3]), np.tanh(gates[:, 3])
             cells = gates[:, 1] * self.cells[before] + gates[:, 0] * gates[:, 3]
-            self.gates[rows], self.cells[rows], self.hidden[rows] = (
-                gates, cells, gates[:, 2] * np.tanh(cells)
-            )
+            self.gates[rows], self.cells[rows] = gates, cells
+            self.hidden[rows] = gates[:, 2] * np.tanh(cells)
 
     def backpropagate(self, by_hidden: np.ndarray, found: Weights) -> np.ndarray:
         """Add this direction's weight gradients to ``found``, and return the gradient by inputs."""

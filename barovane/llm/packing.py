@@ -101,9 +101,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct("offset", "token_ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id", "context", "step_id", "rank").agg(ordered)
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
-    return sequences.withColumns({"offsets": F.col("pieces.offset"), "token_ids": joined}).drop(
-        "pieces"
-    )
+    contents = {"offsets": F.col("pieces.offset"), "token_ids": joined}
+    return sequences.withColumns(contents).drop("pieces")
 
 
 class _Tiers:

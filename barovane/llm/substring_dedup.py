@@ -104,9 +104,8 @@ def cut_repeated_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     repeats = spans.where("NOT is_original").groupBy("doc_id")
     cuts = repeats.agg(F.collect_list(F.array("start_word", "end_word")).alias("cuts"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
-    return rows.select(F.col("row").withField("text", cut("row.text", "cuts")).alias("row")).select(
-        "row.*"
-    )
+    shortened = F.col("row").withField("text", cut("row.text", "cuts"))
+    return rows.withColumn("row", shortened).select("row.*")
 
 
 def _without(text: str, cuts: list[list[int]]) -> str:

@@ -63,9 +63,10 @@ def salted_join(
         sizes = rows.groupBy(keys).agg(F.count("*").alias("size"))
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(most_salts)).cast("int")
-    frequent = sizes.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size")).limit(HOT_KEYS)
     # Keys may be long, so only their hashes are broadcast. A collision merely salts a rare key.
-    hot = frequent.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.max(salts).alias("_salts"))
+    hashed = sizes.select(F.xxhash64(*keys).alias("_key"), "size")
+    frequent = hashed.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size")).limit(HOT_KEYS)
+    hot = frequent.groupBy("_key").agg(F.max(salts).alias("_salts"))
     hot = F.broadcast(written(hot))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
@@ -97,9 +98,9 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
-    """About ``size`` rows and never more: those with the lowest uniform ``draw``.
+    """About ``size`` distinct rows and never more: those with the lowest uniform ``draw``.
 
     A filter comes first, so the rows that meet for the limit do not grow with the number of tasks.
     """
     share = 1.25 * size / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw).limit(size)
+    return rows.where(draw < share).distinct().orderBy(draw).limit(size)
