@@ -81,19 +81,16 @@ def pack_documents(
     are the steps.
 
     A null or empty text is just the end token. Repeated rows and rows without an id are packed like
-    any other.
+    any other, however many there are.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    # A row weighs something even without text.
-    total = texts.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id", "text"), math.ceil(total / shard_bytes))
 
     def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         return _pack_shard(key[0].as_py(), rows, shared.value, plan)
 
-    return texts.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, _PIECES)
+    return _with_shards(texts, shard_bytes).groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -105,6 +102,34 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.withColumns(contents).drop("pieces")
 
 
+def _with_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add each row's ``shard``. If one row's repeats would overfill a shard, they are parted."""
+    # A row weighs something even without text.
+    weight = F.octet_length("text").cast("long") + 64
+    loads = texts.groupBy(F.xxhash64("doc_id", "text")).agg(
+        F.sum(weight).alias("total"), (F.sum(weight) - F.max(weight)).alias("repeated")
+    )
+    total, repeated = loads.agg(F.sum("total"), F.zeroifnull(F.max("repeated"))).first()
+    if repeated > shard_bytes:
+        texts = _with_repeat_numbers(texts)
+    shard = F.pmod(F.xxhash64(*texts.columns), math.ceil((total or 1) / shard_bytes))
+    return texts.select("doc_id", "text", shard.alias("shard"))
+
+
+def _with_repeat_numbers(texts: DataFrame) -> DataFrame:
+    """Add ``repeat``, which numbers identical rows from 0.
+
+    They are counted and then made again in two steps, so no task makes all repeats of a row.
+    """
+    count, first = F.col("count"), F.col("first")
+    run = F.ceil(F.sqrt(count))
+    counted = texts.groupBy("doc_id", "text").count()
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, run)))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeat = F.explode(F.sequence(first, F.least(first + run, count) - 1)).alias("repeat")
+    return runs.repartition(tasks, "doc_id", "text", "first").select("doc_id", "text", repeat)
+
+
 class _Tiers:
     """The pieces that wait to be packed, each in the smallest tier that holds it, by length."""
 

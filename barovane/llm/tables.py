@@ -54,9 +54,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join to a ``lookup`` with one row per key, however uneven the keys are.
 
-    The rows of a frequent key are dealt over many tasks by a hash of ``spread_by``, and its lookup
-    row is copied to each. ``sizes`` has each key's number of rows as ``size``; without it the rows
-    are counted here, and so read twice.
+    The rows of a frequent key are dealt over many tasks by a hash of ``spread_by`` and of the
+    partition that they come from, and its lookup row is copied to each. ``sizes`` has each key's
+    number of rows as ``size``; without it the rows are counted here, and so read twice.
     """
     keys = list(keys)
     if sizes is None:
@@ -73,7 +73,8 @@ def salted_join(
         marked = frame.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
         return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_key", "_salts")
 
-    dealt = salted(rows, F.pmod(F.hash(*spread_by), "_salts"))
+    # The partition parts even identical rows, and unlike a row number it is the same in a retry.
+    dealt = salted(rows, F.pmod(F.hash(*spread_by, F.spark_partition_id()), "_salts"))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -96,6 +96,19 @@ def test_every_token_lies_in_exactly_one_place(spark, ids_of):
     assert rows_of(again) == rows_of(pieces)
 
 
+def test_a_much_repeated_row_is_packed_in_many_shards(spark, ids_of):
+    rows = [*ROWS, *[(None, prose(40, 1))] * 500]
+    pieces = pack_documents(documents(spark, rows), training_encoder(), PLAN, shard_bytes=20_000)
+    by_shard, by_document, expected = Counter(), Counter(), Counter()
+    for piece in pieces.collect():
+        by_shard[piece.sequence_id >> 32] += piece.length
+        by_document[piece.doc_id] += piece.length
+    for doc_id, text in rows:
+        expected[doc_id] += len(ids_of(text))
+    assert by_document == expected
+    assert max(by_shard.values()) < 2 * by_shard.total() / len(by_shard)
+
+
 def test_odd_rows(odd_docs, no_docs, ids_of):
     totals = pack_documents(odd_docs, training_encoder()).groupBy("doc_id").sum("length")
     expected = Counter()

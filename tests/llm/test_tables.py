@@ -26,6 +26,16 @@ def test_a_salted_join_is_a_plain_join_without_a_large_task(spark, configure, ho
     assert max(sizes) < 2 * sum(sizes) / 12
 
 
+def test_a_salted_join_spreads_identical_rows(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "12")
+    rows = spark.range(0, 12_000, 1, 96).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, spark.range(12_000).toDF("key"), ["key"], ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 12_000 and max(sizes) < 2 * sum(sizes) / 12
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     samples = [bounded_sample(spark.range(0, 5000, 1, n), uniform("id"), 100) for n in (1, 7)]
     assert rows_of(samples[0]) == rows_of(samples[1]) and samples[0].count() == 100
