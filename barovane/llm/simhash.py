@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from barovane.llm.tables import row_key, salted_join, whole_text, written, written_with
+from barovane.llm.tables import flat_key, row_key, salted_join, whole_text, written, written_with
 from barovane.llm.workers import map_texts, ship_library
 from barovane.operators.components import connected_components
 from barovane.operators.ordering import first_per_key
@@ -67,9 +67,12 @@ def simhash_components(
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One unchanged row of each of the :func:`simhash_components`: that with the smallest id."""
     _, leaders = _components(docs, shingle_words, radius, TILE_SIZE)
-    keyed = docs.select(row_key().alias("leader"), F.struct("*").alias("row"))
-    distinct = first_per_key(keyed, ["leader"], [F.lit(0)])
-    return distinct.join(leaders, "leader", "left_semi").select("row.*")
+    keys = flat_key(row_key())
+    parts = [part.alias(name) for name, part in keys.items()]
+    keyed = docs.select(*parts, F.struct("*").alias("row"))
+    distinct = first_per_key(keyed, list(keys), [F.lit(0)])
+    # Leaders are distinct. A semi join would be pushed below the window, and shuffle on its own.
+    return distinct.join(leaders.withColumns(flat_key(F.col("leader"))), list(keys)).select("row.*")
 
 
 def link_fingerprints(

@@ -93,6 +93,15 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def flat_key(key: Column) -> dict[str, Column]:
+    """A :func:`row_key` as columns without nulls, on which a window and a join share a shuffle."""
+    return {
+        "id": F.zeroifnull(key["doc_id"]),
+        "has_id": F.isnotnull(key["doc_id"]),
+        "text_hash": key["text_hash"],
+    }
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 to 1 that looks random but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53

@@ -74,6 +74,13 @@ def test_a_chain_of_edits_is_one_component(spark):
     assert rows_of(drop_near_copies(docs), "doc_id") == [(n,) for n in sorted(set(expected))]
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_copies(documents(spark, [(1, "one text"), (2, "one text")])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1, shuffled
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = rows_of(simhash_components(odd_docs), "doc_id", "component_id")
     assert found == [(None, None), (1, 1), (2, 1), (3, 1), *((n, n) for n in (4, 4, 5, 5, 6, 7))]
