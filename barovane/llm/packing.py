@@ -192,6 +192,8 @@ def balance_steps(windows: list[Window], plan: PackingPlan) -> list[tuple[int, i
 def _pack_shard(shard: int, rows: pa.Table, encoder: Encoder, plan: PackingPlan) -> pa.Table:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, offsets = encoder.encode(rows["text"].combine_chunks())
+    # Workers outlive their tasks, and Arrow would keep the encoder's freed buffers to itself.
+    pa.default_memory_pool().release_unused()
     lengths = np.diff(offsets).tolist()
     documents, records = [], []
     for number, (step, rank, window) in enumerate(

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from barovane.llm import arrays
@@ -35,7 +36,9 @@ class Encoder:
         self.end_id = end_id
         self.by_word = by_word
         self._tokenizer: Tokenizer | None = None
-        self._cache: dict[str, bytes] = {}
+        # As Arrow arrays, the cached words take a fraction of a dictionary's memory.
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids as a ragged array with one run per text."""
@@ -47,15 +50,23 @@ class Encoder:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def _cached(self, vocabulary: pa.Array) -> list[bytes]:
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        found = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize(words[missing].tolist())):
-            found[place] = ids
-            # Frequent words turn up early, so a full cache is best left as it is.
-            if len(self._cache) < CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._cache[words[place]] = ids
-        return found
+        places = pc.index_in(self._known_words, vocabulary)
+        known = self._known_ids.filter(places.is_valid())
+        found = np.full(len(vocabulary), None, object)
+        found[places.drop_null().to_numpy()] = known.to_numpy(zero_copy_only=False)
+        missing = np.flatnonzero(np.equal(found, None))
+        words = vocabulary.take(missing)
+        ids = pa.array(self._tokenize(words.to_pylist()), pa.binary())
+        found[missing] = ids.to_numpy(zero_copy_only=False)
+        self._remember(words.cast(pa.string()), ids)
+        return found.tolist()
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        # Frequent words turn up early, so a full cache is best left as it is.
+        if room := CACHED_WORDS - len(self._known_words):
+            is_short = pc.less_equal(pc.utf8_length(words), _LONGEST_CACHED_WORD)
+            self._known_words = pa.concat_arrays([self._known_words, words.filter(is_short)[:room]])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.filter(is_short)[:room]])
 
     def _tokenize(self, strings: list[str]) -> list[bytes]:
         if self._tokenizer is None:

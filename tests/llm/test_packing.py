@@ -46,6 +46,13 @@ def test_encoding_word_by_word_gives_the_same_ids(encoder, ids_of, texts):
     )
 
 
+def test_a_full_word_cache_changes_no_ids(monkeypatch, ids_of):
+    monkeypatch.setattr("barovane.llm.tokenizing.CACHED_WORDS", 30)
+    encoder = training_encoder()
+    for text in ["x" * 100, *(text for _, text in ROWS[:12])] * 2:
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_keeps_spaces_sees_whole_texts():
     path, text = vocabulary_file("byte_bpe_50k.json"), "two  spaces\n"
     ids, _ = Encoder(path, end_id=50256).encode(pa.array([text]))
