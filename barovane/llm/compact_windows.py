@@ -58,12 +58,12 @@ def interval_join(
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     """The exact Jaccard similarity of the sets in each aligned window of two like arrays."""
     places = np.arange(len(left))
-    sizes = _distinct_counts(left, places, width) + _distinct_counts(right, places, width)
-    union = _distinct_counts(np.column_stack([left, right]).ravel(), places.repeat(2), width)
+    sizes = distinct_counts(left, places, width) + distinct_counts(right, places, width)
+    union = distinct_counts(np.column_stack([left, right]).ravel(), places.repeat(2), width)
     return (sizes - union) / union
 
 
-def _distinct_counts(values: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+def distinct_counts(values: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
     """A value counts in the windows that hold it but not its previous occurrence."""
     length = places[-1] + 1
     order = np.argsort(values, kind="stable")

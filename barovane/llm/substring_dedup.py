@@ -13,6 +13,10 @@ A first occurrence may hold only part of a passage that two later documents shar
 whose signatures all recur, but which no source matches word for word, are therefore compared with
 each other exactly. With that, no verbatim repeat is ever missed.
 
+A first occurrence can hide a near copy likewise, by taking its votes and failing verification. So
+passages with enough recurring signatures that are still without a source meet the other such
+passages too, through their rarest shingles, until each has a source or no holder is left.
+
 Texts are read once, into a table of four bytes per word. No task holds more than a slice of
 documents or the links of single documents.
 """
@@ -20,7 +24,8 @@ documents or the links of single documents.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +36,22 @@ from pyspark.sql import functions as F
 from barovane.llm import arrays
 from barovane.llm.arrays import Words
 from barovane.llm.compact_windows import interval_join, sliding_jaccard, tree_windows
-from barovane.llm.tables import salted_join, whole_text, written
+from barovane.llm.prefix_filter import Passages
+from barovane.llm.tables import salted_join, whole_text, written, written_with
 from barovane.llm.workers import map_batches, map_slices, map_texts, ship_library
 
 _WORD_TYPE = np.dtype("<u4")
 _WORD = re.compile(r"\S+\s*", re.ASCII)
 _WINDOWS = "signature long, doc_id long, centre int, first int, stop int"
 _OCCURRENCES = "signature long, doc_id long, centre int, size long"
-_CANDIDATES = "doc_id long, first int, stop int, source_id long, shift int"
-_FINDINGS = "doc_id long, start int, end int, source_id long, similarity double, passage long"
+_CANDIDATES = "doc_id long, first int, stop int, source_id long, shift int, recurs boolean"
+_FINDINGS = (
+    "doc_id long, start int, end int, source_id long, similarity double, passage long, words binary"
+)
+_PLACES = "shingle long, doc_id long, start int, place int"
+_PREFIXES = "key long, doc_id long, place int, first int, stop int, size long, turn long, seeks int"
+# A passage meets about this many holders of a shingle at first, and this many times more each pass.
+_HOLDER_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -82,12 +94,12 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     candidates = written(
         map_batches(by_document, partial(_join_intervals, search=search), _CANDIDATES)
     )
-    cases = _with_source_words(candidates, words, search).join(words, "doc_id")
-    findings = written(
-        map_slices(cases, "words", partial(_verify_documents, search=search), _FINDINGS)
-    )
-    verified = findings.where("passage IS NULL").drop("passage")
-    return _merged(verified.unionByName(_equal_passages(findings.where("passage IS NOT NULL"))))
+    findings = _findings(candidates, words, search)
+    equal = written(_equal_passages(findings.where("passage IS NOT NULL").drop("words")))
+    spans = findings.where("source_id IS NOT NULL").drop("passage", "words").unionByName(equal)
+    stretches = findings.where("words IS NOT NULL").select("doc_id", "start", "words")
+    hidden = _hidden_copies(_prefix_table(stretches, spans, search), words, search)
+    return _merged(reduce(DataFrame.unionByName, hidden, spans))
 
 
 def cut_repeated_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -203,7 +215,7 @@ def _links(words: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _join_intervals(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
-    """Candidates with a source, and then doubtful passages, which have none."""
+    """Candidates with a source, and then doubtful and recurring passages, which have none."""
     doc_id = batch["doc_id"].to_numpy().repeat(batch["links"].value_lengths().to_numpy())
     first, stop, source_id, shift = (
         field.to_numpy() for field in batch["links"].flatten().flatten()
@@ -220,15 +232,29 @@ def _join_intervals(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[di
         "stop": stops,
         "source_id": source_id[link],
         "shift": shift[link],
+        "recurs": pa.nulls(len(link)),
     }
 
     # A passage is doubtful if all its signatures recur, unless enough of them first occur right
     # here for every copy to find it. These weights reach the bound in just that case.
     weights = search.hashes + ((source_id != doc_id) | (shift != 0))
     bound = search.hashes**2 + search.hashes - search.votes + 1
-    link, starts, stops = interval_join([doc_id], first, stop, weights, bound)
-    none = pa.nulls(len(link))
-    yield {"doc_id": doc_id[link], "first": starts, "stop": stops, "source_id": none, "shift": none}
+    doubtful = interval_join([doc_id], first, stop, weights, bound)
+    recurring = interval_join([doc_id], first, stop, np.ones_like(votes), search.votes)
+    for recurs, (link, starts, stops) in [(False, doubtful), (True, recurring)]:
+        yield {
+            "doc_id": doc_id[link],
+            "first": starts,
+            "stop": stops,
+            "source_id": pa.nulls(len(link)),
+            "shift": pa.nulls(len(link)),
+            "recurs": np.full(len(link), recurs),
+        }
+
+
+def _findings(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    cases = _with_source_words(candidates, words, search).join(words, "doc_id")
+    return written(map_slices(cases, "words", partial(_verify_documents, search=search), _FINDINGS))
 
 
 def _with_source_words(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
@@ -239,36 +265,40 @@ def _with_source_words(candidates: DataFrame, words: DataFrame, search: PassageS
     length = (F.col("stop") - F.col("first") + search.passage_words - 1) * _WORD_TYPE.itemsize
     cut = joined.withColumn("words", F.substring("words", start + 1, length))
     both = cut.unionByName(candidates.where("source_id IS NULL"), allowMissingColumns=True)
-    candidate = F.struct("source_id", "first", "stop", "shift", "words")
+    candidate = F.struct("source_id", "first", "stop", "shift", "recurs", "words")
     return both.groupBy("doc_id").agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
 
 
 def _verify_documents(batch: pa.RecordBatch, search: PassageSearch) -> dict[str, list]:
     findings = [finding for row in batch.to_pylist() for finding in _verify(**row, search=search)]
-    names = ("doc_id", "start", "end", "source_id", "similarity", "passage")
+    names = ("doc_id", "start", "end", "source_id", "similarity", "passage", "words")
     return {name: [finding[place] for finding in findings] for place, name in enumerate(names)}
 
 
 def _verify(
     doc_id: int, candidates: list[dict], words: bytes, search: PassageSearch
 ) -> Iterator[tuple]:
-    """One document's verified spans, their originals, and the passages that remain doubtful."""
+    """One document's verified spans, their originals, and the passages that remain doubtful.
+
+    Last come the stretches of recurring passages that are no verbatim copies, with their words.
+    """
     shingles = _shingles(words, search)
     count = len(shingles) - search.width + 1
     is_doubtful, is_copied, sources = (
         np.zeros(count, bool), np.zeros(count, bool), np.zeros(count, np.int64)
     )
-    for source_id, first, stop, shift, source_words in (
+    is_recurring = np.zeros(count, bool)
+    for source_id, first, stop, shift, recurs, source_words in (
         case.values() for case in reversed(candidates)
     ):
         if source_id is None:
-            is_doubtful[first:stop] = True
+            (is_recurring if recurs else is_doubtful)[first:stop] = True
             continue
-        theirs = _shingles(source_words, search)
+        theirs = _shingles(source_words, search)[: len(shingles) - first]
         own = shingles[first : first + len(theirs)]
         for start, end, similarity in _similar_spans(own, theirs, search):
-            yield doc_id, first + start, first + end, source_id, similarity, None
-            yield source_id, first + start + shift, first + end + shift, source_id, similarity, None
+            for holder, offset in [(doc_id, first), (source_id, first + shift)]:
+                yield holder, offset + start, offset + end, source_id, similarity, None, None
         for start, end in arrays.true_runs(own == theirs) + first:
             verbatim = slice(start, max(start, end - search.width + 1))
             is_copied[verbatim], sources[verbatim] = True, source_id
@@ -277,9 +307,14 @@ def _verify(
     _, earliest, inverse = np.unique(passages, return_index=True, return_inverse=True)
     origin = earliest[inverse]
     for start, stop in arrays.true_runs(is_copied[origin] & ~is_copied):
-        yield doc_id, start, stop - 1 + search.passage_words, sources[origin[start]], 1.0, None
+        end = stop - 1 + search.passage_words
+        yield doc_id, start, end, sources[origin[start]], 1.0, None, None
     for start in np.flatnonzero(is_doubtful[origin] & ~is_copied[origin]).tolist():
-        yield doc_id, start, start + search.passage_words, None, 1.0, passages.item(start)
+        yield doc_id, start, start + search.passage_words, None, 1.0, passages.item(start), None
+    for start, stop in arrays.true_runs(is_recurring[origin] & ~is_copied[origin]):
+        end = stop - 1 + search.passage_words
+        stretch = words[start * _WORD_TYPE.itemsize : end * _WORD_TYPE.itemsize]
+        yield doc_id, start, end, None, None, None, stretch
 
 
 def _similar_spans(
@@ -311,6 +346,135 @@ def _equal_passages(doubtful: DataFrame) -> DataFrame:
     return found.drop("passage", "last_id", "size")
 
 
+def _prefix_table(stretches: DataFrame, spans: DataFrame, search: PassageSearch) -> DataFrame:
+    """The rarest shingles of each passage that ``seeks`` a source, and of each that may be one."""
+    places = map_slices(stretches, "words", partial(_shingle_places, search=search), _PLACES)
+    counted = places.groupBy("shingle").agg(
+        F.min("doc_id").alias("first_id"),
+        F.max("doc_id").alias("last_id"),
+        F.count("*").alias("size"),
+    )
+    shared = written(counted.where("first_id < last_id"))
+    found = salted_join(places, shared, ["shingle"], ["doc_id"], sizes=shared)
+    fact = F.expr("struct(place, size, first_id < doc_id AS earlier, last_id > doc_id AS later)")
+    facts = found.groupBy("doc_id", "start").agg(F.collect_list(fact).alias("shared"))
+    cases = stretches.join(facts, ["doc_id", "start"]).join(_settled(spans), "doc_id", "left")
+    return written(map_slices(cases, "words", partial(_prefixes, search=search), _PREFIXES))
+
+
+def _settled(spans: DataFrame) -> DataFrame:
+    """For each document, the ranges of passages that are ``settled`` by having a source."""
+    repeats = spans.where("doc_id != source_id").groupBy("doc_id")
+    return repeats.agg(F.collect_set(F.struct("start", "end")).alias("settled"))
+
+
+def _shingle_places(batch: pa.RecordBatch, search: PassageSearch) -> dict[str, np.ndarray]:
+    """Every shingle of some stretches, with its place in its stretch."""
+    lengths = pc.binary_length(batch["words"]).to_numpy() // _WORD_TYPE.itemsize
+    offsets, counts = arrays.offsets_of(lengths)[:-1], lengths - search.shingle_words + 1
+    places = arrays.ranges(offsets, counts)
+    return {
+        "shingle": _shingles(b"".join(batch["words"].to_pylist()), search)[places].view(np.int64),
+        "doc_id": batch["doc_id"].to_numpy().repeat(counts),
+        "start": batch["start"].to_numpy().repeat(counts),
+        "place": places - offsets.repeat(counts),
+    }
+
+
+def _fields(lists: pa.Array) -> list[np.ndarray]:
+    """For all structs in a column of lists: their row numbers, and then each of their fields."""
+    rows = np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
+    return [rows, *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())]
+
+
+def _prefixes(batch: pa.RecordBatch, search: PassageSearch) -> dict[str, np.ndarray]:
+    lengths = pc.binary_length(batch["words"]).to_numpy() // _WORD_TYPE.itemsize
+    offsets, owner = arrays.offsets_of(lengths), np.arange(len(batch)).repeat(lengths)
+    doc_ids, origins = batch["doc_id"].to_numpy(), offsets[:-1] - batch["start"].to_numpy()
+    shingles = _shingles(b"".join(batch["words"].to_pylist()), search)
+    sizes, is_earlier, is_later = (np.zeros(len(shingles), kind) for kind in (np.int64, bool, bool))
+    row, place, *facts = _fields(batch["shared"])
+    for column, values in zip((sizes, is_earlier, is_later), facts):
+        column[offsets[row] + place] = values
+    # A shingle's first holder has the first turn. The others are dealt by a hash, without a sort.
+    draws = arrays.mix(doc_ids.view(np.uint64)).view(np.int64)[owner[: len(shingles)]]
+    turns = draws % np.maximum(sizes, 1) * is_earlier
+
+    passages = Passages(shingles, sizes, search.width)
+    count, stops = len(passages.distinct), offsets[1:] - search.passage_words + 1
+    is_whole, is_open = np.arange(count) < stops[owner[:count]], np.ones(count, bool)
+    row, start, end = _fields(batch["settled"])
+    settled = origins[row] + np.stack([start, end - search.passage_words + 1])
+    for first, stop in settled.clip(offsets[row], stops[row]).T.tolist():
+        is_open[first:stop] = False
+
+    found = [np.zeros((8, 0), np.int64)]
+    for seeks, is_shared in [(1, is_earlier), (0, is_later)]:
+        shared = passages.count(is_shared)
+        for is_plain, with_plain in product((False, True), repeat=2):
+            least = passages.least_shared(search.similarity, with_plain)
+            is_able = is_whole & (passages.is_plain == is_plain) & (shared >= least)
+            if seeks:
+                starts = passages.trimmed(is_able, is_shared)
+                starts = starts[is_open[starts]]
+            else:
+                starts = np.flatnonzero(is_able)
+                content = _passage_hashes(shingles, starts, search) + owner[starts]
+                starts = np.sort(starts[np.unique(content, return_index=True)[1]])
+            # Two plain passages need the shortest prefixes, so each pairing has keys of its own.
+            pairing = 2 * is_plain + with_plain if seeks else 2 * with_plain + is_plain
+            for places in passages.prefixes(starts, least):
+                places = places[:, is_shared[places[0]]]
+                place, row = places[0], owner[places[0]]
+                key, role = shingles[place].view(np.int64) ^ pairing, np.full(len(row), seeks)
+                columns = [key, doc_ids[row], places - origins[row], sizes[place], turns[place]]
+                found.append(np.vstack([*columns, role]))
+    names = ("key", "doc_id", "place", "first", "stop", "size", "turn", "seeks")
+    return dict(zip(names, np.hstack(found)))
+
+
+def _hidden_copies(
+    prefixes: DataFrame, words: DataFrame, search: PassageSearch
+) -> Iterator[DataFrame]:
+    """The spans that open passages have in common with the earlier holders of their prefixes.
+
+    Holders take their turns in growing groups, and a passage leaves once it has a source. So a
+    crowd of near copies is not paired, while a passage without a source meets every holder.
+    """
+    holders = prefixes.where("seeks = 0").selectExpr(
+        "key", "turn", "doc_id AS source_id", "place AS source_place"
+    )
+    firsts = holders.groupBy("key").agg(F.min("source_id").alias("first_id"))
+    seekers = salted_join(prefixes.where("seeks = 1"), firsts, ["key"], ["doc_id"])
+    seekers = seekers.where("first_id < doc_id").drop("first_id", "turn", "seeks")
+    done = 0
+    while True:
+        seekers, left = written_with(seekers.where(F.col("size") > done), rows=F.count("*"))
+        if not left["rows"]:
+            return
+        reach = max(done, 1) * _HOLDER_GROWTH
+        due = holders.where(F.col("turn").between(done, reach - 1))
+        pairs = salted_join(seekers, due, ["key"], ["doc_id"]).where("source_id < doc_id")
+        aligned = pairs.withColumn("shift", F.col("source_place") - F.col("place"))
+        # Neighbouring passages are verified too, as they decide where a span is trimmed.
+        first = F.greatest(F.min("first") - search.width, -F.col("shift"), F.lit(0))
+        candidates = written(
+            aligned.groupBy("doc_id", "source_id", "shift").agg(
+                first.alias("first"),
+                (F.max("stop") + search.width).alias("stop"),
+                F.lit(None).cast("boolean").alias("recurs"),
+            )
+        )
+        ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+        involved = written(words.join(ids.distinct(), "doc_id", "left_semi"))
+        spans = _findings(candidates, involved, search).drop("passage", "words")
+        yield spans
+        holds = f"span.start <= start AND start + {search.passage_words} <= span.end"
+        is_settled = f"forall(sequence(first, stop - 1), start -> exists(settled, span -> {holds}))"
+        seekers = seekers.join(_settled(spans), "doc_id", "left")
+        seekers, done = seekers.where(f"{is_settled} IS NOT TRUE").drop("settled"), reach
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Unite overlapping spans. A much-copied original is first reduced to one row per start."""
     side = ["doc_id", "is_original"]

@@ -95,6 +95,35 @@ def test_no_verbatim_repeat_is_missed_among_overlapping_and_periodic_texts(spark
     assert expected <= found and len(found) < 1.05 * len(expected)
 
 
+def changed(passage: list[str], place: int, word: str) -> list[str]:
+    return [*passage[:place], word, *passage[place + 1 :]]
+
+
+def test_a_near_copy_is_found_behind_earlier_parts_and_variants(spark):
+    # The passages and their edits are made up for the test.
+    texts, expected = [], []
+    for case in range(40):
+        passage = [f"case{case}word{n}" for n in range(60)]
+        variants = [changed(passage, place, f"other{case}") for place in (15, 22, 40)]
+        texts += [*(variants if case % 2 else [passage[:40] + words(30, case)]), passage]
+        expected.append((len(texts), 0, 60, len(texts) - 1, pytest.approx(41 / 51), False))
+        texts.append(changed(passage, 30, "changed"))
+    spans = find_repeated_passages(as_documents(spark, texts))
+    assert rows_of(spans.where(spans.doc_id.isin([row[0] for row in expected]))) == expected
+
+
+def test_the_one_source_is_found_in_a_crowd_of_variants(spark):
+    # The passages and their edits are made up for the test.
+    texts = []
+    for case in range(3):
+        passage = [f"case{case}word{n}" for n in range(60)]
+        texts += [changed(passage, 20, f"other{n}") for n in range(198)]
+        texts += [passage, changed(passage, 35, "changed")]
+    spans = find_repeated_passages(as_documents(spark, texts)).where("doc_id % 200 = 199")
+    found = rows_of(spans, "doc_id", "start_word", "end_word", "source_id")
+    assert found == [(doc_id, 0, 60, doc_id - 1) for doc_id in (199, 399, 599)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     ending = documents(spark, [(8, " ".join(LONG_TEXT.split()[-55:]))])
     docs = odd_docs.unionByName(ending, allowMissingColumns=True)
