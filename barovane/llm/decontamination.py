@@ -3,7 +3,8 @@
 1. Windows of the items' sizes slide over each document in strides of a few words. A window's
    SimHash is the bitwise majority of the hashes of its word pairs. Items are fingerprinted at every
    phase of the stride, so a copied item always meets a window with its very fingerprint. Their
-   halves and quarters are indexed too, so that an edited copy still meets one.
+   halves, quarters and all their windows of two strides are indexed too, so an edited copy meets
+   one as long as it keeps three strides of words in a row, however long the item is.
 2. Fingerprints are cut into ``radius + 1`` blocks. Two within the radius agree on a whole block, so
    an equi-join on blocks finds every one of them (Norouzi, Punjani and Fleet, CVPR 2012).
 3. Each candidate passage is verified exactly. Its similarity is the weighted share of the item's
@@ -214,7 +215,7 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, stride: int) -> DataFrame:
-    """At each phase of the stride, the windows that tile an item: whole, halved and quartered."""
+    """At each phase of the stride: an item's whole, half and quarter tiles, and short windows."""
 
     def fitting(words: Column) -> Column:
         return F.array_max(
@@ -231,7 +232,9 @@ def _item_windows(items: DataFrame, stride: int) -> DataFrame:
     parts = [F.greatest(fitting(F.floor(length / count)), F.lit(2)) for count in (2, 4)]
     offset = F.col("phase") + F.col("start")
     is_tile = (F.col("start") % pairs == 0) | (offset + pairs + stride >= length)
-    return windows.where(F.col("size").isin(fitting(length), *parts) & is_tile).select(
+    # Scattered edits can spoil every tile, but leave short runs of words between them.
+    is_short = F.col("size") == F.when(length > 3 * stride, 2).otherwise(1)
+    return windows.where((F.col("size").isin(fitting(length), *parts) & is_tile) | is_short).select(
         "item", "length", offset.alias("offset"), "size", "fingerprint"
     )
 

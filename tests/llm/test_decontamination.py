@@ -78,6 +78,19 @@ def test_one_edit_anywhere_is_found_but_half_an_item_is_not(spark):
     assert (similarities[20], similarities[60]) == pytest.approx((31 / 36, 32 / 36))
 
 
+def test_scattered_edits_hide_no_copy_that_is_similar_enough(spark):
+    # The items and their edits are made up for the test.
+    cases = [(length, range(n, length, 28)) for length in (220, 400, 900) for n in range(10, 22)]
+    cases += [(12, [0])] * 4 + [(12, [11])] * 4
+    rows = []
+    for doc_id, (length, edits) in enumerate(cases):
+        copy = [f"edit{doc_id}" if n in edits else word for n, word in enumerate(item(length))]
+        rows.append((doc_id, " ".join(words(doc_id % 4, 1) + copy + words(9, 2))))
+    benchmark = table(spark, [(n, " ".join(item(n))) for n in (12, 220, 400, 900)], BENCHMARK)
+    found = rows_of(find_contamination(documents(spark, rows), benchmark), "doc_id", "item_id")
+    assert found == [(doc_id, case[0]) for doc_id, case in enumerate(cases)]
+
+
 def test_a_template_that_all_items_share_weighs_little(spark):
     items = [item(40) + [f"own{n}word{place}" for place in range(6)] for n in range(20)]
     benchmark = table(spark, [(n, " ".join(text)) for n, text in enumerate(items)], BENCHMARK)
