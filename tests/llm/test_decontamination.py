@@ -78,6 +78,14 @@ def test_one_edit_anywhere_is_found_but_half_an_item_is_not(spark):
     assert (similarities[20], similarities[60]) == pytest.approx((31 / 36, 32 / 36))
 
 
+def test_one_changed_inner_word_needs_an_item_of_29_words(spark):
+    # The items and their edits are made up for the test.
+    lengths = (15, 28, 29)
+    rows = [(n, " ".join([*item(n)[:7], "changed", *item(n)[8:]])) for n in lengths]
+    benchmark = table(spark, [(n, " ".join(item(n))) for n in lengths], BENCHMARK)
+    assert rows_of(find_contamination(documents(spark, rows), benchmark)) == [(29, 29, 0.8)]
+
+
 def test_scattered_edits_hide_no_copy_that_is_similar_enough(spark):
     # The items and their edits are made up for the test.
     cases = [(length, range(n, length, 28)) for length in (220, 400, 900) for n in range(10, 22)]
