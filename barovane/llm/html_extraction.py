@@ -8,12 +8,13 @@ every block is classified in the context of the entire page (Leonhardt, Anand an
 The network is trained on a bounded sample of pages. Extraction needs no shuffle.
 """
 
+import warnings
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barovane.llm import arrays, lstm
@@ -82,27 +83,34 @@ class BlockLabeller:
 def fit_block_labeller(
     pages: DataFrame,
     max_pages: int = 400,
-    max_page_bytes: int = 200_000,
+    max_bytes: int = 80_000_000,
     redrawn_pages: int = 2400,
     epochs: int = 5,
 ) -> BlockLabeller:
-    """Train on at most ``max_pages`` sampled pages, less those above ``max_page_bytes``.
+    """Train on at most ``max_pages`` sampled pages, drawn whole until they reach ``max_bytes``.
 
     These are labelled by their own markup, and their articles are set into ``redrawn_pages`` other
-    layouts. If the sample holds no article or prose to learn from, the labeller keeps every block.
+    layouts. If the sample holds no article or prose to learn from, a warning is given and the
+    labeller keeps every block.
     """
     sample = bounded_sample(
         pages.select(whole_text("html").alias("html")), uniform("html"), max_pages
     )
+    earlier = Window.orderBy(uniform("html")).rowsBetween(Window.unboundedPreceding, -1)
+    drawn = sample.withColumn("before", F.zeroifnull(F.sum(F.octet_length("html")).over(earlier)))
     parsed = [
-        leaf_blocks(row.html)
-        for row in sorted(sample.where(F.octet_length("html") <= max_page_bytes).collect())
+        leaf_blocks(row.html) for row in sorted(drawn.where(F.col("before") < max_bytes).collect())
     ]
     random = np.random.default_rng(0)
     weights = lstm.initial_weights(PATH_DIMENSIONS + WORD_BUCKETS + _COUNTS, UNITS, random)
     labeller = BlockLabeller(weights | {"marks": np.zeros((PATH_BUCKETS, PATH_DIMENSIONS))})
     articles = list(filter(None, map(article_texts, parsed)))
     if not articles:
+        warnings.warn(
+            "the sampled pages hold no article or prose to learn from, so every block will be kept",
+            RuntimeWarning,
+            stacklevel=2,
+        )
         return BlockLabeller(labeller.weights | {"readout_bias": np.array([np.inf])})
     redrawing = Redrawing(articles, seed=0)
     examples = [

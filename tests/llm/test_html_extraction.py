@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barovane.llm import lstm
+from barovane.llm import html_extraction, lstm
 from barovane.llm.html_blocks import leaf_blocks
 from barovane.llm.html_extraction import extract_main_text, fit_block_labeller
 from tests.builders import rows_of
@@ -104,8 +104,28 @@ def test_odd_rows(spark, labeller):
     assert rows_of(found, "page_id", "text") == [(None, whole), (1, ""), (2, ""), (2, ""), (3, "")]
 
 
+def test_large_pages_are_learnt_from(spark):
+    script = f"<script>{'x' * 250_000}</script>"
+    rows = [(n, script + page(TRAINING_LAYOUT, n)[0]) for n in range(12)]
+    html, expected = page(TRAINING_LAYOUT, 100)
+    labeller = fit_block_labeller(table(spark, rows, PAGES))
+    assert labeller.main_texts(pa.array([html])).to_pylist() == [expected]
+
+
+@pytest.mark.parametrize("max_bytes, count", [(1, 1), (30_000, 3)])
+def test_the_sample_ends_with_the_page_that_reaches_its_bytes(spark, monkeypatch, max_bytes, count):
+    read = []
+    monkeypatch.setattr(
+        html_extraction, "leaf_blocks", lambda html: read.append(len(html)) or leaf_blocks(html)
+    )
+    rows = [(n, page(TRAINING_LAYOUT, n)[0].ljust(10_000)) for n in range(8)]
+    fit_block_labeller(table(spark, rows, PAGES), max_bytes=max_bytes, redrawn_pages=1)
+    assert read == [10_000] * count
+
+
 def test_with_nothing_to_learn_from_every_block_stays(spark):
     no_pages = table(spark, [], PAGES)
-    labeller = fit_block_labeller(no_pages)
+    with pytest.warns(RuntimeWarning, match="every block will be kept"):
+        labeller = fit_block_labeller(no_pages)
     assert extract_main_text(no_pages, labeller).isEmpty()
     assert labeller.main_texts(pa.array(["<p>a<p>b"])).to_pylist() == ["a\nb"]
