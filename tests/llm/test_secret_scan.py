@@ -20,7 +20,7 @@ PLAIN_RULES = {
 
 def plain_spans(text: str) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -53,6 +53,22 @@ def test_base_spans_are_those_of_a_plain_search(spark):
     assert {span[0] for text in texts for span in plain_spans(text)} == set(PLAIN_RULES)
 
 
+def test_an_assignment_spans_its_whole_match_and_is_judged_by_its_value(spark):
+    rows = [
+        (0, '😀 Token = "0fe1dc2ba3987654" passwd=too_short', "a", "x"),
+        (1, "secret:0fe1dc2ba3987654 db://me:m4de-up-w0rd@host", "b", "x"),
+    ]
+    scanned = scan_secrets(table(spark, rows, OWNED), owner="account", repository="project")
+    found = scanned.select("doc_id", F.inline("findings"))
+    assert rows_of(found, "doc_id", "kind", "start", "end", "owners") == [
+        (0, "assign", 2, 27, 2),
+        (0, "hex", 11, 27, 2),
+        (1, "assign", 0, 23, 2),
+        (1, "hex", 7, 23, 2),
+        (1, "url", 32, 44, 1),
+    ]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, private, shared = (
         "AKIA" + "QW3RT7ZUP9LMNB2V", "AKIA" + "ZX8CV6BN4MK1JH5G", "0fe1dc2ba3987654"
