@@ -26,6 +26,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it; none if only Spark can reach its file system."""
+    system, located = locate(spark, path)
+    uri = system.makeQualified(located).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     system, located = locate(spark, folder)

@@ -25,14 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barovane import scratch
-from barovane.llm.tables import (
-    row_key,
-    salted_join,
-    session_setting,
-    whole_text,
-    written,
-    written_with,
-)
+from barovane.llm.tables import row_key, salted_join, whole_text, written, written_with
+from barovane.session import session_setting
 
 # The sizes that windows can have, in strides. An item longer than the last is tiled with windows.
 WINDOW_STRIDES = (1, 2, 3, 4, 6, 8, 12, 16, 24)

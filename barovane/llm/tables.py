@@ -1,12 +1,12 @@
 """Table-level building blocks: written intermediates and joins that withstand hot keys."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barovane import scratch
+from barovane.session import session_setting
 
 # Only this many keys are salted, which bounds the broadcast. Any other key has less than one
 # HOT_KEYS-th of the rows.
@@ -33,17 +33,6 @@ def written_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         return scratch.materialize_measured(frame, **metrics)
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting of the session another value until the block ends."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barovane import scratch
@@ -17,6 +17,14 @@ BLOCKS_PER_TASK = 200_000
 # A group with fewer rows is never worth splitting.
 CROWD_ROWS = 5_000
 PARTS_PER_SHARE = 8
+# About how many rows one task sorts at most.
+SORT_TASK_ROWS = 1_000_000
+
+
+def sort_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks sort this many rows: the shuffle partitions, or more if each got too many."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, math.ceil(row_count / SORT_TASK_ROWS))
 
 
 def top_per_key(

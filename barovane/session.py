@@ -1,6 +1,7 @@
 """Spark sessions for the command line and for local work."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,14 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     }
     builder = SparkSession.builder.appName("barovane").master(f"local[{cores}]")
     return builder.config(map=merged).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -11,6 +11,7 @@ whose names claim the same lines of one id, so no two lines ever share a ``file_
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from barovane import filesystem, scratch
 from barovane.functions.text import without_line_ending
 from barovane.operators.ordering import with_starts
+from barovane.session import session_setting
 
 Paths = str | Sequence[str]
 
@@ -70,6 +72,14 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _with_range(reader.text(folder))
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Scans and streams that start in this block give each task thousands of small files.
+
+    By default Spark reckons 4 MB for opening a file, and so starts a task for every few of them.
+    """
+    return session_setting(spark, "spark.sql.files.openCostInBytes", "32k")
+
+
 def tag_lines(lines: DataFrame) -> DataFrame:
     """Record the order in which the lines come out of their files, and a short key of the range."""
     return lines.withColumns(
@@ -88,7 +98,8 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
     once, because a second scan might cut the files differently after executors come or go. So the
     result is cheap to read again, and costly columns are best added before this step.
     """
-    lines = scratch.materialize(tagged)
+    with packing_small_files(tagged.sparkSession):
+        lines = scratch.materialize(tagged)
     earlier = (
         Window.partitionBy("file").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
     )

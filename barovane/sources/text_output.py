@@ -1,12 +1,18 @@
 """Writing lines to text files, byte for byte."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barovane import filesystem
+from barovane.operators.ordering import sort_tasks
 from barovane.schemas import CSV_HEADER, LINE_POSITION
 
 RESTORED_PART_LINES = 200_000
@@ -54,25 +60,49 @@ def restore_files(lines: DataFrame, folder: str, part_lines: int = RESTORED_PART
 
     A file longer than ``part_lines`` is written in parts, by several tasks, under the names that
     the archive reader joins up again. Spark's writer cannot name a file, so it names a folder for
-    each.
+    each, which costs far more than a small file does. It is used only where the file system is not
+    mounted; elsewhere the tasks write plain files of the same names.
     """
+    spark = lines.sparkSession
+    if filesystem.names_in(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
     first_line = F.col("line_no") - (F.col("line_no") - 1) % part_lines
     part = F.when(first_line > 1, F.concat(F.lit(".line-"), first_line))
     # A reader drops a file's leading byte order mark. Later parts bring one of their own for that,
     # or a line that begins with U+FEFF would lose it.
     mark = F.when((first_line > 1) & (F.col("line_no") == first_line), "\ufeff")
-    (
+    # Small files cost by their number, so adaptive execution must not merge tasks by bytes.
+    named = (
         lines.withColumn("name", F.concat_ws("", F.lit("file-"), "file_id", part, F.lit(".csv")))
         .withColumn("line", F.concat_ws("", mark, "line"))
-        .repartition(_restore_tasks(lines.sparkSession), "name")
+        .repartition(sort_tasks(spark, lines.count()), "name")
         .sortWithinPartitions("name", "line_no")
         .select("name", "line")
-        .write.mode("append")
-        .partitionBy("name")
-        .text(folder)
     )
+    if mounted := filesystem.mounted_path(spark, folder):
+        _write_plain_files(named, mounted)
+    else:
+        named.write.mode("append").partitionBy("name").text(folder)
+
+
+def _write_plain_files(named: DataFrame, folder: str) -> None:
+    """Stream each run of lines with one ``name`` into a file of a folder that all executors mount.
+
+    A file is hidden from readers until it is complete, so a task may fail or run twice.
+    """
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft = Path(folder, f".{uuid.uuid4().hex}")
+        rows = chain.from_iterable(
+            zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            for batch in batches
+        )
+        for name, run in groupby(rows, key=itemgetter(0)):
+            with draft.open("xb") as file:
+                file.writelines(map(itemgetter(1), run))
+            draft.replace(Path(folder, f"name={name}"))
+        yield from ()
 
-def _restore_tasks(spark: SparkSession) -> int:
-    """Small files cost by their number, so adaptive execution must not merge tasks by bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    content = F.concat("line", F.lit("\n")).cast("binary").alias("content")
+    written = named.select("name", content).mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()

@@ -20,7 +20,7 @@ from barovane.plans.lineage import LoadRun
 from barovane.plans.loading import outcome_counts, quarantine_messages, store_lines
 from barovane.plans.reporting import IngestReport
 from barovane.schemas import MESSAGE_POSITION
-from barovane.sources.archive import number_lines, tag_lines, watch_lines
+from barovane.sources.archive import number_lines, packing_small_files, tag_lines, watch_lines
 from barovane.sources.store import Store
 from barovane.sources.topic import Topic
 from barovane.streaming.runner import for_each_batch
@@ -84,7 +84,8 @@ def ingest_folder(
         _report(batch_id, counts, started, on_batch)
 
     lines = classify_lines(watch_lines(store.spark, folder, files_per_batch))
-    return for_each_batch(lines, store_batch, checkpoint, every_s)
+    with packing_small_files(store.spark):
+        return for_each_batch(lines, store_batch, checkpoint, every_s)
 
 
 def _feed(store: Store, checkpoint: str) -> str:

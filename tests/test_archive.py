@@ -108,6 +108,31 @@ def test_a_long_file_is_restored_in_parts_and_read_as_one(spark, tmp_path):
     assert rows_of(read_lines(spark, str(folder)), "file_id", "line_no", "line") == rows
 
 
+def test_restored_files_are_plain_files_with_the_same_bytes(spark, tmp_path):
+    # The bytes that are not UTF-8 are made up for the test.
+    lines = spark.range(4).selectExpr(
+        "id % 2 AS file_id", "id div 2 + 1 AS line_no", "concat(id, string(x'ff0d')) AS line"
+    )
+    restore_files(lines, tmp_path.as_uri())
+    with pytest.raises(FileExistsError):
+        restore_files(lines.limit(1), str(tmp_path))
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {
+        "name=file-0.csv": b"0\xff\r\n2\xff\r\n",
+        "name=file-1.csv": b"1\xff\r\n3\xff\r\n",
+    }
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", "4m")
+    for file_id in range(400):
+        (tmp_path / f"file-{file_id}.csv").write_text(f"{file_id}\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert dict(rows_of(lines, "file_id", "line")) == {n: str(n) for n in range(400)}
+    # Each task leaves one scratch file.
+    assert len(lines.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
 def test_files_can_be_restored_on_a_file_system_that_is_not_mounted(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
     rows = [(file_id, number, "x" * (number - 1)) for file_id in (-1, 7) for number in range(1, 6)]
