@@ -20,11 +20,13 @@ PARTS_PER_SHARE = 8
 # About how many rows one task sorts at most.
 SORT_TASK_ROWS = 1_000_000
 
+_GROUP_BUCKETS = 2**16
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def sort_tasks(spark: SparkSession, row_count: int) -> int:
     """How many tasks sort this many rows: the shuffle partitions, or more if each got too many."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(row_count / SORT_TASK_ROWS))
+    return max(int(spark.conf.get(_PARTITIONS)), math.ceil(row_count / SORT_TASK_ROWS))
 
 
 def top_per_key(
@@ -112,14 +114,22 @@ def split_crowds(
     """
     spark, group = rows.sparkSession, list(group)
     rows = rows.withColumn("part", F.lit(0))
-    large, found = scratch.materialize_measured(
-        rows.groupBy(group).count().where(F.col("count") > CROWD_ROWS), groups=F.count("*")
+    # There may be nearly as many groups as rows, so only those in a full hash bucket are counted.
+    bucket = F.pmod(F.xxhash64(*group), F.lit(_GROUP_BUCKETS))
+    buckets, found = scratch.materialize_measured(
+        rows.groupBy(bucket.alias("_bucket")).count(),
+        rows=F.zeroifnull(F.sum("count")),
+        largest=F.zeroifnull(F.max("count")),
     )
-    if not found["groups"]:
+    share = found["rows"] / sort_tasks(spark, found["rows"])
+    ordinary_rows = max(CROWD_ROWS, share / 2)
+    if found["largest"] <= ordinary_rows:
         return rows, rows.limit(0)
-    share = rows.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_crowded = F.col("count") > ordinary_rows
+    full = F.broadcast(buckets.where(is_crowded).select("_bucket"))
+    suspects = rows.join(full, bucket == F.col("_bucket"), "left_semi")
     crowds, found = scratch.lookup_measured(
-        large.where(F.col("count") > share / 2), rows=F.sum("count")
+        suspects.groupBy(group).count().where(is_crowded), rows=F.sum("count")
     )
     if not found["rows"]:
         return rows, rows.limit(0)

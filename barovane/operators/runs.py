@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from barovane import scratch
 from barovane.functions.clock import HOUR_US, floor_div, tick_text, tick_us
 from barovane.functions.geo import is_placed
-from barovane.operators.ordering import min_after, split_crowds, sum_before, with_running
+from barovane.operators.ordering import (
+    min_after,
+    sort_tasks,
+    split_crowds,
+    sum_before,
+    with_running,
+)
 from barovane.operators.series import timed
 from barovane.schemas import SERIES
 
@@ -27,11 +33,14 @@ def equal_runs(
     Gives the keys and values, ``first_tick``, ``last_tick`` and ``reading_count``. Runs are first
     found within blocks of bounded size, which spreads a busy key over many tasks. Only the first
     and last run of a block can go on in another, so only those two meet the rest of their key.
+    Both steps take more tasks as the rows grow.
     """
+    tasks = sort_tasks(rows.sparkSession, rows.count())
     in_block = Window.partitionBy(*keys, "block").orderBy("first_tick")
     at_edge = F.lag("block").over(in_block).isNull() | F.lead("block").over(in_block).isNull()
     ticks = rows.select(*keys, *values, F.col("tick").alias("first_tick"))
-    single_rows = _in_blocks(ticks, keys, block_us).withColumn("at_edge", at_edge)
+    blocks = _in_blocks(ticks, keys, block_us).repartition(tasks, *keys, "block")
+    single_rows = blocks.withColumn("at_edge", at_edge)
     pieces = _join_neighbours(single_rows, [*keys, "block"], values, F.lit(False)).agg(
         F.min("first_tick").alias("first_tick"),
         F.max("first_tick").alias("last_tick"),
@@ -40,8 +49,10 @@ def equal_runs(
     )
     long_enough = F.col("reading_count") >= min_length
     # The edge pieces of a key share the null lane. The others are final and stay with their block.
-    lanes = pieces.where(F.col("at_edge") | long_enough).withColumn(
-        "lane", F.when(~F.col("at_edge"), F.col("block"))
+    lanes = (
+        pieces.where(F.col("at_edge") | long_enough)
+        .withColumn("lane", F.when(~F.col("at_edge"), F.col("block")))
+        .repartition(tasks, *keys, "lane")
     )
     in_lane = Window.partitionBy(*keys, "lane").orderBy("first_tick")
     same_block = F.col("block") == F.lag("block").over(in_lane)

@@ -46,3 +46,11 @@ def test_no_task_gets_twice_its_share(crowded, monkeypatch):
     tasks = ordinary.unionByName(split).repartition(TASKS, *group, "part")
     sizes = [row["count"] for row in tasks.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS and max(sizes) < 2 * ROWS / TASKS
+
+
+def test_more_readings_get_more_tasks(crowded, monkeypatch):
+    expected = rows_of(stuck_readings(crowded))
+    monkeypatch.setattr(ordering, "SORT_TASK_ROWS", 1000)
+    runs = stuck_readings(crowded)
+    assert runs.rdd.getNumPartitions() == 2 * ROWS / 1000
+    assert rows_of(runs) == expected
