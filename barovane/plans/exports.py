@@ -20,7 +20,7 @@ from barovane.sources.text_output import require_export_folder, write_with_heade
 
 # The bounds of about how many lines one task writes to one file.
 MIN_PART_LINES = 50_000
-MAX_PART_LINES = 4_000_000
+MAX_PART_LINES = 250_000
 
 _BLOCK = ["file_id", "block"]
 # Separators, and white space at either end, which a reader would trim.
@@ -62,7 +62,7 @@ def extract_day(
         if total == 0:
             raise NoLinesError(f"no line of {day} in {paths}")
         part = floor_div(F.col("start"), _part_lines(spark, total))
-        write_with_header(lines.join(blocks, _BLOCK).withColumn("part", part), output)
+        write_with_header(lines.join(blocks, _BLOCK).withColumn("part", part), output, total=total)
         if inspect:
             inspect(lines)
     return total
@@ -84,7 +84,8 @@ def split_by_day(spark: SparkSession, paths: Paths, output: str) -> SplitReport:
         )
         part_count = F.ceil(size / _part_lines(spark, counts["lines_written"]))
         part = F.pmod(F.xxhash64("file_id", "line_no"), part_count)
-        write_with_header(lines.join(days, "day").withColumn("part", part), output, "day")
+        parted = lines.join(days, "day").withColumn("part", part)
+        write_with_header(parted, output, "day", total=counts["lines_written"])
     report = SplitReport(**counts)
     _log.info("%s", report)
     return report
@@ -112,7 +113,7 @@ def shard(spark: SparkSession, paths: Paths, chunks: int, output: str) -> DataFr
         part = floor_div(start % chunk_size, _part_lines(spark, total))
         chunked = placed.where(~on_border).unionByName(exact)
         chunked = chunked.withColumns({"chunk_id": chunk_id, "part": part})
-        write_with_header(chunked, output, "chunk_id")
+        write_with_header(chunked, output, "chunk_id", total=total)
     last_row = F.least(F.col("id") + chunk_size, F.lit(total))
     return spark.range(0, total, chunk_size).select(
         floor_div(F.col("id"), chunk_size).cast("int").alias("chunk_id"),
@@ -147,7 +148,11 @@ def export_readings(source: Readable, output: str) -> DataFrame:
         }
         fit = with_finite_floats(readings.where(~is_unfit)).join(sizes, list(DATASET))
         write_with_header(
-            fit.withColumns(placed), output, "export", order=["timestamp", "sensor_id"]
+            fit.withColumns(placed),
+            output,
+            "export",
+            total=found["rows"],
+            order=["timestamp", "sensor_id"],
         )
     _log.info(
         "exported %d readings and left out %d", found["rows"] - found["unfit"], found["unfit"]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barovane import filesystem, scratch
-from barovane.operators.ordering import latest_per_key
+from barovane.operators.ordering import SORT_TASK_ROWS, latest_per_key
 from barovane.operators.pruning import covering_filter
 from barovane.sources.folders import Folders, Partitions
 from barovane.sources.lease import sole_writer
@@ -25,7 +25,7 @@ from barovane.sources.lease import sole_writer
 Sizes = Mapping[tuple, int]
 
 MIN_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 4_000_000
+MAX_TASK_ROWS = SORT_TASK_ROWS
 # A partition is compacted once its corrections have this many bytes, and this share of its own.
 FOLD_BYTES = 8 * 2**20
 FOLD_SHARE = 0.25

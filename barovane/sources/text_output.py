@@ -31,12 +31,13 @@ def require_export_folder(spark: SparkSession, folder: str) -> None:
 
 
 def write_with_header(
-    lines: DataFrame, folder: str, *levels: str, order: Sequence[str] = LINE_POSITION
+    lines: DataFrame, folder: str, *levels: str, total: int, order: Sequence[str] = LINE_POSITION
 ) -> None:
     """Write lines in ``order`` under the standard header, in place of an earlier export.
 
     Each combination of the ``levels`` columns and of ``part`` gets a folder with one file. The text
-    writer is used because the CSV writer quotes some lines whatever its options are.
+    writer is used because the CSV writer quotes some lines whatever its options are. The number of
+    tasks follows the ``total`` of the lines, which may be an estimate.
     """
     require_export_folder(lines.sparkSession, folder)
     file_key = [*levels, "part"]
@@ -44,8 +45,11 @@ def write_with_header(
     header = F.when(is_first, CSV_HEADER + "\n")
     # A reader takes one final carriage return for the line ending, so such a line gets a second.
     ending = F.when(F.col("line").endswith("\r"), "\r")
+    # Files are dealt by a hash, which gives some tasks twice the mean.
+    tasks = sort_tasks(lines.sparkSession, 2 * total)
     (
-        lines.withColumn("text", F.concat_ws("", header, "line", ending))
+        lines.repartition(tasks, *file_key)
+        .withColumn("text", F.concat_ws("", header, "line", ending))
         .sortWithinPartitions(*file_key, *order)
         .select(*file_key, "text")
         .write.mode("overwrite")

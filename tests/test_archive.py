@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from barovane.operators import ordering
 from barovane.plans import exports
 from barovane.plans.loading import load_archive
 from barovane.queries import tiers
@@ -207,6 +208,18 @@ def test_exported_readings_load_back_unchanged(spark, store, tmp_path, small_blo
     assert rows_of(copy.read().union(left_out)) == rows_of(store.read())
 
 
+def test_a_larger_export_is_written_by_more_tasks(
+    spark, store, tmp_path, small_blocks, monkeypatch
+):
+    store.replace(readings(spark, *({"sensor_id": n} for n in range(120))))
+    monkeypatch.setattr(ordering, "SORT_TASK_ROWS", 20)
+    exports.export_readings(store, str(tmp_path / "out"))
+    files = list((tmp_path / "out").rglob("part-*.txt"))
+    assert sum(len(path.read_text().splitlines()) - 1 for path in files) == 120
+    tasks = {path.name.split("-")[1] for path in files}
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_history_of_both_tiers_is_exported(spark, awkward):
     expected = f"""
         SELECT day || '_' || type_key || '.csv' AS export_name, {", ".join(CSV_FIELDS)}

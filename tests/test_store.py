@@ -263,3 +263,8 @@ def test_a_keyspace_cannot_lead_out_of_the_store(spark, store):
         Store(spark, store.root, "../other")
     with pytest.raises(ValueError):
         Store(spark, store.root, keyspace=None).reset()
+
+
+@pytest.mark.parametrize("rows", [40_000_000, 240_000_000])
+def test_no_task_of_a_large_write_sorts_over_a_million_rows(store, rows):
+    assert rows / store.readings._task_count({("2025-06-01", "bme280"): rows}) <= 1_000_000
