@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barovane import scratch
 from barovane.functions.clock import floor_div
+from barovane.session import session_setting
 
 # Positions in a file or topic partition are handled in blocks of at most this many.
 BLOCK_ROWS = 65_536
@@ -29,6 +31,14 @@ def sort_tasks(spark: SparkSession, row_count: int) -> int:
     return max(int(spark.conf.get(_PARTITIONS)), math.ceil(row_count / SORT_TASK_ROWS))
 
 
+def shuffles_sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager:
+    """Jobs that run in this block shuffle into the :func:`sort_tasks` of this many rows."""
+    tasks = str(sort_tasks(spark, row_count))
+    if tasks == spark.conf.get(_PARTITIONS):
+        return nullcontext()
+    return session_setting(spark, _PARTITIONS, tasks)
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, name: str
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barovane import filesystem, scratch
 from barovane.functions.clock import is_date, utc_now
 from barovane.operators import tiers
+from barovane.operators.ordering import shuffles_sized_for
 from barovane.schemas import DATASET
 from barovane.sources.folders import Partitions
 from barovane.sources.store import Readable, Store
@@ -103,7 +104,8 @@ class TieredStore(Readable):
         with self.cold.readings.writing(), scratch.cleanup(self.spark):
             self._mark(due, tiers.IN_TRANSIT)
             self.cold.readings.upsert(old_rows, due)
-            self._verify(old_rows, due)
+            with shuffles_sized_for(self.spark, 2 * sum(due.values())):
+                self._verify(old_rows, due)
             with self.hot.readings.writing():
                 unchanged = [day for day in days if self._hot_files(day) == files[day]]
                 moved = [dataset for day in unchanged for dataset in days[day]]

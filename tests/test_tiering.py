@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 
+from barovane.operators import ordering
 from barovane.plans.tiering import IncompleteCopyError, TieredStore
 from barovane.sources.store import Store
 from barovane.sources.table import Table
@@ -89,3 +90,16 @@ def test_a_namespace_has_only_one_cold_store(spark, tiers, tmp_path):
 def test_one_store_cannot_be_both_tiers(spark, store):
     with pytest.raises(ValueError):
         TieredStore(store, Store(spark, f"file://{store.root}/"))
+
+
+def test_a_larger_move_is_verified_by_more_tasks(spark, tiers, monkeypatch):
+    partitions, verify = [], TieredStore._verify
+
+    def note_the_partitions(*arguments):
+        partitions.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        verify(*arguments)
+
+    monkeypatch.setattr(TieredStore, "_verify", note_the_partitions)
+    monkeypatch.setattr(ordering, "SORT_TASK_ROWS", 1)
+    assert tiers.migrate(AS_OF) == [(day, "bme280") for day in DAYS[:2]]
+    assert partitions == ["4"] and spark.conf.get("spark.sql.shuffle.partitions") == "3"
