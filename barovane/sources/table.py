@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barovane import filesystem, scratch
-from barovane.operators.ordering import SORT_TASK_ROWS, latest_per_key
+from barovane.operators.ordering import SORT_TASK_ROWS, latest_per_key, shuffles_sized_for
 from barovane.operators.pruning import covering_filter
 from barovane.sources.folders import Folders, Partitions
 from barovane.sources.lease import sole_writer
@@ -232,12 +232,15 @@ class Table:
             "_removed": F.lit(False),
         }
         is_new, is_changed = F.col("_revision") == 0, F.col("_revision") > 0
-        compared, found = scratch.materialize_measured(
-            winners.join(known, list(self.key), "left").withColumns(outcome).drop("stored"),
-            new=F.count_if(is_new),
-            changed=F.count_if(is_changed),
-        )
         total = sum(sizes.values())
+        # A small batch is not worth a pass to count the stored rows that it meets.
+        met = stored.count() if total > MIN_TASK_ROWS else 0
+        with shuffles_sized_for(self.spark, total + met):
+            compared, found = scratch.materialize_measured(
+                winners.join(known, list(self.key), "left").withColumns(outcome).drop("stored"),
+                new=F.count_if(is_new),
+                changed=F.count_if(is_changed),
+            )
         if found["new"]:
             self.append(compared.where(is_new), _scaled(sizes, found["new"] / total))
         if found["changed"]:

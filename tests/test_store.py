@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barovane import scratch
+from barovane.operators import ordering
 from barovane.operators.parsing import route
 from barovane.plans.loading import load_writes
 from barovane.scratch import literal_table
@@ -268,3 +270,19 @@ def test_a_keyspace_cannot_lead_out_of_the_store(spark, store):
 @pytest.mark.parametrize("rows", [40_000_000, 240_000_000])
 def test_no_task_of_a_large_write_sorts_over_a_million_rows(store, rows):
     assert rows / store.readings._task_count({("2025-06-01", "bme280"): rows}) <= 1_000_000
+
+
+def test_a_larger_upsert_is_merged_by_more_tasks(spark, store, monkeypatch):
+    upsert(store, *({"sensor_id": n} for n in range(20)))
+    partitions, materialize = [], scratch.materialize_measured
+
+    def note_the_partitions(frame, **metrics):
+        partitions.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return materialize(frame, **metrics)
+
+    monkeypatch.setattr(scratch, "materialize_measured", note_the_partitions)
+    monkeypatch.setattr(table_module, "MIN_TASK_ROWS", 10)
+    monkeypatch.setattr(ordering, "SORT_TASK_ROWS", 4)
+    upsert(store, *({"sensor_id": n, "temperature": 1.0} for n in range(20)))
+    assert max(partitions) == 10 and spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert rows_of(store.read(), "sensor_id", "temperature") == [(n, 1.0) for n in range(20)]
