@@ -2,6 +2,7 @@
 
 Files of any size are read in byte ranges. Each line is tagged with its range and its place in it;
 line numbers then follow from a table with one row per range, so no file passes through one task.
+A small file is a single range.
 
 Where files disagree, the higher ``file_id`` wins. A file named ``file-<id>.csv`` has that id, and
 ``file-<id>.line-<n>.csv`` is the part of it that starts at line n. All other files are numbered
@@ -10,6 +11,8 @@ whose names claim the same lines of one id, so no two lines ever share a ``file_
 ``line_no``.
 """
 
+import codecs
+import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -23,6 +26,11 @@ from barovane.session import session_setting
 
 Paths = str | Sequence[str]
 
+# Setting up a line reader costs more than reading a small file, so those are read whole.
+WHOLE_FILE_BYTES = 2**20
+# Up to this many other files are opened by name, which saves listing the small ones again.
+NAMED_FILES = 1_000
+
 # A lone carriage return is text, not a line ending.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _NUMBERED_NAME = r"(?:/|/name=)file-(-?[0-9]+)(?:\.line-([0-9]+))?\.[^/]*(?:/part-[^/]*)?\z"
@@ -61,7 +69,16 @@ def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise ValueError("no input files were given")
-    return tag_lines(_with_range(spark.read.options(**_TEXT_OPTIONS).text(paths)))
+    is_plain = F.col("_metadata.file_name").endswith(".csv")
+    is_small = is_plain & (F.col("_metadata.file_size") <= _whole_file_bytes(spark))
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    lines = _whole_file_lines(files.where(is_small))
+    if others := files.where(~is_small).select("path").take(NAMED_FILES + 1):
+        if len(others) <= NAMED_FILES:
+            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in others]
+        text = spark.read.options(**_TEXT_OPTIONS).text(paths)
+        lines = _with_range(text.where(~is_small)).unionByName(lines)
+    return tag_lines(lines)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -138,6 +155,29 @@ def _with_range(text: DataFrame) -> DataFrame:
     )
 
 
+def _whole_file_bytes(spark: SparkSession) -> int:
+    """The size up to which a file is read whole: never more than the session gives one task."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.match("([0-9]+)(.?)", setting).groups()
+    return min(WHOLE_FILE_BYTES, int(number) * 1024 ** "bkmgtp".index(unit or "b"))
+
+
+def _whole_file_lines(files: DataFrame) -> DataFrame:
+    """The lines that the text reader finds in each ``content``: after a byte order mark, if any."""
+    content, size = F.col("content"), F.length("content")
+    mark = F.startswith(content, F.lit(codecs.BOM_UTF8)).cast("int") * len(codecs.BOM_UTF8)
+    ending = F.endswith(content, F.lit(b"\n")).cast("int")
+    # Latin-1 has a character for every byte, so bytes that are not UTF-8 survive the split.
+    text = F.decode(F.substring(content, mark + 1, size - mark - ending), "ISO-8859-1")
+    lines = files.where(size > mark).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.explode(F.split(text, "\n")).alias("line"),
+    )
+    line = F.encode(without_line_ending(F.col("line")), "ISO-8859-1")
+    return lines.withColumn("line", line.cast("string"))
+
+
 def _number_in_name(group: int) -> Column:
     return F.nullif(F.regexp_extract("file", _NUMBERED_NAME, group), F.lit("")).try_cast("bigint")
 

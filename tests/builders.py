@@ -1,6 +1,8 @@
 """Small inputs for tests. All readings are made up."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +63,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, with the last step first."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def data_files(folder: str) -> dict[str, int]:
     """When each Parquet file under a folder was written, to show that it was left alone."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

@@ -13,10 +13,11 @@ from barovane.plans.loading import load_archive
 from barovane.queries import tiers
 from barovane.schemas import CSV_FIELDS, CSV_HEADER
 from barovane.scratch import literal_table
+from barovane.sources import archive
 from barovane.sources.archive import read_lines
 from barovane.sources.store import Store
 from barovane.sources.text_output import restore_files
-from tests.builders import line, readings, rows_of, write_file
+from tests.builders import line, plan_of, readings, rows_of, write_file
 from tests.comparison import assert_matches_sql
 
 
@@ -134,6 +135,31 @@ def test_many_small_files_are_read_by_few_tasks(spark, tmp_path, configure):
     assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
 
 
+def test_small_files_are_read_whole_with_the_lines_of_the_text_reader(spark, tmp_path, monkeypatch):
+    # The odd endings and the bytes that are not UTF-8 are made up for the test.
+    mark = "\ufeff".encode()
+    contents = [b"", b"\n", b"\n\n", b"a", b"a\r", b"a\r\r\n\nb\rc\n", b"\xff\x85\r\n\xc3\n\0\n"]
+    contents += [mark, mark + b"\n", mark * 2 + b"a\n" + mark, "é\u2028ü\r\n".encode()]
+    for file_id, content in enumerate(contents):
+        (tmp_path / f"file-{file_id}.csv").write_bytes(content)
+    columns = ["file", "file_id", "line_no", F.hex("line")]
+    assert "FileScan text" not in plan_of(archive.scan_lines(spark, str(tmp_path)))
+    whole = rows_of(read_lines(spark, str(tmp_path)), *columns)
+    monkeypatch.setattr(archive, "WHOLE_FILE_BYTES", 0)
+    assert len(whole) == 15 and whole == rows_of(read_lines(spark, str(tmp_path)), *columns)
+
+
+@pytest.mark.parametrize("named_files", [1, 10])
+def test_large_files_among_small_ones_are_read_once(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr(archive, "WHOLE_FILE_BYTES", 4)
+    monkeypatch.setattr(archive, "NAMED_FILES", named_files)
+    files = {"a*": "large 1", "ab": "x", "b [1]{2}?%20": "large 2", "c/d": "large 3", "e": "y"}
+    for name, text in files.items():
+        write_file(tmp_path / f"{name}.csv", header=text)
+    found = rows_of(read_lines(spark, str(tmp_path)), "file_id", "line")
+    assert found == list(enumerate(files.values(), 1))
+
+
 def test_files_can_be_restored_on_a_file_system_that_is_not_mounted(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
     rows = [(file_id, number, "x" * (number - 1)) for file_id in (-1, 7) for number in range(1, 6)]
