@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barovane import filesystem, scratch
 from barovane.functions.text import without_line_ending
-from barovane.operators.ordering import with_starts
+from barovane.operators.ordering import shuffles_sized_for, with_starts
 from barovane.session import session_setting
 
 Paths = str | Sequence[str]
@@ -30,6 +30,8 @@ Paths = str | Sequence[str]
 WHOLE_FILE_BYTES = 2**20
 # Up to this many other files are opened by name, which saves listing the small ones again.
 NAMED_FILES = 1_000
+# A range is five numbers, so this many fit within ``scratch.BROADCAST_BYTES``.
+BROADCAST_RANGES = 750_000
 
 # A lone carriage return is text, not a line ending.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -127,23 +129,33 @@ def number_lines(tagged: DataFrame, first_file_id: int = 1) -> DataFrame:
         .agg(F.sum("line_count").alias("size"), F.min("read_order").alias("first_read"))
         .withColumns({"file_id": id_in_name(), "first_line": first_line})
     )
-    ranges, found = scratch.lookup_measured(
+    ranges, found = scratch.materialize_measured(
         _without_contested_ids(claims),
         ranges=F.count("*"),
+        lines=F.sum("size"),
         numbered=F.count("file_id"),
         next_id=F.greatest(F.try_add(F.max(id_in_name()), F.lit(1)), F.lit(first_file_id)),
     )
     if found["numbered"] < found["ranges"]:
         all_numbered = _number_other_files(ranges, found["ranges"], found["next_id"])
-        ranges = scratch.lookup_table(all_numbered)
+        ranges = scratch.materialize(all_numbered)
+    ranges = ranges.drop("file", "range_start")
+    if found["ranges"] <= BROADCAST_RANGES:
+        return _with_numbers(lines, F.broadcast(ranges))
+    # Otherwise every later pass over the lines would shuffle them again.
+    with shuffles_sized_for(tagged.sparkSession, found["lines"]):
+        return scratch.materialize(_with_numbers(lines, ranges))
+
+
+def _with_numbers(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     # Joining on the hash spares every later pass the paths. The filter settles any collision.
     in_range = F.col("read_order") - F.col("first_read")
     return (
-        lines.drop("file", "range_start", "line_count")
+        lines.drop("range_start", "line_count")
         .join(ranges, "range_hash")
         .where(in_range.between(0, F.col("size") - 1))
         .withColumn("line_no", F.col("first_line") + in_range)
-        .drop("range_start", "range_hash", "read_order", "size", "first_read", "first_line")
+        .drop("range_hash", "read_order", "size", "first_read", "first_line")
     )
 
 

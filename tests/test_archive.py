@@ -160,6 +160,15 @@ def test_large_files_among_small_ones_are_read_once(spark, tmp_path, monkeypatch
     assert found == list(enumerate(files.values(), 1))
 
 
+def test_the_lines_of_very_many_files_are_numbered_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "BROADCAST_RANGES", 2)
+    for name in ("file-1", "file-2", "other"):
+        write_file(tmp_path / f"{name}.csv", "x")
+    lines = read_lines(spark, str(tmp_path))
+    assert "Join" not in plan_of(lines)
+    assert rows_of(lines, "file_id", "line_no") == [(n, k) for n in (1, 2, 3) for k in (1, 2)]
+
+
 def test_files_can_be_restored_on_a_file_system_that_is_not_mounted(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
     rows = [(file_id, number, "x" * (number - 1)) for file_id in (-1, 7) for number in range(1, 6)]
