@@ -8,6 +8,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,16 +78,15 @@ def restore_files(lines: DataFrame, folder: str, part_lines: int = RESTORED_PART
     mark = F.when((first_line > 1) & (F.col("line_no") == first_line), "\ufeff")
     # Small files cost by their number, so adaptive execution must not merge tasks by bytes.
     named = (
-        lines.withColumn("name", F.concat_ws("", F.lit("file-"), "file_id", part, F.lit(".csv")))
+        lines.repartition(sort_tasks(spark, lines.count()), "file_id", part)
+        .withColumn("name", F.concat_ws("", F.lit("file-"), "file_id", part, F.lit(".csv")))
         .withColumn("line", F.concat_ws("", mark, "line"))
-        .repartition(sort_tasks(spark, lines.count()), "name")
-        .sortWithinPartitions("name", "line_no")
-        .select("name", "line")
     )
     if mounted := filesystem.mounted_path(spark, folder):
-        _write_plain_files(named, mounted)
+        _write_plain_files(named.sortWithinPartitions(*LINE_POSITION), mounted)
     else:
-        named.write.mode("append").partitionBy("name").text(folder)
+        ordered = named.sortWithinPartitions("name", "line_no").select("name", "line")
+        ordered.write.mode("append").partitionBy("name").text(folder)
 
 
 def _write_plain_files(named: DataFrame, folder: str) -> None:
@@ -95,13 +95,15 @@ def _write_plain_files(named: DataFrame, folder: str) -> None:
     A file is hidden from readers until it is complete, so a task may fail or run twice.
     """
 
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        names, contents = pc.run_end_encode(batch["name"]), batch["content"]
+        runs = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], contents)
+        joined = pc.binary_join(runs, pa.scalar(b"", contents.type))
+        return zip(names.values.to_pylist(), joined.to_pylist())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draft = Path(folder, f".{uuid.uuid4().hex}")
-        rows = chain.from_iterable(
-            zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-            for batch in batches
-        )
-        for name, run in groupby(rows, key=itemgetter(0)):
+        for name, run in groupby(chain.from_iterable(map(pieces, batches)), key=itemgetter(0)):
             with draft.open("xb") as file:
                 file.writelines(map(itemgetter(1), run))
             draft.replace(Path(folder, f"name={name}"))

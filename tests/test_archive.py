@@ -13,7 +13,7 @@ from barovane.plans.loading import load_archive
 from barovane.queries import tiers
 from barovane.schemas import CSV_FIELDS, CSV_HEADER
 from barovane.scratch import literal_table
-from barovane.sources import archive
+from barovane.sources import archive, text_output
 from barovane.sources.archive import read_lines
 from barovane.sources.store import Store
 from barovane.sources.text_output import restore_files
@@ -169,6 +169,25 @@ def test_the_lines_of_very_many_files_are_numbered_only_once(spark, tmp_path, mo
     assert rows_of(lines, "file_id", "line_no") == [(n, k) for n in (1, 2, 3) for k in (1, 2)]
 
 
+def test_restored_lines_are_sorted_by_numbers_and_may_span_batches(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    plans, write = [], text_output._write_plain_files
+
+    def note_the_plan(named, folder):
+        plans.append(plan_of(named))
+        write(named, folder)
+
+    monkeypatch.setattr(text_output, "_write_plain_files", note_the_plan)
+    lines = spark.range(56).selectExpr("id % 8 file_id", "id div 8 + 1 line_no", "string(id) line")
+    restore_files(lines, str(tmp_path))
+    assert "Sort [file_id" in plans[0]
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {
+        f"name=file-{n}.csv": "".join(f"{k}\n" for k in range(n, 56, 8)) for n in range(8)
+    }
+
+
 def test_files_can_be_restored_on_a_file_system_that_is_not_mounted(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
     rows = [(file_id, number, "x" * (number - 1)) for file_id in (-1, 7) for number in range(1, 6)]
