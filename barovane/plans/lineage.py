@@ -29,12 +29,15 @@ def file_shares(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     is_good = is_data_line() & is_routed()
     dataset = [F.when(is_good, F.col(name)).otherwise("").alias(name) for name in DATASET]
-    return lines.groupBy(*scope, "file_id", *dataset).agg(
-        F.min("file").alias("file"),
+    # The minimum of a text needs a sort, so it is taken over the counts and not over the lines.
+    counted = lines.groupBy(*scope, "file_id", "file", *dataset).agg(
         F.count("*").alias("lines_read"),
         F.count_if(is_good).alias("records_ingested"),
         F.count_if(is_data_line() & ~is_routed()).alias("records_failed"),
     )
+    return counted.groupBy(*scope, "file_id", *DATASET).agg(
+        F.min("file").alias("file"), *[F.sum(name).alias(name) for name in SHARE_COUNTS]
+    )
 
 
 class LoadRun:

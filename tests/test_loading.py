@@ -2,14 +2,15 @@
 
 import pytest
 
+from barovane.operators.parsing import classify_lines
 from barovane.plans import daily, loading, screening
-from barovane.plans.lineage import record_lineage
+from barovane.plans.lineage import file_shares, record_lineage
 from barovane.plans.statistics import build_hourly_stats, upsert_and_refresh
 from barovane.plans.tenants import UNASSIGNED_KEYSPACE, load_tenants
 from barovane.scratch import literal_table
 from barovane.sources.snapshot import Snapshot
 from barovane.sources.store import Store
-from tests.builders import data_files, line, readings, rows_of, write_file, writes
+from tests.builders import data_files, line, plan_of, readings, rows_of, write_file, writes
 
 
 def test_loading_twice_is_loading_once(store, tmp_path):
@@ -189,3 +190,12 @@ def test_the_daily_run_resumes_after_a_stop_at_every_stage(store, tmp_path, monk
         assert (
             rows_of(lineage, "file", "records_ingested") == [(f"file:{source}", 12)] * finished_runs
         )
+
+
+def test_the_shares_of_a_file_in_parts_are_counted_without_sorting_its_lines(spark):
+    rows = [("a", 1, 1, "header"), ("a", 1, 2, line()), ("b", 1, 3, line()), ("b", 1, 4, "short")]
+    lines = literal_table(spark, rows, "file string, file_id bigint, line_no bigint, line string")
+    shares = file_shares(classify_lines(lines))
+    plan = plan_of(shares)
+    assert plan.rfind("HashAggregate") > plan.rfind("Sort")
+    assert rows_of(shares) == [(1, "", "", "a", 2, 0, 1), (1, "bme280", "2025-06-01", "a", 2, 2, 0)]
