@@ -16,7 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barovane import filesystem, scratch
-from barovane.operators.ordering import SORT_TASK_ROWS, latest_per_key, shuffles_sized_for
+from barovane.operators.ordering import (
+    SORT_TASK_ROWS,
+    latest_per_key,
+    shuffles_sized_for,
+)
 from barovane.operators.pruning import covering_filter
 from barovane.sources.folders import Folders, Partitions
 from barovane.sources.lease import sole_writer
@@ -155,15 +159,15 @@ class Table:
         row is the struct ``stored``. Returns each key's winning row with whether it ``was_stored``.
         """
         sizes = self.sizes_of(rows) if sizes is None else sizes
-        winners = rows.select(*dict.fromkeys([*self._columns, *order]))
+        winners = rows.select(*dict.fromkeys([*self._columns, *order]), self._key_hash)
         if order:
-            winners = latest_per_key(winners, self.key, order)
+            winners = latest_per_key(winners, ["_key_hash", *self.key], order)
         if sizes:
             with self.writing():
                 if self._base.existing(sizes):
                     return self._merge(winners, sizes, self._near(rows, self.key), unless)
                 self.replace(rows, sizes, order)
-        return winners.withColumn("was_stored", F.lit(False))
+        return winners.drop("_key_hash").withColumn("was_stored", F.lit(False))
 
     def supersede(self, old: DataFrame, new: DataFrame) -> None:
         """Upsert the ``new`` rows, and then remove those keys of ``old`` that they lack."""
@@ -222,7 +226,8 @@ class Table:
         content = F.struct(*self._columns)
         known = stored.select(
             *self.key, "_revision", F.when(~F.col("_removed"), content).alias("stored")
-        )
+        ).withColumn("_key_hash", self._key_hash)
+        paired = winners.join(known, ["_key_hash", *self.key], "left").drop("_key_hash")
         stays = content.eqNullSafe(F.col("stored"))
         if unless is not None:
             stays |= unless.eqNullSafe(True)
@@ -237,7 +242,7 @@ class Table:
         met = stored.count() if total > MIN_TASK_ROWS else 0
         with shuffles_sized_for(self.spark, total + met):
             compared, found = scratch.materialize_measured(
-                winners.join(known, list(self.key), "left").withColumns(outcome).drop("stored"),
+                paired.withColumns(outcome).drop("stored"),
                 new=F.count_if(is_new),
                 changed=F.count_if(is_changed),
             )
@@ -307,6 +312,12 @@ class Table:
     def _columns(self) -> list[str]:
         return self._base.no_rows.columns
 
+    @property
+    def _key_hash(self) -> Column:
+        """Most keys begin alike, so a sort brings equal ones together sooner if this leads it."""
+        types = dict(self._base.no_rows.dtypes)
+        return F.xxhash64(*(F.col(name).cast(types[name]) for name in self.key)).alias("_key_hash")
+
     @property
     def _sort_key(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(self.partition_by + self.key))

@@ -17,7 +17,7 @@ from barovane.sources import lease
 from barovane.sources import table as table_module
 from barovane.sources.store import Store
 from barovane.sources.table import Table
-from tests.builders import data_files, readings, rows_of, writes
+from tests.builders import data_files, plan_of, readings, rows_of, writes
 
 CORRECTIONS = [
     {"temperature": 20.0},
@@ -286,3 +286,13 @@ def test_a_larger_upsert_is_merged_by_more_tasks(spark, store, monkeypatch):
     upsert(store, *({"sensor_id": n, "temperature": 1.0} for n in range(20)))
     assert max(partitions) == 10 and spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert rows_of(store.read(), "sensor_id", "temperature") == [(n, 1.0) for n in range(20)]
+
+
+def test_an_upsert_sorts_by_a_hash_that_ignores_the_width_of_a_key(spark, store):
+    first = store.upsert(readings(spark, {}, {"temperature": 1.0}), ["write_id"])
+    assert "Sort [_key_hash" in plan_of(first.winners)
+    narrow = readings(spark, {"temperature": 1.0}).withColumn("sensor_id", F.expr("int(sensor_id)"))
+    second = store.upsert(narrow, ["write_id"])
+    assert "_key_hash" not in first.winners.columns + second.winners.columns
+    assert rows_of(second.winners, "was_stored") == [(True,)]
+    assert rows_of(store.read(), "temperature") == [(1.0,)]
