@@ -20,6 +20,7 @@ from barovane.operators.ordering import (
     SORT_TASK_ROWS,
     latest_per_key,
     shuffles_sized_for,
+    sort_tasks,
 )
 from barovane.operators.pruning import covering_filter
 from barovane.sources.folders import Folders, Partitions
@@ -33,6 +34,8 @@ MAX_TASK_ROWS = SORT_TASK_ROWS
 # A partition is compacted once its corrections have this many bytes, and this share of its own.
 FOLD_BYTES = 8 * 2**20
 FOLD_SHARE = 0.25
+# A read sends the keys of up to this many corrections to every task.
+BROADCAST_CORRECTIONS = 250_000
 # Opening a file takes about as long as writing this many rows.
 _FILE_COST_ROWS = 10_000
 
@@ -215,10 +218,20 @@ class Table:
         if not corrected:
             return rows
         corrections = self._corrections.scan(corrected)
-        unchanged = self._base.scan(corrected).join(corrections, list(self._sort_key), "left_anti")
+        unchanged = self._uncorrected(self._base.scan(corrected), corrections)
         latest = latest_per_key(corrections, self._sort_key, ["_revision"])
         return rows.unionByName(unchanged.withColumns(first)).unionByName(latest)
 
+    def _uncorrected(self, stored: DataFrame, corrections: DataFrame) -> DataFrame:
+        """The stored rows without a correction. They stream past a bounded number of keys."""
+        key, count = list(self._sort_key), corrections.count()
+        keys = corrections.select(key)
+        if count <= BROADCAST_CORRECTIONS:
+            return stored.join(F.broadcast(keys), key, "left_anti")
+        tasks = sort_tasks(self.spark, stored.count() + count)
+        dealt = keys.repartition(tasks, *key).hint("shuffle_hash")
+        return stored.repartition(tasks, *key).join(dealt, key, "left_anti")
+
     def _merge(
         self, winners: DataFrame, sizes: Sizes, near: Column, unless: Column | None
     ) -> DataFrame:

@@ -296,3 +296,19 @@ def test_an_upsert_sorts_by_a_hash_that_ignores_the_width_of_a_key(spark, store)
     assert "_key_hash" not in first.winners.columns + second.winners.columns
     assert rows_of(second.winners, "was_stored") == [(True,)]
     assert rows_of(store.read(), "temperature") == [(1.0,)]
+
+
+@pytest.mark.parametrize("broadcast_corrections, join", [(5, "BroadcastHash"), (4, "ShuffledHash")])
+def test_stored_rows_meet_their_corrections_without_a_sort(
+    store, configure, monkeypatch, broadcast_corrections, join
+):
+    upsert(store, *({"sensor_id": n} for n in range(21)))
+    upsert(store, *({"sensor_id": n, "temperature": 1.0} for n in range(5)))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(table_module, "BROADCAST_CORRECTIONS", broadcast_corrections)
+    monkeypatch.setattr(ordering, "SORT_TASK_ROWS", 2)
+    plan = plan_of(store.read())
+    assert f"{join}Join" in plan and "SortMergeJoin" not in plan
+    assert (", 13), REPARTITION_BY_NUM" in plan) == (join == "ShuffledHash")
+    expected = [(n, 1.0 if n < 5 else 20.0) for n in range(21)]
+    assert rows_of(store.read(), "sensor_id", "temperature") == expected
