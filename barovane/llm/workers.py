@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barovane import filesystem, scratch
+from barovane.session import session_setting
 
 SLICE_BYTES = 2 * 2**20
 
@@ -40,6 +42,14 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
+def batches_of(spark: SparkSession, limit: int) -> AbstractContextManager:
+    """Jobs that run in this block hand their workers about ``limit`` bytes of whole rows at a time.
+
+    Unlike a slice, this counts all columns, and also bounds the buffers outside the JVM's heap.
+    """
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of strings of about ``limit`` bytes. No string is ever cut."""
     sizes = pc.binary_length(values).to_numpy().astype(np.int64)

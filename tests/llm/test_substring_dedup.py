@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from barovane.llm import workers
 from barovane.llm.compact_windows import interval_join, sliding_jaccard, tree_windows
 from barovane.llm.substring_dedup import (
     PassageSearch,
@@ -124,6 +125,25 @@ def test_the_one_source_is_found_in_a_crowd_of_variants(spark):
     assert found == [(doc_id, 0, 60, doc_id - 1) for doc_id in (199, 399, 599)]
 
 
+def test_a_crowd_of_near_copies_is_verified_in_small_batches(spark, monkeypatch):
+    # The passage and its edits are made up for the test.
+    passage = [f"word{n}" for n in range(400)]
+    texts = [changed(passage, n % 400, f"other{n}") for n in range(600)]
+    large_batches, map_batches = spark.sparkContext.accumulator(0), workers.map_batches
+
+    def watched(rows, function, schema):
+        def counting(batch):
+            large_batches.add(int(batch.nbytes > 2**20))
+            return function(batch)
+
+        return map_batches(rows.coalesce(1), counting, schema)
+
+    monkeypatch.setattr(workers, "map_batches", watched)
+    repeats = find_repeated_passages(as_documents(spark, texts)).where("NOT is_original")
+    assert rows_of(repeats.select("doc_id").distinct()) == [(n,) for n in range(1, len(texts))]
+    assert large_batches.value == 0
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     ending = documents(spark, [(8, " ".join(LONG_TEXT.split()[-55:]))])
     docs = odd_docs.unionByName(ending, allowMissingColumns=True)
