@@ -128,6 +128,7 @@ def load_mixed_layouts(paths: Paths, store: Store) -> IngestReport:
             layouts.classify_by_header(lines, headers), **outcome_counts(F.lit(True), is_routed())
         )
         quarantine(classified.where(~is_routed()), store.table("rejected_lines"))
-        measures = layouts.named_measures(classified.where(is_routed()))
-        store.table("measures").upsert(measures, order=[*LINE_POSITION, "position"])
+        store.table("measures").upsert_bundles(
+            classified.where(is_routed()), layouts.named_measures, [*LINE_POSITION, "position"]
+        )
     return IngestReport("mixed load", **counts, duration_s=time.monotonic() - started).logged()

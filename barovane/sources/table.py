@@ -7,7 +7,7 @@ compaction folds into it.
 
 import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -139,7 +139,7 @@ class Table:
         rows = rows.select(*dict.fromkeys([*self._columns, *order]))
         # The shuffle that lays out the files also brings the copies of a key together. Only if a
         # count by hash bucket leaves room for a crowded key are the copies dropped beforehand.
-        if order and self._may_have_crowded_key(rows, sizes):
+        if order and self._may_have_crowded_key(rows, sizes, self.key):
             rows = latest_per_key(rows, self.key, order)
         ranged = self._in_key_ranges(rows, sizes)
         if order:
@@ -172,6 +172,28 @@ class Table:
                 self.replace(rows, sizes, order)
         return winners.drop("_key_hash").withColumn("was_stored", F.lit(False))
 
+    def upsert_bundles(
+        self, bundles: DataFrame, unpack: Callable[[DataFrame], DataFrame], order: Sequence[str]
+    ) -> None:
+        """Upsert the rows that ``unpack`` makes of each bundle, which has the start of their keys.
+
+        Where there is nothing to merge with, the fewer bundles are shuffled and sorted in place of
+        their rows, and are unpacked by the tasks that write them.
+        """
+        rows = unpack(bundles)
+        sizes = self.sizes_of(rows)
+        if not sizes:
+            return
+        shared = [name for name in self._sort_key if name in bundles.columns]
+        with self.writing():
+            if self._base.existing(sizes) or self._may_have_crowded_key(rows, sizes, shared):
+                self.upsert(rows, sizes, order)
+                return
+            ranged = bundles.repartitionByRange(self._task_count(sizes), *shared)
+            rows = unpack(ranged.sortWithinPartitions(*shared))
+            self._write(latest_per_key(rows, self._sort_key, order), "append")
+            self._drop_corrections(sizes)
+
     def supersede(self, old: DataFrame, new: DataFrame) -> None:
         """Upsert the ``new`` rows, and then remove those keys of ``old`` that they lack."""
         new = scratch.materialize(new)
@@ -289,12 +311,12 @@ class Table:
     def _near(self, rows: DataFrame, columns: Sequence[str]) -> Column:
         return covering_filter(rows, [name for name in columns if name not in self.partition_by])
 
-    def _may_have_crowded_key(self, rows: DataFrame, sizes: Sizes) -> bool:
+    def _may_have_crowded_key(self, rows: DataFrame, sizes: Sizes, key: Sequence[str]) -> bool:
         total, tasks = sum(sizes.values()), self._task_count(sizes)
         task_rows = max(total // tasks, MIN_TASK_ROWS)
         if total <= task_rows:
             return False
-        buckets = rows.groupBy(F.pmod(F.xxhash64(*self.key), F.lit(4 * tasks))).count()
+        buckets = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(4 * tasks))).count()
         return not buckets.where(F.col("count") > task_rows).isEmpty()
 
     def _in_key_ranges(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:

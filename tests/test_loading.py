@@ -8,6 +8,7 @@ from barovane.plans.lineage import file_shares, record_lineage
 from barovane.plans.statistics import build_hourly_stats, upsert_and_refresh
 from barovane.plans.tenants import UNASSIGNED_KEYSPACE, load_tenants
 from barovane.scratch import literal_table
+from barovane.sources.folders import Folders
 from barovane.sources.snapshot import Snapshot
 from barovane.sources.store import Store
 from tests.builders import data_files, line, plan_of, readings, rows_of, write_file, writes
@@ -69,6 +70,27 @@ def test_mixed_layouts_quarantine_files_and_lines(store, tmp_path):
     assert rejected == [(3, "short_line"), (4, "bad_type")]
 
 
+def test_lines_are_shuffled_before_they_become_measures(store, tmp_path, monkeypatch):
+    common, start = "sensor_id;sensor_type;location;lat;lon;timestamp", "5;SDS011;1;2;3;2025-06-01"
+    write_file(tmp_path / "in/file-1.csv", f"{start};1;2", f"{start};3;4", header=f"{common};a;b")
+    write_file(tmp_path / "in/file-2.csv", f"{start};x;5;6", header=f"{common};b;c;c")
+    measures, plans, write = store.table("measures"), {}, Folders.write
+
+    def watched(folders, rows, *arguments):
+        plans[folders.path] = plan_of(rows)
+        write(folders, rows, *arguments)
+
+    monkeypatch.setattr(Folders, "write", watched)
+    loading.load_mixed_layouts(str(tmp_path / "in"), store)
+    after_shuffle, before_shuffle = plans[measures.path].split("Exchange")
+    assert "posexplode" in after_shuffle and "posexplode" not in before_shuffle
+    assert rows_of(measures.read(), "measure", "reading") == [("a", 3), ("b", None), ("c", 6)]
+    later = write_file(tmp_path / "later.csv", f"{start};7;8", header=f"{common};c;d")
+    loading.load_mixed_layouts(later, store)
+    merged = rows_of(measures.read(), "measure", "reading")
+    assert merged == [("a", 3), ("b", None), ("c", 7), ("d", 8)]
+
+
 def test_tenants_are_kept_apart(spark, store, tmp_path):
     for file_id in (1, 2, 3, 4):
         lines = [line(temperature=file_id), f"short {file_id}"]
