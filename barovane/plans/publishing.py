@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barovane import scratch
 from barovane.operators.messages import encode
-from barovane.operators.ordering import with_ordinal
+from barovane.operators.ordering import shuffles_sized_for, with_ordinal
 from barovane.operators.parsing import classify_lines, data_lines, is_accepted
 from barovane.plans.loading import count_lines, quarantine
 from barovane.plans.reporting import IngestReport
@@ -35,7 +35,8 @@ def publish_archive(paths: Paths, topic: Topic, rejected_lines: Table | None) ->
             quarantine(data_lines(lines).where(~is_accepted()), rejected_lines)
             _log.info("%d short lines are in %s", counts["records_rejected"], rejected_lines.path)
         accepted = data_lines(lines).where(is_accepted())
-        topic.publish(encode(with_ordinal(accepted, *LINE_POSITION), "ordinal"))
+        with shuffles_sized_for(topic.spark, counts["records_written"]):
+            topic.publish(encode(with_ordinal(accepted, *LINE_POSITION), "ordinal"))
     return IngestReport("publish", **counts, duration_s=time.monotonic() - started).logged()
 
 

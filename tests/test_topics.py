@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from barovane.operators import ordering
 from barovane.operators.messages import decode
 from barovane.plans.publishing import publish_archive
 from barovane.queries import sql_terms as terms
@@ -114,3 +115,20 @@ def test_kafka_records_are_mapped_both_ways(spark):
     envelope = topic_sources.from_kafka_records(received).first()
     assert (envelope.partition_no, envelope.msg_offset) == (2, 7)
     assert envelope.sent_at == datetime.datetime(1970, 1, 1, 0, 1)
+
+
+def test_a_larger_archive_is_numbered_by_more_tasks(spark, tmp_path, monkeypatch):
+    topic, partitions, publish = FolderTopic(spark, str(tmp_path / "out")), [], FolderTopic.publish
+
+    def note_the_partitions(*arguments):
+        partitions.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        publish(*arguments)
+
+    monkeypatch.setattr(FolderTopic, "publish", note_the_partitions)
+    monkeypatch.setattr(ordering, "SORT_TASK_ROWS", 2)
+    source = write_file(tmp_path / "file-1.csv", *(line(sensor_id=n % 4) for n in range(10)))
+    publish_archive(source, topic, None)
+    assert partitions == ["5"] and spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    messages = topic.read().collect()
+    assert len(messages) == 10
+    assert_keyed(messages, topic.partitions)
