@@ -43,6 +43,24 @@ def true_runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
+def first_places(values: np.ndarray) -> np.ndarray:
+    """For each value, the place where it first occurs."""
+    # Mostly all differ, which a plain sort shows far sooner than a stable one.
+    ordered = np.sort(values)
+    if (ordered[1:] != ordered[:-1]).all():
+        return np.arange(len(values))
+    _, earliest, inverse = np.unique(values, return_index=True, return_inverse=True)
+    return earliest[inverse]
+
+
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The ``np.minimum`` or ``np.maximum`` of every ``width`` consecutive values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of unsigned 64-bit integers."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_FIRST

@@ -21,11 +21,18 @@ def tree_windows(
     top, a level at a time, and subtrees that are too narrow are never entered. Of equal minima the
     leftmost is the ancestor; a level splits at all of them, so repetition does not deepen the loop.
     """
+    if len(hashes) < width:
+        return tuple(np.zeros((3, 0), np.int64))
+    # Only the minimum of some ``width`` hashes can be such a node, so the levels skip all others.
+    lows = arrays.sliding(np.minimum, hashes, width)
+    lows = np.pad(lows, width - 1, constant_values=hashes.min(initial=0))
+    possible = np.flatnonzero(arrays.sliding(np.maximum, lows, width) == hashes)
     found = [np.zeros((3, 0), np.int64)]
     while (wide := stops - starts >= width).any():
         starts, stops = starts[wide], stops[wide]
-        sizes = stops - starts
-        places, edges = arrays.ranges(starts, sizes), arrays.offsets_of(sizes)
+        firsts = possible.searchsorted(starts)
+        sizes = possible.searchsorted(stops) - firsts
+        places, edges = possible[arrays.ranges(firsts, sizes)], arrays.offsets_of(sizes)
         level = hashes[places]
         minima = np.flatnonzero(level == np.repeat(np.minimum.reduceat(level, edges[:-1]), sizes))
         centres, stretch = places[minima], edges.searchsorted(minima, "right") - 1

@@ -4,9 +4,14 @@ Let all shingles be ordered, rarest first. If two sets share ``k`` shingles, the
 at least ``k - 1`` others after it in both. So similar passages always meet on one of their few
 rarest shingles, their *prefix*, and a frequent line alone brings no two passages together
 (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+
+A passage that juts out of a very common one is similar to that whole crowd. But spans begin and end
+on shared shingles, so only a document that also shares one of its *ends* can cover it. Where those
+are rarer than its prefix, it is searched for by them.
 """
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -24,7 +29,7 @@ class Passages:
     """
 
     def __init__(self, shingles: np.ndarray, sizes: np.ndarray, width: int):
-        self.shingles, self.width = shingles, width
+        self.shingles, self.sizes, self.width = shingles, sizes, width
         self.order = np.lexsort([shingles, sizes])
         self.ranks = sliding_window_view(np.argsort(self.order), width)
         self.distinct = distinct_counts(shingles, np.arange(len(shingles)), width)
@@ -52,14 +57,90 @@ class Passages:
 
     def prefixes(self, starts: np.ndarray, least: np.ndarray) -> Iterator[np.ndarray]:
         """Each ``place`` that is in the prefix of the passages from ``first`` to ``stop``."""
-        step = max(_CELLS // self.width, 1)
-        for part in (starts[n : n + step] for n in range(0, len(starts), step)):
+        for part in self.parts(starts):
             places = self.order[np.sort(self.ranks[part], axis=1)]
             values = self.shingles[places]
             is_new = np.diff(values, prepend=~values[:, :1]) != 0
             length = self.distinct[part] - least[part] + 1
             rows, columns = np.nonzero(is_new & (is_new.cumsum(axis=1) <= length[:, None]))
-            pairs = np.stack([part[rows], places[rows, columns]])
-            start, place = pairs[:, np.lexsort(pairs)]
-            opens = (np.diff(place, prepend=-1) != 0) | (np.diff(start, prepend=0) != 1)
-            yield np.stack([place[opens], start[opens], start[np.roll(opens, -1)] + 1])
+            yield _runs(part[rows], places[rows, columns])
+
+    def parts(self, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Some passages, as many at a time as fit a small matrix of their shingles."""
+        step = max(_CELLS // self.width, 1)
+        return (starts[n : n + step] for n in range(0, len(starts), step))
+
+
+class Ends:
+    """Where a span can begin or end around a passage, among the shingles that are ``flagged``.
+
+    Seen from the passage, the nearest shared shingle at or beyond an end is itself that end of a
+    similar passage, which bounds its distance. Flags are known within each ``owner`` alone. An
+    end's *kind*, from 0 to 3, tells its side and whether the holder's passage there is plain.
+    """
+
+    def __init__(
+        self, passages: Passages, flagged: np.ndarray, owner: np.ndarray, similarity: float
+    ):
+        self._passages, self._flagged, self._owner = passages, flagged, owner
+        self._flags_before = arrays.offsets_of(flagged)
+        self._least = np.stack([passages.least_shared(similarity, plain) for plain in (0, 1)])
+
+    def sought(self, starts: np.ndarray, crowd: int) -> tuple[np.ndarray, list[tuple]]:
+        """The passages that keep their prefixes, and each kind of end with those of the others.
+
+        A passage goes by its rarer end if its prefix has a shingle more frequent than ``crowd``,
+        and at least twice as frequent as any at that end.
+        """
+        passages, kept, found = self._passages, [starts[:0]], []
+        for part in passages.parts(starts):
+            least = self._least[passages.is_plain[part].astype(int), part].astype(int)
+            rank = np.minimum(passages.distinct[part] - least, least - 1).clip(0)
+            sizes = np.sort(sliding_window_view(passages.sizes, passages.width)[part], axis=1)
+            size = sizes[np.arange(len(part)), rank]
+            crowded, size = part[size > crowd], size[size > crowd]
+            largest = np.stack([self._largest(crowded, side) for side in (0, 1)])
+            is_rare = 2 * largest.min(axis=0) <= size
+            kept.append(np.setdiff1d(part, crowded[is_rare], assume_unique=True))
+            for side, plain in product((0, 1), repeat=2):
+                chosen = crowded[is_rare & (largest.argmin(axis=0) == side)]
+                places, is_possible, is_known = self._around(chosen, side, plain)
+                rows, columns = np.nonzero(is_possible & is_known)
+                found.append((2 * side + plain, _runs(chosen[rows], places[rows, columns])))
+        return np.concatenate(kept), found
+
+    def held(self, starts: np.ndarray, plain: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each kind of end, with those of some passages that are rare enough to be sought."""
+        sizes, width = self._passages.sizes, self._passages.width
+        nearby = arrays.sliding(np.maximum, np.pad(sizes, 2 * width), 4 * width + 1)
+        for side in (0, 1):
+            places = starts + side * (width - 1)
+            is_rare = 2 * sizes[places] <= nearby[places] if plain else slice(None)
+            yield 2 * side + plain, _runs(starts[is_rare], places[is_rare])
+
+    def _largest(self, starts: np.ndarray, side: int) -> np.ndarray:
+        """The highest frequency at one end of each passage, for a holder as plain as itself."""
+        plain = self._passages.is_plain[starts, None].astype(int)
+        places, is_possible, is_known = self._around(starts, side, plain)
+        sizes = np.where(is_known, self._passages.sizes[places], np.inf)
+        return sizes.max(axis=1, where=is_possible, initial=0)
+
+    def _around(self, starts: np.ndarray, side: int, plain: np.ndarray | int) -> tuple:
+        """Places from an end outwards, which may be the nearest shared, and which have a flag."""
+        last, starts = self._passages.width - 1, starts[:, None]
+        wanted = starts + (2 * side - 1) * np.arange(last + 1)
+        moved = wanted.clip(0, self._least.shape[1] - 1)
+        places = moved + side * last
+        is_known = (moved == wanted) & (self._owner[places] == self._owner[starts])
+        first, stop = (wanted, starts + last) if side else (starts + 1, wanted + last + 1)
+        shared = 1 + self._flags_before[stop] - self._flags_before[first]
+        is_possible = shared >= self._least[plain, np.where(is_known, moved, starts)]
+        return places, is_possible & (self._flagged[places] | ~is_known), is_known
+
+
+def _runs(starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Pairs of a passage and a place, as each ``place`` with a ``first`` passage and a ``stop``."""
+    pairs = np.stack([starts, places])
+    start, place = pairs[:, np.lexsort(pairs)]
+    opens = (np.diff(place, prepend=-1) != 0) | (np.diff(start, prepend=0) != 1)
+    return np.stack([place[opens], start[opens], start[np.roll(opens, -1)] + 1])

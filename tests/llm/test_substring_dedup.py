@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barovane.llm import workers
+from barovane.llm import substring_dedup, workers
 from barovane.llm.compact_windows import interval_join, sliding_jaccard, tree_windows
 from barovane.llm.substring_dedup import (
     PassageSearch,
@@ -144,6 +144,32 @@ def test_a_crowd_of_near_copies_is_verified_in_small_batches(spark, monkeypatch)
     assert large_batches.value == 0
 
 
+def test_passages_that_jut_out_of_a_common_one_are_not_paired_with_its_crowd(spark, monkeypatch):
+    # The passage and the words beside it are made up for the test.
+    common = [f"common{n}" for n in range(60)]
+    leads = [[f"lead{n}word{place}" for place in range(8)] for n in range(120)]
+    # Two texts have each lead. A span bridges one changed word, but not four words that one lacks.
+    cases = [(lead + [f"gap{n}word{k}" for k in range(4)], 60) for n, lead in enumerate(leads[20:])]
+    cases += [(lead, 60) for lead in leads[20:]]
+    cases += [([*lead, f"one{n}"], 60) for n, lead in enumerate(leads[:20])]
+    cases += [([*lead, f"other{n}"], 69) for n, lead in enumerate(leads[:20])]
+    texts = [lead + common for lead, _ in cases]
+    lengths = [(n, length) for n, (_, length) in enumerate(cases) if n]
+    expected = [(n, len(texts[n]) - length, len(texts[n])) for n, length in lengths]
+    expected += [(len(texts) + n, 0, length) for n, length in lengths]
+    texts += [text[::-1] for text in texts]
+    verified, findings = [], substring_dedup._findings
+
+    def counting(candidates, *others):
+        verified.append(candidates.where("source_id IS NOT NULL").count())
+        return findings(candidates, *others)
+
+    monkeypatch.setattr(substring_dedup, "_findings", counting)
+    spans = find_repeated_passages(as_documents(spark, texts)).where("NOT is_original")
+    assert rows_of(spans, "doc_id", "start_word", "end_word") == expected
+    assert sum(verified) < 5 * len(texts)
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     ending = documents(spark, [(8, " ".join(LONG_TEXT.split()[-55:]))])
     docs = odd_docs.unionByName(ending, allowMissingColumns=True)
