@@ -64,7 +64,8 @@ def store_lines(
     counts = dict(zip(("records_read", "records_written", "records_rejected"), totals))
     if counts["records_rejected"]:
         quarantine(data_lines(lines).where(~is_routed()), store.table("rejected_lines"))
-    upserted = store.upsert(data_lines(lines).where(is_routed()), LINE_POSITION, feed)
+    sizes = store.readings.sizes_of(shares.where("records_ingested > 0"), "records_ingested")
+    upserted = store.upsert(data_lines(lines).where(is_routed()), LINE_POSITION, feed, sizes)
     run.record(store, shares, *upserted)
     return counts
 

@@ -31,7 +31,7 @@ from barovane.schemas import (
     schema_of,
 )
 from barovane.sources.folders import Partitions
-from barovane.sources.table import Table
+from barovane.sources.table import Sizes, Table
 
 DEFAULT_KEYSPACE = "weather"
 BY_DATASET = ("day", "type_key")
@@ -179,15 +179,20 @@ class Store(Readable):
         self.readings.replace(_with_feed(readings, None, order), sizes, order)
 
     def upsert(
-        self, readings: DataFrame, order: Sequence[str], feed: str | None = None
+        self,
+        readings: DataFrame,
+        order: Sequence[str],
+        feed: str | None = None,
+        sizes: Sizes | None = None,
     ) -> Upserted:
         """Merge routed readings into the store, at a cost that follows their number.
 
         For each row key, the reading that is highest in the ``order`` columns replaces the stored
         row whole, nulls included. A stream names its ``feed``, whose two ``order`` columns are then
         stored as well: a row that arrives late cannot replace a later row of the same feed.
+        A caller that knows the ``sizes`` of the readings' datasets spares a pass over them.
         """
-        sizes = self.readings.sizes_of(readings)
+        sizes = self.readings.sizes_of(readings) if sizes is None else sizes
         winners = self.readings.upsert(
             _with_feed(readings, feed, order), sizes, order, F.expr(_IS_OUTDATED)
         )

@@ -89,9 +89,13 @@ class Table:
         trees = (self._base, self._corrections)
         return frozenset(path for tree in trees for path in tree.scan(partitions).inputFiles())
 
-    def sizes_of(self, rows: DataFrame) -> Sizes:
-        """How many of ``rows`` fall in each partition: one entry for each folder to be written."""
-        counted = rows.groupBy(*self.partition_by).count().collect()
+    def sizes_of(self, rows: DataFrame, weight: str | None = None) -> Sizes:
+        """How many of ``rows`` fall in each partition: one entry for each folder to be written.
+
+        With a ``weight``, each row stands for as many as that column says.
+        """
+        size = F.sum(weight) if weight else F.count("*")
+        counted = rows.groupBy(*self.partition_by).agg(size).collect()
         return {row[:-1]: row[-1] for row in sorted(counted)}
 
     def key_counts(self, partitions: Partitions) -> DataFrame:

@@ -11,6 +11,7 @@ from barovane.scratch import literal_table
 from barovane.sources.folders import Folders
 from barovane.sources.snapshot import Snapshot
 from barovane.sources.store import Store
+from barovane.sources.table import Table
 from tests.builders import data_files, line, plan_of, readings, rows_of, write_file, writes
 
 
@@ -221,3 +222,23 @@ def test_the_shares_of_a_file_in_parts_are_counted_without_sorting_its_lines(spa
     plan = plan_of(shares)
     assert plan.rfind("HashAggregate") > plan.rfind("Sort")
     assert rows_of(shares) == [(1, "", "", "a", 2, 0, 1), (1, "bme280", "2025-06-01", "a", 2, 2, 0)]
+
+
+@pytest.fixture
+def counted_rows(monkeypatch) -> list[int]:
+    """The number of rows in each pass that is made just to find the sizes of partitions."""
+    passes, sizes_of = [], Table.sizes_of
+
+    def note_the_rows(table, rows, *others):
+        passes.append(rows.count())
+        return sizes_of(table, rows, *others)
+
+    monkeypatch.setattr(Table, "sizes_of", note_the_rows)
+    return passes
+
+
+def test_a_load_sizes_its_datasets_without_another_pass(store, tmp_path, counted_rows):
+    lines = [line(sensor_id=n, sensor_type="DHT22" if n < 3 else "BME280") for n in range(10)]
+    loading.load_archive(write_file(tmp_path / "file-1.csv", *lines), store)
+    assert counted_rows == [2]
+    assert rows_of(store.read().groupBy("type_key").count()) == [("bme280", 7), ("dht22", 3)]
