@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barovane import scratch
-from barovane.functions.routing import day_argument, in_dataset
+from barovane.functions.routing import day_argument, in_dataset, type_key_argument
 from barovane.operators import layouts
 from barovane.operators.parsing import classify_lines, data_lines, is_data_line, is_routed, route
 from barovane.plans.lineage import SHARE_COUNTS, LoadRun, file_shares
 from barovane.plans.reporting import IngestReport
-from barovane.schemas import LINE_POSITION
+from barovane.schemas import LINE_POSITION, READING_COLUMNS
 from barovane.sources.archive import Paths, number_lines, read_lines, scan_lines
 from barovane.sources.store import Store
 from barovane.sources.table import Table
@@ -104,11 +104,14 @@ def reload_dataset(paths: Paths, store: Store, sensor_type: str, day: str) -> in
     likely = F.col("line").contains(day_argument(day)) & F.col("line").rlike(f"(?i){sensor_type}")
     with scratch.cleanup(store.spark):
         lines = classify_lines(data_lines(read_lines(store.spark, paths, likely))).where(wanted)
-        lines = scratch.materialize(lines)
-        if lines.isEmpty():
-            store.truncate(sensor_type, day)
+        lines, found = scratch.materialize_measured(
+            lines.select(*READING_COLUMNS, *LINE_POSITION), rows=F.count("*")
+        )
+        if found["rows"]:
+            dataset = (day_argument(day), type_key_argument(sensor_type))
+            store.replace(lines, LINE_POSITION, {dataset: found["rows"]})
         else:
-            store.replace(lines, LINE_POSITION)
+            store.truncate(sensor_type, day)
     return store.dataset(sensor_type, day).count()
 
 

@@ -170,12 +170,14 @@ class Store(Readable):
         """The stored readings, or those of some ``(day, type_key)`` datasets."""
         return self.readings.read(datasets).drop("feed", "feed_major", "feed_minor")
 
-    def replace(self, readings: DataFrame, order: Sequence[str] = ()) -> None:
+    def replace(
+        self, readings: DataFrame, order: Sequence[str] = (), sizes: Sizes | None = None
+    ) -> None:
         """Make routed readings the whole content of their datasets.
 
-        Row keys may repeat only if there is an ``order``, as in :meth:`upsert`.
+        Row keys may repeat only if there is an ``order``. That and ``sizes`` are as in an upsert.
         """
-        sizes = self.readings.sizes_of(readings)
+        sizes = self.readings.sizes_of(readings) if sizes is None else sizes
         self.readings.replace(_with_feed(readings, None, order), sizes, order)
 
     def upsert(

@@ -242,3 +242,13 @@ def test_a_load_sizes_its_datasets_without_another_pass(store, tmp_path, counted
     loading.load_archive(write_file(tmp_path / "file-1.csv", *lines), store)
     assert counted_rows == [2]
     assert rows_of(store.read().groupBy("type_key").count()) == [("bme280", 7), ("dht22", 3)]
+
+
+def test_a_reload_counts_its_rows_while_it_parses_them(spark, store, tmp_path, counted_rows):
+    store.replace(readings(spark, {"sensor_id": 9}))
+    counted_rows.clear()
+    lines = [line(sensor_id=n % 2, temperature=n) for n in range(4)]
+    source = write_file(tmp_path / "file-1.csv", *lines)
+    assert loading.reload_dataset(source, store, "Bme280", "2025_06_01") == 2
+    assert counted_rows == []
+    assert rows_of(store.read(), "sensor_id", "temperature") == [(0, 2.0), (1, 3.0)]
