@@ -57,7 +57,9 @@ def extract_day(
     day = day_argument(day)
     _check_output(spark, paths, output)
     with scratch.cleanup(spark):
-        lines = data_lines(read_lines(spark, paths, wanted=_line_day() == day))
+        # Only lines that mention the day are worth the search for their sixth field.
+        wanted = F.col("line").contains(day) & (_line_day() == day)
+        lines = data_lines(read_lines(spark, paths, wanted))
         lines, blocks, total = _in_blocks(lines)
         if total == 0:
             raise NoLinesError(f"no line of {day} in {paths}")

@@ -252,3 +252,19 @@ def test_a_reload_counts_its_rows_while_it_parses_them(spark, store, tmp_path, c
     assert loading.reload_dataset(source, store, "Bme280", "2025_06_01") == 2
     assert counted_rows == []
     assert rows_of(store.read(), "sensor_id", "temperature") == [(0, 2.0), (1, 3.0)]
+
+
+def test_the_daily_run_parses_once_for_its_quarantine_and_lineage(store, tmp_path, monkeypatch):
+    plans = []
+
+    def note_the_plan_and_stop(lines):
+        plans.append(plan_of(lines))
+        raise InterruptedError
+
+    monkeypatch.setattr(daily, "file_shares", note_the_plan_and_stop)
+    source = write_file(tmp_path / "file-1.csv", line(), line(sensor_type="?"))
+    with pytest.raises(InterruptedError):
+        daily.run_daily_ingest(source, "2025-06-01", store, f"{tmp_path}/work")
+    assert "split(" not in plans[0]
+    rejected = store.table("rejected_lines").read()
+    assert rows_of(rejected, "line_no", "reject_reason") == [(3, "bad_type")]
