@@ -128,9 +128,11 @@ def tier_migrate_resume(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of both tiers after a move that had stopped midway was run again."""
     store = _restore_tiers(spark, folder)
     store.migrate(_AS_OF)
+    # A shuffle by dataset would sort all rows of the largest one in a single task.
+    states = scratch.lookup_table(tiers.dataset_states(store.marks()))
     return (
         tiers.side_by_side(store.hot.read(), store.cold.read())
-        .join(tiers.dataset_states(store.marks()), list(DATASET), "left")
+        .join(states, list(DATASET), "left")
         .select("tier", "state", *READING_COLUMNS)
     )
 

@@ -244,13 +244,17 @@ class Table:
         if not corrected:
             return rows
         corrections = self._corrections.scan(corrected)
-        unchanged = self._uncorrected(self._base.scan(corrected), corrections)
+        count = corrections.count()
+        unchanged = self._uncorrected(self._base.scan(corrected), corrections, count)
+        if count > BROADCAST_CORRECTIONS:
+            # Otherwise each scan task sorts all that it reads, and then a fixed number of tasks do.
+            corrections = corrections.repartition(sort_tasks(self.spark, count), *self._sort_key)
         latest = latest_per_key(corrections, self._sort_key, ["_revision"])
         return rows.unionByName(unchanged.withColumns(first)).unionByName(latest)
 
-    def _uncorrected(self, stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    def _uncorrected(self, stored: DataFrame, corrections: DataFrame, count: int) -> DataFrame:
         """The stored rows without a correction. They stream past a bounded number of keys."""
-        key, count = list(self._sort_key), corrections.count()
+        key = list(self._sort_key)
         keys = corrections.select(key)
         if count <= BROADCAST_CORRECTIONS:
             return stored.join(F.broadcast(keys), key, "left_anti")

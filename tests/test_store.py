@@ -312,3 +312,13 @@ def test_stored_rows_meet_their_corrections_without_a_sort(
     assert (", 13), REPARTITION_BY_NUM" in plan) == (join == "ShuffledHash")
     expected = [(n, 1.0 if n < 5 else 20.0) for n in range(21)]
     assert rows_of(store.read(), "sensor_id", "temperature") == expected
+
+
+def test_more_corrections_are_sorted_by_more_tasks(store, monkeypatch):
+    for temperature in (20.0, 1.0, 2.0):
+        upsert(store, *({"sensor_id": n, "temperature": temperature} for n in range(7)))
+    monkeypatch.setattr(table_module, "BROADCAST_CORRECTIONS", 4)
+    monkeypatch.setattr(ordering, "SORT_TASK_ROWS", 2)
+    before_any_sort = plan_of(store.read()).rpartition("Sort [")[2]
+    assert ", 7), REPARTITION_BY_NUM" in before_any_sort
+    assert rows_of(store.read(), "sensor_id", "temperature") == [(n, 2.0) for n in range(7)]
